@@ -141,19 +141,25 @@ def refresh_end_to_end(
     return Warehouse(sources, store).build()["mart_archetype_stats"]
 
 
-def select_example_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_example_month(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """`select_month` for January 2026."""
-    return select_month(spark, data_dir, month=EXAMPLE_MONTH)
+    return select_month(spark, data_dir, store_dir, month=EXAMPLE_MONTH)
 
 
-def ingest_example_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`ingest_month` for January 2026, into a new store."""
-    return ingest_month(spark, data_dir, month=EXAMPLE_MONTH)
+def ingest_example_month(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """`ingest_month` for January 2026."""
+    return ingest_month(spark, data_dir, store_dir, month=EXAMPLE_MONTH)
 
 
-def refresh_example_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`refresh_end_to_end` for January 2026, into a new store."""
-    return refresh_end_to_end(spark, data_dir, month=EXAMPLE_MONTH)
+def refresh_example_month(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """`refresh_end_to_end` for January 2026."""
+    return refresh_end_to_end(spark, data_dir, store_dir, month=EXAMPLE_MONTH)
 
 
 def load_line_rejects(

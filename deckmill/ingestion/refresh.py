@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from deckmill.ingestion.loads import merge_lines
 from deckmill.operators.joins import hot_key_join
@@ -14,7 +15,7 @@ from deckmill.plans.warehouse import MODELS
 from deckmill.session import run_together
 from deckmill.sources.files import materialize
 from deckmill.sources.load_files import parse_lines, valid_records
-from deckmill.sources.schemas import CARD_LINES, DECKS, MATCHES, RAW_TABLES, TOURNAMENTS
+from deckmill.sources.schemas import CARD_LINES, DECKS, MATCHES, TOURNAMENTS
 from deckmill.sources.store import TableStore
 from deckmill.sources.tables import raw_name
 
@@ -38,13 +39,13 @@ def refresh_months(store: TableStore, sources: Mapping[str, DataFrame]) -> DataF
                 rows = MONTHLY_MART.define(before)
                 first.write(MONTHLY_MART.table, rows, files_by=MONTHLY_MART.files_by)
 
+    targets = [table.name for table in _MART_INPUTS]
+    lines = sources["load_lines"].where(F.col("target_table").isin(targets))
     parsed, _ = run_together(
-        store.spark,
-        lambda: materialize(parse_lines(sources["load_lines"]), "lines"),
-        build_if_missing,
+        store.spark, lambda: materialize(parse_lines(lines), "lines"), build_if_missing
     )
     with store.transaction() as change:
-        merge_lines(change, sources, parsed, RAW_TABLES)
+        merge_lines(change, sources, parsed, _MART_INPUTS)
         after = {
             name: change.read(raw_name(name)) if raw_name(name) in change else rows
             for name, rows in before.tables.items()

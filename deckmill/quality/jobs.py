@@ -11,19 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from deckmill.plans.facts import Facts
 from deckmill.plans.warehouse import CONSUMPTION, SEMANTIC, STAGING, Warehouse
 from deckmill.quality import audits
-from deckmill.quality.checks import run_checks
-from deckmill.quality.suites import SUITES, find_check
+from deckmill.quality.suites import check_layers, find_check
 from deckmill.sources.schemas import MATCHES, STANDINGS
 from deckmill.sources.tables import SourceTables
 
 
-def check_layers(warehouse: Warehouse, *layers: str) -> DataFrame:
-    """The report of all checks declared for the given layers."""
-    checks = [check for layer in layers for check in SUITES[layer]]
-    needed = dict.fromkeys(model for check in checks for model in check.models)
-    return run_checks(warehouse.read(*needed), checks)
-
-
 def quality_staging_checks(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:

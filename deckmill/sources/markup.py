@@ -7,6 +7,7 @@ rejected, is decided by the Spark expressions in `pages`.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html import entities, unescape
 from xml.etree.ElementTree import Element, SubElement
 
@@ -51,7 +52,7 @@ def _attributes(source: str) -> dict[str, str]:
 def parse(html: str) -> Element:
     """The page's body as a tree. Scripts and comments become empty elements."""
     body = Element("body")
-    path = [body]
+    path, depth = [body], defaultdict(int)
     for _, closing, tag, attributes, text in _TOKEN.findall(html):
         tag = tag.lower()
         text = unescape(text) if "&" in text else text
@@ -59,16 +60,18 @@ def parse(html: str) -> Element:
             SubElement(path[-1], "ignored").tail = text
         elif not closing:
             while path[-1].tag in _ENDS.get(tag, ()):
-                path.pop()
+                depth[path.pop().tag] -= 1
             element = SubElement(path[-1], tag, _attributes(attributes) if attributes else {})
             if tag in _VOID:
                 element.tail = text
             else:
                 element.text = text
                 path.append(element)
-        elif path[-1].tag == tag or any(element.tag == tag for element in path):
+                depth[tag] += 1
+        elif depth[tag]:
             while (element := path.pop()).tag != tag:
-                pass
+                depth[element.tag] -= 1
+            depth[tag] -= 1
             element.tail = text
         else:
             SubElement(path[-1], "ignored").tail = text

@@ -2,7 +2,8 @@
 
 Each reads one input table as a stream of files, applies the files that the store has not seen,
 and returns its live table. Called again with the same `store_dir`, it resumes where it stopped.
-The final table does not depend on the order of the rows, their batching, or restarts.
+The final table does not depend on the order of the rows, their batching, or restarts. With an
+interval such as "1 minute" in `every`, a job keeps polling for new files and does not return.
 """
 
 from __future__ import annotations
@@ -21,13 +22,7 @@ from deckmill.sources.tables import SourceTables
 from deckmill.streaming import decks, feed, matches
 from deckmill.streaming.sinks import ApplyBatch, start_stream
 
-
-@dataclass(frozen=True)
-class Pace:
-    """How many files make a batch, and the interval at which a job that never ends polls."""
-
-    files_per_batch: int | None = 1000
-    every: str | None = None
+FILES_PER_BATCH = 1000
 
 
 @dataclass(frozen=True)
@@ -40,11 +35,16 @@ class LiveTable:
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def follow(
-        self, spark: SparkSession, data_dir: str, store_dir: str | None, pace: Pace
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        store_dir: str | None,
+        files_per_batch: int,
+        every: str | None,
     ) -> DataFrame:
         store = TableStore(spark, store_dir)
-        rows = self.prepare(SourceTables(spark, data_dir).stream(self.source, pace.files_per_batch))
-        start_stream(rows, store, self.name, self.apply, pace.every).awaitTermination()
+        rows = self.prepare(SourceTables(spark, data_dir).stream(self.source, files_per_batch))
+        start_stream(rows, store, self.name, self.apply, every).awaitTermination()
         if self.name not in store:
             with store.transaction() as change:
                 self.apply(change, empty_table(spark, rows.schema))
@@ -52,16 +52,26 @@ class LiveTable:
 
 
 def stream_match_upsert(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep the current side of each game as loaded rows and corrections arrive."""
     table = LiveTable(matches.CURRENT_SIDES, MATCHES.name, matches.upsert_sides)
-    sides = table.follow(spark, data_dir, store_dir, pace)
+    sides = table.follow(spark, data_dir, store_dir, files_per_batch, every)
     return sides.select(*MATCHES.fields, "load_id", "versions", "first_loaded_at")
 
 
 def stream_matchup_matrix(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep the head-to-head matrix of archetypes as match rows and corrections arrive."""
 
@@ -74,19 +84,29 @@ def stream_matchup_matrix(
         matches.update_matrix(change, batch, classified_decks())
 
     table = LiveTable(matches.MATCHUP_MATRIX, MATCHES.name, apply)
-    return table.follow(spark, data_dir, store_dir, pace)
+    return table.follow(spark, data_dir, store_dir, files_per_batch, every)
 
 
 def stream_result_conflicts(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
     """Raise one alert for each pair of reports of a game that disagree."""
     table = LiveTable(matches.CONFLICT_ALERTS, MATCHES.name, matches.raise_conflicts)
-    return table.follow(spark, data_dir, store_dir, pace)
+    return table.follow(spark, data_dir, store_dir, files_per_batch, every)
 
 
 def stream_card_usage(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep the copies and decks of each card as deck load files arrive."""
     table = LiveTable(
@@ -95,20 +115,30 @@ def stream_card_usage(
         decks.update_card_usage,
         prepare=lambda lines: lines.where(f"target_table = '{DECKS.name}'"),
     )
-    return table.follow(spark, data_dir, store_dir, pace)
+    return table.follow(spark, data_dir, store_dir, files_per_batch, every)
 
 
 def stream_page_ingestion(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep match rows made from standings and history pages as they are fetched."""
     table = LiveTable(feed.PAGE_MATCHES, "site_pages", feed.ingest_pages)
-    return table.follow(spark, data_dir, store_dir, pace)
+    return table.follow(spark, data_dir, store_dir, files_per_batch, every)
 
 
 def stream_fetch_health(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep hourly counts of successful, throttled and failed fetches."""
     table = LiveTable(feed.FETCH_HEALTH, "site_pages", feed.store_health, feed.hourly_health)
-    return table.follow(spark, data_dir, store_dir, pace)
+    return table.follow(spark, data_dir, store_dir, files_per_batch, every)

@@ -4,15 +4,50 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import contextmanager
 from functools import cache
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from deckmill.sources.schemas import SCHEMAS
+from deckmill.sources.store import Transaction
 from deckmill.sql_twins import sql_twin
 
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "string": pa.string(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+
+
+def add_file(data_dir: Path | str, table: str, rows: Iterable[Sequence]) -> None:
+    """Add one Parquet file of tuples to a table's folder."""
+    columns = dict(column.split() for column in SCHEMAS[table].split(","))
+    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()})
+    folder = Path(data_dir) / f"{table}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    records = [dict(zip(columns, row, strict=True)) for row in rows]
+    name = f"part-{len(list(folder.iterdir())):03}.parquet"
+    pq.write_table(pa.Table.from_pylist(records, schema), folder / name)
+
+
+def write_tables(data_dir: Path, **tables: Iterable[Sequence]) -> str:
+    for table, rows in tables.items():
+        add_file(data_dir, table, rows)
+    return str(data_dir)
+
+
+def read_table(data_dir: str, table: str) -> list[dict]:
+    return pq.read_table(Path(data_dir) / f"{table}.parquet").to_pylist()
+
 
 @cache
 def _database(data_dir: str):
@@ -56,3 +91,23 @@ def assert_rows(actual: DataFrame, expected: Iterable, tolerance: float = 1e-12)
         )
         assert same, f"{row} is not {other} ({len(found)} rows found, {len(wanted)} expected)"
     assert len(found) == len(wanted)
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping(at_commit: int, committed: bool = False):
+    """Stop the job just before its n-th commit or, with `committed`, just after it."""
+    commit, numbers = Transaction.commit, count(1)
+
+    def commit_or_stop(change: Transaction) -> None:
+        is_last = next(numbers) == at_commit
+        if committed or not is_last:
+            commit(change)
+        if is_last:
+            raise Stop
+
+    with mock.patch.object(Transaction, "commit", commit_or_stop):
+        yield
