@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckmill.functions.ids import participant_id
-from deckmill.functions.rates import percentage, sums
+from deckmill.functions.rates import percentage
 from deckmill.operators.baskets import (
     FINGERPRINT,
     array_fingerprint,
@@ -16,18 +14,19 @@ from deckmill.operators.baskets import (
     set_fingerprint,
 )
 from deckmill.operators.components import connected_components
+from deckmill.operators.itemsets import frequent_itemsets
 from deckmill.operators.joins import hot_key_join
 from deckmill.plans.facts import ENTRY, Facts
 from deckmill.plans.staging import CARD
 from deckmill.sources.files import materialize
-from deckmill.sources.store import empty_table
 
 
 def holder_decklists(facts: Facts, suffix: str, card_name: str) -> DataFrame:
     """All cards of the decks that hold `card_name` and whose archetype ends with `suffix`."""
-    family = facts.classified_decks().where(F.lower("archetype").endswith(suffix.lower()))
+    decks = facts.classified_decks("participant_id")
+    family = decks.where(F.lower("archetype").endswith(suffix.lower()))
     holders = facts.card_lines.where(F.col("card_name") == card_name).select("deck_id").distinct()
-    chosen = family.join(holders, "deck_id", "left_semi").select("deck_id", participant_id())
+    chosen = facts.keyed(family.join(facts.keyed(holders), "deck_id", "left_semi"))
     cards = facts.card_lines.join(chosen, "deck_id").select("deck_id", "participant_id", *CARD)
     return cards.distinct().select("participant_id", "card_name").orderBy(F.desc("participant_id"))
 
@@ -38,9 +37,9 @@ def deck_changes(facts: Facts) -> DataFrame:
     A player's decks are first folded into one per day. So the only per-player sort is over days,
     however often someone plays.
     """
+    dated = facts.decks("archetype", "tournament_date").where("tournament_date IS NOT NULL")
     decks = (
-        facts.decks("archetype", "tournament_date")
-        .where("tournament_date IS NOT NULL")
+        facts.keyed(dated)
         .join(facts.name_sets, "deck_id", "left")
         .withColumn("cards", F.expr("coalesce(cards, array())"))
     )
@@ -65,19 +64,13 @@ def deck_changes(facts: Facts) -> DataFrame:
 
 def shared_lists(facts: Facts) -> DataFrame:
     """Pooled results of the lists, names and quantities alike, that several decks share."""
-    lists = (
-        facts.card_lines.groupBy("deck_id", "card_name")
-        .agg(*sums("quantity"))
-        .groupBy("deck_id")
-        .agg(*set_fingerprint("card_name", "quantity"))
-    )
+    lists = facts.copies().groupBy("deck_id").agg(*set_fingerprint("card_name", "quantity"))
+    decks = facts.decks("participant_id").join(facts.keyed(lists), "deck_id")
     pooled = (
-        facts.decks()
-        .join(lists, "deck_id")
-        .join(facts.records, ENTRY, "left")
-        .groupBy("high", "low")
+        facts.with_records(decks, "left")
+        .groupBy(*FINGERPRINT)
         .agg(
-            F.min(participant_id()).alias("list_id"),
+            F.expr("min(participant_id) AS list_id"),
             F.expr("count(*) AS decks"),
             F.expr("count(DISTINCT player_name) AS players"),
             F.expr("coalesce(sum(total_matches), 0) AS total_matches"),
@@ -107,21 +100,15 @@ def pair_affinity(facts: Facts, min_decks: int = 3) -> DataFrame:
 
 
 def card_packages(facts: Facts, min_percent: int = 5, min_decks: int = 10) -> DataFrame:
-    """All sets of two or more names that enough decks hold in full, by parallel FP-growth."""
+    """All sets of two or more names that enough decks hold in full."""
     decks = materialize(facts.decklists().select("cards"), "decklists")
     total = decks.count()
     needed = max(min_decks, -(-total * min_percent // 100))
-    if needed > total:
-        found = empty_table(decks.sparkSession, "items array<string>, freq bigint")
-    else:
-        # Half a deck of slack keeps floating point from moving the threshold.
-        miner = FPGrowth(itemsCol="cards", minSupport=(needed - 0.5) / total)
-        found = miner.fit(decks).freqItemsets
-    return found.where("size(items) > 1").selectExpr(
-        "sort_array(items) AS cards",
-        "size(items) AS package_size",
-        "freq AS decks",
-        f"100D * freq / {max(total, 1)} AS inclusion_rate",
+    return frequent_itemsets(decks, "cards", needed).selectExpr(
+        "cards",
+        "size(cards) AS package_size",
+        "support AS decks",
+        f"100D * support / {max(total, 1)} AS inclusion_rate",
     )
 
 
@@ -134,10 +121,8 @@ def families(facts: Facts) -> DataFrame:
     the same decks as comparing neighbours would, with links that grow linearly.
     """
     high, low = item_hashes("name")
-    decks = materialize(
-        facts.decklists().select("deck_id", participant_id(), "cards", *array_fingerprint("cards")),
-        "decklists",
-    )
+    decks = facts.decklists("participant_id").drop(*ENTRY)
+    decks = materialize(decks.select("*", *array_fingerprint("cards")), "decklists")
     lists = decks.groupBy(*FINGERPRINT).agg(F.expr("min(deck_id) AS node"))
     filed = (
         decks.join(lists.selectExpr("node AS deck_id"), "deck_id", "left_semi")

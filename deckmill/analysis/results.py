@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckmill.functions.rates import mean_of_rounded, outcome_counts, percentage, sums
-from deckmill.operators.joins import hot_key_join
-from deckmill.plans.facts import ENTRY, Facts, pair_with_decks
+from deckmill.plans.facts import ENTRY, Facts
 from deckmill.sources.files import materialize
 
 QUANTILES = (25, 50, 90)
@@ -15,7 +14,7 @@ QUANTILES = (25, 50, 90)
 
 def family_matches(facts: Facts, suffix: str) -> DataFrame:
     """The sides in which either player's archetype ends with `suffix`, in any case."""
-    decks = facts.classified_decks().select(*ENTRY, "archetype")
+    decks = facts.keyed(facts.classified_decks().select(*ENTRY, "archetype"))
     own = decks.toDF(*ENTRY, "player_archetype")
     opposing = decks.toDF("tournament_url", "opponent_name", "opponent_archetype")
     sides = facts.sides.join(own, ENTRY, "left").join(
@@ -59,7 +58,7 @@ def weighted_rates(facts: Facts) -> DataFrame:
     """Win rates weighted by games beside plain means of variants, from variant up to all time."""
     levels = ("set_name", "archetype", "sub_archetype")
     level = "element_at(array('variant', 'archetype', 'set', 'all'), 1 + bit_count(grouping_id()))"
-    played = facts.classified_decks("sub_archetype", "set_name").join(facts.records, ENTRY)
+    played = facts.with_records(facts.classified_decks("sub_archetype", "set_name"))
     by_player = materialize(
         played.groupBy(*levels, "player_name").agg(*sums("total_matches", "wins")), "players"
     )
@@ -93,12 +92,12 @@ def expected_win_rates(facts: Facts, min_sides: int = 10) -> DataFrame:
     A pairing with fewer than `min_sides` sides counts as even. So only the others move the
     expectation away from 50, and no grid of all pairings is needed.
     """
-    decks = materialize(facts.classified_decks("set_name").where("set_name IS NOT NULL"), "decks")
+    decks = facts.classified_decks("set_name").where("set_name IS NOT NULL")
     shares = decks.groupBy("set_name", "archetype").agg(
         F.expr("count(*) / sum(count(*)) OVER (PARTITION BY set_name) AS share")
     )
     edges = (
-        pair_with_decks(facts.sides, decks)
+        facts.pairings("set_name")
         .groupBy("set_name", "archetype", "opponent_archetype")
         .agg(*outcome_counts())
         .where(f"total_matches >= {min_sides}")
@@ -130,8 +129,7 @@ def win_rate_quantiles(facts: Facts) -> DataFrame:
     group = ("set_name", "archetype")
     within = f"PARTITION BY {', '.join(group)}"
     histogram = (
-        facts.classified_decks("set_name")
-        .join(facts.records, ENTRY)
+        facts.with_records(facts.classified_decks("set_name"))
         .groupBy(*group, F.expr("wins / total_matches AS rate"))
         .agg(F.expr("count(*) AS decks"))
         .selectExpr(

@@ -17,8 +17,3 @@ def stable_id(*columns: str) -> Column:
     """
     parts = ", ".join(f"coalesce(cast({column} AS string), '{NULL_PART}')" for column in columns)
     return F.expr(f"md5(concat_ws('-', {parts}))")
-
-
-def participant_id() -> Column:
-    """The id of a player's entry in a tournament, from `player_name` and `tournament_url`."""
-    return stable_id("player_name", "tournament_url").alias("participant_id")

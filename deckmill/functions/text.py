@@ -48,7 +48,7 @@ def stated_record(text: Column | str) -> list[Column]:
 
 
 def card_quantity(line: Column) -> Column:
-    """The number of copies on a card line; null marks a line that is not a card."""
+    """The number of copies on a card line."""
     return _group(line, CARD_LINE, 1).cast("int")
 
 

@@ -60,6 +60,7 @@ class Extraction:
     """What one pass over the fetched pages found."""
 
     records: dict[RawTable, DataFrame]
+    card_lines: DataFrame
     failed_pages: DataFrame
     unreadable_dates: DataFrame
 
@@ -87,15 +88,15 @@ def extract(fetches: DataFrame, month: dt.date | None, site: str = pages.SITE) -
     details = parse(["decklist", "history"], to_details)
 
     entries = standings.selectExpr("*", "tournament_link AS tournament")
-    decks = entries.withColumnRenamed("name", "player").join(
-        pages.decklists(details).drop(*FETCH_ORDER), "decklist_link"
-    )
+    owners = entries.withColumnRenamed("name", "player")
+    decks = owners.join(pages.accepted_decklists(details), "decklist_link", "left_semi")
     histories = entries.selectExpr("tournament", "name AS p1", "matches AS history_url").distinct()
     games = histories.join(pages.history_rows(details), "history_url")
 
     parsed = listings.unionByName(standings_pages).unionByName(details)
     return Extraction(
         {TOURNAMENTS: tournaments, STANDINGS: standings, DECKS: decks, MATCHES: games},
+        pages.card_lines(details),
         _failures(fetches, parsed, to_standings.unionByName(to_details)),
         unreadable_dates(listed),
     )
@@ -127,11 +128,15 @@ def ingest(
     found = extract(fetches, None if backfill else first_day(month), site)
     load = _load_columns(fetches)
 
+    def with_cards(decks: DataFrame) -> DataFrame:
+        return decks.join(found.card_lines, "decklist_link")
+
     def merge(change: Transaction, table: RawTable) -> DataFrame | None:
         valid = found.records[table].where(f"NOT ({_incomplete(table)})")
         if valid.isEmpty():
             return None
-        written = merge_records(change, sources, table, valid.selectExpr("*", *load), _PAGE_ORDER)
+        marked = valid.selectExpr("*", *load)
+        written = merge_records(change, sources, table, marked, _PAGE_ORDER, with_cards)
         return written.where("origin <> 'kept'").selectExpr(
             f"'{table.name}' AS target_table", f"{table.tournament} AS tournament_url", "origin"
         )
@@ -165,7 +170,7 @@ def _load_columns(fetches: DataFrame) -> list[str]:
 
 
 def _incomplete(table: RawTable) -> str:
-    return " OR ".join(f"{field} IS NULL" for field in table.required)
+    return " OR ".join(f"{field} IS NULL" for field in table.required if field in table.fields)
 
 
 def _invalid_records(records: Mapping[RawTable, DataFrame]) -> DataFrame:

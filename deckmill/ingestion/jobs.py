@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 
 from deckmill.ingestion import crawl, loads
 from deckmill.ingestion.inventory import raw_inventory
-from deckmill.ingestion.merge import card_lines
 from deckmill.ingestion.refresh import MONTHLY_MART, refresh_months
 from deckmill.plans.warehouse import Warehouse
 from deckmill.session import run_together
 from deckmill.sources import lookups, pages
 from deckmill.sources.files import materialize
-from deckmill.sources.load_files import parse_lines, valid_records
+from deckmill.sources.load_files import nested_cards, parse_lines, valid_records
 from deckmill.sources.pages import FETCH_ORDER
 from deckmill.sources.schemas import DECKS, MATCHES, STANDINGS, TOURNAMENTS, RawTable
 from deckmill.sources.store import TableStore
@@ -64,8 +63,7 @@ def extract_decklists(
 ) -> DataFrame:
     """Turn decklist pages into card lines, and report the decks that one bad line rejects."""
     parsed = _parse_and_report(*_open(spark, data_dir, store_dir), "decklist")
-    lines = card_lines(pages.decklists(parsed), parent=["decklist_link"])
-    return lines.select("decklist_link", "list_idx", "quantity", "name", "code", "kind")
+    return pages.card_lines(parsed)
 
 
 def extract_match_history(
@@ -183,7 +181,7 @@ def load_nested_decks(
     store, sources = _open(spark, data_dir, store_dir)
     parsed = materialize(parse_lines(_lines_for(sources, DECKS).distinct()), "lines")
     decks = valid_records(parsed, DECKS)
-    lines = card_lines(decks, parent=["line_id", "load_id", *DECKS.keys]).select(
+    lines = nested_cards(decks).select(
         "line_id", "list_idx", "load_id", *DECKS.keys, "name", "code", "quantity", "kind"
     )
     with store.transaction() as change:

@@ -6,12 +6,13 @@ merges rewrite only the files that hold an incoming key.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckmill.operators.versions import latest, number_rows, upsert
+from deckmill.sources.load_files import nested_cards
 from deckmill.sources.schemas import CARD_LINES, DECKS, LOAD_ORDER, RawTable
 from deckmill.sources.store import Transaction
 from deckmill.sources.tables import raw_name
@@ -23,12 +24,14 @@ def merge_records(
     table: RawTable,
     incoming: DataFrame,
     order: Sequence[str],
+    with_cards: Callable[[DataFrame], DataFrame] = nested_cards,
 ) -> DataFrame:
     """Upsert `incoming` by the table's natural key, and return the written rows with `origin`.
 
     `incoming` has `load_id`, `loaded_at`, the table's fields and the `order` columns, whose
-    greatest values win among records of one key. A replaced row keeps its `row_id`. Decks also
-    bring a `decklist`, which replaces their card lines in the same transaction.
+    greatest values win among records of one key. A replaced row keeps its `row_id`. For decks,
+    `with_cards` turns incoming rows into one row per card line; those replace the decks' old
+    lines in the same transaction.
     """
     winners = latest(incoming, table.keys, order)
     stored, others, top_id = _rows_at_stake(
@@ -38,7 +41,7 @@ def merge_records(
     merged = upsert(stored, numbered, table.keys, LOAD_ORDER, retain=["row_id"])
     written = change.write(raw_name(table.name), merged, beside=others, hidden=["origin"])
     if table == DECKS:
-        _merge_card_lines(change, sources, written, winners)
+        _merge_card_lines(change, sources, written, winners, with_cards)
     return written
 
 
@@ -56,7 +59,11 @@ def _rows_at_stake(
 
 
 def _merge_card_lines(
-    change: Transaction, sources: Mapping[str, DataFrame], decks: DataFrame, incoming: DataFrame
+    change: Transaction,
+    sources: Mapping[str, DataFrame],
+    decks: DataFrame,
+    incoming: DataFrame,
+    with_cards: Callable[[DataFrame], DataFrame],
 ) -> None:
     parents = decks.selectExpr("row_id AS parent_id", "origin", *DECKS.keys)
     replaced = parents.where("origin = 'replaced'").select("parent_id")
@@ -66,13 +73,8 @@ def _merge_card_lines(
     else:
         # All decks were just written, so lines of superseded and missing parents go as well.
         surviving = stored.join(parents.where("origin = 'kept'"), "parent_id", "left_semi")
-    lines = card_lines(parents.where("origin <> 'kept'").join(incoming, list(DECKS.keys)))
+    arrived = parents.where("origin <> 'kept'").join(incoming, list(DECKS.keys))
+    lines = with_cards(arrived).select(*stored.drop("row_id").columns)
     numbered = number_rows(lines, ["parent_id", "list_idx"], "row_id", above=top_id)
     merged = surviving.unionByName(numbered).select(*stored.columns)
     change.write(raw_name(CARD_LINES), merged, beside=others)
-
-
-def card_lines(decks: DataFrame, parent: Sequence[str] = ("parent_id",)) -> DataFrame:
-    """One row per element of each deck's `decklist`, with its position and `parent` columns."""
-    elements = decks.selectExpr(*parent, "posexplode(decklist) AS (list_idx, card)")
-    return elements.select(*parent, "list_idx", "card.*")

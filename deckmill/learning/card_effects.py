@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from deckmill.operators.baskets import pair_counts
 from deckmill.operators.joins import hot_key_join
-from deckmill.plans.facts import ENTRY, Facts
+from deckmill.plans.facts import Facts
 from deckmill.session import ship_with_tasks
 from deckmill.sources.files import materialize
 
@@ -23,7 +23,8 @@ ship_with_tasks(__name__)
 
 def card_effects(facts: Facts, penalty: float = 10.0, min_percent: int = 5) -> DataFrame:
     """Effects, in points, of the cards held in `min_percent` to 100 - `min_percent` of sides."""
-    played = facts.decklists("archetype").where("archetype IS NOT NULL").join(facts.records, ENTRY)
+    records = facts.keyed(facts.with_records(facts.classified_decks()))
+    played = records.join(facts.name_sets, "deck_id")
     decks = materialize(played.select("archetype", "cards", "total_matches", "wins"), "decklists")
     totals = decks.groupBy("archetype").agg(
         F.expr("sum(total_matches) AS all_sides"), F.expr("sum(wins) AS all_wins")

@@ -7,10 +7,9 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckmill.functions.ids import participant_id
 from deckmill.operators.baskets import FINGERPRINT, array_fingerprint
 from deckmill.operators.joins import hot_key_join
-from deckmill.operators.neighbours import nearest_sets
+from deckmill.operators.neighbours import item_mask, nearest_sets
 from deckmill.operators.ranking import top_per_group
 from deckmill.plans.facts import ENTRY, Facts
 from deckmill.sources.files import materialize
@@ -24,18 +23,15 @@ def nearest_classified(
     Decks with equal names are searched, and searched for, once.
     """
     decks = materialize(
-        facts.decklists("archetype").select(
-            "deck_id", participant_id(), "archetype", "cards", *array_fingerprint("cards")
+        facts.decklists("participant_id", "archetype").select(
+            "deck_id", "participant_id", "archetype", "cards", *array_fingerprint("cards")
         ),
         "decklists",
     )
     firsts = decks.groupBy(*FINGERPRINT).agg(F.expr("min(deck_id) AS deck_id"))
-    lists = materialize(
-        decks.join(firsts, "deck_id", "left_semi").withColumnsRenamed(
-            {"deck_id": "id", "cards": "items"}
-        ),
-        "lists",
-    )
+    distinct = decks.join(firsts, "deck_id", "left_semi")
+    renamed = distinct.withColumnsRenamed({"deck_id": "id", "cards": "items"})
+    lists = materialize(renamed.select("*", item_mask()), "lists")
     unnamed, named = lists.where("archetype IS NULL"), lists.where("archetype IS NOT NULL")
     proposals = hot_key_join(
         nearest_sets(unnamed, named, at_least, certain_from),

@@ -1,4 +1,4 @@
-"""Operators on baskets: rows with an array of distinct items in ascending order."""
+"""Operators on baskets: rows with an array of distinct items, all sorted by one common order."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deckmill.operators.batches import rebatch
 from deckmill.operators.joins import hot_key_join
 from deckmill.session import ship_with_tasks
 
@@ -16,7 +17,8 @@ FINGERPRINT = ["high", "low"]
 
 # Baskets longer than this lose their infrequent items before pairs are counted.
 LONG_BASKET = 256
-# A task folds its counts after this many sightings, which bounds its memory.
+# A task passes on its counts after this many baskets or sightings, which bounds its memory.
+BASKETS_PER_FOLD = 1 << 15
 SIGHTINGS_PER_FOLD = 1 << 22
 
 ship_with_tasks(__name__)
@@ -52,7 +54,7 @@ def item_counts(baskets: DataFrame, group: str, items: str, weight: str = "1") -
 
 
 def pair_counts(baskets: DataFrame, group: str, items: str, weight: str = "1") -> DataFrame:
-    """Per `group` and `item_a` < `item_b`, the summed weight of the baskets that hold both.
+    """Per `group` and `item_a` before `item_b`, the summed weight of the baskets with both.
 
     This is the sparse product of the basket matrix with itself. Each task multiplies its own
     baskets on integer codes and passes on only the totals, so no row per basket and pair is ever
@@ -66,19 +68,19 @@ def pair_counts(baskets: DataFrame, group: str, items: str, weight: str = "1") -
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in rebatch(batches, BASKETS_PER_FOLD):
         groups = batch[0].dictionary_encode(null_encoding="encode")
         items = batch[1].flatten().dictionary_encode()
-        lengths = batch[1].value_lengths().to_numpy()
+        lengths, weights = batch[1].value_lengths().to_numpy(), batch[2].to_numpy()
         basket = np.repeat(np.arange(len(batch)), lengths)
         width = len(items.dictionary)
         second = items.indices.to_numpy().astype(np.int64)
         first = (groups.indices.to_numpy().astype(np.int64)[basket] * width + second) * width
-        weights = batch[2].to_numpy()[basket]
         for left, right in _positions_together(lengths, basket):
-            cells, cell_of = np.unique(first[left] + second[right], return_inverse=True)
+            seen = pa.array(first[left] + second[right]).dictionary_encode()
+            cells = seen.dictionary.to_numpy()
             totals = np.zeros(len(cells), np.int64)
-            np.add.at(totals, cell_of, weights[left])
+            np.add.at(totals, seen.indices.to_numpy(), weights[basket[left]])
             yield pa.record_batch(
                 [
                     groups.dictionary.take(cells // (width * width)),

@@ -7,13 +7,12 @@ Between passes each task also contracts the edges it holds, which saves most of
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deckmill.operators.batches import rebatch
 from deckmill.operators.joins import hot_key_join
 from deckmill.session import ship_with_tasks
 from deckmill.sources.files import materialize
@@ -33,7 +32,7 @@ def connected_components(edges: DataFrame, contract: int = EDGES_PER_CONTRACTION
     def contracted(links: DataFrame) -> DataFrame:
         # Rebalancing brings a root's edges together, yet splits a root that has too many.
         local = links.hint("rebalance", "root").mapInArrow(
-            lambda batches: _contract_locally(batches, contract), "node bigint, root bigint"
+            lambda batches: map(_stars, rebatch(batches, contract)), "node bigint, root bigint"
         )
         return materialize(local, "components")
 
@@ -64,23 +63,9 @@ def _only_stars(links: DataFrame) -> bool:
     return unsettled.where("open").isEmpty()
 
 
-def _contract_locally(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    waiting: list[np.ndarray] = []
-    count = 0
-    for batch in batches:
-        waiting.append(np.stack([column.to_numpy() for column in batch.columns]))
-        count += len(batch)
-        if count >= limit:
-            held = np.concatenate(waiting, axis=1)
-            for start in range(0, count, limit):
-                yield _stars(held[:, start : start + limit])
-            waiting, count = [], 0
-    if count:
-        yield _stars(np.concatenate(waiting, axis=1))
-
-
-def _stars(edges: np.ndarray) -> pa.RecordBatch:
+def _stars(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Edges with the same connectivity, each from a node to the least node it can reach."""
+    edges = np.stack([column.to_numpy() for column in batch.columns])
     nodes, ends = np.unique(edges, return_inverse=True)
     ends = ends.reshape(edges.shape)
     parent = np.arange(len(nodes))

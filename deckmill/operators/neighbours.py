@@ -1,7 +1,7 @@
 """For each query set, a very similar target set by Jaccard similarity.
 
-Both inputs have a unique bigint `id` and an array `items` of distinct strings. They are read
-several times and should be materialized.
+Both inputs have a unique bigint `id`, a non-empty array `items` of distinct strings, and the
+column that `item_mask` makes. They are read several times and should be materialized.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckmill.operators.joins import hot_key_join
@@ -24,6 +24,12 @@ _MAX_ORDERINGS = 128
 ship_with_tasks(__name__)
 
 
+def item_mask() -> Column:
+    """`bits`: one of 64 bits for each item, which rules out most pairs without comparing them."""
+    bit = "shiftleft(1L, hash(item) & 63)"
+    return F.expr(f"aggregate(items, 0L, (bits, item) -> bits | {bit}) AS bits")
+
+
 def nearest_sets(
     queries: DataFrame,
     targets: DataFrame,
@@ -48,16 +54,18 @@ def nearest_sets(
 def _best(pairs: DataFrame, queries: DataFrame, targets: DataFrame, at_least: float) -> DataFrame:
     pairs = pairs.select("query", "target").distinct()
     for role, sets in (("target", targets), ("query", queries)):
-        pairs = hot_key_join(pairs, sets.selectExpr(f"id AS {role}", f"items AS of_{role}"), [role])
-    shared = "size(array_intersect(of_query, of_target))"
-    similarity = f"{shared} / (size(of_query) + size(of_target) - {shared})"
+        described = sets.selectExpr("id", "items", "size(items)", "bits")
+        named = described.toDF(role, f"{role}_items", f"{role}_size", f"{role}_bits")
+        pairs = hot_key_join(pairs, named, [role])
+    shared = "size(array_intersect(query_items, target_items))"
+    similarity = f"{shared} / (query_size + target_size - {shared}) AS similarity"
     best = (
-        pairs.selectExpr("query", "target", f"{similarity} AS similarity")
-        .where(f"similarity >= {at_least}D")
+        pairs.where(_may_reach(at_least))
+        .selectExpr("query", "target", similarity)
         .groupBy("query")
         .agg(F.expr("max(struct(similarity, target)) AS best"))
     )
-    return best.select("query", "best.target", "best.similarity")
+    return best.select("query", "best.target", "best.similarity").where(f"similarity >= {at_least}D")
 
 
 def _sorted_neighbours(queries: DataFrame, targets: DataFrame, orderings: int) -> DataFrame:
@@ -121,14 +129,21 @@ def _rare_item_matches(queries: DataFrame, targets: DataFrame, similarity: float
     frequency = targets.selectExpr("explode(items) AS item").groupBy("item").count()
 
     def rare_items(sets: DataFrame, role: str) -> DataFrame:
-        held = sets.selectExpr("id", "size(items) AS size", "explode(items) AS item")
-        from_end = "row_number() OVER (PARTITION BY id ORDER BY count DESC, item)"
+        held = sets.selectExpr("id", "size(items) AS size", "bits", "explode(items) AS item")
+        room = "row_number() OVER (PARTITION BY id ORDER BY count DESC, item) AS room"
         return (
             hot_key_join(held, frequency, ["item"], "left")
-            .selectExpr("item", f"id AS {role}", f"size AS {role}_size", f"{from_end} AS {role}_room")
-            .where(f"{role}_room >= {similarity} * {role}_size")
+            .selectExpr("item", "id", "size", "bits", room)
+            .where(f"room >= {similarity} * size")
+            .toDF("item", role, f"{role}_size", f"{role}_bits", f"{role}_room")
         )
 
-    needed = f"{similarity / (1 + similarity) - 1e-9}D * (query_size + target_size)"
+    overlap = f"{similarity / (1 + similarity) - 1e-9}D * (query_size + target_size)"
     shared = rare_items(queries, "query").join(rare_items(targets, "target"), "item")
-    return shared.where(f"least(query_room, target_room) >= {needed}")
+    return shared.where(f"least(query_room, target_room) >= {overlap} AND {_may_reach(similarity)}")
+
+
+def _may_reach(similarity: float) -> str:
+    """Each bit in which two sets' masks differ proves an item that only one of them has."""
+    unshared = f"{(1 - similarity) / (1 + similarity) + 1e-9}D * (query_size + target_size)"
+    return f"bit_count(query_bits ^ target_bits) <= {unshared}"

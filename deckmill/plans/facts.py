@@ -3,6 +3,7 @@
 A deck is the current deck row of a player in a tournament; `deck_id` is that row's id. Callers
 name the details of a deck they need, and only the tables behind those are read:
 
+- `participant_id`: the published id of the player's entry;
 - `archetype`, `sub_archetype`: null if no rule fits the deck;
 - `tournament_date`, `tournament_month`: null if the tournament is unlisted or undated;
 - `set_name`: null as well if the tournament precedes every card set.
@@ -10,18 +11,18 @@ name the details of a deck they need, and only the tables behind those are read:
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckmill.functions.rates import outcome_counts, sums
-from deckmill.operators.joins import hot_key_join, period_join
+from deckmill.operators.joins import hot_key_join, period_join, shuffle_join_hint
 from deckmill.operators.rules import best_rule, fitting_rules
 from deckmill.plans import staging
 from deckmill.plans.staging import CARD
-from deckmill.session import run_together
+from deckmill.session import once_per_name
 from deckmill.sources.files import materialize
 from deckmill.sources.schemas import CARD_LINES, DECKS, MATCHES, TOURNAMENTS
 from deckmill.sources.tables import SourceTables
@@ -29,6 +30,9 @@ from deckmill.sources.tables import SourceTables
 ENTRY = ["tournament_url", "player_name"]
 RULE_DETAILS = ("archetype", "sub_archetype")
 CALENDAR_DETAILS = ("tournament_date", "tournament_month", "set_name")
+SHAREABLE = ("decks", "cards", "card_totals", "sides", "records", "pairings")
+
+_CARD_DETAILS = ("participant_id", "archetype", "set_name")
 
 
 def rule_fits(card_lines: DataFrame, rules: DataFrame) -> DataFrame:
@@ -44,32 +48,37 @@ def classify(card_lines: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 class Facts:
-    """Lazy plans over the raw tables and lookups in `tables`."""
+    """Plans over the raw tables and lookups in `tables`.
+
+    They are lazy, except for the parts named in `shared`. Each of those is computed on first use
+    into a scratch table with all details, for callers that read it several times.
+    """
 
-    def __init__(self, tables: Mapping[str, DataFrame]):
+    def __init__(self, tables: Mapping[str, DataFrame], shared: Collection[str] = ()):
         self.tables = tables
+        self.shared = frozenset(shared)
+        self._stored = once_per_name(self._store)
 
     @staticmethod
     def open(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> Facts:
         """The facts in `data_dir`, or in the raw tables merged into `store_dir` if given."""
         return Facts(SourceTables.open(spark, data_dir, store_dir))
 
+    def _store(self, part: str) -> DataFrame:
+        plans = {
+            "decks": lambda: self._decks(*RULE_DETAILS, *CALENDAR_DETAILS),
+            "cards": lambda: self._by_deck(CARD).join(self.lookup(*_CARD_DETAILS), "deck_id"),
+            "card_totals": lambda: self._card_totals("archetype", "set_name"),
+            "sides": lambda: self._current_sides.select(*MATCHES.fields),
+            "records": self._records,
+            "pairings": lambda: self._pairings("sub_archetype", *CALENDAR_DETAILS),
+        }
+        return materialize(plans[part](), part)
+
     @cached_property
     def tournaments(self) -> DataFrame:
         return staging.stage_tournaments(self.tables[TOURNAMENTS.name])
 
-    @cached_property
-    def participants(self) -> DataFrame:
-        return staging.stage_participants(self.tables[DECKS.name])
-
-    @cached_property
-    def sides(self) -> DataFrame:
-        return staging.stage_matches(self.tables[MATCHES.name])
-
-    @cached_property
-    def card_lines(self) -> DataFrame:
-        return staging.stage_card_lines(self.tables[CARD_LINES])
-
     @cached_property
     def tournaments_with_sets(self) -> DataFrame:
         """Tournaments with `set_name` and `release_date` of the newest card set on their date."""
@@ -79,22 +88,30 @@ class Facts:
         )
 
     @cached_property
-    def records(self) -> DataFrame:
-        """Sides, wins, losses and ties of each player in each tournament."""
-        return self.sides.groupBy(*ENTRY).agg(*outcome_counts())
+    def participants(self) -> DataFrame:
+        return staging.stage_participants(self._raw_decks)
+
+    @cached_property
+    def _raw_decks(self) -> DataFrame:
+        return self.tables[DECKS.name]
 
     @cached_property
     def _archetypes(self) -> DataFrame:
         return classify(self.card_lines, self.tables["archetype_rules"])
 
+    def keyed(self, rows: DataFrame) -> DataFrame:
+        """Mark something with at most one row per deck as the side of a join to look up in."""
+        return rows.hint(shuffle_join_hint(self._raw_decks))
+
     def decks(self, *details: str) -> DataFrame:
         """One row per deck: `deck_id`, `tournament_url`, `player_name` and the given details."""
-        return self._describe(self.participants, details).select("deck_id", *ENTRY, *details)
+        decks = self._stored("decks") if "decks" in self.shared else self._decks(*details)
+        return decks.select("deck_id", *ENTRY, *details)
 
-    def _describe(self, participants: DataFrame, details: tuple[str, ...]) -> DataFrame:
-        decks = participants.selectExpr("*", "source_id AS deck_id")
+    def _decks(self, *details: str) -> DataFrame:
+        decks = self.participants.selectExpr("source_id AS deck_id", *ENTRY, "participant_id")
         if any(detail in RULE_DETAILS for detail in details):
-            decks = decks.join(self._archetypes, "deck_id", "left")
+            decks = decks.join(self.keyed(self._archetypes), "deck_id", "left")
         if dated := [detail for detail in details if detail in CALENDAR_DETAILS]:
             listed = self.tournaments_with_sets if "set_name" in dated else self.tournaments
             listed = listed.selectExpr("*", "trunc(tournament_date, 'month') AS tournament_month")
@@ -103,15 +120,42 @@ class Facts:
             )
         return decks
 
+    def lookup(self, *details: str) -> DataFrame:
+        """The given details by `deck_id`, ready to be joined to card lines."""
+        return self.keyed(self.decks(*details).drop(*ENTRY))
+
     def classified_decks(self, *details: str) -> DataFrame:
         """The decks that some rule fits, with `archetype` and the given details."""
         return self.decks("archetype", *details).where("archetype IS NOT NULL")
 
-    def cards(self, *deck_columns: str) -> DataFrame:
-        """One row per deck and card, with its summed `quantity` and the given deck columns."""
-        decks = self.decks(*[column for column in deck_columns if column not in ENTRY])
-        lines = self.card_lines.join(decks, "deck_id")
-        return lines.groupBy("deck_id", *deck_columns, *CARD).agg(*sums("quantity"))
+    @cached_property
+    def card_lines(self) -> DataFrame:
+        return staging.stage_card_lines(self.tables[CARD_LINES])
+
+    def _by_deck(self, item: Sequence[str], *details: str) -> DataFrame:
+        """Joining first shuffles the lines by deck, and the sums then need no second shuffle."""
+        lines = self.card_lines.join(self.lookup(*details), "deck_id")
+        return lines.groupBy("deck_id", *details, *item).agg(*sums("quantity"))
+
+    def cards(self, *details: str) -> DataFrame:
+        """One row per deck and card, with its summed `quantity` and the given details."""
+        if "cards" in self.shared and set(details) <= set(_CARD_DETAILS):
+            return self._stored("cards").select("deck_id", *details, *CARD, "quantity")
+        return self._by_deck(CARD, *details)
+
+    def copies(self) -> DataFrame:
+        """One row per deck and card name, with the `quantity` of all its kinds and printings."""
+        return self._by_deck(["card_name"])
+
+    def card_totals(self, *details: str) -> DataFrame:
+        """Per card and value of `archetype` or `set_name`, if given, its `decks` and `copies`."""
+        if "card_totals" in self.shared:
+            return self._stored("card_totals").groupBy(*details, *CARD).agg(*sums("decks", "copies"))
+        return self._card_totals(*details)
+
+    def _card_totals(self, *details: str) -> DataFrame:
+        cards = self.cards(*details).groupBy(*details, *CARD)
+        return cards.agg(F.expr("count(*) AS decks"), F.expr("sum(quantity) AS copies"))
 
     @cached_property
     def name_sets(self) -> DataFrame:
@@ -124,55 +168,47 @@ class Facts:
 
     def decklists(self, *details: str) -> DataFrame:
         """The decks that have card lines, with `cards` and the given details."""
-        return self.decks(*details).join(self.name_sets, "deck_id")
-
-    def pairings(self, *details: str) -> DataFrame:
-        """The sides played with a classified deck; see `pair_with_decks`."""
-        return pair_with_decks(self.sides, self.classified_decks(*details))
-
-    def materialized(self) -> Facts:
-        """The same facts computed once, for callers that read them many times."""
-        return MaterializedFacts(self)
-
+        return self.keyed(self.decks(*details)).join(self.name_sets, "deck_id")
 
-class MaterializedFacts(Facts):
-    """Facts in scratch tables whose decks and cards carry every detail.
-
-    The card lines, by far the largest input, are shuffled once here. Each model on them is then
-    a scan with a map-side aggregation.
-    """
-
-    def __init__(self, lazy: Facts):
-        super().__init__(lazy.tables)
-        details = (*RULE_DETAILS, *CALENDAR_DETAILS)
+    @cached_property
+    def _current_sides(self) -> DataFrame:
+        return staging.current_rows(self.tables[MATCHES.name], MATCHES)
 
-        def store_decks_and_cards() -> None:
-            self._decks = materialize(lazy._describe(lazy.participants, details), "decks")
-            self.participants = self._decks.select(*lazy.participants.columns)
-            self._cards = materialize(Facts.cards(self, *ENTRY, *details), "cards")
+    @property
+    def sides(self) -> DataFrame:
+        """One row per player's view of a game."""
+        current = self._stored("sides") if "sides" in self.shared else self._current_sides
+        return staging.name_sides(current)
 
-        def store_sides() -> None:
-            current = staging.current_rows(lazy.tables[MATCHES.name], MATCHES)
-            self.sides = staging.name_sides(materialize(current.select(*MATCHES.fields), "sides"))
+    @property
+    def records(self) -> DataFrame:
+        """Sides, wins, losses and ties of each player in each tournament."""
+        return self._stored("records") if "records" in self.shared else self._records()
 
-        run_together(lazy.participants.sparkSession, store_decks_and_cards, store_sides)
+    def _records(self) -> DataFrame:
+        return self.sides.groupBy(*ENTRY).agg(*outcome_counts())
 
-    def decks(self, *details: str) -> DataFrame:
-        return self._decks.select("deck_id", *ENTRY, *details)
+    def with_records(self, decks: DataFrame, how: str = "inner") -> DataFrame:
+        """Add to each deck its player's record; "left" keeps the decks without sides."""
+        return self.keyed(decks).join(self.records, ENTRY, how)
 
-    def cards(self, *deck_columns: str) -> DataFrame:
-        return self._cards.select("deck_id", *deck_columns, *CARD, "quantity")
+    def pairings(self, *details: str) -> DataFrame:
+        """The sides played with a classified deck; see `pair_with_decks`."""
+        return self._stored("pairings") if "pairings" in self.shared else self._pairings(*details)
 
-    def materialized(self) -> Facts:
-        return self
+    def _pairings(self, *details: str) -> DataFrame:
+        sides = self.sides.select(*ENTRY, "round", "opponent_name", "result")
+        decks = self.classified_decks(*details)
+        opponents = self.classified_decks(*[name for name in details if name in RULE_DETAILS])
+        return pair_with_decks(sides, self.keyed(decks), self.keyed(opponents))
 
 
-def pair_with_decks(sides: DataFrame, decks: DataFrame) -> DataFrame:
+def pair_with_decks(sides: DataFrame, decks: DataFrame, opponents: DataFrame) -> DataFrame:
     """The sides whose player has one of `decks`, with that deck's columns.
 
     The archetype columns of the opponent's deck are added with the prefix `opponent_`; they are
-    null after a bye and where the opponent has none of `decks`.
+    null after a bye and where the opponent's deck is not among `opponents`.
     """
-    named = [f"{column} AS opponent_{column}" for column in RULE_DETAILS if column in decks.columns]
-    opponents = decks.selectExpr("tournament_url", "player_name AS opponent_name", *named)
-    return sides.join(decks, ENTRY).join(opponents, ["tournament_url", "opponent_name"], "left")
+    named = [f"{name} AS opponent_{name}" for name in RULE_DETAILS if name in opponents.columns]
+    opposing = opponents.selectExpr("tournament_url", "player_name AS opponent_name", *named)
+    return sides.join(decks, ENTRY).join(opposing, ["tournament_url", "opponent_name"], "left")

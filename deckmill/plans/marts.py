@@ -18,14 +18,16 @@ from deckmill.functions.rates import (
     sums,
 )
 from deckmill.operators.joins import hot_key_join
-from deckmill.plans.facts import ENTRY, Facts
+from deckmill.plans.facts import Facts
 
 UNKNOWN_OPPONENT = "Unknown"
 
+_CARD_COLUMNS = ("card_name", "card_code", "card_kind")
+
 
 def archetype_stats(facts: Facts) -> DataFrame:
     """Results of each archetype variant in each card-set period."""
-    played = facts.classified_decks("sub_archetype", "set_name").join(facts.records, ENTRY)
+    played = facts.with_records(facts.classified_decks("sub_archetype", "set_name"))
     totals = played.groupBy("set_name", "archetype", "sub_archetype").agg(*sums(*OUTCOME_COLUMNS))
     return totals.withColumn("win_rate", percentage("wins", "total_matches"))
 
@@ -48,13 +50,14 @@ def archetype_matchups(facts: Facts) -> DataFrame:
 
 def cards_used(facts: Facts) -> DataFrame:
     """Copies of each card, and the decks that hold it, in each period."""
-    cards = facts.cards("set_name").groupBy("set_name", "card_name", "card_code", "card_kind")
-    return cards.agg(F.expr("sum(quantity) AS total_used"), F.expr("count(*) AS decks_containing"))
+    return facts.card_totals("set_name").selectExpr(
+        "set_name", *_CARD_COLUMNS, "copies AS total_used", "decks AS decks_containing"
+    )
 
 
 def deck_analysis(facts: Facts) -> DataFrame:
     """Each participant's record. `win_rate` is an unrounded fraction here, 0 without games."""
-    decks = facts.decks("set_name").join(facts.records, ENTRY, "left")
+    decks = facts.with_records(facts.decks("set_name"), "left")
     return decks.selectExpr(
         "set_name",
         "player_name",
@@ -77,7 +80,7 @@ def monthly_meta_shifts(facts: Facts) -> DataFrame:
     """Share of the field and win rate by month. Unclassified decks count only in the field."""
     decks = facts.decks("archetype", "tournament_month").where("tournament_month IS NOT NULL")
     groups = (
-        decks.join(facts.records, ENTRY, "left")
+        facts.with_records(decks, "left")
         .groupBy("tournament_month", "archetype")
         .agg(
             F.expr("count(*) AS archetype_participants"),
@@ -95,30 +98,25 @@ def monthly_meta_shifts(facts: Facts) -> DataFrame:
 
 def archetype_card_staples(facts: Facts) -> DataFrame:
     """How many of an archetype's decks hold each card, and in how many copies."""
-    usage = (
-        facts.cards("archetype")
-        .where("archetype IS NOT NULL")
-        .groupBy("archetype", "card_name", "card_code", "card_kind")
-        .agg(F.expr("count(*) AS decks_with_card"), F.expr("sum(quantity) AS copies"))
-    )
     sizes = (
         facts.classified_decks()
         .groupBy("archetype")
         .agg(F.expr("count(*) AS total_archetype_decks"))
     )
-    staples = hot_key_join(usage, sizes, ["archetype"]).select(
-        "*",
-        percentage("decks_with_card", "total_archetype_decks").alias("inclusion_rate"),
-        rounded_ratio("copies", "decks_with_card").alias("mean_quantity"),
+    return hot_key_join(facts.card_totals("archetype"), sizes, ["archetype"]).select(
+        "archetype",
+        *_CARD_COLUMNS,
+        F.expr("decks AS decks_with_card"),
+        "total_archetype_decks",
+        percentage("decks", "total_archetype_decks").alias("inclusion_rate"),
+        rounded_ratio("copies", "decks").alias("mean_quantity"),
     )
-    return staples.drop("copies")
 
 
 def player_lifetime_stats(facts: Facts) -> DataFrame:
     """Each player's record, and the archetype with which they played the most games."""
     by_archetype = (
-        facts.decks("archetype")
-        .join(facts.records, ENTRY)
+        facts.with_records(facts.decks("archetype"))
         .groupBy("player_name", "archetype")
         .agg(*sums(*OUTCOME_COLUMNS))
     )

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deckmill.functions.ids import participant_id, stable_id
-from deckmill.plans.facts import ENTRY, Facts
+from deckmill.functions.ids import stable_id
+from deckmill.plans.facts import Facts
 from deckmill.plans.staging import CARD
 
 
@@ -28,14 +28,14 @@ def staged_deck_cards(facts: Facts) -> DataFrame:
 
 def deck_composition(facts: Facts) -> DataFrame:
     """One row per participant and card, with repeated lines summed."""
-    return facts.cards(*ENTRY).select(
-        participant_id(), _card_entry_id(), "card_name", "card_code", "quantity", "card_kind"
+    return facts.cards("participant_id").select(
+        "participant_id", _card_entry_id(), "card_name", "card_code", "quantity", "card_kind"
     )
 
 
 def card_catalogue(facts: Facts) -> DataFrame:
     """Every card in a current deck. Only a creature's printings are cards of their own."""
-    cards = facts.cards().select(*CARD).distinct()
+    cards = facts.card_totals()
     return cards.select(stable_id(*CARD).alias("card_id"), "card_name", "card_code", "card_kind")
 
 
@@ -51,5 +51,5 @@ def card_set_calendar(facts: Facts) -> DataFrame:
 
 def deck_archetypes(facts: Facts) -> DataFrame:
     """Archetype and variant of each participant whose deck fits a rule."""
-    decks = facts.classified_decks("sub_archetype")
-    return decks.select(participant_id(), "archetype", "sub_archetype")
+    decks = facts.classified_decks("participant_id", "sub_archetype")
+    return decks.select("participant_id", "archetype", "sub_archetype")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from deckmill.functions.ids import stable_id
 from deckmill.functions.text import card_identity, date_before_time, whole_number
 from deckmill.operators.versions import latest
-from deckmill.sources.schemas import DECKS, LOAD_ORDER, MATCHES, TOURNAMENTS, RawTable
+from deckmill.sources.schemas import DECKS, LOAD_ORDER, TOURNAMENTS, RawTable
 
 CARD = ("card_name", "card_kind", "card_code")
 
@@ -55,13 +55,8 @@ def stage_participants(raw_decks: DataFrame) -> DataFrame:
     )
 
 
-def stage_matches(raw: DataFrame) -> DataFrame:
-    """One row per side: one player's view of one game. Most games have two."""
-    return name_sides(current_rows(raw, MATCHES))
-
-
 def name_sides(current: DataFrame) -> DataFrame:
-    """Give current match rows their ids and published column names."""
+    """Give current match rows their ids. Each is a side: one player's view of one game."""
     return current.select(
         stable_id("tournament", "p1", "round").alias("match_id"),
         stable_id("tournament").alias("tournament_id"),

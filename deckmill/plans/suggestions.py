@@ -1,7 +1,7 @@
 """Cards that help an archetype in the matchups it tends to lose.
 
-Sides are folded per deck and matchup, and cut down to the difficult matchups, before they meet
-the cards. So the largest join grows with the decks that have such games, not with the games.
+Sides are cut down to the difficult matchups before they meet their decks' cards, and what that
+join multiplies is summed again in the same task.
 """
 
 from __future__ import annotations
@@ -11,13 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckmill.functions.rates import (
-    outcome_counts,
-    percentage,
-    rounded_difference,
-    rounded_ratio,
-    sums,
-)
+from deckmill.functions.rates import percentage, rounded_difference, rounded_ratio
 from deckmill.operators.joins import hot_key_join
 from deckmill.operators.ranking import top_per_group
 from deckmill.plans.facts import Facts
@@ -50,17 +44,16 @@ class Thresholds:
     cards_per_matchup: int = 5
 
 
-def _results_by_deck(facts: Facts) -> DataFrame:
+def _matchup_sides(facts: Facts) -> DataFrame:
     known = facts.pairings("set_name").where("opponent_archetype IS NOT NULL")
-    results = known.groupBy(*MATCHUP, "deck_id").agg(*outcome_counts())
-    return results.selectExpr(*MATCHUP, "deck_id", "total_matches AS sides", "wins AS won")
+    return known.selectExpr(*MATCHUP, "deck_id", "int(result = 'WIN') AS won")
 
 
-def _difficult(results: DataFrame, limits: Thresholds) -> DataFrame:
-    totals = results.groupBy(*MATCHUP).agg(
-        F.expr("sum(sides) AS total_matches"),
+def _difficult(sides: DataFrame, limits: Thresholds) -> DataFrame:
+    totals = sides.groupBy(*MATCHUP).agg(
+        F.expr("count(*) AS total_matches"),
         F.expr("sum(won) AS wins"),
-        F.expr("sum(won) / sum(sides) AS win_rate"),
+        F.expr("sum(won) / count(*) AS win_rate"),
     )
     return totals.where(
         f"total_matches >= {limits.min_matchup_sides} AND win_rate < {limits.losing_below}D"
@@ -69,21 +62,20 @@ def _difficult(results: DataFrame, limits: Thresholds) -> DataFrame:
 
 def difficult_matchups(facts: Facts, limits: Thresholds = Thresholds()) -> DataFrame:
     """Pairings that an archetype plays often and mostly fails to win; `win_rate` is 0 to 1."""
-    known = facts.pairings("set_name").where("opponent_archetype IS NOT NULL")
-    sides = known.selectExpr(*MATCHUP, "1 AS sides", "int(result = 'WIN') AS won")
-    return _difficult(sides, limits)
+    return _difficult(_matchup_sides(facts), limits)
 
 
 def card_lift(facts: Facts, limits: Thresholds = Thresholds()) -> DataFrame:
     """Win rates with and without each card name, in each difficult matchup of a known period."""
-    results = materialize(_results_by_deck(facts).where("set_name IS NOT NULL"), "matchups")
-    contested = hot_key_join(results, _difficult(results, limits), MATCHUP)
-    copies = facts.card_lines.groupBy("deck_id", "card_name").agg(*sums("quantity"))
+    sides = _matchup_sides(facts).where("set_name IS NOT NULL")
+    if "pairings" not in facts.shared:
+        sides = materialize(sides, "matchups")
+    contested = hot_key_join(sides, _difficult(sides, limits), MATCHUP)
     cards = (
-        copies.join(contested, "deck_id")
+        contested.join(facts.copies().hint("merge"), "deck_id")
         .groupBy(*MATCHUP, "card_name", "total_matches", "wins")
         .agg(
-            F.expr("sum(sides) AS sample_size"),
+            F.expr("count(*) AS sample_size"),
             F.expr("sum(won) AS wins_with"),
             F.expr("sum(won * quantity) AS copies_in_wins"),
         )

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckmill.plans import marts, semantic, staging, suggestions
-from deckmill.plans.facts import Facts
-from deckmill.session import run_together
+from deckmill.plans.facts import SHAREABLE, Facts
+from deckmill.session import once_per_name, run_together
 from deckmill.sources.schemas import TOURNAMENTS
 from deckmill.sources.store import TableStore, Transaction
 from deckmill.sources.tables import SourceTables
@@ -24,15 +24,17 @@ UNREADABLE_VALUES = "reports/unreadable_tournament_values"
 class Model:
     """A view (in staging) or a table (in the other layers).
 
-    `define` takes the facts and then the models named in `reads`. `order` is how the rows are
-    offered to a reader; a leading '-' means descending. `view` is the staging view that goes
-    with a table, and `files_by` a column whose values can be refreshed one by one.
+    `define` takes the facts and then the models named in `reads`; `shares` are the parts of the
+    facts that it needs more than once. `order` is how the rows are offered to a reader, with a
+    leading '-' for descending. `view` is the staging view that goes with a table, and `files_by`
+    a column whose values can be refreshed one by one.
     """
 
     name: str
     layer: str
     define: Callable[..., DataFrame]
     reads: tuple[str, ...] = ()
+    shares: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
     view: str | None = None
     files_by: str | None = None
@@ -83,6 +85,7 @@ _DECLARED = (
         CONSUMPTION,
         suggestions.matchup_suggestions,
         reads=("mart_archetype_card_staples", "mart_cards_used"),
+        shares=("decks", "card_totals"),
         order=(*suggestions.MATCHUP, "-relevance_score", "suggested_card"),
     ),
 )
@@ -119,12 +122,16 @@ class Warehouse:
         """Models as of one commit. Those that have not been built are computed from the sources."""
         published = Transaction(self.store)
         chosen = [find_model(name) for name in names]
-        missing = [model for model in chosen if model.table not in published]
-        facts = self._facts([model for model in missing if model.layer != STAGING])
-        return {
-            model.name: _plan(model, facts, {}) if model in missing else published.read(model.table)
-            for model in chosen
-        }
+        facts = self._facts([model for model in chosen if model.table not in published])
+
+        @once_per_name
+        def rows_of(name: str) -> DataFrame:
+            model = MODELS[name]
+            if model.table in published:
+                return published.read(model.table)
+            return model.define(facts, *map(rows_of, model.reads))
+
+        return self._for_each(rows_of, names)
 
     def ordered(self, name: str) -> DataFrame:
         """A model in reading order. Tables are stored unsorted, so only readers pay for this."""
@@ -134,51 +141,47 @@ class Warehouse:
         ]
         return self[name].orderBy(*order) if order else self[name]
 
-    def _facts(self, tables: Sequence[Model]) -> Facts:
-        facts = Facts(self.tables)
-        shared = len(tables) > 1 or any(model.reads for model in tables)
-        return facts.materialized() if shared else facts
-
     def build(self, *names: str) -> dict[str, DataFrame]:
         """Publish the named models, or all, in one commit, and return them by name.
 
-        Models that read only the facts are written side by side; those that read other models
-        follow. Readers see either the previous build or this one whole.
+        Models are written side by side, each as soon as those it reads are. Readers see either
+        the previous build or this one whole.
         """
         chosen = [find_model(name) for name in names or MODELS]
-        tables = [model for model in chosen if model.layer != STAGING]
-        views = {model.name for model in chosen if model.layer == STAGING}
-        views |= {model.view for model in tables if model.view}
-        facts = self._facts(tables)
-        built: dict[str, DataFrame] = {}
-
-        def write(change: Transaction, model: Model) -> None:
-            rows = _plan(model, facts, built)
-            built[model.name] = change.write(model.table, rows, files_by=model.files_by)
-
-        def report(change: Transaction) -> None:
-            unreadable = staging.unreadable_tournament_values(self.tables[TOURNAMENTS.name])
-            change.write(UNREADABLE_VALUES, unreadable)
+        chosen += [MODELS[model.view] for model in chosen if model.view]
+        facts = self._facts(chosen)
 
         with self.store.transaction() as change:
-            first = [partial(write, change, model) for model in tables if not model.reads]
-            if MODELS["dim_tournaments"] in tables:
-                first.append(partial(report, change))
-            run_together(self.store.spark, *first)
-            for model in tables:
-                if model.reads:
-                    write(change, model)
-        for name in views:
-            built[name] = _plan(MODELS[name], facts, built)
+
+            @once_per_name
+            def rows_of(name: str) -> DataFrame:
+                model = MODELS[name]
+                rows = model.define(facts, *map(rows_of, model.reads))
+                if model not in chosen or model.layer == STAGING:
+                    return rows
+                if name == "dim_tournaments":
+                    raw = self.tables[TOURNAMENTS.name]
+                    change.write(UNREADABLE_VALUES, staging.unreadable_tournament_values(raw))
+                return change.write(model.table, rows, files_by=model.files_by)
+
+            built = self._for_each(rows_of, [model.name for model in chosen])
+        for name in built.keys() & models_of(STAGING):
             built[name].createOrReplaceTempView(name)
         return built
 
-
-def _plan(model: Model, facts: Facts, built: Mapping[str, DataFrame]) -> DataFrame:
-    inputs = [
-        built[name] if name in built else _plan(MODELS[name], facts, built) for name in model.reads
-    ]
-    return model.define(facts, *inputs)
+    def _for_each(
+        self, rows_of: Callable[[str], DataFrame], names: Sequence[str]
+    ) -> dict[str, DataFrame]:
+        results = run_together(self.store.spark, *[partial(rows_of, name) for name in names])
+        return dict(zip(names, results))
+
+    def _facts(self, models: Sequence[Model]) -> Facts:
+        """Facts that compute once whatever these models would otherwise compute repeatedly."""
+        tables = [model for model in models if model.layer != STAGING]
+        if len(tables) > 1:
+            per_card = MODELS["fct_deck_composition"] in tables
+            return Facts(self.tables, [part for part in SHAREABLE if per_card or part != "cards"])
+        return Facts(self.tables, [part for model in tables for part in model.shares])
 
 
 def row_counts(built: Mapping[str, DataFrame]) -> DataFrame:

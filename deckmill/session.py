@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import sys
+import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache, wraps
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -13,6 +15,8 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows here compress well but cost much work, so even a small shuffle deserves all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 
@@ -40,3 +44,16 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def once_per_name(compute: Callable[[str], Any]) -> Callable[[str], Any]:
+    """Remember a function's results. Threads that want the same one wait for the first of them."""
+    remembered = cache(compute)
+    locks: dict[str, threading.Lock] = {}
+
+    @wraps(compute)
+    def result(name: str) -> Any:
+        with locks.setdefault(name, threading.Lock()):
+            return remembered(name)
+
+    return result

@@ -30,11 +30,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     seal = "string(xxhash64(line))"
     sealed = F.expr(f"""concat('[', line, ',{{"_seal":"', {seal}, '"}}]')""")
     nested = F.from_json("line", f"decklist {CARD_LIST}", _STRICT)["decklist"]
-    parsed = lines.select(
-        "*",
+    content = F.struct(
         F.from_json(sealed, f"array<struct<{declared}>>", _STRICT).alias("objects"),
         F.when(F.col("target_table") == DECKS.name, nested).alias("decklist"),
     )
+    # Filters do not move below a generator, where they would parse each line over again.
+    parsed = lines.select("*", F.inline_outer(F.array(content)))
 
     def value(field: str) -> str:
         return f"get(objects, 0).{_json_name(field)}"
@@ -74,3 +75,10 @@ def valid_records(parsed: DataFrame, table: RawTable) -> DataFrame:
     nested = ["decklist"] if table == DECKS else []
     valid = parsed.where(f"reason IS NULL AND target_table = '{table.name}'")
     return valid.select("line_id", "load_id", "loaded_at", *table.fields, *nested)
+
+
+def nested_cards(decks: DataFrame) -> DataFrame:
+    """One row per element of each deck's `decklist`, with its position and the deck's columns."""
+    own = [column for column in decks.columns if column != "decklist"]
+    elements = decks.selectExpr(*own, "posexplode(decklist) AS (list_idx, card)")
+    return elements.select(*own, "list_idx", "card.*")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-from deckmill.functions.text import card_kind, card_name, card_quantity, printing_code
+from deckmill.functions.text import CARD_LINE, card_kind, card_name, card_quantity, printing_code
 from deckmill.operators.versions import latest
 from deckmill.session import ship_with_tasks
 from deckmill.sources import markup
@@ -88,7 +88,7 @@ def _rejection() -> Column:
     )
 
     def block_fault(block: Column) -> Column:
-        unfit_line = F.exists(block["lines"], lambda line: card_quantity(line["text"]).isNull())
+        unfit_line = F.exists(block["lines"], lambda line: ~line["text"].rlike(CARD_LINE))
         unknown_kind = card_kind(block["heading"]).isNull()
         return F.when(unknown_kind, "bad_heading").when(unfit_line, "bad_card_line")
 
@@ -120,13 +120,8 @@ def listed_tournaments(parsed: DataFrame, site: str = SITE) -> DataFrame:
 
 def standings_rows(parsed: DataFrame, site: str = SITE) -> DataFrame:
     """One record per player on each accepted standings page. Headers name cells by position."""
-    rows = _accepted(parsed, "standings").selectExpr(
-        "url",
-        *FETCH_ORDER,
-        "standings.headers",
-        "standings.rows",
-    )
-    rows = rows.selectExpr("*", "posexplode(rows) AS (position, cells)").selectExpr(
+    tables = _accepted(parsed, "standings").select("url", *FETCH_ORDER, "standings.*")
+    rows = tables.selectExpr("*", "posexplode(rows) AS (position, cells)").selectExpr(
         "url", *FETCH_ORDER, "position", "cells", "reverse(slice(headers, 1, size(cells))) AS named"
     )
 
@@ -161,27 +156,28 @@ def history_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
-def decklists(parsed: DataFrame) -> DataFrame:
-    """One row per accepted decklist page, with its cards, possibly none, in `decklist`."""
+def accepted_decklists(parsed: DataFrame) -> DataFrame:
+    """The `decklist_link` of each accepted decklist page, also of those without cards."""
+    return _accepted(parsed, "decklist").selectExpr("url AS decklist_link")
 
-    def cards(block: Column) -> Column:
-        return F.transform(
-            block["lines"],
-            lambda line: F.struct(
-                card_name(line["text"]).alias("name"),
-                printing_code(line["text"], line["href"]).alias("code"),
-                card_quantity(line["text"]).alias("quantity"),
-                block["kind"].alias("kind"),
-            ),
-        )
 
-    blocks = F.transform(
-        "decklist", lambda block: block.withField("kind", card_kind(block["heading"]))
+def card_lines(parsed: DataFrame) -> DataFrame:
+    """One record per card line of each accepted decklist page, numbered through the page."""
+    kinds = F.transform("decklist.heading", card_kind).alias("kinds")
+    lines = "transform(decklist, (block, n) -> transform(block.lines, line -> struct(n, line)))"
+    rows = (
+        _accepted(parsed, "decklist")
+        .select("url", "decklist", kinds)
+        .selectExpr("url", "kinds", f"posexplode(flatten({lines})) AS (list_idx, entry)")
     )
-    return _accepted(parsed, "decklist").select(
+    text, link = F.col("entry.line.text"), F.col("entry.line.href")
+    return rows.select(
         F.expr("url AS decklist_link"),
-        F.flatten(F.transform(blocks, cards)).alias("decklist"),
-        *FETCH_ORDER,
+        "list_idx",
+        card_quantity(text).alias("quantity"),
+        card_name(text).alias("name"),
+        printing_code(text, link).alias("code"),
+        F.expr("kinds[entry.n] AS kind"),
     )
 
 

@@ -56,7 +56,7 @@ def update_matrix(change: Transaction, batch: DataFrame, decks: DataFrame) -> No
         {"tournament": "tournament_url", "p1": "player_name", "p2": "opponent_name"}
     )
     keys = [*ENTRY, "round"]
-    placed = pair_with_decks(sides, decks).selectExpr(
+    placed = pair_with_decks(sides, decks, decks).selectExpr(
         *keys,
         *LOAD_ORDER,
         "set_name",
