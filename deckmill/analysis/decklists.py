@@ -26,9 +26,9 @@ def holder_decklists(facts: Facts, suffix: str, card_name: str) -> DataFrame:
     decks = facts.classified_decks("participant_id")
     family = decks.where(F.lower("archetype").endswith(suffix.lower()))
     holders = facts.card_lines.where(F.col("card_name") == card_name).select("deck_id").distinct()
-    chosen = facts.keyed(family.join(facts.keyed(holders), "deck_id", "left_semi"))
-    cards = facts.card_lines.join(chosen, "deck_id").select("deck_id", "participant_id", *CARD)
-    return cards.distinct().select("participant_id", "card_name").orderBy(F.desc("participant_id"))
+    chosen = family.join(facts.keyed(holders), "deck_id", "left_semi")
+    cards = facts.sum_lines(facts.keyed(chosen.select("deck_id", "participant_id")), CARD)
+    return cards.select("participant_id", "card_name").orderBy(F.desc("participant_id"))
 
 
 def deck_changes(facts: Facts) -> DataFrame:

@@ -20,13 +20,23 @@ from deckmill.session import run_together
 from deckmill.sources import pages
 from deckmill.sources.files import materialize
 from deckmill.sources.pages import FETCH_ORDER
-from deckmill.sources.schemas import DECKS, MATCHES, STANDINGS, TOURNAMENTS, RawTable
+from deckmill.sources.schemas import (
+    DECKS,
+    EPOCH,
+    MATCHES,
+    STANDINGS,
+    TOURNAMENTS,
+    RawTable,
+    load_columns,
+)
 from deckmill.sources.store import TableStore, Transaction, empty_table
 
 FAILED_PAGES = "rejects/pages"
 REJECTED_RECORDS = "rejects/extracted_records"
 UNREADABLE_DATES = "reports/unreadable_listing_dates"
 
+MAX_RETRIES = 5
+
 # Among records of one key, the page fetched last wins, then the later row on that page.
 _PAGE_ORDER = (*FETCH_ORDER, "row_no")
 _REPORT_SCHEMA = "target_table string, tournament_url string, inserted bigint, replaced bigint"
@@ -78,13 +88,11 @@ def extract(fetches: DataFrame, month: dt.date | None, site: str = pages.SITE) -
     listed = pages.listed_tournaments(listings, site)
     tournaments = choose_tournaments(listed, month)
 
-    to_standings = tournaments.selectExpr("tournament_page AS url", "'standings' AS page_kind")
+    to_standings = _standings_links(tournaments)
     standings_pages = parse(["standings"], to_standings)
     standings = pages.standings_rows(standings_pages, site)
 
-    to_details = standings.selectExpr(
-        "stack(2, decklist_link, 'decklist', matches, 'history') AS (url, page_kind)"
-    )
+    to_details = _detail_links(standings)
     details = parse(["decklist", "history"], to_details)
 
     entries = standings.selectExpr("*", "tournament_link AS tournament")
@@ -102,6 +110,37 @@ def extract(fetches: DataFrame, month: dt.date | None, site: str = pages.SITE) -
     )
 
 
+def _standings_links(tournaments: DataFrame) -> DataFrame:
+    return tournaments.selectExpr("tournament_page AS url", "'standings' AS page_kind")
+
+
+def _detail_links(standings: DataFrame) -> DataFrame:
+    both = "stack(2, decklist_link, 'decklist', matches, 'history') AS (url, page_kind)"
+    return standings.selectExpr(both)
+
+
+def frontier(fetches: DataFrame, site: str = pages.SITE) -> DataFrame:
+    """The linked pages that no fetch has delivered yet: the crawler's work for its next run.
+
+    `worth_retrying` is false once a page has had all its attempts, or when its last answer was
+    one that a retry does not change, such as 404.
+    """
+    hubs = pages.usable_pages(fetches, ["listing", "standings"])
+    parsed = materialize(pages.parse_pages(hubs), "pages")
+    links = _standings_links(pages.listed_tournaments(parsed, site)).union(
+        _detail_links(pages.standings_rows(parsed, site))
+    )
+    tried = links.where("url IS NOT NULL").distinct().join(pages.attempts(fetches), "url", "left")
+    passing = f"last.status = 200 OR last.status IN {pages.RETRYABLE_STATUSES}"
+    return tried.where("available IS NOT TRUE").selectExpr(
+        "url",
+        "page_kind",
+        "coalesce(fetches, 0) AS fetches",
+        "last.status AS last_status",
+        f"coalesce(fetches <= {MAX_RETRIES} AND ({passing}), true) AS worth_retrying",
+    )
+
+
 def _failures(fetches: DataFrame, parsed: DataFrame, links: DataFrame) -> DataFrame:
     never_fetched = (
         links.where("url IS NOT NULL")
@@ -125,8 +164,10 @@ def ingest(
     records are set aside and stop nothing else. A table that gets no rows is not touched.
     """
     fetches = sources["site_pages"]
-    found = extract(fetches, None if backfill else first_day(month), site)
-    load = _load_columns(fetches)
+    start = None if backfill else first_day(month)
+    found, load_id = run_together(
+        store.spark, lambda: extract(fetches, start, site), lambda: _load_id(fetches)
+    )
 
     def with_cards(decks: DataFrame) -> DataFrame:
         return decks.join(found.card_lines, "decklist_link")
@@ -135,7 +176,7 @@ def ingest(
         valid = found.records[table].where(f"NOT ({_incomplete(table)})")
         if valid.isEmpty():
             return None
-        marked = valid.selectExpr("*", *load)
+        marked = valid.selectExpr("*", *load_columns(load_id))
         written = merge_records(change, sources, table, marked, _PAGE_ORDER, with_cards)
         return written.where("origin <> 'kept'").selectExpr(
             f"'{table.name}' AS target_table", f"{table.tournament} AS tournament_url", "origin"
@@ -162,11 +203,9 @@ def ingest(
     )
 
 
-def _load_columns(fetches: DataFrame) -> list[str]:
+def _load_id(fetches: DataFrame) -> int:
     """A load is named after the second its crawl ended, so a repeated run marks rows alike."""
-    epoch = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-    ended = fetches.selectExpr(f"timestampdiff(SECOND, {epoch}, max(fetched_at))").first()[0] or 0
-    return [f"{ended}L AS load_id", f"{epoch} + INTERVAL '{ended}' SECOND AS loaded_at"]
+    return fetches.selectExpr(f"timestampdiff(SECOND, {EPOCH}, max(fetched_at))").first()[0] or 0
 
 
 def _incomplete(table: RawTable) -> str:

@@ -6,8 +6,6 @@ merged tables and rejects. Without one, it writes to a new store in the session'
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +16,17 @@ from deckmill.plans.warehouse import Warehouse
 from deckmill.session import run_together
 from deckmill.sources import lookups, pages
 from deckmill.sources.files import materialize
-from deckmill.sources.load_files import nested_cards, parse_lines, valid_records
+from deckmill.sources.load_files import lines_of_files, nested_cards, parse_lines, valid_records
 from deckmill.sources.pages import FETCH_ORDER
-from deckmill.sources.schemas import DECKS, MATCHES, STANDINGS, TOURNAMENTS, RawTable
+from deckmill.sources.schemas import (
+    CARD_LINES,
+    DECKS,
+    MATCHES,
+    RAW_TABLES,
+    STANDINGS,
+    TOURNAMENTS,
+    RawTable,
+)
 from deckmill.sources.store import TableStore
 from deckmill.sources.tables import SourceTables, raw_name
 
@@ -83,6 +89,18 @@ def extract_failures(spark: SparkSession, data_dir: str, store_dir: str | None =
     return store.publish(crawl.FAILED_PAGES, pages.failed_pages(fetches, parsed))
 
 
+def crawl_frontier(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """List the linked pages that are still missing, and whether fetching them again is of use."""
+    return crawl.frontier(SourceTables.open(spark, data_dir, store_dir)["site_pages"])
+
+
+def raw_table_inventory(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Report what the raw tables hold for each tournament, to see what a backfill must fetch."""
+    return raw_inventory(SourceTables.open(spark, data_dir, store_dir))
+
+
 def select_month(
     spark: SparkSession,
     data_dir: str,
@@ -231,7 +249,7 @@ def merge_decks(spark: SparkSession, data_dir: str, store_dir: str | None = None
     store, sources = _open(spark, data_dir, store_dir)
     merged = _merge(store, sources, DECKS)
     sizes = (
-        sources["participant_deck_cards"]
+        sources[CARD_LINES]
         .groupBy(F.expr("parent_id AS row_id"))
         .agg(F.expr("count(*) AS lines"), F.expr("sum(quantity) AS copies"))
     )
@@ -260,28 +278,61 @@ def refresh_changed_months(
     return store.read(MONTHLY_MART.table)
 
 
-def _load_lookup(
-    store: TableStore,
-    sources: SourceTables,
+def merge_json_files(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    path: str,
     table: str,
-    read: Callable[[DataFrame], lookups.CheckedFile],
+    load_id: int,
 ) -> DataFrame:
-    rows, rejected = read(sources["lookup_lines"])
+    """Upsert JSON-lines files into one raw table, and count the keys inserted and replaced."""
+    targets = {target.name: target for target in RAW_TABLES}
+    if table not in targets:
+        raise ValueError(f"unknown table {table!r}; choose from {', '.join(targets)}")
+    store, sources = _open(spark, data_dir, store_dir)
+    parsed = materialize(parse_lines(lines_of_files(spark, path, table, load_id)), "lines")
+    with store.transaction() as change:
+        (written,) = loads.merge_lines(change, sources, parsed, [targets[table]]).values()
+    return written.where("origin <> 'kept'").groupBy("origin").agg(F.expr("count(*) AS keys"))
+
+
+def _publish_lookup(store: TableStore, table: str, checked: lookups.CheckedFile) -> DataFrame:
     with store.transaction() as change:
         written, _ = run_together(
             store.spark,
-            lambda: change.write(raw_name(table), rows),
-            lambda: change.write(f"rejects/{table}", rejected),
+            lambda: change.write(raw_name(table), checked.rows),
+            lambda: change.write(f"rejects/{table}", checked.rejected),
         )
     return written
 
 
-def load_set_file(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Load the CSV calendar of card sets; later builds in the same store use it."""
-    return _load_lookup(*_open(spark, data_dir, store_dir), "card_sets", lookups.read_set_file)
+def _lookup_lines(sources: SourceTables, path: str | None, file_name: str) -> DataFrame:
+    if path is None:
+        return sources["lookup_lines"]
+    return lookups.lines_of_file(sources.spark, path, file_name)
+
+
+def load_set_file(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, path: str | None = None
+) -> DataFrame:
+    """Load the CSV calendar of card sets; later builds in the same store use it.
+
+    It is read from the file at `path` if given, else from the `lookup_lines` table.
+    """
+    store, sources = _open(spark, data_dir, store_dir)
+    lines = _lookup_lines(sources, path, lookups.SET_FILE)
+    return _publish_lookup(store, "card_sets", lookups.read_set_file(lines))
+
 
+def load_rule_file(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, path: str | None = None
+) -> DataFrame:
+    """Load the CSV list of archetype rules; later builds in the same store use it.
 
-def load_rule_file(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Load the CSV list of archetype rules; later builds in the same store use it."""
+    It is read from the file at `path` if given, else from the `lookup_lines` table.
+    """
     store, sources = _open(spark, data_dir, store_dir)
-    return _load_lookup(store, sources, "archetype_rules", lookups.read_rule_file)
+    lines = _lookup_lines(sources, path, lookups.RULE_FILE)
+    return _publish_lookup(store, "archetype_rules", lookups.read_rule_file(lines))

@@ -10,10 +10,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from deckmill.ingestion.merge import merge_records
+from deckmill.operators.joins import without_keys
 from deckmill.session import run_together
 from deckmill.sources.files import materialize
 from deckmill.sources.load_files import parse_lines, rejected_lines, valid_records
@@ -35,7 +36,7 @@ def set_rejects_aside(change: Transaction, parsed: DataFrame, table: str = REJEC
     """Add the invalid lines to a table of rejects, except those that are there already."""
     rejected = rejected_lines(parsed)
     if table in change:
-        rejected = rejected.join(change.read(table), "line_id", "left_anti")
+        rejected = without_keys(rejected, change.read(table).select(*UNIT, "line_id"))
     change.append(table, rejected)
 
 
@@ -64,10 +65,7 @@ def apply_waiting_loads(
     """
     if loads_per_commit < 1:
         raise ValueError("loads_per_commit must be at least 1")
-    lines = sources["load_lines"]
-    if LEDGER in store:
-        lines = lines.join(store.read(LEDGER), UNIT, "left_anti")
-        lines = lines.join(_strays(store.read(REJECTED_LINES)), "line_id", "left_anti")
+    lines = _unfinished(store, sources["load_lines"])
     while loads := _oldest_loads(lines, loads_per_commit):
         last = loads[-1].load_id
         targets = {target for load in loads for target in load.targets}
@@ -83,14 +81,22 @@ def apply_waiting_loads(
     return store.read(LEDGER) if LEDGER in store else empty_table(store.spark, _LEDGER_SCHEMA)
 
 
-def _strays(rejected: DataFrame) -> DataFrame:
-    """Lines for unknown tables form no unit; they are done with once they are set aside."""
-    return rejected.where("reason = 'unknown_target'")
+def _known_target() -> Column:
+    return F.col("target_table").isin([table.name for table in RAW_TABLES])
 
 
-def _oldest_loads(lines: DataFrame, count: int) -> list:
-    known = F.col("target_table").isin(*[table.name for table in RAW_TABLES])
-    targets = F.collect_set(F.when(known, F.col("target_table"))).alias("targets")
+def _unfinished(store: TableStore, lines: DataFrame) -> DataFrame:
+    """Lines for unknown tables form no unit; they are finished once they are set aside."""
+    if LEDGER not in store:
+        return lines
+    in_units = lines.where(_known_target()).join(store.read(LEDGER), UNIT, "left_anti")
+    set_aside = store.read(REJECTED_LINES)
+    strays = lines.where(~_known_target()).join(set_aside, [*UNIT, "line_id"], "left_anti")
+    return in_units.unionByName(strays)
+
+
+def _oldest_loads(lines: DataFrame, count: int) -> list[Row]:
+    targets = F.collect_set(F.when(_known_target(), F.col("target_table"))).alias("targets")
     return lines.groupBy("load_id").agg(targets).orderBy("load_id").take(count)
 
 

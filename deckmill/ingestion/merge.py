@@ -1,22 +1,40 @@
 """Merges incoming records into the raw tables of a store.
 
 The first merge into a store reads the whole source table and leaves one row per key. Later
-merges rewrite only the files that hold an incoming key.
+merges rewrite only the files that hold an incoming key. New loads mostly replace rows of recent
+ones, so large tables are laid out by load, which keeps those files few.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deckmill.operators.joins import stored_bytes
 from deckmill.operators.versions import latest, number_rows, upsert
 from deckmill.sources.load_files import nested_cards
 from deckmill.sources.schemas import CARD_LINES, DECKS, LOAD_ORDER, RawTable
 from deckmill.sources.store import Transaction
 from deckmill.sources.tables import raw_name
 
+# From this size on, laying rewritten rows out by load is worth a second shuffle.
+LAYOUT_FROM_BYTES = 1 << 30
+
+
+class _AtStake(NamedTuple):
+    """The stored rows that a merge rewrites, the files it leaves, and the table's greatest id."""
+
+    rows: DataFrame
+    other_files: list[str]
+    top_id: int
+
+    def laid_out(self, merged: DataFrame) -> DataFrame:
+        is_large = stored_bytes(self.rows) >= LAYOUT_FROM_BYTES
+        return merged.hint("rebalance", "load_id") if is_large else merged
+
 
 def merge_records(
     change: Transaction,
@@ -34,47 +52,41 @@ def merge_records(
     lines in the same transaction.
     """
     winners = latest(incoming, table.keys, order)
-    stored, others, top_id = _rows_at_stake(
-        change, sources, table.name, incoming.select(*table.keys)
-    )
-    numbered = number_rows(winners, table.keys, "row_id", above=top_id)
-    merged = upsert(stored, numbered, table.keys, LOAD_ORDER, retain=["row_id"])
-    written = change.write(raw_name(table.name), merged, beside=others, hidden=["origin"])
+    stored = _at_stake(change, sources, table.name, incoming.select(*table.keys).distinct())
+    numbered = number_rows(winners, table.keys, "row_id", above=stored.top_id)
+    merged = stored.laid_out(upsert(stored.rows, numbered, table.keys, LOAD_ORDER, ["row_id"]))
+    written = change.write(raw_name(table.name), merged, stored.other_files, hidden=["origin"])
     if table == DECKS:
-        _merge_card_lines(change, sources, written, winners, with_cards)
+        parents = written.selectExpr("row_id AS parent_id", "load_id", "origin", *DECKS.keys)
+        arrived = parents.where("origin <> 'kept'").join(winners.drop("load_id"), list(DECKS.keys))
+        _merge_card_lines(change, sources, parents, with_cards(arrived))
     return written
 
 
-def _rows_at_stake(
+def _at_stake(
     change: Transaction, sources: Mapping[str, DataFrame], name: str, keys: DataFrame
-) -> tuple[DataFrame, list[str], int]:
-    """The rows to rewrite, the files to leave alone, and the table's greatest row id."""
+) -> _AtStake:
     if raw_name(name) in change:
         whole = change.read(raw_name(name))
-        rows, others = change.split(raw_name(name), keys.distinct())
+        rows, others = change.split(raw_name(name), keys)
     else:
         whole = rows = sources[name]
         others = []
-    return rows, others, whole.agg(F.max("row_id")).first()[0] or 0
+    return _AtStake(rows, others, whole.agg(F.max("row_id")).first()[0] or 0)
 
 
 def _merge_card_lines(
-    change: Transaction,
-    sources: Mapping[str, DataFrame],
-    decks: DataFrame,
-    incoming: DataFrame,
-    with_cards: Callable[[DataFrame], DataFrame],
+    change: Transaction, sources: Mapping[str, DataFrame], parents: DataFrame, lines: DataFrame
 ) -> None:
-    parents = decks.selectExpr("row_id AS parent_id", "origin", *DECKS.keys)
     replaced = parents.where("origin = 'replaced'").select("parent_id")
-    stored, others, top_id = _rows_at_stake(change, sources, CARD_LINES, replaced)
+    stored = _at_stake(change, sources, CARD_LINES, replaced)
+    columns = stored.rows.columns
     if raw_name(CARD_LINES) in change:
-        surviving = stored.join(replaced, "parent_id", "left_anti")
+        surviving = stored.rows.join(replaced, "parent_id", "left_anti")
     else:
         # All decks were just written, so lines of superseded and missing parents go as well.
-        surviving = stored.join(parents.where("origin = 'kept'"), "parent_id", "left_semi")
-    arrived = parents.where("origin <> 'kept'").join(incoming, list(DECKS.keys))
-    lines = with_cards(arrived).select(*stored.drop("row_id").columns)
-    numbered = number_rows(lines, ["parent_id", "list_idx"], "row_id", above=top_id)
-    merged = surviving.unionByName(numbered).select(*stored.columns)
-    change.write(raw_name(CARD_LINES), merged, beside=others)
+        kept = parents.where("origin = 'kept'").select("parent_id", "load_id")
+        surviving = stored.laid_out(stored.rows.join(kept, "parent_id"))
+    numbered = number_rows(lines, ["parent_id", "list_idx"], "row_id", above=stored.top_id)
+    merged = surviving.select(*columns).union(numbered.select(*columns))
+    change.write(raw_name(CARD_LINES), merged, stored.other_files)

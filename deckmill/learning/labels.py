@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +17,10 @@ from deckmill.sources.store import TableStore
 
 SAVED_MODEL = "models/deck_labels"
 
+# The model is a matrix of labels by card names that every task holds, so it learns at most this
+# many labels, the most used ones. Every deck still gets a prediction.
+MAX_LABELS = 1000
+
 
 def labelled_decklists(facts: Facts) -> DataFrame:
     """Decks with their `cards`, date and `site_label`, which is null where the site has none."""
@@ -28,16 +32,17 @@ def labelled_decklists(facts: Facts) -> DataFrame:
 
 def train(examples: DataFrame, smoothing: float = 0.1) -> PipelineModel | None:
     """Fit on rows with `cards` and `site_label` by counting; None if there are no rows."""
-    if examples.isEmpty():
+    by_use = examples.groupBy("site_label").count().orderBy(F.desc("count"), "site_label")
+    common = [row.site_label for row in by_use.take(MAX_LABELS)]
+    if not common:
         return None
+    numbering = StringIndexerModel.from_labels(common, "site_label", "label", handleInvalid="skip")
     stages = [
-        StringIndexer(inputCol="site_label", outputCol="label", stringOrderType="alphabetAsc"),
         CountVectorizer(inputCol="cards", outputCol="features", binary=True),
         NaiveBayes(smoothing=smoothing),
+        IndexToString(inputCol="prediction", outputCol="predicted_label", labels=common),
     ]
-    labels, vocabulary, classifier = Pipeline(stages=stages).fit(examples).stages
-    names = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels.labels)
-    return PipelineModel([vocabulary, classifier, names])
+    return Pipeline(stages=stages).fit(numbering.transform(examples))
 
 
 def predict(model: PipelineModel | None, decks: DataFrame) -> DataFrame:

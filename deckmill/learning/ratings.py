@@ -6,6 +6,8 @@ scale and keeps the ratings of the unbeaten finite.
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -88,25 +90,28 @@ def player_ratings(facts: Facts, passes: int = 20) -> DataFrame:
         .selectExpr("tournament_url", "round", *_winner_and_loser("player_name", "opponent_name"))
         .distinct()
     )
-    both_views = "stack(2, winner, loser, 1, loser, winner, 0) AS (player_name, opponent, won)"
-    rivalries = materialize(
+    both_views = "stack(2, winner, loser, 1, loser, winner, 0) AS (player_name, opponent_name, won)"
+    rivalries = _with_numbers(
         games.selectExpr(both_views)
-        .groupBy("player_name", "opponent")
-        .agg(F.expr("count(*) AS games"), F.expr("sum(won) AS wins")),
-        "rivalries",
+        .groupBy("player_name", "opponent_name")
+        .agg(F.expr("count(*) AS games"), F.expr("sum(won) AS wins"))
     )
+    rating = F.expr("(sum(wins) + 1) / (2 / (max(own) + 1) + sum(games / (own + opposing)))")
+    rated = rivalries.selectExpr("*", "1D AS own", "1D AS opposing")
+    for _ in range(passes - 1):
+        known = materialize(rated.groupBy("player").agg(rating.alias("own")), "ratings")
+        rated = rivalries.join(known.toDF("opponent", "opposing"), "opponent").join(known, "player")
+    return rated.groupBy("player_name").agg(*sums("games", "wins"), rating.alias("rating"))
 
-    def improved(rated: DataFrame) -> DataFrame:
-        expected = "2 / (max(own) + 1) + sum(games / (own + opposing))"
-        rating = F.expr(f"(sum(wins) + 1) / ({expected}) AS rating")
-        return rated.groupBy("player_name").agg(*sums("games", "wins"), rating)
 
-    ratings = improved(rivalries.selectExpr("*", "1D AS own", "1D AS opposing"))
-    for _ in range(passes - 1):
-        known = materialize(ratings.select("player_name", "rating"), "ratings")
-        ratings = improved(
-            rivalries.join(known.toDF("opponent", "opposing"), "opponent").join(
-                known.toDF("player_name", "own"), "player_name"
-            )
-        )
-    return ratings
+def _with_numbers(rivalries: DataFrame) -> DataFrame:
+    """Store the rows with numbers for `player` and `opponent`, which join twice as fast as names.
+
+    The numbers are hashes. Should two names ever share one, the next seed is tried.
+    """
+    for seed in itertools.count():
+        hashes = [f"xxhash64({seed}, {role}_name) AS {role}" for role in ("player", "opponent")]
+        numbered = materialize(rivalries.selectExpr("*", *hashes), "rivalries")
+        names = numbered.select("player", "player_name").distinct().groupBy("player").count()
+        if names.where("count > 1").isEmpty():
+            return numbered

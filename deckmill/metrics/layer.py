@@ -70,6 +70,8 @@ def _condition(wanted: Filter, rows: DataFrame) -> Column:
         return wanted
     if callable(wanted):
         return wanted(rows)
+    if not isinstance(wanted, Mapping):
+        raise RequestError("a filter is a Column, a function of the table, or a mapping")
     test = str(wanted.get("operator", "=")).lower()
     _require([test], [*_COMPARISONS, *_NULL_TESTS, *_CONNECTIVES], "operator")
     if test in _CONNECTIVES:

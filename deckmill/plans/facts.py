@@ -22,7 +22,7 @@ from deckmill.operators.joins import hot_key_join, period_join, shuffle_join_hin
 from deckmill.operators.rules import best_rule, fitting_rules
 from deckmill.plans import staging
 from deckmill.plans.staging import CARD
-from deckmill.session import once_per_name
+from deckmill.session import once_per_name, run_together
 from deckmill.sources.files import materialize
 from deckmill.sources.schemas import CARD_LINES, DECKS, MATCHES, TOURNAMENTS
 from deckmill.sources.tables import SourceTables
@@ -31,6 +31,7 @@ ENTRY = ["tournament_url", "player_name"]
 RULE_DETAILS = ("archetype", "sub_archetype")
 CALENDAR_DETAILS = ("tournament_date", "tournament_month", "set_name")
 SHAREABLE = ("decks", "cards", "card_totals", "sides", "records", "pairings")
+HUGE_DECK_LINES = 10_000
 
 _CARD_DETAILS = ("participant_id", "archetype", "set_name")
 
@@ -133,9 +134,25 @@ class Facts:
         return staging.stage_card_lines(self.tables[CARD_LINES])
 
     def _by_deck(self, item: Sequence[str], *details: str) -> DataFrame:
-        """Joining first shuffles the lines by deck, and the sums then need no second shuffle."""
-        lines = self.card_lines.join(self.lookup(*details), "deck_id")
-        return lines.groupBy("deck_id", *details, *item).agg(*sums("quantity"))
+        spark = self.card_lines.sparkSession
+        decks, _ = run_together(spark, lambda: self.lookup(*details), lambda: self._even_lines)
+        return self.sum_lines(decks, item)
+
+    @cached_property
+    def _even_lines(self) -> DataFrame:
+        """The card lines, safe to shuffle by deck: if some deck is huge, repeats are folded first."""
+        lengths = self.card_lines.groupBy("deck_id").count()
+        if lengths.where(f"count > {HUGE_DECK_LINES}").isEmpty():
+            return self.card_lines
+        return self.card_lines.groupBy("deck_id", *CARD).agg(*sums("quantity"))
+
+    def sum_lines(self, decks: DataFrame, item: Sequence[str]) -> DataFrame:
+        """The summed `quantity` per row of `decks` and value of the `item` columns.
+
+        The join shuffles the lines by deck, so the sums need no second shuffle.
+        """
+        lines = self._even_lines.join(decks, "deck_id")
+        return lines.groupBy(*decks.columns, *item).agg(*sums("quantity"))
 
     def cards(self, *details: str) -> DataFrame:
         """One row per deck and card, with its summed `quantity` and the given details."""

@@ -100,9 +100,13 @@ def card_lift(facts: Facts, limits: Thresholds = Thresholds()) -> DataFrame:
 
 
 def matchup_suggestions(
-    facts: Facts, staples: DataFrame, usage: DataFrame, limits: Thresholds = Thresholds()
+    facts: Facts,
+    lift: DataFrame,
+    staples: DataFrame,
+    usage: DataFrame,
+    limits: Thresholds = Thresholds(),
 ) -> DataFrame:
-    """The few cards with the greatest lift in each matchup, leaving out those played anyway.
+    """The few cards with the greatest `lift` in each matchup, leaving out those played anyway.
 
     `staples` and `usage` are the marts of archetype staples and of card usage. A card is played
     anyway if it is a staple of the archetype in any printing, or of the whole field in every
@@ -116,8 +120,7 @@ def matchup_suggestions(
         .where(F.col("decks") * 100 < field_size * limits.staple_percent)
     )
     helpful = (
-        card_lift(facts, limits)
-        .where(f"relevance_score > {limits.lift_points_above}D")
+        lift.where(f"relevance_score > {limits.lift_points_above}D")
         .where(~F.col("card_name").isin(*BASIC_ENERGY))
         .join(own_staples, ["archetype", "card_name"], "left_anti")
         .join(uncommon, "card_name")

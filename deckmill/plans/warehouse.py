@@ -84,13 +84,16 @@ _DECLARED = (
         "mart_matchup_suggestions",
         CONSUMPTION,
         suggestions.matchup_suggestions,
-        reads=("mart_archetype_card_staples", "mart_cards_used"),
+        reads=("card_lift", "mart_archetype_card_staples", "mart_cards_used"),
         shares=("decks", "card_totals"),
         order=(*suggestions.MATCHUP, "-relevance_score", "suggested_card"),
     ),
 )
 MODELS = {model.name: model for model in _DECLARED}
 
+# Intermediate results that a model reads but that are not published.
+_STEPS = {"card_lift": suggestions.card_lift}
+
 
 def find_model(name: str) -> Model:
     if name not in MODELS:
@@ -120,18 +123,11 @@ class Warehouse:
 
     def read(self, *names: str) -> dict[str, DataFrame]:
         """Models as of one commit. Those that have not been built are computed from the sources."""
-        published = Transaction(self.store)
+        commit = Transaction(self.store)
         chosen = [find_model(name) for name in names]
-        facts = self._facts([model for model in chosen if model.table not in published])
-
-        @once_per_name
-        def rows_of(name: str) -> DataFrame:
-            model = MODELS[name]
-            if model.table in published:
-                return published.read(model.table)
-            return model.define(facts, *map(rows_of, model.reads))
-
-        return self._for_each(rows_of, names)
+        found = {model.name: commit.read(model.table) for model in chosen if model.table in commit}
+        missing = [model for model in chosen if model.name not in found]
+        return found | self._compute(missing, finish=lambda model, rows: rows)
 
     def ordered(self, name: str) -> DataFrame:
         """A model in reading order. Tables are stored unsorted, so only readers pay for this."""
@@ -149,31 +145,39 @@ class Warehouse:
         """
         chosen = [find_model(name) for name in names or MODELS]
         chosen += [MODELS[model.view] for model in chosen if model.view]
-        facts = self._facts(chosen)
 
-        with self.store.transaction() as change:
+        def write(change: Transaction, model: Model, rows: DataFrame) -> DataFrame:
+            if model not in chosen or model.layer == STAGING:
+                return rows
+            if model.name == "dim_tournaments":
+                raw = self.tables[TOURNAMENTS.name]
+                change.write(UNREADABLE_VALUES, staging.unreadable_tournament_values(raw))
+            return change.write(model.table, rows, files_by=model.files_by)
 
-            @once_per_name
-            def rows_of(name: str) -> DataFrame:
-                model = MODELS[name]
-                rows = model.define(facts, *map(rows_of, model.reads))
-                if model not in chosen or model.layer == STAGING:
-                    return rows
-                if name == "dim_tournaments":
-                    raw = self.tables[TOURNAMENTS.name]
-                    change.write(UNREADABLE_VALUES, staging.unreadable_tournament_values(raw))
-                return change.write(model.table, rows, files_by=model.files_by)
-
-            built = self._for_each(rows_of, [model.name for model in chosen])
+        with self.store.transaction() as change:
+            built = self._compute(chosen, finish=partial(write, change))
         for name in built.keys() & models_of(STAGING):
             built[name].createOrReplaceTempView(name)
         return built
 
-    def _for_each(
-        self, rows_of: Callable[[str], DataFrame], names: Sequence[str]
+    def _compute(
+        self, models: Sequence[Model], finish: Callable[[Model, DataFrame], DataFrame]
     ) -> dict[str, DataFrame]:
-        results = run_together(self.store.spark, *[partial(rows_of, name) for name in names])
-        return dict(zip(names, results))
+        """Plan the models side by side. Each passes through `finish` before another reads it."""
+        spark, facts = self.store.spark, self._facts(models)
+
+        def all_of(names: Sequence[str]) -> list[DataFrame]:
+            return run_together(spark, *[partial(rows_of, name) for name in names])
+
+        @once_per_name
+        def rows_of(name: str) -> DataFrame:
+            if name in _STEPS:
+                return _STEPS[name](facts)
+            model = MODELS[name]
+            return finish(model, model.define(facts, *all_of(model.reads)))
+
+        names = [model.name for model in models]
+        return dict(zip(names, all_of(names)))
 
     def _facts(self, models: Sequence[Model]) -> Facts:
         """Facts that compute once whatever these models would otherwise compute repeatedly."""

@@ -45,8 +45,14 @@ class Folder:
         self._files.delete(draft, False)
         return False
 
-    def _remove_on_exit(self) -> None:
-        self._files.deleteOnExit(self._path)
+    @classmethod
+    def scratch(cls, spark: SparkSession, purpose: str) -> str:
+        """The path of a new folder in the shared folder that goes when the application ends."""
+        path = new_folder(spark, purpose)
+        folder = cls(spark, path)
+        folder._files.mkdirs(folder._path)
+        folder._files.deleteOnExit(folder._path)
+        return path
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -69,11 +75,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, purpose: str = "scratch") -> DataFrame:
     """Compute rows once into a scratch table in the shared folder, and read them from there.
 
-    This cuts the lineage, survives lost executors and tells Spark the true size for choosing
-    joins. The folder made here is removed when the application ends.
+    This cuts the lineage, survives lost executors and gives Spark the true size to plan with.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, purpose)
-    rows.write.parquet(path)
-    Folder(spark, path)._remove_on_exit()
+    path = Folder.scratch(spark, purpose)
+    rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deckmill.sources.schemas import CARD_LIST, DECKS, RAW_TABLES, RawTable
+from deckmill.sources.schemas import CARD_LIST, DECKS, RAW_TABLES, RawTable, load_columns
 
 # Fields that load files spell differently from the stored columns.
 JSON_NAMES = {"round": "Round", "p1": "P1", "p2": "P2", "result": "Result"}
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_broken",
+}
 _FIELDS = tuple(dict.fromkeys(field for table in RAW_TABLES for field in table.fields))
 _LINE_COLUMNS = ("line_id", "load_id", "loaded_at", "target_table")
 
@@ -19,6 +23,22 @@ def _json_name(field: str) -> str:
     return JSON_NAMES.get(field, field)
 
 
+def lines_of_files(spark: SparkSession, path: str, target_table: str, load_id: int) -> DataFrame:
+    """JSON-lines files as one load, in the shape of the `load_lines` table.
+
+    `load_id` is the load's time in epoch seconds. Line ids rise through each file and from one
+    file name to the next; they are unique within this load only.
+    """
+    place = ["_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id()"]
+    lines = spark.read.text(path).selectExpr("value", f"struct({', '.join(place)}) AS place")
+    return lines.orderBy("place").selectExpr(
+        "monotonically_increasing_id() AS line_id",
+        *load_columns(load_id),
+        f"'{target_table}' AS target_table",
+        "value AS line",
+    )
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Each line's fields as columns; an invalid line gets a `reason` and keeps its `line`.
 
@@ -28,14 +48,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     declared = ", ".join(f"{_json_name(name)}: string" for name in (*_FIELDS, "decklist", "_seal"))
     seal = "string(xxhash64(line))"
-    sealed = F.expr(f"""concat('[', line, ',{{"_seal":"', {seal}, '"}}]')""")
+    sealed = F.expr(f"""concat('{{"objects":[', line, ',{{"_seal":"', {seal}, '"}}]}}')""")
+    envelope = f"objects array<struct<{declared}>>, _broken string"
     nested = F.from_json("line", f"decklist {CARD_LIST}", _STRICT)["decklist"]
     content = F.struct(
-        F.from_json(sealed, f"array<struct<{declared}>>", _STRICT).alias("objects"),
+        F.from_json(sealed, envelope, _STRICT).alias("envelope"),
         F.when(F.col("target_table") == DECKS.name, nested).alias("decklist"),
     )
     # Filters do not move below a generator, where they would parse each line over again.
-    parsed = lines.select("*", F.inline_outer(F.array(content)))
+    parsed = lines.select("*", F.inline_outer(F.array(content))).select("*", "envelope.*")
 
     def value(field: str) -> str:
         return f"get(objects, 0).{_json_name(field)}"
@@ -48,7 +69,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     unfit_card = "card -> card.name IS NULL OR card.kind IS NULL OR card.quantity IS NULL"
     reason = f"""CASE
         WHEN target_table NOT IN ({known}) THEN 'unknown_target'
-        WHEN (size(objects) = 2 AND get(objects, 0) IS NOT NULL
+        WHEN (_broken IS NULL AND size(objects) = 2 AND get(objects, 0) IS NOT NULL
               AND get(objects, 1)._seal = {seal}) IS NOT TRUE THEN 'bad_json'
         WHEN CASE target_table {incomplete} END THEN 'missing_field'
         WHEN target_table = '{DECKS.name}'

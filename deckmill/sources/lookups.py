@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckmill.functions.text import calendar_date
@@ -21,6 +21,14 @@ class CheckedFile(NamedTuple):
     rejected: DataFrame
 
 
+def lines_of_file(spark: SparkSession, path: str, file_name: str) -> DataFrame:
+    """One hand-kept CSV file as numbered lines, in the shape of the `lookup_lines` table."""
+    lines = spark.read.text(path, wholetext=True).select(F.posexplode(F.split("value", "\n")))
+    return lines.select(
+        F.lit(file_name).alias("file_name"), F.expr("pos + 1 AS line_no"), F.expr("col AS line")
+    )
+
+
 def _check(
     lines: DataFrame, file_name: str, fields: Sequence[str], optional: str, fault: Column
 ) -> CheckedFile:

@@ -23,6 +23,9 @@ SITE = "https://play.cardhall.example"
 FETCH_ORDER = ("fetched_at", "fetch_id")
 SUCCEEDED = "status = 200 AND html IS NOT NULL"
 
+# The HTTP statuses of throttling and passing server trouble, after which a retry makes sense.
+RETRYABLE_STATUSES = (429, 500, 502, 503, 504)
+
 # Standings headers that every row must have a cell for, and the cells a game's row needs.
 REQUIRED_HEADERS = ("Place", "Name", "Record")
 HISTORY_CELLS = 5
@@ -181,18 +184,22 @@ def card_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
-def failed_pages(fetches: DataFrame, parsed: DataFrame) -> DataFrame:
-    """The addresses that were never fetched successfully or whose parsed page was rejected."""
-    attempts = fetches.groupBy("url").agg(
-        F.expr(f"max(struct({', '.join(FETCH_ORDER)}, page_kind)).page_kind AS last_kind"),
-        F.expr(f"bool_or({SUCCEEDED}) AS available"),
+def attempts(fetches: DataFrame) -> DataFrame:
+    """Per address: its `fetches`, whether one made it `available`, and the `last` of them."""
+    return fetches.groupBy("url").agg(
         F.expr("count(*) AS fetches"),
+        F.expr(f"bool_or({SUCCEEDED}) AS available"),
+        F.expr(f"max(struct({', '.join(FETCH_ORDER)}, page_kind, status)) AS last"),
     )
+
+
+def failed_pages(fetches: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The addresses that were never fetched successfully or whose parsed page was rejected."""
     rejected = parsed.where("reason IS NOT NULL").select("url", "page_kind", "reason")
-    failed = attempts.join(rejected, "url", "left").where("NOT available OR reason IS NOT NULL")
-    return failed.selectExpr(
+    judged = attempts(fetches).join(rejected, "url", "left")
+    return judged.where("NOT available OR reason IS NOT NULL").selectExpr(
         "url",
-        "coalesce(page_kind, last_kind) AS page_kind",
+        "coalesce(page_kind, last.page_kind) AS page_kind",
         "coalesce(reason, 'unavailable') AS reason",
         "fetches",
     )

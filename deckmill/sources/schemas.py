@@ -9,6 +9,13 @@ LOAD_ORDER = ("load_id", "row_id")
 
 CARD_LIST = "array<struct<name: string, code: string, quantity: int, kind: string>>"
 
+EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
+def load_columns(load_id: int) -> list[str]:
+    """`load_id` and `loaded_at`, as SQL, of a load that is named by its time in epoch seconds."""
+    return [f"{load_id}L AS load_id", f"{EPOCH} + INTERVAL '{load_id}' SECOND AS loaded_at"]
+
 
 @dataclass(frozen=True)
 class RawTable:

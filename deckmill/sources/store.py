@@ -150,11 +150,12 @@ class Transaction:
             return {row.file for row in rows.select("file").distinct().collect()}
 
         touched = names(with_keys(table.selectExpr(file_name, *keys.columns), keys))
-        if tidy and len(files - touched) >= SMALL_FILE_COUNT:
+        if tidy and len(files) >= SMALL_FILE_COUNT:
             is_small = f"_metadata.file_size < {SMALL_FILE_BYTES}"
             small = names(table.where(is_small).selectExpr(file_name))
             if len(small) >= SMALL_FILE_COUNT:
-                touched |= small
+                rows = self._store._scan(name, schema, sorted(touched | small))
+                return rows.hint("rebalance"), sorted(files - touched - small)
         return self._store._scan(name, schema, sorted(touched)), sorted(files - touched)
 
     def replace(

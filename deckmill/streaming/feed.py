@@ -10,7 +10,7 @@ from deckmill.operators.versions import latest
 from deckmill.session import run_together
 from deckmill.sources import pages
 from deckmill.sources.files import materialize
-from deckmill.sources.pages import FETCH_ORDER, SUCCEEDED
+from deckmill.sources.pages import FETCH_ORDER, RETRYABLE_STATUSES, SUCCEEDED
 from deckmill.sources.schemas import MATCHES
 from deckmill.sources.store import Transaction
 
@@ -18,9 +18,6 @@ FETCH_HEALTH = "live/fetch_health"
 PAGE_MATCHES = "live/page_matches"
 REJECTED_PAGES = "rejects/streamed_pages"
 
-# The HTTP statuses of throttling and passing server trouble, after which a retry makes sense.
-RETRYABLE_STATUSES = (429, 500, 502, 503, 504)
-
 _VERSIONS = "state/page_versions"
 _ENTRIES = "state/page_entries"
 _GAMES = "state/page_games"

@@ -11,9 +11,10 @@ from pathlib import Path
 from unittest import mock
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from deckmill.sources.schemas import SCHEMAS
 from deckmill.sources.store import Transaction
@@ -67,6 +68,20 @@ def twin_rows(name: str, data_dir: str) -> list[dict]:
     return [dict(zip(columns, row)) for row in result.fetchall()]
 
 
+def decklists(data_dir: str) -> list[dict]:
+    """The current decks that have card lines, with their details and `cards`."""
+    return [deck for deck in twin_rows("name_sets", data_dir) if deck["cards"]]
+
+
+def membership(sets: Sequence[Sequence[str]]) -> np.ndarray:
+    """A 0/1 matrix with one row per set and one column per item."""
+    column = {item: number for number, item in enumerate(set().union(*sets))}
+    matrix = np.zeros((len(sets), len(column)), np.float32)
+    for row, items in zip(matrix, sets):
+        row[[column[item] for item in items]] = 1
+    return matrix
+
+
 def _sorted(rows: Iterable[Sequence]) -> list[tuple]:
     def exact_values_first(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]
@@ -93,6 +108,28 @@ def assert_rows(actual: DataFrame, expected: Iterable, tolerance: float = 1e-12)
     assert len(found) == len(wanted)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan that adaptive execution ended up with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 

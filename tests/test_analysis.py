@@ -9,16 +9,11 @@ import numpy as np
 import pytest
 
 from deckmill.analysis import jobs, reach
-from tests.support import assert_rows, twin_rows, write_tables
-
-
-def decklists(data_dir):
-    return [deck for deck in twin_rows("name_sets", data_dir) if deck["cards"]]
+from tests.support import assert_rows, decklists, membership, twin_rows, write_tables
 
 
 def families_by_comparing_all(decks):
-    names = sorted({name for deck in decks for name in deck["cards"]})
-    held = np.array([[name in deck["cards"] for name in names] for deck in decks], np.float32)
+    held = membership([deck["cards"] for deck in decks])
     lacks = held @ (1 - held).T
     neighbours = (lacks <= 1) & (lacks.T <= 1)
     rows, unseen = [], set(range(len(decks)))

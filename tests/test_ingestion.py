@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from deckmill.ingestion import crawl, jobs, loads
+from deckmill.ingestion import crawl, jobs, loads, merge
 from deckmill.ingestion.refresh import MONTHLY_MART
 from deckmill.plans import jobs as plans
 from deckmill.sources.schemas import CARD_LINES, DECKS, MATCHES, RAW_TABLES, TOURNAMENTS
@@ -16,7 +16,16 @@ from deckmill.sources.store import TableStore
 from deckmill.sources.tables import SourceTables, raw_name
 from tests.crawl_by_hand import Crawl
 from tests.odd_tables import odd_tables, page
-from tests.support import Stop, assert_rows, read_table, stopping, twin_rows, write_tables
+from tests.support import (
+    Stop,
+    add_file,
+    assert_rows,
+    read_table,
+    settings,
+    stopping,
+    twin_rows,
+    write_tables,
+)
 
 AT = dt.datetime(2026, 1, 1)
 
@@ -200,3 +209,45 @@ def test_lookup_files_set_invalid_lines_aside_and_feed_later_builds(spark, odd_d
     jobs.load_rule_file(spark, odd_dir, store.root)
     named = plans.dim_deck_archetypes(spark, odd_dir, store.root)
     assert_rows(named.select("archetype").distinct(), [("Brazzock",), ("Vorlith",)])
+
+
+def test_rules_load_from_a_csv_file(spark, tmp_path):
+    file = tmp_path / "next edition.csv"
+    file.write_bytes('first,second,name,variant\r\nÉlder,,Old,"a, b"\r\n\r\nA,B,C,D'.encode())
+    assert_rows(
+        jobs.load_rule_file(spark, str(tmp_path), path=str(file)),
+        [(1, "Élder", None, "Old", "a, b"), (3, "A", "B", "C", "D")],
+    )
+
+
+def test_the_last_line_of_the_last_json_file_wins(spark, store, tmp_path):
+    def line(page, name):
+        return json.dumps({"tournament_page": page, "data_name": name}) + "\n"
+
+    (tmp_path / "1.jsonl").write_text(line("old", "first") + line("new", "a") + line("new", "b"))
+    (tmp_path / "2.jsonl").write_text(line("old", "early") * 9 + "{cut\n" + line("old", "last"))
+    data_dir = write_tables(tmp_path, tournaments=[(1, 99, AT, "old", *[None] * 7)])
+    counts = jobs.merge_json_files(
+        spark, data_dir, store.root, path=f"{tmp_path}/*.jsonl", table="tournaments", load_id=60
+    )
+    assert_rows(counts, [("inserted", 1), ("replaced", 1)])
+    merged = store.read("raw/tournaments").select("tournament_page", "data_name", "load_id")
+    assert_rows(merged, [("old", "last", 60), ("new", "b", 60)])
+    assert_rows(store.read(loads.REJECTED_LINES).select("reason", "line"), [("bad_json", "{cut")])
+
+
+def test_a_large_table_is_laid_out_so_that_a_reload_rewrites_little(
+    spark, store, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(merge, "LAYOUT_FROM_BYTES", 0)
+    stored = [(n, n % 40, AT, f"cup {n}", *[None] * 7) for n in range(2000)]
+    data_dir = write_tables(tmp_path, tournaments=stored, load_lines=[])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        jobs.merge_tournaments(spark, data_dir, store.root)
+    files = set(store.read("raw/tournaments").inputFiles())
+    reloaded = [json.dumps({"tournament_page": row[3]}) for row in stored if row[1] == 39]
+    add_file(data_dir, "load_lines", [(n, 40, AT, "tournaments", t) for n, t in enumerate(reloaded)])
+    merged = jobs.merge_tournaments(spark, data_dir, store.root)
+    assert_rows(merged.groupBy("origin").count(), [("kept", 1950), ("replaced", 50)])
+    assert len(files) > 4
+    assert len(files - set(store.read("raw/tournaments").inputFiles())) == 1

@@ -14,11 +14,7 @@ from deckmill.learning.jobs import HOLDOUT_FROM
 from deckmill.learning.ratings import most_likely_strengths
 from deckmill.plans.facts import Facts
 from tests.odd_tables import odd_tables
-from tests.support import assert_rows, twin_rows, write_tables
-
-
-def decklists(data_dir):
-    return [deck for deck in twin_rows("name_sets", data_dir) if deck["cards"]]
+from tests.support import assert_rows, decklists, membership, twin_rows, write_tables
 
 
 def is_early(row):
@@ -100,7 +96,6 @@ def test_card_effects_equal_least_squares_on_the_sides(spark, any_dir):
 def test_nearest_classified_decks_are_nearly_the_best(spark, any_dir):
     decks = {deck["participant_id"]: deck for deck in decklists(any_dir)}
     shared_ids = Counter(deck["participant_id"] for deck in decklists(any_dir))
-    named = [set(deck["cards"]) for deck in decks.values() if deck["archetype"] is not None]
 
     def similarity(one, other):
         return len(set(one) & set(other)) / len(set(one) | set(other))
@@ -113,11 +108,11 @@ def test_nearest_classified_decks_are_nearly_the_best(spark, any_dir):
             assert row.archetype == neighbour["archetype"] is not None
             assert row.similarity == similarity(deck["cards"], neighbour["cards"]) >= 0.5
         found[row.participant_id] = row.similarity
-    best = {
-        key: max((similarity(deck["cards"], other) for other in named), default=0)
-        for key, deck in decks.items()
-        if deck["archetype"] is None
-    }
+    held = membership([deck["cards"] for deck in decks.values()])
+    is_named = np.array([deck["archetype"] is not None for deck in decks.values()], bool)
+    shared, sizes = held[~is_named] @ held[is_named].T, held.sum(axis=1, dtype=float)
+    similarities = shared / (sizes[~is_named, None] + sizes[is_named] - shared)
+    best = dict(zip(np.array(list(decks))[~is_named], similarities.max(axis=1, initial=0)))
     close = [key for key in best if best[key] >= 0.6]
     assert set(close) <= found.keys()
     assert sum(found[key] >= best[key] - 0.1 for key in close) >= 0.9 * len(close)
@@ -132,8 +127,7 @@ def test_clusters_are_tight_and_their_distances_exact(spark, any_dir, store):
     rows = jobs.cluster_unclassified_decks(spark, any_dir, store.root).collect()
     assert sorted(row[:2] for row in rows) == sorted(decks)
     assert len({(decks[row[:2]], row.cluster_no) for row in rows}) == len(set(decks.values()))
-    names = sorted({name for cards in decks.values() for name in cards})
-    vectors = np.array([[name in decks[row[:2]] for name in names] for row in rows], float)
+    vectors = membership([decks[row[:2]] for row in rows]).astype(float)
     numbers = np.array([row.cluster_no for row in rows])
     for row, vector in zip(rows, vectors):
         mean = vectors[numbers == row.cluster_no].mean(axis=0)

@@ -11,7 +11,7 @@ from deckmill.ingestion import crawl, jobs
 from deckmill.sources import markup
 from tests.crawl_by_hand import Crawl, tournament_date
 from tests.odd_tables import page
-from tests.support import assert_rows, write_tables
+from tests.support import assert_rows, read_table, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +52,22 @@ def test_selects_a_month_and_reports_unreadable_dates(spark, store, by_hand):
     assert_rows(jobs.select_month(spark, by_hand.data_dir, month="nonsense", backfill=True), rows)
 
 
+def test_the_frontier_is_every_link_without_a_page(spark, by_hand):
+    links = {(row[2], "standings") for row in by_hand.numbered("listing")}
+    for *_, decklist, history in by_hand.numbered("standings"):
+        links |= {(decklist, "decklist"), (history, "history")}
+    fetches = read_table(by_hand.data_dir, "site_pages")
+    fetches.sort(key=lambda fetch: (fetch["fetched_at"], fetch["fetch_id"]))
+    expected = []
+    for url, kind in links:
+        tries = [fetch for fetch in fetches if fetch["url"] == url]
+        if url and not any(t["status"] == 200 and t["html"] is not None for t in tries):
+            status = tries[-1]["status"] if tries else None
+            hopeful = len(tries) < 6 and status in (None, 200, 429, 500, 502, 503, 504)
+            expected.append((url, kind, len(tries), status, hopeful))
+    assert_rows(jobs.crawl_frontier(spark, by_hand.data_dir), expected)
+
+
 def test_the_odd_pages_fail_in_every_way(odd_dir):
     reasons = {failure[2] for failure in Crawl(odd_dir).failures}
     assert reasons == {"unavailable", "no_table", "missing_column", "bad_heading", "bad_card_line"}
