@@ -22,7 +22,7 @@ def share_forecasts(monthly_counts: DataFrame) -> DataFrame:
     `actual_share` is null for the month beyond the last.
     """
     series = "(PARTITION BY archetype ORDER BY tournament_month)"
-    shares = monthly_counts.selectExpr("archetype", "tournament_month", "100D * decks / field AS share")
+    shares = monthly_counts.selectExpr("*", "100D * decks / field AS share")
     histories = shares.selectExpr(
         "*",
         f"collect_list(share) OVER {series} AS history",

@@ -96,8 +96,9 @@ def train(games: DataFrame) -> DataFrame:
             F.expr("double(won) AS label"),
         )
         regression = LogisticRegression(fitIntercept=False, regParam=0.01, maxIter=20, tol=1e-4)
-        weights = dict(zip(_SUBJECTS, regression.fit(materialize(examples, "examples")).coefficients))
-    weight = " ".join(f"WHEN '{factor}' THEN {float(value)!r}D" for factor, value in weights.items())
+        fitted = regression.fit(materialize(examples, "examples"))
+        weights = dict(zip(_SUBJECTS, fitted.coefficients.tolist()))
+    weight = " ".join(f"WHEN '{factor}' THEN {value}D" for factor, value in weights.items())
     return evidence.selectExpr("factor", "subject", f"overall * CASE factor {weight} END AS effect")
 
 

@@ -43,8 +43,10 @@ def archetype_strengths(facts: Facts) -> DataFrame:
         .groupBy("set_name", "winner", "loser")
         .agg(F.expr("count(*) AS contests"))
     )
-    schema = "set_name string, archetype string, contests bigint, contests_won bigint, strength double"
-    return contests.groupBy("set_name").applyInPandas(_rate_period, schema)
+    return contests.groupBy("set_name").applyInPandas(
+        _rate_period,
+        "set_name string, archetype string, contests bigint, contests_won bigint, strength double",
+    )
 
 
 def _rate_period(contests: pd.DataFrame) -> pd.DataFrame:

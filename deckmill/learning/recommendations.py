@@ -78,7 +78,8 @@ def backtest(training: DataFrame, later: DataFrame, picks: int = 5) -> DataFrame
     """Hide a card of each later deck and recommend; `baseline_hit` is what popularity achieves."""
     popular = materialize(popularity(training), "popularity")
     partial = materialize(with_popular_picks(hide_one_card(later), popular, picks), "decklists")
-    outcome = partial.withColumn("baseline_hit", F.expr("array_contains(popular_picks, hidden_card)"))
+    hidden = F.col("hidden_card")
+    outcome = partial.withColumn("baseline_hit", F.array_contains("popular_picks", hidden))
     picked = recommend(partial, associations(training, popular), picks)
     return picked.join(outcome.drop("cards", "popular_picks"), "deck_id")
 

@@ -156,7 +156,14 @@ METRIC_MODELS = {
     "tournament_analysis": MetricModel(
         "mart_tournament_analysis",
         "Which tournaments are known, how large they were and how much of them is recorded.",
-        ("tournament_id", "tournament_name", "tournament_date", "format", "winner_name", "set_name"),
+        (
+            "tournament_id",
+            "tournament_name",
+            "tournament_date",
+            "format",
+            "winner_name",
+            "set_name",
+        ),
         _totals(player_count="Players as listed.", total_matches="Sides recorded."),
     ),
     "deck_analysis": MetricModel(

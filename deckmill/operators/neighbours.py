@@ -48,7 +48,8 @@ def nearest_sets(
         return found
     found = materialize(found, "neighbours")
     rest = queries.join(found.selectExpr("query AS id"), "id", "left_anti")
-    return found.union(_best(_rare_item_matches(rest, targets, certain_from), rest, targets, at_least))
+    possible = _rare_item_matches(rest, targets, certain_from)
+    return found.union(_best(possible, queries, targets, at_least))
 
 
 def _best(pairs: DataFrame, queries: DataFrame, targets: DataFrame, at_least: float) -> DataFrame:
@@ -64,8 +65,9 @@ def _best(pairs: DataFrame, queries: DataFrame, targets: DataFrame, at_least: fl
         .selectExpr("query", "target", similarity)
         .groupBy("query")
         .agg(F.expr("max(struct(similarity, target)) AS best"))
+        .where(f"best.similarity >= {at_least}D")
     )
-    return best.select("query", "best.target", "best.similarity").where(f"similarity >= {at_least}D")
+    return best.select("query", "best.target", "best.similarity")
 
 
 def _sorted_neighbours(queries: DataFrame, targets: DataFrame, orderings: int) -> DataFrame:
@@ -117,7 +119,8 @@ def _adjacent_targets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         following = (len(carried) + np.cumsum(~is_query))[is_query]
         for place in (following - 1, following):
             exists = (place >= 0) & (place < len(targets))
-            yield pa.record_batch({"query": ids[is_query][exists], "target": targets[place[exists]]})
+            pairs = {"query": ids[is_query][exists], "target": targets[place[exists]]}
+            yield pa.record_batch(pairs)
 
 
 def _rare_item_matches(queries: DataFrame, targets: DataFrame, similarity: float) -> DataFrame:

@@ -140,7 +140,7 @@ class Facts:
 
     @cached_property
     def _even_lines(self) -> DataFrame:
-        """The card lines, safe to shuffle by deck: if some deck is huge, repeats are folded first."""
+        """The card lines, safe to shuffle by deck: if some deck is huge, repeats fold first."""
         lengths = self.card_lines.groupBy("deck_id").count()
         if lengths.where(f"count > {HUGE_DECK_LINES}").isEmpty():
             return self.card_lines
@@ -167,7 +167,8 @@ class Facts:
     def card_totals(self, *details: str) -> DataFrame:
         """Per card and value of `archetype` or `set_name`, if given, its `decks` and `copies`."""
         if "card_totals" in self.shared:
-            return self._stored("card_totals").groupBy(*details, *CARD).agg(*sums("decks", "copies"))
+            finest = self._stored("card_totals")
+            return finest.groupBy(*details, *CARD).agg(*sums("decks", "copies"))
         return self._card_totals(*details)
 
     def _card_totals(self, *details: str) -> DataFrame:

@@ -20,8 +20,10 @@ _CODELESS_KIND = "card_kind IN ('trainer', 'energy')"
 
 def card_identity_faults(composition: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Creatures need a printing code; trainers and energy must have none, and so one id each."""
-    fault = f"""CASE WHEN card_kind = '{CREATURE}' AND card_code IS NULL THEN 'creature_without_code'
-                     WHEN {_CODELESS_KIND} AND card_code IS NOT NULL THEN 'code_on_other_kind' END"""
+    fault = f"""CASE
+        WHEN card_kind = '{CREATURE}' AND card_code IS NULL THEN 'creature_without_code'
+        WHEN {_CODELESS_KIND} AND card_code IS NOT NULL THEN 'code_on_other_kind'
+    END"""
     wrong_codes = (
         composition.selectExpr(f"{fault} AS check_name", "card_name", "card_kind")
         .where("check_name IS NOT NULL")
@@ -64,10 +66,14 @@ def orphans(models: Models) -> DataFrame:
 def repeated_match_keys(raw: DataFrame) -> DataFrame:
     """The keys with several raw rows. `ambiguous` marks those whose last load contradicts itself.
 
-    Rows fold into variants and variants into keys, so no step gathers a key's rows.
+    Counting the keys' hashes first sets the many single rows aside cheaply. The others fold into
+    versions and those into keys, so no step gathers a key's rows.
     """
     keys = list(MATCHES.keys)
-    versions = raw.groupBy(*keys, "load_id", "p2", "result").agg(F.expr("count(*) AS copies"))
+    hashed = raw.withColumn("key_hash", F.xxhash64(*keys))
+    repeated = hashed.groupBy("key_hash").count().where("count > 1")
+    suspects = hot_key_join(hashed, repeated, ["key_hash"], "left_semi")
+    versions = suspects.groupBy(*keys, "load_id", "p2", "result").agg(F.expr("count(*) AS copies"))
     by_load_or_variant = versions.groupingSets(
         [[*keys, "load_id"], [*keys, "p2", "result"]], *keys, "load_id", "p2", "result"
     ).agg(
@@ -113,7 +119,8 @@ def unconfirmed_sides(raw: DataFrame) -> DataFrame:
 def misstated_records(raw_standings: DataFrame, records: DataFrame) -> DataFrame:
     """The standings lines whose record cannot be read or is not what the loaded games add up to."""
     outcomes = ("wins", "losses", "ties")
-    stated = [value.alias(f"stated_{name}") for name, value in zip(outcomes, stated_record("record"))]
+    counts = zip(outcomes, stated_record("record"))
+    stated = [count.alias(f"stated_{name}") for name, count in counts]
     standings = current_rows(raw_standings, STANDINGS).select(*STANDINGS.keys, "record", *stated)
     played = records.selectExpr(
         "tournament_url AS tournament_link", "player_name AS name", *outcomes

@@ -35,8 +35,12 @@ def update_card_usage(change: Transaction, batch: DataFrame) -> None:
             .groupBy("line_id", "sign", *card_identity())
             .agg(F.expr("sum(quantity) AS copies"))
             .groupBy(*CARD)
-            .agg(F.expr("sum(sign * copies) AS total_used"), F.expr("sum(sign) AS decks_containing"))
+            .agg(
+                F.expr("sum(sign * copies) AS total_used"), F.expr("sum(sign) AS decks_containing")
+            )
         )
         add_counts(change, CARD_USAGE, CARD, deltas, present_if="decks_containing")
 
-    run_together(change.spark, count, lambda: set_rejects_aside(change, parsed, REJECTED_DECK_LINES))
+    run_together(
+        change.spark, count, lambda: set_rejects_aside(change, parsed, REJECTED_DECK_LINES)
+    )

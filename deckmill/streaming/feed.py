@@ -62,7 +62,10 @@ def ingest_pages(change: Transaction, batch: DataFrame) -> None:
     parsed = materialize(pages.parse_pages(newer), "pages")
     urls = parsed.select("url")
     entries = pages.standings_rows(parsed).selectExpr(
-        "tournament_link AS tournament", "name AS p1", "row_no AS entry_no", "matches AS history_url"
+        "tournament_link AS tournament",
+        "name AS p1",
+        "row_no AS entry_no",
+        "matches AS history_url",
     )
     games = pages.history_rows(parsed).drop(*FETCH_ORDER)
     rejected = parsed.where("reason IS NOT NULL").select("url", "page_kind", "fetch_id", "reason")

@@ -105,7 +105,7 @@ def _conflicts(reports: DataFrame) -> DataFrame:
         f"if(result IN {kinds[:3]}, result, 'other') AS kind",
         f"floor(unix_date(date(loaded_at)) / {PAIRING_DAYS}) AS week",
     )
-    a_score = "CASE kind WHEN 'WIN' THEN 1 WHEN 'TIE' THEN 0 WHEN 'LOSS' THEN -1 END * if(by_a, 1, -1)"
+    a_score = "decode(kind, 'WIN', 1, 'TIE', 0, 'LOSS', -1) * if(by_a, 1, -1)"
     disagree = f"min({a_score}) < max({a_score}) OR bool_or(kind = 'other')"
     disputed = (
         claims.groupBy(*_GAME)

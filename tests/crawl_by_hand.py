@@ -121,7 +121,7 @@ def _decklist(root):
             *_, marker, group, number = ["", "", ""] + (line.link() or "").split("/")[1:]
             linked = f"{group}-{number}" if marker == "cards" and group and number else None
             code = card[3][1:-1] if card[3] else linked
-            yield {"quantity": int(card[1]), "name": card[2].strip(), "code": code, "kind": kinds[0]}
+            yield dict(quantity=int(card[1]), name=card[2].strip(), code=code, kind=kinds[0])
 
 
 READERS = {"listing": _listing, "standings": _standings, "history": _history, "decklist": _decklist}

@@ -233,8 +233,8 @@ def _fetches(chance: random.Random, date) -> list[tuple]:
         return table("<th>Name</th>", rows)
 
     def standings() -> str:
-        headers = ["Place", "Name", "Record", "List"] + chance.sample(["Deck", "Points", "Name "], 2)
-        headers = chance.sample(headers, pick([6] * 4 + [4]))
+        optional = chance.sample(["Deck", "Points", "Name "], 2)
+        headers = chance.sample(["Place", "Name", "Record", "List", *optional], pick([6] * 4 + [4]))
         rows = []
         for player in chance.choices(PLAYERS, k=pick([0, 7, 7, 7, 9])):
             link = f"<td><a href='/p/{chance.randrange(24)}/decklist'><i></i></a></td>"
@@ -279,5 +279,6 @@ def _fetches(chance: random.Random, date) -> list[tuple]:
             html = pick([page(make())] * 12 + [None, "", page("<p>Closed</p>")])
             at = _START + dt.timedelta(minutes=30 * chance.randrange(5))
             status = pick([200] * 12 + [404, 429, 501, 503])
-            fetches.append((next(ids), url, pick([make.__name__] * 30 + ["help"]), at, status, html))
+            kind = pick([make.__name__] * 30 + ["help"])
+            fetches.append((next(ids), url, kind, at, status, html))
     return fetches

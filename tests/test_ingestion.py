@@ -180,7 +180,9 @@ def test_only_touched_months_are_rewritten(spark, store, tmp_path):
         tournaments=[(n, 9, AT, *dated, *[None] * 6) for n, dated in enumerate(dates.items())],
         participant_deck=[(n, 9, AT, url, "ann", None) for n, url in enumerate(dates)],
         participant_deck_cards=[(n, n, 0, "Key", None, 1, "trainer") for n in range(3)],
-        participant_matches=[(n, 9, AT, url, "1", "ann", "", "LOSS") for n, url in enumerate(dates)],
+        participant_matches=[
+            (n, 9, AT, url, "1", "ann", "", "LOSS") for n, url in enumerate(dates)
+        ],
         archetype_rules=[(1, "Key", None, "Keyed", "plain")],
         load_lines=[
             (1, 1, AT, TOURNAMENTS.name, json.dumps(moved)),
@@ -246,7 +248,8 @@ def test_a_large_table_is_laid_out_so_that_a_reload_rewrites_little(
         jobs.merge_tournaments(spark, data_dir, store.root)
     files = set(store.read("raw/tournaments").inputFiles())
     reloaded = [json.dumps({"tournament_page": row[3]}) for row in stored if row[1] == 39]
-    add_file(data_dir, "load_lines", [(n, 40, AT, "tournaments", t) for n, t in enumerate(reloaded)])
+    lines = [(number, 40, AT, "tournaments", line) for number, line in enumerate(reloaded)]
+    add_file(data_dir, "load_lines", lines)
     merged = jobs.merge_tournaments(spark, data_dir, store.root)
     assert_rows(merged.groupBy("origin").count(), [("kept", 1950), ("replaced", 50)])
     assert len(files) > 4

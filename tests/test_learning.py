@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import hashlib
 import math
 from collections import Counter, defaultdict
+from hashlib import md5
 
 import numpy as np
 import pytest
@@ -217,7 +217,7 @@ def test_recommendations_beat_popularity(spark, any_dir, store):
     hits, baseline = [], []
     for deck in decklists(any_dir):
         if is_late(deck) and len(deck["cards"]) > 1:
-            draw = {hashlib.md5((deck["player"] + n).encode()).hexdigest(): n for n in deck["cards"]}
+            draw = {md5((deck["player"] + n).encode()).hexdigest(): n for n in deck["cards"]}
             hidden = draw[min(draw)]
             eligible = [name for name in popular if name == hidden or name not in deck["cards"]]
             rows = picked.pop((deck["tournament"], deck["player"]))
