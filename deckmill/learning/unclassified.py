@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import cache
+from itertools import combinations
+
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
@@ -14,6 +19,8 @@ from deckmill.operators.ranking import top_per_group
 from deckmill.plans.facts import ENTRY, Facts
 from deckmill.sources.files import materialize
 
+GROUPS_PER_CLUSTER = 5
+
 
 def nearest_classified(
     facts: Facts, at_least: float = 0.5, certain_from: float | None = 0.6
@@ -45,15 +52,39 @@ def nearest_classified(
 
 
 def assign_clusters(facts: Facts, clusters: int = 8, seed: int = 1) -> DataFrame:
-    """The unclassified decks with `cards` and a `cluster_no` from k-means on their names."""
+    """The unclassified decks with `cards` and a `cluster_no` from k-means on their names.
+
+    With few centres, k-means depends much on where they start. So it looks for several times as
+    many groups as are wanted, and those are then merged.
+    """
     unnamed = facts.decklists("archetype").where("archetype IS NULL")
     decks = materialize(unnamed.select(*ENTRY, "cards"), "decklists")
     if decks.isEmpty():
         return decks.withColumn("cluster_no", F.lit(0))
     vocabulary = CountVectorizer(inputCol="cards", outputCol="features", binary=True).fit(decks)
     vectors = vocabulary.transform(decks)
-    model = KMeans(k=clusters, seed=seed, maxIter=10, tol=0.01, predictionCol="cluster_no")
-    return model.fit(vectors).transform(vectors).drop("features")
+    model = KMeans(k=GROUPS_PER_CLUSTER * clusters, seed=seed, initSteps=1, maxIter=4).fit(vectors)
+    centres = np.array(model.clusterCenters())
+    merged = merge_groups(centres, model.summary.clusterSizes[: len(centres)], clusters)
+    cluster_no = f"array({', '.join(map(str, merged))})[prediction] AS cluster_no"
+    return model.transform(vectors).selectExpr(*decks.columns, cluster_no)
+
+
+def merge_groups(centres: np.ndarray, sizes: Sequence[int], clusters: int) -> list[int]:
+    """Each group's cluster by Ward's rule: keep merging the two that add least squared distance."""
+    groups = {(n,): (max(size, 1), centre) for n, (size, centre) in enumerate(zip(sizes, centres))}
+
+    @cache
+    def cost(pair: tuple) -> float:
+        (size, centre), (other_size, other) = map(groups.get, pair)
+        return size * other_size / (size + other_size) * ((centre - other) ** 2).sum()
+
+    while len(groups) > clusters:
+        pair = min(combinations(groups, 2), key=cost)
+        weights, means = zip(*map(groups.pop, pair))
+        groups[pair[0] + pair[1]] = (sum(weights), np.average(means, axis=0, weights=weights))
+    cluster_of = {group: number for number, members in enumerate(groups) for group in members}
+    return [cluster_of[group] for group in range(len(centres))]
 
 
 def cluster_means(assigned: DataFrame) -> DataFrame:

@@ -33,6 +33,15 @@ class LiveTable:
     source: str
     apply: ApplyBatch
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    state_partitions: int | None = None
+
+    def _session(self, spark: SparkSession) -> SparkSession:
+        """Spark gives a stream one state store per shuffle partition, however small its state."""
+        if self.state_partitions is None:
+            return spark
+        own = spark.newSession()
+        own.conf.set("spark.sql.shuffle.partitions", self.state_partitions)
+        return own
 
     def follow(
         self,
@@ -43,7 +52,8 @@ class LiveTable:
         every: str | None,
     ) -> DataFrame:
         store = TableStore(spark, store_dir)
-        rows = self.prepare(SourceTables(spark, data_dir).stream(self.source, files_per_batch))
+        sources = SourceTables(self._session(spark), data_dir)
+        rows = self.prepare(sources.stream(self.source, files_per_batch))
         start_stream(rows, store, self.name, self.apply, every).awaitTermination()
         if self.name not in store:
             with store.transaction() as change:
@@ -140,5 +150,7 @@ def stream_fetch_health(
     every: str | None = None,
 ) -> DataFrame:
     """Keep hourly counts of successful, throttled and failed fetches."""
-    table = LiveTable(feed.FETCH_HEALTH, "site_pages", feed.store_health, feed.hourly_health)
+    table = LiveTable(
+        feed.FETCH_HEALTH, "site_pages", feed.store_health, feed.hourly_health, state_partitions=4
+    )
     return table.follow(spark, data_dir, store_dir, files_per_batch, every)
