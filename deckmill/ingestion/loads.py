@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from deckmill.ingestion.merge import merge_records
 from deckmill.operators.joins import without_keys
 from deckmill.session import run_together
-from deckmill.sources.files import materialize
 from deckmill.sources.load_files import parse_lines, rejected_lines, valid_records
 from deckmill.sources.schemas import RAW_TABLES, RawTable
 from deckmill.sources.store import TableStore, Transaction, empty_table
@@ -70,8 +69,8 @@ def apply_waiting_loads(
         last = loads[-1].load_id
         targets = {target for load in loads for target in load.targets}
         tables = [table for table in RAW_TABLES if table.name in targets]
-        parsed = materialize(parse_lines(lines.where(f"load_id <= {last}L")), "lines")
         with store.transaction() as change:
+            parsed = change.materialize(parse_lines(lines.where(f"load_id <= {last}L")), "lines")
             written = merge_lines(change, sources, parsed, tables)
             if written:
                 change.append(LEDGER, _ledger_rows(parsed, written))

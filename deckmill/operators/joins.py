@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 LAST_YEAR = 9999
 
 # The most bytes of a table's files that one task may load into a hash table.
-HASHED_BYTES_PER_TASK = 8 << 20
+HASHED_BYTES_PER_TASK = 4 << 20
 
 
 def stored_bytes(table: DataFrame) -> int:

@@ -45,15 +45,6 @@ class Folder:
         self._files.delete(draft, False)
         return False
 
-    @classmethod
-    def scratch(cls, spark: SparkSession, purpose: str) -> str:
-        """The path of a new folder in the shared folder that goes when the application ends."""
-        path = new_folder(spark, purpose)
-        folder = cls(spark, path)
-        folder._files.mkdirs(folder._path)
-        folder._files.deleteOnExit(folder._path)
-        return path
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives each of them."""
@@ -72,12 +63,30 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/deckmill/{purpose}-{uuid.uuid4().hex}"
 
 
+class Scratch(Folder):
+    """A new folder in the shared folder. It goes at the end of its block, or of the application."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._location = new_folder(spark, purpose)
+        super().__init__(spark, self._location)
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Write the rows to this folder, which can be done once, and read them from there."""
+        rows.write.parquet(self._location)
+        self._files.deleteOnExit(self._path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(self._location)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._files.cancelDeleteOnExit(self._path)
+        self._files.delete(self._path, True)
+
+
 def materialize(rows: DataFrame, purpose: str = "scratch") -> DataFrame:
-    """Compute rows once into a scratch table in the shared folder, and read them from there.
+    """Compute rows once into a scratch table that lasts until the application ends.
 
     This cuts the lineage, survives lost executors and gives Spark the true size to plan with.
     """
-    spark = rows.sparkSession
-    path = Folder.scratch(spark, purpose)
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Scratch(rows.sparkSession, purpose).hold(rows)

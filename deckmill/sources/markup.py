@@ -41,12 +41,20 @@ def _decode(entity: re.Match) -> str:
     return unescape(entity[0]) if known else entity[0]
 
 
-def _attributes(source: str) -> dict[str, str]:
-    found: dict[str, str] = {}
-    for name, *spellings in _ATTRIBUTE.findall(source):
-        value = "".join(spellings)
-        found.setdefault(name.lower(), _ENTITY.sub(_decode, value) if "&" in value else value)
-    return found
+class _Attributes(dict):
+    """Attributes by their source text. Most repeat from page to page, so recent ones are kept."""
+
+    def __missing__(self, source: str) -> dict[str, str]:
+        if len(self) >= 20_000:
+            self.clear()
+        found = self[source] = {}
+        for name, *spellings in _ATTRIBUTE.findall(source):
+            value = "".join(spellings)
+            found.setdefault(name.lower(), _ENTITY.sub(_decode, value) if "&" in value else value)
+        return found
+
+
+_ATTRIBUTES = _Attributes()
 
 
 def parse(html: str) -> Element:
@@ -61,7 +69,7 @@ def parse(html: str) -> Element:
         elif not closing:
             while path[-1].tag in _ENDS.get(tag, ()):
                 depth[path.pop().tag] -= 1
-            element = SubElement(path[-1], tag, _attributes(attributes) if attributes else {})
+            element = SubElement(path[-1], tag, _ATTRIBUTES[attributes])
             if tag in _VOID:
                 element.tail = text
             else:

@@ -11,19 +11,20 @@ import json
 import threading
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from deckmill.operators.joins import with_keys, without_keys
-from deckmill.sources.files import Folder, new_folder
+from deckmill.sources.files import Folder, Scratch, new_folder
 
-# Once a table has this many files below this size, the next keyed change rewrites them too.
+# Once a table has this many files below this size, its next change gathers them.
 SMALL_FILE_COUNT = 64
 SMALL_FILE_BYTES = 8 << 20
 
 _WRITE_PREFIX = "/data-"
+_FILE_NAME = f"substring_index(_metadata.file_path, '{_WRITE_PREFIX}', -1) AS file"
 _COMMIT_LOCK = threading.Lock()
 
 
@@ -76,8 +77,9 @@ class TableStore:
     def transaction(self) -> Iterator[Transaction]:
         """Publish everything written in the block at its end, or nothing if it raises."""
         change = Transaction(self)
-        yield change
-        change.commit()
+        with change._scratch:
+            yield change
+            change.commit()
 
 
 class Transaction:
@@ -88,6 +90,7 @@ class Transaction:
         self._store = store
         self._start = store._newest_commit()[1]
         self._changes: dict[str, dict] = {"tables": {}, "marks": {}}
+        self._scratch = ExitStack()
 
     def __contains__(self, name: str) -> bool:
         return name in self._changes["tables"] or name in self._start["tables"]
@@ -101,6 +104,10 @@ class Transaction:
     def read(self, name: str) -> DataFrame:
         return self._store._scan(name, *self._describe(name))
 
+    def materialize(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Compute rows once into a scratch table that goes when the transaction ends."""
+        return self._scratch.enter_context(Scratch(self.spark, purpose)).hold(rows)
+
     def mark(self, name: str, default: int) -> int:
         """A progress mark, such as a stream's last batch, that was committed with the tables."""
         return self._start["marks"].get(name, default)
@@ -132,31 +139,33 @@ class Transaction:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, which need not exist yet, and return them as written."""
-        return self.write(name, rows, beside=self._describe(name)[1] if name in self else ())
+        if name not in self:
+            return self.write(name, rows)
+        self._gather_small_files(name)
+        return self.write(name, rows, beside=self._describe(name)[1])
 
     def split(self, name: str, keys: DataFrame, tidy: bool = True) -> tuple[DataFrame, list[str]]:
         """The rows of the files that hold any of `keys`, and the names of all other files.
 
-        Rewriting the former `beside` the latter changes those keys at a cost that follows the
-        change, not the table. Only key columns are scanned and only file names are collected.
-        With `tidy`, small files that have piled up count as holding a key.
+        Rewriting the former `beside` the latter changes those keys without copying the table.
+        Only key columns are scanned and only file names are collected.
         """
+        if tidy:
+            self._gather_small_files(name)
+        located = self.read(name).selectExpr(_FILE_NAME, *keys.columns)
+        return self._divide(name, _file_names(with_keys(located, keys)))
+
+    def _divide(self, name: str, chosen: set[str]) -> tuple[DataFrame, list[str]]:
+        files = {path.rpartition(_WRITE_PREFIX)[2] for path in self.read(name).inputFiles()}
         schema, _ = self._describe(name)
-        table = self.read(name)
-        files = {path.rpartition(_WRITE_PREFIX)[2] for path in table.inputFiles()}
-        file_name = f"substring_index(_metadata.file_path, '{_WRITE_PREFIX}', -1) AS file"
-
-        def names(rows: DataFrame) -> set[str]:
-            return {row.file for row in rows.select("file").distinct().collect()}
-
-        touched = names(with_keys(table.selectExpr(file_name, *keys.columns), keys))
-        if tidy and len(files) >= SMALL_FILE_COUNT:
-            is_small = f"_metadata.file_size < {SMALL_FILE_BYTES}"
-            small = names(table.where(is_small).selectExpr(file_name))
-            if len(small) >= SMALL_FILE_COUNT:
-                rows = self._store._scan(name, schema, sorted(touched | small))
-                return rows.hint("rebalance"), sorted(files - touched - small)
-        return self._store._scan(name, schema, sorted(touched)), sorted(files - touched)
+        return self._store._scan(name, schema, sorted(chosen)), sorted(files - chosen)
+
+    def _gather_small_files(self, name: str) -> None:
+        if len(self._describe(name)[1]) >= SMALL_FILE_COUNT:
+            small = self.read(name).where(f"_metadata.file_size < {SMALL_FILE_BYTES}")
+            if len(chosen := _file_names(small.selectExpr(_FILE_NAME))) >= SMALL_FILE_COUNT:
+                rows, others = self._divide(name, chosen)
+                self.write(name, rows.hint("rebalance"), beside=others)
 
     def replace(
         self, name: str, keys: DataFrame, rows: DataFrame, files_by: str | None = None
@@ -183,6 +192,10 @@ class Transaction:
                 raise ConcurrentWriteError("another job committed at the same moment")
 
 
+def _file_names(located: DataFrame) -> set[str]:
+    return {row.file for row in located.select("file").distinct().collect()}
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions they enter."""
     return spark.createDataFrame([], schema).where("false")

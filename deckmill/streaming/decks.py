@@ -10,7 +10,6 @@ from deckmill.ingestion.loads import LINE_ORDER, set_rejects_aside
 from deckmill.operators.versions import latest
 from deckmill.plans.staging import CARD
 from deckmill.session import run_together
-from deckmill.sources.files import materialize
 from deckmill.sources.load_files import parse_lines, valid_records
 from deckmill.sources.schemas import DECKS
 from deckmill.sources.store import Transaction
@@ -24,7 +23,7 @@ _COUNTED_DECKS = "state/usage_decks"
 
 def update_card_usage(change: Transaction, batch: DataFrame) -> None:
     """Count the cards of arriving decks, and take back the cards of the versions they replace."""
-    parsed = materialize(parse_lines(batch), "lines")
+    parsed = change.materialize(parse_lines(batch), "lines")
 
     def count() -> None:
         arrived = latest(valid_records(parsed, DECKS), DECKS.keys, LINE_ORDER)

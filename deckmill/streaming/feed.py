@@ -9,7 +9,6 @@ from deckmill.operators.joins import with_keys
 from deckmill.operators.versions import latest
 from deckmill.session import run_together
 from deckmill.sources import pages
-from deckmill.sources.files import materialize
 from deckmill.sources.pages import FETCH_ORDER, RETRYABLE_STATUSES, SUCCEEDED
 from deckmill.sources.schemas import MATCHES
 from deckmill.sources.store import Transaction
@@ -48,7 +47,7 @@ def hourly_health(fetches: DataFrame) -> DataFrame:
 def store_health(change: Transaction, updated_hours: DataFrame) -> None:
     """Replace the stored counts of the hours that a batch changed."""
     if FETCH_HEALTH in change:
-        updated_hours = materialize(updated_hours, "hours")
+        updated_hours = change.materialize(updated_hours, "hours")
     change.replace(FETCH_HEALTH, updated_hours.select("hour_start", "page_kind"), updated_hours)
 
 
@@ -59,7 +58,7 @@ def ingest_pages(change: Transaction, batch: DataFrame) -> None:
     named, before or now, get their match rows made anew from those stored rows.
     """
     newer = _newer_pages(change, batch)
-    parsed = materialize(pages.parse_pages(newer), "pages")
+    parsed = change.materialize(pages.parse_pages(newer), "pages")
     urls = parsed.select("url")
     entries = pages.standings_rows(parsed).selectExpr(
         "tournament_link AS tournament",
@@ -82,7 +81,7 @@ def ingest_pages(change: Transaction, batch: DataFrame) -> None:
     if former is not None:
         for link in ("tournament", "history_url"):
             players = players.union(with_keys(former, urls.toDF(link)).select(*_PLAYER))
-        players = materialize(players.distinct(), "players")
+        players = change.materialize(players.distinct(), "players")
         current = with_keys(current, players)
     paired = current.join(change.read(_GAMES), "history_url")
     rows = latest(paired, MATCHES.keys, ["entry_no", "row_no"]).select(*MATCHES.fields)

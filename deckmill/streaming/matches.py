@@ -10,7 +10,6 @@ from deckmill.operators.joins import hot_key_join
 from deckmill.plans.facts import ENTRY, pair_with_decks
 from deckmill.plans.marts import UNKNOWN_OPPONENT
 from deckmill.plans.staging import current_rows
-from deckmill.sources.files import materialize
 from deckmill.sources.schemas import LOAD_ORDER, MATCHES
 from deckmill.sources.store import Transaction
 from deckmill.streaming.sinks import add_counts, fold_into, supersede
@@ -89,10 +88,10 @@ def raise_conflicts(change: Transaction, batch: DataFrame) -> None:
     if earlier is not None:
         related = hot_key_join(earlier, arrived.select(*_GAME).distinct(), _GAME, "left_semi")
         reports = reports.unionByName(related.selectExpr("*", "false AS is_new"))
-    change.append(CONFLICT_ALERTS, _conflicts(reports))
+    change.append(CONFLICT_ALERTS, _conflicts(change, reports))
 
 
-def _conflicts(reports: DataFrame) -> DataFrame:
+def _conflicts(change: Transaction, reports: DataFrame) -> DataFrame:
     """The disagreeing pairs with at least one new report.
 
     Games on which all reports agree are dropped by an aggregation. For the rest, the week, the
@@ -112,7 +111,7 @@ def _conflicts(reports: DataFrame) -> DataFrame:
         .agg(F.expr(f"min(by_a) < max(by_a) AND ({disagree}) AS disputed"))
         .where("disputed")
     )
-    claims = materialize(hot_key_join(claims, disputed, _GAME, "left_semi"), "claims")
+    claims = change.materialize(hot_key_join(claims, disputed, _GAME, "left_semi"), "claims")
 
     def report_of(player: str) -> list[str]:
         return [f"{column} AS {column}_{player}" for column in ("row_id", "loaded_at", "result")]

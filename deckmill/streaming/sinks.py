@@ -15,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 from deckmill.functions.rates import sums
 from deckmill.operators.joins import with_keys
 from deckmill.operators.versions import latest
-from deckmill.sources.files import materialize
 from deckmill.sources.store import TableStore, Transaction
 
 ApplyBatch = Callable[[Transaction, DataFrame], None]
@@ -87,7 +86,7 @@ def supersede(
     """
     if table not in change:
         return change.write(table, rows).selectExpr("*", "1 AS sign")
-    rows = materialize(rows, "batch")
+    rows = change.materialize(rows, "batch")
     arrived = rows.select(*keys)
     stored, others = change.split(table, arrived)
     written = change.write(table, latest(stored.unionByName(rows), keys, order), beside=others)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -65,8 +66,10 @@ def test_small_files_do_not_pile_up(spark, store, monkeypatch):
     for number in range(10):
         with store.transaction() as change:
             change.replace("a", numbers(spark, number), numbers(spark, number))
-        assert len(store.read("a").inputFiles()) <= 4
-    assert_rows(store.read("a"), [(number,) for number in range(10)])
+            change.append("b", numbers(spark, number))
+        assert all(len(store.read(table).inputFiles()) <= 4 for table in "ab")
+    for table in "ab":
+        assert_rows(store.read(table), [(number,) for number in range(10)])
 
 
 def test_a_missing_table_is_named(store):
@@ -79,6 +82,16 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_transaction_takes_its_scratch_tables_with_it(spark, store):
+    with store.transaction() as change:
+        scratch = change.materialize(numbers(spark, 1), "numbers")
+        folder = Path(urlparse(scratch.inputFiles()[0]).path).parent
+        change.write("a", scratch)
+        assert folder.exists()
+    assert not folder.exists() and folder.parent.exists()
+    assert_rows(store.read("a"), [(1,)])
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
