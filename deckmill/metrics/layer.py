@@ -110,6 +110,8 @@ class MetricLayer:
         dimensions break ties, so a `limit` always keeps the same rows.
         """
         declared = _model(model)
+        if any(isinstance(names, str) for names in (dimensions, measures, order_by)):
+            raise RequestError("dimensions, measures and order_by are lists, also of one name")
         requested = [*dimensions, *measures]
         order = dict((key, "asc") if isinstance(key, str) else key for key in order_by)
         _require(dimensions, declared.dimensions, "dimension")

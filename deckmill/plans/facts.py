@@ -101,7 +101,7 @@ class Facts:
         return classify(self.card_lines, self.tables["archetype_rules"])
 
     def keyed(self, rows: DataFrame) -> DataFrame:
-        """Mark something with at most one row per deck as the side of a join to look up in."""
+        """Mark something with one row, or a few narrow ones, per deck as a join's smaller side."""
         return rows.hint(shuffle_join_hint(self._raw_decks))
 
     def decks(self, *details: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Cards that help an archetype in the matchups it tends to lose.
 
-Sides are cut down to the difficult matchups before they meet their decks' cards, and what that
-join multiplies is summed again in the same task.
+Sides are cut down to the difficult matchups and folded per deck before they meet the decks'
+cards, and what that join multiplies is summed again in the same task.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from deckmill.functions.rates import percentage, rounded_difference, rounded_ratio
 from deckmill.operators.joins import hot_key_join
 from deckmill.operators.ranking import top_per_group
+from deckmill.operators.versions import number_rows
 from deckmill.plans.facts import Facts
 from deckmill.sources.files import materialize
 
@@ -70,18 +71,26 @@ def card_lift(facts: Facts, limits: Thresholds = Thresholds()) -> DataFrame:
     sides = _matchup_sides(facts).where("set_name IS NOT NULL")
     if "pairings" not in facts.shared:
         sides = materialize(sides, "matchups")
-    contested = hot_key_join(sides, _difficult(sides, limits), MATCHUP)
+    # A number stands for each matchup in the large aggregation, where three names would be slow.
+    numbered = number_rows(_difficult(sides, limits), MATCHUP, "matchup", above=0)
+    difficult = materialize(numbered, "difficult")
+    contested = (
+        hot_key_join(sides, difficult, MATCHUP)
+        .groupBy("deck_id", "matchup")
+        .agg(F.expr("count(*) AS sides"), F.expr("sum(won) AS won"))
+    )
     cards = (
-        contested.join(facts.copies().hint("merge"), "deck_id")
-        .groupBy(*MATCHUP, "card_name", "total_matches", "wins")
+        facts.keyed(contested)
+        .join(facts.copies(), "deck_id")
+        .groupBy("matchup", "card_name")
         .agg(
-            F.expr("count(*) AS sample_size"),
+            F.expr("sum(sides) AS sample_size"),
             F.expr("sum(won) AS wins_with"),
             F.expr("sum(won * quantity) AS copies_in_wins"),
         )
         .where(f"sample_size >= {limits.min_card_sides}")
     )
-    rates = cards.select(
+    rates = hot_key_join(cards, difficult, ["matchup"]).select(
         "*",
         percentage("wins_with", "sample_size").alias("win_rate_with_card"),
         percentage("wins - wins_with", "total_matches - sample_size").alias(

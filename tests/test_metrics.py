@@ -76,6 +76,7 @@ def test_filters_apply_before_the_aggregation(layer, filters, sides):
         {"dimensions": ["win_rate"]},
         {"dimensions": ["archetype", "archetype"]},
         {"dimensions": []},
+        {"dimensions": "archetype"},
         {"measures": ["wins"]},
         {"order_by": ["set_name"]},
         {"order_by": [("archetype", "sideways")]},
