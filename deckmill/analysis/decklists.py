@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckmill.functions.rates import percentage
+from deckmill.functions.rates import percentage, sums
 from deckmill.operators.baskets import (
     FINGERPRINT,
     array_fingerprint,
@@ -16,6 +16,7 @@ from deckmill.operators.baskets import (
 from deckmill.operators.components import connected_components
 from deckmill.operators.itemsets import frequent_itemsets
 from deckmill.operators.joins import hot_key_join
+from deckmill.operators.ranking import top_per_group
 from deckmill.plans.facts import ENTRY, Facts
 from deckmill.plans.staging import CARD
 from deckmill.sources.files import materialize
@@ -81,6 +82,35 @@ def shared_lists(facts: Facts) -> DataFrame:
     return shared.withColumn("win_rate", percentage("wins", "total_matches"))
 
 
+def consensus_lists(facts: Facts, deck_size: int = 60) -> DataFrame:
+    """The typical list of each archetype in each period: the copies that most of its decks play.
+
+    The second copy of a card competes with the first of another by the number of decks that play
+    at least that many. `agreement` is that percentage for the last copy that made the list.
+    """
+    group = ["set_name", "archetype"]
+    # A null period would not join, so the pair travels as one value.
+    pair = f"struct({', '.join(group)}) AS pair"
+    sizes = facts.classified_decks("set_name").groupBy(F.expr(pair)).count()
+    slots = (
+        facts.copies(*group)
+        .where("archetype IS NOT NULL AND quantity > 0")
+        .groupBy(*group, "card_name", F.expr(f"least(quantity, {deck_size}) AS played"))
+        .agg(F.expr("count(*) AS decks"))
+        .selectExpr("*", "explode(sequence(1, played)) AS copy_no")
+        .groupBy(*group, "card_name", "copy_no")
+        .agg(*sums("decks"))
+    )
+    chosen = (
+        top_per_group(slots, group, [F.desc("decks"), "copy_no", "card_name"], deck_size)
+        .groupBy(*group, "card_name")
+        .agg(F.expr("count(*) AS quantity"), F.expr("min(decks) AS decks"))
+    )
+    return hot_key_join(chosen.selectExpr("*", pair), sizes, ["pair"]).select(
+        *group, "card_name", "quantity", percentage("decks", "count").alias("agreement")
+    )
+
+
 def pair_affinity(facts: Facts, min_decks: int = 3) -> DataFrame:
     """How much more often an archetype's decks hold two cards together than by chance."""
     decks = facts.decklists("archetype").where("archetype IS NOT NULL")

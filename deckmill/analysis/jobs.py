@@ -56,6 +56,20 @@ def expected_field_win_rate(
     return results.expected_win_rates(Facts.open(spark, data_dir, store_dir))
 
 
+def matchup_confidence(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Tell the matchups that are really lopsided from those with too few games to say."""
+    return results.matchup_intervals(Facts.open(spark, data_dir, store_dir))
+
+
+def top_cut_conversion(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, places: int = 8
+) -> DataFrame:
+    """Show which archetypes reach the top places more often than their numbers would suggest."""
+    return results.top_cut_conversion(Facts.open(spark, data_dir, store_dir), places)
+
+
 def approx_win_rate_quantiles(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
@@ -99,6 +113,13 @@ def identical_decklists(
     return decklists.shared_lists(Facts.open(spark, data_dir, store_dir))
 
 
+def consensus_decklists(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, deck_size: int = 60
+) -> DataFrame:
+    """Give each archetype's typical list in each period, as a starting point for building one."""
+    return decklists.consensus_lists(Facts.open(spark, data_dir, store_dir), deck_size)
+
+
 def card_pair_affinity(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckmill.functions.rates import mean_of_rounded, outcome_counts, percentage, sums
+from deckmill.functions.rates import DECIDED, mean_of_rounded, outcome_counts, percentage, sums
+from deckmill.functions.text import whole_number
+from deckmill.operators.joins import hot_key_join
 from deckmill.plans.facts import ENTRY, Facts
+from deckmill.plans.staging import current_rows
 from deckmill.sources.files import materialize
+from deckmill.sources.schemas import MATCHES, STANDINGS
 
 QUANTILES = (25, 50, 90)
 
@@ -38,7 +42,7 @@ def last_tournament_results(facts: Facts) -> DataFrame:
     """Each archetype's sides in the latest dated tournament in which it has any."""
     dated = facts.classified_decks("tournament_date").where("tournament_date IS NOT NULL")
     # Every raw match row has a current version, so who played needs no choice among versions.
-    players = facts.tables["participant_matches"].select("tournament", "p1").distinct()
+    players = facts.tables[MATCHES.name].select("tournament", "p1").distinct()
     played = materialize(dated.join(players.toDF(*ENTRY), ENTRY, "left_semi"), "decks")
     newest = "min(struct(-unix_date(tournament_date), tournament_url)).tournament_url"
     last = played.groupBy("archetype").agg(F.expr(f"{newest} AS tournament_url"))
@@ -145,3 +149,67 @@ def win_rate_quantiles(facts: Facts) -> DataFrame:
             for percent in QUANTILES
         ],
     )
+
+
+def matchup_intervals(facts: Facts, z: float = 1.96) -> DataFrame:
+    """Wilson intervals, in percent, for each archetype's wins in its decided games against another.
+
+    Both players report a game, and counting it twice would make the intervals too narrow. So a
+    game counts once, whoever reported it, and not at all if the reports disagree on the winner.
+    """
+    decided = facts.pairings("set_name").where(f"{DECIDED} AND archetype <> opponent_archetype")
+    own, other = "struct(archetype, player_name)", "struct(opponent_archetype, opponent_name)"
+    seat = "struct<archetype: string, player: string>"
+    seats = f"sort_array(array(cast({own} AS {seat}), cast({other} AS {seat})))"
+    first_won = "(result = 'WIN') = (archetype < opponent_archetype)"
+    pairs = (
+        decided.groupBy("set_name", "tournament_url", "round", F.expr(f"{seats} AS seats"))
+        .agg(F.expr(f"every({first_won}) AS won"), F.expr(f"any({first_won}) AS claimed"))
+        .where("won = claimed")
+        .groupBy("set_name", F.expr("seats[0].archetype AS a"), F.expr("seats[1].archetype AS b"))
+        .agg(F.expr("count(*) AS games"), F.expr("count_if(won) AS won"))
+    )
+    both_views = "stack(2, a, b, won, b, a, games - won) AS (archetype, opponent_archetype, wins)"
+    centre = f"100 * (wins + {z * z / 2}D) / (games + {z * z}D)"
+    reach = f"{100 * z}D * sqrt(wins / games * (games - wins) + {z * z / 4}D) / (games + {z * z}D)"
+    return pairs.selectExpr("set_name", "games", both_views).selectExpr(
+        "set_name",
+        "archetype",
+        "opponent_archetype",
+        "games",
+        "wins",
+        f"greatest({centre} - {reach}, 0) AS lower_bound",
+        f"least({centre} + {reach}, 100) AS upper_bound",
+        "CASE WHEN lower_bound > 50 THEN 'favoured' WHEN upper_bound < 50 THEN 'unfavoured'"
+        " ELSE 'undecided' END AS verdict",
+    )
+
+
+def top_cut_conversion(facts: Facts, places: int = 8) -> DataFrame:
+    """How many of an archetype's decks finish in the first `places`, beside what chance gives.
+
+    Only decks with a readable place count, and only tournaments with more ranked players than
+    `places`. Chance gives each of their players the same part of the top places.
+    """
+    ranked = (
+        current_rows(facts.tables[STANDINGS.name], STANDINGS)
+        .select("tournament_link", "name", whole_number("place").between(1, places))
+        .toDF(*ENTRY, "in_cut")
+        .where("in_cut IS NOT NULL")
+    )
+    odds = (
+        ranked.groupBy("tournament_url")
+        .agg(F.expr("count(*) AS players"), F.expr("count_if(in_cut) / count(*) AS chance"))
+        .where(f"players > {places}")
+    )
+    placed = facts.keyed(facts.classified_decks("set_name")).join(ranked, ENTRY)
+    return (
+        hot_key_join(placed, odds, ["tournament_url"])
+        .groupBy("set_name", "archetype")
+        .agg(
+            F.expr("count(*) AS decks"),
+            F.expr("count_if(in_cut) AS top_finishes"),
+            F.expr("sum(chance) AS expected_finishes"),
+            F.expr("count_if(in_cut) / nullif(sum(chance), 0) AS conversion"),
+        )
+    )

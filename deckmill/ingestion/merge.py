@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckmill.operators.joins import stored_bytes
+from deckmill.operators.sizing import stored_bytes
 from deckmill.operators.versions import latest, number_rows, upsert
 from deckmill.sources.load_files import nested_cards
 from deckmill.sources.schemas import CARD_LINES, DECKS, LOAD_ORDER, RawTable

@@ -62,7 +62,7 @@ def accuracy(predicted: DataFrame) -> DataFrame:
 def save(model: PipelineModel | None, store: TableStore) -> None:
     """Write the model to a new folder of the store and then make it the current one."""
     if model is not None:
-        folder = f"{SAVED_MODEL}/pipeline-{uuid.uuid4().hex}"
+        folder = f"{SAVED_MODEL}/fitted-{uuid.uuid4().hex}"
         model.write().session(store.spark).save(f"{store.root}/{folder}")
         store.publish(SAVED_MODEL, store.spark.sql(f"SELECT '{folder}' AS folder"))
 

@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckmill.learning.ratings import DECIDED
+from deckmill.functions.rates import DECIDED
 from deckmill.operators.joins import hot_key_join
 from deckmill.plans.facts import ENTRY, Facts
 from deckmill.sources.files import materialize

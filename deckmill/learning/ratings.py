@@ -13,13 +13,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckmill.functions.rates import sums
+from deckmill.functions.rates import DECIDED, sums
 from deckmill.plans.facts import Facts
 from deckmill.session import ship_with_tasks
 from deckmill.sources.files import materialize
 
-DECIDED = "result IN ('WIN', 'LOSS')"
-
 ship_with_tasks(__name__)
 
 

@@ -9,24 +9,6 @@ from pyspark.sql import functions as F
 
 LAST_YEAR = 9999
 
-# The most bytes of a table's files that one task may load into a hash table.
-HASHED_BYTES_PER_TASK = 4 << 20
-
-
-def stored_bytes(table: DataFrame) -> int:
-    """The size of a stored table's files, as Spark knows it without running a job."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def shuffle_join_hint(table: DataFrame) -> str:
-    """How to join with something that has one row per row of a stored table and so grows with it.
-
-    Such a side is never broadcast. Hashing it spares sorting the larger side but cannot spill,
-    so that is chosen only if each task's share of the table is small.
-    """
-    tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return "shuffle_hash" if stored_bytes(table) <= tasks * HASHED_BYTES_PER_TASK else "merge"
-
 
 def hot_key_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"

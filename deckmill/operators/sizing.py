@@ -1,0 +1,43 @@
+"""Cheap measurements that decide between a fast plan and one that copes with anything."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The most bytes of a table's files that one task may load into a hash table.
+HASHED_BYTES_PER_TASK = 4 << 20
+# A key with fewer rows than this never counts as hot.
+HOT_KEY_ROWS = 5_000
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def stored_bytes(table: DataFrame) -> int:
+    """The size of a stored table's files, as Spark knows it without running a job."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def shuffle_join_hint(table: DataFrame) -> str:
+    """How to join with something that has one row per row of a stored table and so grows with it.
+
+    Such a side is never broadcast. Hashing it spares sorting the larger side but cannot spill,
+    so that is chosen only if each task's share of the table is small.
+    """
+    fits = stored_bytes(table) <= _shuffle_tasks(table) * HASHED_BYTES_PER_TASK
+    return "shuffle_hash" if fits else "merge"
+
+
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a shuffle by `keys` would give some task much more than its share of the rows.
+
+    This reads only the key columns, and counts map-side into a few buckets per task.
+    """
+    buckets = max(4 * _shuffle_tasks(rows), 64)
+    counted = rows.groupBy(F.expr(f"pmod(hash({', '.join(keys)}), {buckets})")).count()
+    counts = [row["count"] for row in counted.collect()]
+    return max(counts, default=0) > 2 * sum(counts) / buckets + HOT_KEY_ROWS

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckmill.functions.rates import outcome_counts, sums
-from deckmill.operators.joins import hot_key_join, period_join, shuffle_join_hint
+from deckmill.operators.joins import hot_key_join, period_join
 from deckmill.operators.rules import best_rule, fitting_rules
+from deckmill.operators.sizing import has_hot_key, shuffle_join_hint
 from deckmill.plans import staging
 from deckmill.plans.staging import CARD
 from deckmill.session import once_per_name, run_together
@@ -31,7 +32,6 @@ ENTRY = ["tournament_url", "player_name"]
 RULE_DETAILS = ("archetype", "sub_archetype")
 CALENDAR_DETAILS = ("tournament_date", "tournament_month", "set_name")
 SHAREABLE = ("decks", "cards", "card_totals", "sides", "records", "pairings")
-HUGE_DECK_LINES = 10_000
 
 _CARD_DETAILS = ("participant_id", "archetype", "set_name")
 
@@ -141,10 +141,9 @@ class Facts:
     @cached_property
     def _even_lines(self) -> DataFrame:
         """The card lines, safe to shuffle by deck: if some deck is huge, repeats fold first."""
-        lengths = self.card_lines.groupBy("deck_id").count()
-        if lengths.where(f"count > {HUGE_DECK_LINES}").isEmpty():
-            return self.card_lines
-        return self.card_lines.groupBy("deck_id", *CARD).agg(*sums("quantity"))
+        if has_hot_key(self.card_lines, ["deck_id"]):
+            return self.card_lines.groupBy("deck_id", *CARD).agg(*sums("quantity"))
+        return self.card_lines
 
     def sum_lines(self, decks: DataFrame, item: Sequence[str]) -> DataFrame:
         """The summed `quantity` per row of `decks` and value of the `item` columns.
@@ -160,9 +159,9 @@ class Facts:
             return self._stored("cards").select("deck_id", *details, *CARD, "quantity")
         return self._by_deck(CARD, *details)
 
-    def copies(self) -> DataFrame:
+    def copies(self, *details: str) -> DataFrame:
         """One row per deck and card name, with the `quantity` of all its kinds and printings."""
-        return self._by_deck(["card_name"])
+        return self._by_deck(["card_name"], *details)
 
     def card_totals(self, *details: str) -> DataFrame:
         """Per card and value of `archetype` or `set_name`, if given, its `decks` and `copies`."""

@@ -17,12 +17,12 @@ def _card_entry_id() -> Column:
 def staged_deck_cards(facts: Facts) -> DataFrame:
     """One row per current deck and card, with the deck named by its raw row."""
     return facts.cards().select(
-        _card_entry_id(),
         F.expr("deck_id AS source_participant_id"),
+        _card_entry_id(),
         "card_name",
         "card_code",
-        "card_kind",
         "quantity",
+        "card_kind",
     )
 
 

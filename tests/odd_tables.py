@@ -9,7 +9,7 @@ import datetime as dt
 import json
 import random
 from html import escape
-from itertools import count
+from itertools import count, cycle
 
 from deckmill.sources.pages import SITE
 
@@ -85,8 +85,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
             for _ in range(pick([1, 1, 2]))
         ],
         "tournament_participants": [
-            stored(tournament, player, "DQ", pick(records), pick([None, "", "X", "Y"]), *[None] * 3)
-            for tournament, player in entries
+            stored(*entry, place, pick(records), pick([None, "", "X", "Y"]), None, None, None)
+            for entry, place in zip(entries, cycle(["DQ", "", "08", *map(str, range(14))]))
             for _ in versions()
         ],
         "participant_deck": decks,

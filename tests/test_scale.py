@@ -6,9 +6,8 @@ import re
 
 import pytest
 
-from deckmill.operators import joins
+from deckmill.operators import joins, sizing
 from deckmill.operators.versions import latest
-from deckmill.plans import facts as facts_module
 from deckmill.plans.facts import Facts
 from deckmill.plans.warehouse import CONSUMPTION, Warehouse, models_of
 from deckmill.session import apply_defaults
@@ -37,6 +36,11 @@ def test_a_hot_key_is_split_even_against_a_freshly_grouped_lookup(spark, lopside
         assert "skew=true" in executed_plan(joins.hot_key_join(lopsided, totals, ["k"], "left"))
 
 
+def test_a_hot_key_is_noticed(lopsided):
+    assert sizing.has_hot_key(lopsided, ["k"])
+    assert not sizing.has_hot_key(lopsided.where("k > 0"), ["k"])
+
+
 def test_losing_versions_are_dropped_before_the_only_shuffle(lopsided):
     _, before_the_shuffle = executed_plan(latest(lopsided, ["k"], ["id"])).split("Exchange")
     assert re.search("WindowGroupLimit.*Partial", before_the_shuffle)
@@ -44,8 +48,8 @@ def test_losing_versions_are_dropped_before_the_only_shuffle(lopsided):
 
 @pytest.mark.parametrize("name", models_of(CONSUMPTION))
 def test_marts_hold_without_any_broadcast_or_hash_table(spark, odd_dir, monkeypatch, name):
-    monkeypatch.setattr(joins, "HASHED_BYTES_PER_TASK", 0)
-    monkeypatch.setattr(facts_module, "HUGE_DECK_LINES", 3)
+    monkeypatch.setattr(sizing, "HASHED_BYTES_PER_TASK", 0)
+    monkeypatch.setattr(sizing, "HOT_KEY_ROWS", -(10**9))
     with settings(spark, LIKE_A_LARGE_CLUSTER):
         mart = Warehouse.open(spark, odd_dir)[name]
         assert_rows(mart, twin_rows(name, odd_dir))

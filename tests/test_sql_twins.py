@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from deckmill.cli import JOBS
@@ -9,6 +11,24 @@ from deckmill.sql_twins import has_sql_twin
 from tests.support import assert_rows, twin_rows
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, any_dir):
+    """The selected jobs, run side by side: on small tables one alone leaves most cores idle."""
+
+    def run(name):
+        rows = JOBS[name](spark, any_dir)
+        rows.collect()
+        return rows
+
+    selected = {
+        test.callspec.params["name"]
+        for test in request.session.items
+        if test.module is request.module
+    }
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(run, name) for name in sorted(selected)}
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if has_sql_twin(name)])
-def test_job_agrees_with_its_sql_twin(spark, any_dir, name):
-    assert_rows(JOBS[name](spark, any_dir), twin_rows(name, any_dir))
+def test_job_agrees_with_its_sql_twin(results, any_dir, name):
+    assert_rows(results[name].result(), twin_rows(name, any_dir))
