@@ -63,7 +63,9 @@ def assign_clusters(facts: Facts, clusters: int = 8, seed: int = 1) -> DataFrame
         return decks.withColumn("cluster_no", F.lit(0))
     vocabulary = CountVectorizer(inputCol="cards", outputCol="features", binary=True).fit(decks)
     vectors = vocabulary.transform(decks)
-    model = KMeans(k=GROUPS_PER_CLUSTER * clusters, seed=seed, initSteps=1, maxIter=4).fit(vectors)
+    # The block solver fails when the start finds fewer distinct centres than were asked for.
+    groups = GROUPS_PER_CLUSTER * clusters
+    model = KMeans(k=groups, seed=seed, initSteps=1, maxIter=4, solver="row").fit(vectors)
     centres = np.array(model.clusterCenters())
     merged = merge_groups(centres, model.summary.clusterSizes[: len(centres)], clusters)
     cluster_no = f"array({', '.join(map(str, merged))})[prediction] AS cluster_no"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import Counter, defaultdict
 from hashlib import md5
@@ -140,6 +141,18 @@ def test_clusters_are_tight_and_their_distances_exact(spark, any_dir, store):
     assert_rows(sizes, Counter(row.cluster_no for row in rows).items())
 
 
+@pytest.mark.parametrize("lists", [1, 3])
+def test_fewer_lists_than_clusters_get_one_each(spark, tmp_path, lists):
+    data_dir = write_tables(
+        tmp_path,
+        participant_deck=[(n, 1, dt.datetime(2026, 1, 1), "cup", f"p{n}", None) for n in range(9)],
+        participant_deck_cards=[(n, n, 0, f"c{n % lists}", None, 1, "energy") for n in range(9)],
+        archetype_rules=[],
+    )
+    rows = jobs.cluster_unclassified_decks(spark, data_dir).drop("tournament_url", "player_name")
+    assert_rows(rows, [(n % lists, 0.0) for n in range(9)])
+
+
 def test_labels_are_predicted_for_all_decks_outside_training(spark, any_dir, store):
     site = {
         (row["tournament_link"], row["name"]): row["deck"] or None
