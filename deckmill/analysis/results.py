@@ -9,7 +9,6 @@ from deckmill.functions.rates import DECIDED, mean_of_rounded, outcome_counts, p
 from deckmill.functions.text import whole_number
 from deckmill.operators.joins import hot_key_join
 from deckmill.plans.facts import ENTRY, Facts
-from deckmill.plans.staging import current_rows
 from deckmill.sources.files import materialize
 from deckmill.sources.schemas import MATCHES, STANDINGS
 
@@ -192,7 +191,7 @@ def top_cut_conversion(facts: Facts, places: int = 8) -> DataFrame:
     `places`. Chance gives each of their players the same part of the top places.
     """
     ranked = (
-        current_rows(facts.tables[STANDINGS.name], STANDINGS)
+        facts.tables.current(STANDINGS)
         .select("tournament_link", "name", whole_number("place").between(1, places))
         .toDF(*ENTRY, "in_cut")
         .where("in_cut IS NOT NULL")

@@ -2,34 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckmill.plans.staging import current_rows
 from deckmill.sources.schemas import CARD_LINES, DECKS, MATCHES, STANDINGS, TOURNAMENTS, RawTable
+from deckmill.sources.tables import SourceTables
 
 
-def raw_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
+def raw_inventory(tables: SourceTables) -> DataFrame:
     """Per tournament named anywhere: whether it is listed, and its current rows in each table."""
 
-    def keys_of(table: RawTable, counted_as: str) -> DataFrame:
-        keys = tables[table.name].select(*table.keys).distinct()
-        return keys.selectExpr(f"{table.tournament} AS tournament_url", f"1L AS {counted_as}")
+    def rows_of(table: RawTable, counted_as: str) -> DataFrame:
+        rows = tables.current(table)
+        return rows.selectExpr(f"{table.tournament} AS tournament_url", f"1L AS {counted_as}")
 
     lines = (
         tables[CARD_LINES]
         .groupBy(F.expr("parent_id AS row_id"))
         .agg(F.expr("count(*) AS card_lines"))
     )
-    decks = current_rows(tables[DECKS.name], DECKS).join(lines, "row_id", "left")
+    decks = tables.current(DECKS).join(lines, "row_id", "left")
     parts = [
-        keys_of(TOURNAMENTS, "listings"),
-        keys_of(STANDINGS, "standings_rows"),
+        rows_of(TOURNAMENTS, "listings"),
+        rows_of(STANDINGS, "standings_rows"),
         decks.selectExpr("tournament AS tournament_url", "1L AS decks", "card_lines"),
-        keys_of(MATCHES, "match_rows"),
+        rows_of(MATCHES, "match_rows"),
     ]
     rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
     counts = ("standings_rows", "decks", "card_lines", "match_rows")

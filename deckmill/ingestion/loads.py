@@ -19,6 +19,7 @@ from deckmill.session import run_together
 from deckmill.sources.load_files import parse_lines, rejected_lines, valid_records
 from deckmill.sources.schemas import RAW_TABLES, RawTable
 from deckmill.sources.store import TableStore, Transaction, empty_table
+from deckmill.sources.tables import SourceTables
 
 LEDGER = "ledger/load_units"
 REJECTED_LINES = "rejects/load_lines"
@@ -41,7 +42,7 @@ def set_rejects_aside(change: Transaction, parsed: DataFrame, table: str = REJEC
 
 def merge_lines(
     change: Transaction,
-    sources: Mapping[str, DataFrame],
+    sources: SourceTables,
     parsed: DataFrame,
     tables: Sequence[RawTable],
 ) -> dict[RawTable, DataFrame]:
@@ -55,7 +56,7 @@ def merge_lines(
 
 
 def apply_waiting_loads(
-    store: TableStore, sources: Mapping[str, DataFrame], loads_per_commit: int = 100
+    store: TableStore, sources: SourceTables, loads_per_commit: int = 100
 ) -> DataFrame:
     """Apply the units that the ledger lacks, oldest load first, and return the whole ledger.
 

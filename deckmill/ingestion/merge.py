@@ -7,7 +7,7 @@ ones, so large tables are laid out by load, which keeps those files few.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ from deckmill.operators.versions import latest, number_rows, upsert
 from deckmill.sources.load_files import nested_cards
 from deckmill.sources.schemas import CARD_LINES, DECKS, LOAD_ORDER, RawTable
 from deckmill.sources.store import Transaction
-from deckmill.sources.tables import raw_name
+from deckmill.sources.tables import SourceTables, raw_name
 
 # From this size on, laying rewritten rows out by load is worth a second shuffle.
 LAYOUT_FROM_BYTES = 1 << 30
@@ -38,7 +38,7 @@ class _AtStake(NamedTuple):
 
 def merge_records(
     change: Transaction,
-    sources: Mapping[str, DataFrame],
+    sources: SourceTables,
     table: RawTable,
     incoming: DataFrame,
     order: Sequence[str],
@@ -63,9 +63,7 @@ def merge_records(
     return written
 
 
-def _at_stake(
-    change: Transaction, sources: Mapping[str, DataFrame], name: str, keys: DataFrame
-) -> _AtStake:
+def _at_stake(change: Transaction, sources: SourceTables, name: str, keys: DataFrame) -> _AtStake:
     if raw_name(name) in change:
         whole = change.read(raw_name(name))
         rows, others = change.split(raw_name(name), keys)
@@ -76,7 +74,7 @@ def _at_stake(
 
 
 def _merge_card_lines(
-    change: Transaction, sources: Mapping[str, DataFrame], parents: DataFrame, lines: DataFrame
+    change: Transaction, sources: SourceTables, parents: DataFrame, lines: DataFrame
 ) -> None:
     replaced = parents.where("origin = 'replaced'").select("parent_id")
     stored = _at_stake(change, sources, CARD_LINES, replaced)

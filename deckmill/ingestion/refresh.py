@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -13,59 +13,60 @@ from deckmill.operators.joins import hot_key_join
 from deckmill.plans.facts import Facts
 from deckmill.plans.warehouse import MODELS
 from deckmill.session import run_together
-from deckmill.sources.files import materialize
 from deckmill.sources.load_files import parse_lines, valid_records
-from deckmill.sources.schemas import CARD_LINES, DECKS, MATCHES, TOURNAMENTS
-from deckmill.sources.store import TableStore
-from deckmill.sources.tables import raw_name
+from deckmill.sources.schemas import DECKS, MATCHES, TOURNAMENTS, RawTable
+from deckmill.sources.store import TableStore, Transaction
+from deckmill.sources.tables import SourceTables
 
 MONTHLY_MART = MODELS["mart_monthly_meta_shifts"]
 
 _MART_INPUTS = (TOURNAMENTS, DECKS, MATCHES)
 
 
-def refresh_months(store: TableStore, sources: Mapping[str, DataFrame]) -> DataFrame:
-    """Merge the waiting loads and rewrite the mart's months that they touch; return those.
+def refresh_months(store: TableStore, before: SourceTables) -> None:
+    """Merge the waiting loads and rewrite the mart's months that they touch.
 
     A tournament whose date changed touches both its old and its new month. The raw tables and
     the months are published in one commit, so a stop cannot leave the mart behind them. If the
-    store has no mart yet, it is first built from the tables as they were.
+    store has no mart yet, it is first written from the tables as they were.
     """
-    before = Facts({name: sources[name] for name in _input_names()})
+    with store.transaction() as change:
+        parsed, _ = run_together(
+            store.spark, lambda: _merge(change, before), lambda: _write_if_missing(change, before)
+        )
+        after = replace(before, store=change)
+        months = change.materialize(_touched_months(parsed, before, after), "months")
+        within = _tournament_months(after).join(months, "tournament_month", "left_semi")
+        chosen = change.materialize(within.select("tournament_url"), "tournaments")
+
+        def of_chosen(rows: DataFrame, table: RawTable) -> DataFrame:
+            address = table.tournament
+            return hot_key_join(rows, chosen.toDF(address), [address], "left_semi")
+
+        fresh = MONTHLY_MART.define(Facts(replace(after, narrow=of_chosen)))
+        change.replace(MONTHLY_MART.table, months, fresh, files_by=MONTHLY_MART.files_by)
 
-    def build_if_missing() -> None:
-        if MONTHLY_MART.table not in store:
-            with store.transaction() as first:
-                rows = MONTHLY_MART.define(before)
-                first.write(MONTHLY_MART.table, rows, files_by=MONTHLY_MART.files_by)
 
+def _merge(change: Transaction, sources: SourceTables) -> DataFrame:
     targets = [table.name for table in _MART_INPUTS]
     lines = sources["load_lines"].where(F.col("target_table").isin(targets))
-    parsed, _ = run_together(
-        store.spark, lambda: materialize(parse_lines(lines), "lines"), build_if_missing
-    )
-    with store.transaction() as change:
-        merge_lines(change, sources, parsed, _MART_INPUTS)
-        after = {
-            name: change.read(raw_name(name)) if raw_name(name) in change else rows
-            for name, rows in before.tables.items()
-        }
-        months = materialize(_touched_months(parsed, before, Facts(after)), "months")
-        fresh = MONTHLY_MART.define(Facts(_within(after, months)))
-        change.replace(MONTHLY_MART.table, months, fresh, files_by=MONTHLY_MART.files_by)
-    return months
+    parsed = change.materialize(parse_lines(lines), "lines")
+    merge_lines(change, sources, parsed, _MART_INPUTS)
+    return parsed
 
 
-def _input_names() -> list[str]:
-    return [*(table.name for table in _MART_INPUTS), CARD_LINES, "archetype_rules"]
+def _write_if_missing(change: Transaction, sources: SourceTables) -> None:
+    if MONTHLY_MART.table not in change:
+        rows = MONTHLY_MART.define(Facts(sources))
+        change.write(MONTHLY_MART.table, rows, files_by=MONTHLY_MART.files_by)
 
 
-def _tournament_months(facts: Facts) -> DataFrame:
-    dated = facts.tournaments.where("tournament_date IS NOT NULL")
+def _tournament_months(sources: SourceTables) -> DataFrame:
+    dated = Facts(sources).tournaments.where("tournament_date IS NOT NULL")
     return dated.selectExpr("tournament_url", "trunc(tournament_date, 'month') AS tournament_month")
 
 
-def _touched_months(parsed: DataFrame, before: Facts, after: Facts) -> DataFrame:
+def _touched_months(parsed: DataFrame, before: SourceTables, after: SourceTables) -> DataFrame:
     named = [
         valid_records(parsed, table).selectExpr(f"{table.tournament} AS tournament_url")
         for table in _MART_INPUTS
@@ -73,17 +74,3 @@ def _touched_months(parsed: DataFrame, before: Facts, after: Facts) -> DataFrame
     touched = reduce(DataFrame.union, named).distinct()
     dated = _tournament_months(before).union(_tournament_months(after))
     return dated.join(touched, "tournament_url", "left_semi").select("tournament_month").distinct()
-
-
-def _within(tables: Mapping[str, DataFrame], months: DataFrame) -> dict[str, DataFrame]:
-    """The tables cut down to the tournaments of `months`, before anything is ranked or joined."""
-    dated = _tournament_months(Facts(tables)).join(months, "tournament_month", "left_semi")
-    chosen = materialize(dated.select("tournament_url"), "tournaments")
-    narrowed = dict(tables)
-    for table in _MART_INPUTS:
-        narrowed[table.name] = hot_key_join(
-            tables[table.name], chosen.toDF(table.tournament), [table.tournament], "left_semi"
-        )
-    parents = narrowed[DECKS.name].selectExpr("row_id AS parent_id")
-    narrowed[CARD_LINES] = tables[CARD_LINES].join(parents, "parent_id", "left_semi")
-    return narrowed

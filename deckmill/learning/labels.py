@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckmill.plans.facts import ENTRY, Facts
-from deckmill.plans.staging import current_rows
 from deckmill.sources.schemas import STANDINGS
 from deckmill.sources.store import TableStore
 
@@ -24,7 +23,7 @@ MAX_LABELS = 1000
 
 def labelled_decklists(facts: Facts) -> DataFrame:
     """Decks with their `cards`, date and `site_label`, which is null where the site has none."""
-    labels = current_rows(facts.tables[STANDINGS.name], STANDINGS).selectExpr(
+    labels = facts.tables.current(STANDINGS).selectExpr(
         "tournament_link AS tournament_url", "name AS player_name", "nullif(deck, '') AS site_label"
     )
     return facts.decklists("tournament_date").join(labels, ENTRY, "left")

@@ -11,7 +11,7 @@ name the details of a deck they need, and only the tables behind those are read:
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +31,6 @@ from deckmill.sources.tables import SourceTables
 ENTRY = ["tournament_url", "player_name"]
 RULE_DETAILS = ("archetype", "sub_archetype")
 CALENDAR_DETAILS = ("tournament_date", "tournament_month", "set_name")
-SHAREABLE = ("decks", "cards", "card_totals", "sides", "records", "pairings")
 
 _CARD_DETAILS = ("participant_id", "archetype", "set_name")
 
@@ -51,11 +50,11 @@ def classify(card_lines: DataFrame, rules: DataFrame) -> DataFrame:
 class Facts:
     """Plans over the raw tables and lookups in `tables`.
 
-    They are lazy, except for the parts named in `shared`. Each of those is computed on first use
-    into a scratch table with all details, for callers that read it several times.
+    `shared` may name decks, cards, card_totals, sides, records and pairings. Each of those is
+    computed on first use into a scratch table with all details, for callers that read it often.
     """
 
-    def __init__(self, tables: Mapping[str, DataFrame], shared: Collection[str] = ()):
+    def __init__(self, tables: SourceTables, shared: Collection[str] = ()):
         self.tables = tables
         self.shared = frozenset(shared)
         self._stored = once_per_name(self._store)
@@ -78,7 +77,7 @@ class Facts:
 
     @cached_property
     def tournaments(self) -> DataFrame:
-        return staging.stage_tournaments(self.tables[TOURNAMENTS.name])
+        return staging.stage_tournaments(self.tables.current(TOURNAMENTS))
 
     @cached_property
     def tournaments_with_sets(self) -> DataFrame:
@@ -90,11 +89,11 @@ class Facts:
 
     @cached_property
     def participants(self) -> DataFrame:
-        return staging.stage_participants(self._raw_decks)
+        return staging.stage_participants(self.tables.current(DECKS))
 
     @cached_property
-    def _raw_decks(self) -> DataFrame:
-        return self.tables[DECKS.name]
+    def _join_hint(self) -> str:
+        return shuffle_join_hint(self.tables[DECKS.name])
 
     @cached_property
     def _archetypes(self) -> DataFrame:
@@ -102,7 +101,7 @@ class Facts:
 
     def keyed(self, rows: DataFrame) -> DataFrame:
         """Mark something with one row, or a few narrow ones, per deck as a join's smaller side."""
-        return rows.hint(shuffle_join_hint(self._raw_decks))
+        return rows.hint(self._join_hint)
 
     def decks(self, *details: str) -> DataFrame:
         """One row per deck: `deck_id`, `tournament_url`, `player_name` and the given details."""
@@ -189,13 +188,13 @@ class Facts:
 
     @cached_property
     def _current_sides(self) -> DataFrame:
-        return staging.current_rows(self.tables[MATCHES.name], MATCHES)
+        return self.tables.current(MATCHES)
 
     @property
     def sides(self) -> DataFrame:
         """One row per player's view of a game."""
         current = self._stored("sides") if "sides" in self.shared else self._current_sides
-        return staging.name_sides(current)
+        return staging.stage_matches(current)
 
     @property
     def records(self) -> DataFrame:

@@ -161,7 +161,7 @@ def unreadable_tournament_values(
 ) -> DataFrame:
     """List the dates and player counts of current tournaments that cannot be read."""
     tables = SourceTables.open(spark, data_dir, store_dir)
-    return staging.unreadable_tournament_values(tables[TOURNAMENTS.name])
+    return staging.unreadable_tournament_values(tables.current(TOURNAMENTS))
 
 
 def difficult_matchups(

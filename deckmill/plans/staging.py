@@ -1,4 +1,4 @@
-"""Staging: the current row of each raw key, with typed columns and stable ids."""
+"""Staging: the current rows of the raw tables, with typed columns and stable ids."""
 
 from __future__ import annotations
 
@@ -7,20 +7,13 @@ from pyspark.sql import functions as F
 
 from deckmill.functions.ids import stable_id
 from deckmill.functions.text import card_identity, date_before_time, whole_number
-from deckmill.operators.versions import latest
-from deckmill.sources.schemas import DECKS, LOAD_ORDER, TOURNAMENTS, RawTable
 
 CARD = ("card_name", "card_kind", "card_code")
 
 
-def current_rows(raw: DataFrame, table: RawTable) -> DataFrame:
-    """The last loaded row of each natural key, even where an older one is cleaner."""
-    return latest(raw, table.keys, LOAD_ORDER)
-
-
-def stage_tournaments(raw: DataFrame) -> DataFrame:
+def stage_tournaments(current: DataFrame) -> DataFrame:
     """One row per tournament. Dates and player counts that cannot be read become null."""
-    return current_rows(raw, TOURNAMENTS).select(
+    return current.select(
         stable_id("tournament_page").alias("tournament_id"),
         F.expr("tournament_page AS tournament_url"),
         date_before_time("data_date").alias("tournament_date"),
@@ -32,9 +25,9 @@ def stage_tournaments(raw: DataFrame) -> DataFrame:
     )
 
 
-def unreadable_tournament_values(raw: DataFrame) -> DataFrame:
+def unreadable_tournament_values(current: DataFrame) -> DataFrame:
     """One row per date or player count that is there but that staging turns into null."""
-    unreadable = current_rows(raw, TOURNAMENTS).select(
+    unreadable = current.select(
         F.expr("tournament_page AS tournament_url"),
         F.when(date_before_time("data_date").isNull(), F.col("data_date")).alias("data_date"),
         F.when(whole_number("data_players").isNull(), F.col("data_players")).alias("data_players"),
@@ -43,9 +36,9 @@ def unreadable_tournament_values(raw: DataFrame) -> DataFrame:
     return values.where("raw_value IS NOT NULL")
 
 
-def stage_participants(raw_decks: DataFrame) -> DataFrame:
+def stage_participants(current: DataFrame) -> DataFrame:
     """One row per player and tournament with a deck record."""
-    return current_rows(raw_decks, DECKS).select(
+    return current.select(
         stable_id("player", "tournament").alias("participant_id"),
         stable_id("tournament").alias("tournament_id"),
         F.expr("player AS player_name"),
@@ -55,8 +48,8 @@ def stage_participants(raw_decks: DataFrame) -> DataFrame:
     )
 
 
-def name_sides(current: DataFrame) -> DataFrame:
-    """Give current match rows their ids. Each is a side: one player's view of one game."""
+def stage_matches(current: DataFrame) -> DataFrame:
+    """One row per side: one player's view of one game. Most games have two."""
     return current.select(
         stable_id("tournament", "p1", "round").alias("match_id"),
         stable_id("tournament").alias("tournament_id"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckmill.plans import marts, semantic, staging, suggestions
-from deckmill.plans.facts import SHAREABLE, Facts
+from deckmill.plans.facts import Facts
 from deckmill.session import once_per_name, run_together
 from deckmill.sources.schemas import TOURNAMENTS
 from deckmill.sources.store import TableStore, Transaction
@@ -108,7 +108,7 @@ def models_of(layer: str) -> list[str]:
 class Warehouse:
     """Builds models from source tables into a store, and serves them."""
 
-    def __init__(self, tables: Mapping[str, DataFrame], store: TableStore):
+    def __init__(self, tables: SourceTables, store: TableStore):
         self.tables = tables
         self.store = store
 
@@ -150,8 +150,8 @@ class Warehouse:
             if model not in chosen or model.layer == STAGING:
                 return rows
             if model.name == "dim_tournaments":
-                raw = self.tables[TOURNAMENTS.name]
-                change.write(UNREADABLE_VALUES, staging.unreadable_tournament_values(raw))
+                current = self.tables.current(TOURNAMENTS)
+                change.write(UNREADABLE_VALUES, staging.unreadable_tournament_values(current))
             return change.write(model.table, rows, files_by=model.files_by)
 
         with self.store.transaction() as change:
@@ -182,10 +182,12 @@ class Warehouse:
     def _facts(self, models: Sequence[Model]) -> Facts:
         """Facts that compute once whatever these models would otherwise compute repeatedly."""
         tables = [model for model in models if model.layer != STAGING]
+        shared = {part for model in tables for part in model.shares}
         if len(tables) > 1:
-            per_card = MODELS["fct_deck_composition"] in tables
-            return Facts(self.tables, [part for part in SHAREABLE if per_card or part != "cards"])
-        return Facts(self.tables, [part for model in tables for part in model.shares])
+            shared |= {"decks", "sides", "records", "pairings"}
+        if "card_totals" in shared and MODELS["fct_deck_composition"] in tables:
+            shared.add("cards")
+        return Facts(self.tables, shared)
 
 
 def row_counts(built: Mapping[str, DataFrame]) -> DataFrame:

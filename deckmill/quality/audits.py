@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from deckmill.functions.rates import results_agree
 from deckmill.functions.text import CREATURE, stated_record
 from deckmill.operators.joins import hot_key_join
-from deckmill.plans.staging import current_rows
 from deckmill.quality.checks import Models
 from deckmill.quality.suites import names_a_participant, names_a_tournament
 from deckmill.sources.schemas import MATCHES, STANDINGS
@@ -50,8 +49,8 @@ def orphans(models: Models) -> DataFrame:
     for link, player in links:
         source = F.expr(f"min(struct(tournament_url, {player} AS player_name)) AS source")
         parts.append(
-            link.values(models, source)
-            .where("orphaned")
+            link.groups(models, source)
+            .where("offends")
             .selectExpr(
                 f"'{link.model}' AS model_name",
                 f"'{link.column}' AS column_name",
@@ -93,9 +92,9 @@ def repeated_match_keys(raw: DataFrame) -> DataFrame:
     )
 
 
-def unconfirmed_sides(raw: DataFrame) -> DataFrame:
+def unconfirmed_sides(current: DataFrame) -> DataFrame:
     """The current sides whose mirror, the opponent's side of that game, is missing or differs."""
-    sides = current_rows(raw, MATCHES).select(*MATCHES.fields)
+    sides = current.select(*MATCHES.fields)
     mirrors = sides.selectExpr(
         "tournament", "round", "p1 AS p2", "p2 AS mirror_opponent", "result AS mirror_result"
     )
@@ -116,12 +115,12 @@ def unconfirmed_sides(raw: DataFrame) -> DataFrame:
     )
 
 
-def misstated_records(raw_standings: DataFrame, records: DataFrame) -> DataFrame:
+def misstated_records(current: DataFrame, records: DataFrame) -> DataFrame:
     """The standings lines whose record cannot be read or is not what the loaded games add up to."""
     outcomes = ("wins", "losses", "ties")
     counts = zip(outcomes, stated_record("record"))
     stated = [count.alias(f"stated_{name}") for name, count in counts]
-    standings = current_rows(raw_standings, STANDINGS).select(*STANDINGS.keys, "record", *stated)
+    standings = current.select(*STANDINGS.keys, "record", *stated)
     played = records.selectExpr(
         "tournament_url AS tournament_link", "player_name AS name", *outcomes
     )

@@ -10,7 +10,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deckmill.operators.joins import hot_key_join, with_keys
+from deckmill.operators.joins import with_keys
 
 Models = Mapping[str, DataFrame]
 
@@ -62,64 +62,73 @@ class AcceptedValues(RowCheck):
         return ~F.col(self.column).isin(*self.values)
 
 
-class Unique(Check):
-    """No value other than null occurs twice. Each repeated value is one violation."""
+class KeyCheck(Check):
+    """A check on the groups of rows that agree in its comma-separated columns."""
 
-    name = "unique"
+    # The aggregate over the groups that counts the violations.
+    violations: ClassVar[str]
 
     @property
     def key(self) -> list[str]:
         return self.column.split(",")
 
-    @property
-    def repeated(self) -> str:
-        """The condition on a key and its number of `_rows`."""
-        return f"_rows > 1 AND {self.column} IS NOT NULL"
+    def groups(self, models: Models, *aggregates: Column) -> DataFrame:
+        """Each key with its number of `_rows`, further aggregates, and whether it `offends`.
+
+        Rows are counted first, so a key that very many rows share costs one row from there on.
+        """
+        counted = models[self.model].groupBy(*self.key)
+        return self.judge(counted.agg(F.expr("count(*) AS _rows"), *aggregates), models)
+
+    def judge(self, groups: DataFrame, models: Models) -> DataFrame:
+        raise NotImplementedError
 
     def violating_rows(self, models: Models) -> DataFrame:
-        rows = models[self.model]
-        counted = rows.groupBy(*self.key).agg(F.expr("count(*) AS _rows"))
-        return with_keys(rows, counted.where(self.repeated).select(*self.key))
+        offending = self.groups(models).where("offends").select(*self.key)
+        return with_keys(models[self.model], offending)
+
+
+class Unique(KeyCheck):
+    """No value other than null occurs twice. Each repeated value is one violation."""
+
+    name = "unique"
+    violations = "count_if(offends)"
+
+    def judge(self, groups: DataFrame, models: Models) -> DataFrame:
+        return groups.selectExpr("*", f"_rows > 1 AND {self.column} IS NOT NULL AS offends")
 
 
 class UniqueCombination(Unique):
-    """No combination of the comma-separated columns occurs twice. Here null equals null."""
+    """No combination of several columns occurs twice. Here null equals null."""
 
     name = "unique_combination"
-    repeated = "_rows > 1"
+
+    def judge(self, groups: DataFrame, models: Models) -> DataFrame:
+        return groups.selectExpr("*", "_rows > 1 AS offends")
 
 
 @dataclass(frozen=True)
-class Relationship(Check):
+class Relationship(KeyCheck):
     """Every value other than null is in the like-named column of the `parent` model."""
 
     name = "relationships"
+    violations = "sum(_rows) FILTER (WHERE offends)"
     parent: str
 
     @property
     def models(self) -> tuple[str, ...]:
         return (self.model, self.parent)
 
-    def values(self, models: Models, *described_by: Column) -> DataFrame:
-        """Each value with its `_rows`, further aggregates of them, and whether it is `orphaned`.
-
-        Rows are counted before the join, so a value that very many rows share costs one row.
-        """
-        rows = models[self.model]
-        used = rows.groupBy(self.column).agg(F.expr("count(*) AS _rows"), *described_by)
+    def judge(self, groups: DataFrame, models: Models) -> DataFrame:
         parents = models[self.parent].selectExpr(self.column, "true AS found").distinct()
         orphaned = F.expr(f"{self.column} IS NOT NULL AND found IS NULL")
-        return used.join(parents, self.column, "left").withColumn("orphaned", orphaned)
-
-    def violating_rows(self, models: Models) -> DataFrame:
-        rows, missing = models[self.model], self.values(models).where("orphaned")
-        return hot_key_join(rows, missing, [self.column], "left_semi").select(*rows.columns)
+        return groups.join(parents, self.column, "left").withColumn("offends", orphaned)
 
 
 def run_checks(models: Models, checks: Sequence[Check]) -> DataFrame:
     """One row per check with `rows_checked`, `violations` and `status`; none stops another.
 
-    All row checks of a model and one of its uniqueness checks share a single pass over it.
+    All row checks of a model and one of its key checks share a single pass over it.
     """
     by_model: dict[str, list[Check]] = {}
     for check in checks:
@@ -137,26 +146,21 @@ def run_checks(models: Models, checks: Sequence[Check]) -> DataFrame:
 
 def _passes(models: Models, model: str, checks: Sequence[Check]) -> list[DataFrame]:
     row_checks = [check for check in checks if isinstance(check, RowCheck)]
-    first, *others = [check for check in checks if isinstance(check, Unique)] or [None]
-    passes = [_count(models[model], row_checks, first)] if row_checks or first else []
-    passes += [_count(models[model], [], unique) for unique in others]
-    for check in checks:
-        if isinstance(check, Relationship):
-            orphans = "sum(_rows) FILTER (WHERE orphaned)"
-            passes.append(_report(check.values(models), {check: orphans}))
-    return passes
+    first, *others = [check for check in checks if isinstance(check, KeyCheck)] or [None]
+    alone = [_one_pass(models, model, [], check) for check in others]
+    return [_one_pass(models, model, row_checks, first), *alone]
 
 
-def _count(rows: DataFrame, row_checks: Sequence[RowCheck], unique: Unique | None) -> DataFrame:
+def _one_pass(
+    models: Models, model: str, row_checks: Sequence[RowCheck], key_check: KeyCheck | None
+) -> DataFrame:
     flags = {check: f"_offends_{index}" for index, check in enumerate(row_checks)}
-    groups = rows.groupBy(*(unique.key if unique else [])).agg(
-        F.expr("count(*) AS _rows"),
-        *[F.count_if(check.offends()).alias(flag) for check, flag in flags.items()],
-    )
+    counts = [F.count_if(check.offends()).alias(flag) for check, flag in flags.items()]
     violations: dict[Check, str] = {check: f"sum({flag})" for check, flag in flags.items()}
-    if unique:
-        violations[unique] = f"count_if({unique.repeated})"
-    return _report(groups, violations)
+    if key_check is None:
+        return _report(models[model].agg(F.expr("count(*) AS _rows"), *counts), violations)
+    violations[key_check] = key_check.violations
+    return _report(key_check.groups(models, *counts), violations)
 
 
 def _report(groups: DataFrame, violations: Mapping[Check, str]) -> DataFrame:

@@ -78,7 +78,7 @@ def reconcile_match_sides(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Find the sides of games that the opponent's own record does not confirm."""
-    return audits.unconfirmed_sides(SourceTables.open(spark, data_dir, store_dir)[MATCHES.name])
+    return audits.unconfirmed_sides(SourceTables.open(spark, data_dir, store_dir).current(MATCHES))
 
 
 def reconcile_standings_records(
@@ -86,4 +86,4 @@ def reconcile_standings_records(
 ) -> DataFrame:
     """Find the players whose published record differs from their loaded games."""
     facts = Facts.open(spark, data_dir, store_dir)
-    return audits.misstated_records(facts.tables[STANDINGS.name], facts.records)
+    return audits.misstated_records(facts.tables.current(STANDINGS), facts.records)

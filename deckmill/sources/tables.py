@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deckmill.operators.versions import latest
 from deckmill.session import apply_defaults
-from deckmill.sources.schemas import SCHEMAS
+from deckmill.sources.schemas import LOAD_ORDER, SCHEMAS, RawTable
 from deckmill.sources.store import TableStore, Transaction
 
 
@@ -16,19 +18,22 @@ def raw_name(table: str) -> str:
     return f"raw/{table}"
 
 
-class SourceTables(Mapping[str, DataFrame]):
+@dataclass(frozen=True)
+class SourceTables:
     """Reads `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema.
 
-    The data folder is never written. Ingestion puts merged tables into a store, and where the
-    given store has its own version of a table, that one is read instead.
+    The data folder is never written. Ingestion puts merged tables into a store, and where `store`
+    has its own version of a table, that one is read instead. `narrow` can leave whole keys out of
+    a raw table before its current rows are chosen.
     """
 
-    def __init__(
-        self, spark: SparkSession, data_dir: str, store: TableStore | Transaction | None = None
-    ):
-        self.spark = apply_defaults(spark)
-        self.data_dir = str(data_dir).rstrip("/")
-        self._store = store
+    spark: SparkSession
+    data_dir: str
+    store: TableStore | Transaction | None = None
+    narrow: Callable[[DataFrame, RawTable], DataFrame] = lambda rows, table: rows
+
+    def __post_init__(self) -> None:
+        apply_defaults(self.spark)
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, store_dir: str | None = None) -> SourceTables:
@@ -36,21 +41,25 @@ class SourceTables(Mapping[str, DataFrame]):
         snapshot = Transaction(TableStore(spark, store_dir)) if store_dir else None
         return cls(spark, data_dir, snapshot)
 
+    def _is_in_store(self, name: str) -> bool:
+        return self.store is not None and raw_name(name) in self.store
+
     def __getitem__(self, name: str) -> DataFrame:
-        if self._store is not None and raw_name(name) in self._store:
-            return self._store.read(raw_name(name))
+        if self._is_in_store(name):
+            return self.store.read(raw_name(name))
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
 
-    def __iter__(self) -> Iterator[str]:
-        return iter(SCHEMAS)
+    def current(self, table: RawTable) -> DataFrame:
+        """The last loaded row of each natural key, even where an older one is cleaner.
 
-    def __len__(self) -> int:
-        return len(SCHEMAS)
+        A merged table has no other rows, so reading one needs no shuffle.
+        """
+        rows = self.narrow(self[table.name], table)
+        return rows if self._is_in_store(table.name) else latest(rows, table.keys, LOAD_ORDER)
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table's files as a stream, including those that arrive later."""
+    def stream(self, name: str, files_per_batch: int) -> DataFrame:
+        """The table's files in the data folder as a stream, including those that arrive later."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source refuses the path of a single file, but takes a pattern that matches it.
-        return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")
+        pattern = f"{self.data_dir}/{{{name}.parquet}}"
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from deckmill.functions.rates import outcome_counts, results_agree
 from deckmill.operators.joins import hot_key_join
+from deckmill.operators.versions import latest
 from deckmill.plans.facts import ENTRY, pair_with_decks
 from deckmill.plans.marts import UNKNOWN_OPPONENT
-from deckmill.plans.staging import current_rows
 from deckmill.sources.schemas import LOAD_ORDER, MATCHES
 from deckmill.sources.store import Transaction
 from deckmill.streaming.sinks import add_counts, fold_into, supersede
@@ -51,7 +51,7 @@ def update_matrix(change: Transaction, batch: DataFrame, decks: DataFrame) -> No
     `decks` are the classified decks with their `set_name`. Each counted side is remembered with
     its cell, so a correction is taken from the very cell that it went into.
     """
-    sides = current_rows(batch, MATCHES).withColumnsRenamed(
+    sides = latest(batch, MATCHES.keys, LOAD_ORDER).withColumnsRenamed(
         {"tournament": "tournament_url", "p1": "player_name", "p2": "opponent_name"}
     )
     keys = [*ENTRY, "round"]

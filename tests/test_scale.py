@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from deckmill.ingestion.jobs import merge_matches
 from deckmill.operators import joins, sizing
 from deckmill.operators.versions import latest
 from deckmill.plans.facts import Facts
@@ -63,6 +64,11 @@ def test_card_lines_are_shuffled_once_and_read_narrowly(spark, sample_dir):
     assert "list_idx" not in plan and "loaded_at" not in plan
 
 
+def test_a_merged_table_is_staged_without_a_shuffle(spark, odd_dir, store):
+    merge_matches(spark, odd_dir, store.root)
+    assert "Exchange" not in executed_plan(Facts.open(spark, odd_dir, store.root).sides)
+
+
 def test_a_filter_on_the_tournament_reaches_the_scan(spark, sample_dir):
     sides = Facts.open(spark, sample_dir).sides.where("tournament_url = 'cup'")
     assert "EqualTo(tournament,cup)" in executed_plan(sides)
