@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from deckmill.functions.text import date_before_time
 from deckmill.ingestion.merge import merge_records
+from deckmill.operators.joins import hot_key_join
 from deckmill.session import run_together
 from deckmill.sources import pages
 from deckmill.sources.files import materialize
@@ -80,10 +81,10 @@ def extract(fetches: DataFrame, month: dt.date | None, site: str = pages.SITE) -
     """Follow the links from the listed tournaments of a month, or of all time."""
 
     def parse(kinds: list[str], links: DataFrame | None = None) -> DataFrame:
-        usable = pages.usable_pages(fetches, kinds)
+        linked = fetches
         if links is not None:
-            usable = usable.join(links.select("url").distinct(), "url", "left_semi")
-        return materialize(pages.parse_pages(usable), "pages")
+            linked = hot_key_join(fetches, links.select("url").distinct(), ["url"], "left_semi")
+        return materialize(pages.parse_pages(pages.usable_pages(linked, kinds)), "pages")
 
     listings = parse(["listing"])
     listed = pages.listed_tournaments(listings, site)

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckmill.operators.sizing import stored_bytes
+from deckmill.operators.sizing import shuffle_join_hint, stored_bytes
 from deckmill.operators.versions import latest, number_rows, upsert
 from deckmill.sources.load_files import nested_cards
 from deckmill.sources.schemas import CARD_LINES, DECKS, LOAD_ORDER, RawTable
@@ -84,7 +84,8 @@ def _merge_card_lines(
     else:
         # All decks were just written, so lines of superseded and missing parents go as well.
         kept = parents.where("origin = 'kept'").select("parent_id", "load_id")
-        surviving = stored.laid_out(stored.rows.join(kept, "parent_id"))
+        lookup = kept.hint(shuffle_join_hint(sources[DECKS.name]))
+        surviving = stored.laid_out(stored.rows.join(lookup, "parent_id"))
     numbered = number_rows(lines, ["parent_id", "list_idx"], "row_id", above=stored.top_id)
     merged = surviving.select(*columns).union(numbered.select(*columns))
     change.write(raw_name(CARD_LINES), merged, stored.other_files)

@@ -2,11 +2,13 @@
 
 This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014), which need a number of passes that is polylogarithmic in the nodes.
-Between passes each task also contracts the edges it holds, which saves most of those passes.
+Between passes each task also collapses the edges it holds, which saves most of those passes.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,28 +19,30 @@ from deckmill.operators.joins import hot_key_join
 from deckmill.session import ship_with_tasks
 from deckmill.sources.files import materialize
 
-# The most edges that one task contracts at once.
-EDGES_PER_CONTRACTION = 1 << 22
+# The most edges that one task collapses at once.
+EDGES_AT_ONCE = 1 << 20
 
 ship_with_tasks(__name__)
 
 
-def connected_components(edges: DataFrame, contract: int = EDGES_PER_CONTRACTION) -> DataFrame:
+def connected_components(edges: DataFrame, at_once: int = EDGES_AT_ONCE) -> DataFrame:
     """Map each `node` to its `root`, the least node of its component.
 
     `edges` has two bigint columns. Roots themselves, and so lone nodes, get no row.
     """
 
-    def contracted(links: DataFrame) -> DataFrame:
+    def collapsed(links: DataFrame, *tasks: int) -> DataFrame:
         # Rebalancing brings a root's edges together, yet splits a root that has too many.
-        local = links.hint("rebalance", "root").mapInArrow(
-            lambda batches: map(_stars, rebatch(batches, contract)), "node bigint, root bigint"
+        local = links.hint("rebalance", *tasks, "root").mapInArrow(
+            lambda batches: map(_stars, rebatch(batches, at_once)), "node bigint, root bigint"
         )
         return materialize(local, "components")
 
-    links = contracted(edges.toDF("node", "root"))
+    links = collapsed(edges.toDF("node", "root"))
     while not _only_stars(links):
-        links = contracted(_small_star(materialize(_large_star(links), "components")))
+        # The more edges a task sees, the more it settles, so each is given a full load.
+        tasks = math.ceil(links.count() / at_once)
+        links = collapsed(_small_star(materialize(_large_star(links), "components")), tasks)
     return links
 
 

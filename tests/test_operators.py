@@ -146,13 +146,13 @@ def test_frequent_itemsets_equal_counting_all_subsets(spark):
     assert_rows(frequent_itemsets(frame, "held", min_support=4), expected)
 
 
-@pytest.mark.parametrize("contract", [1, 16, 10_000])
-def test_components_of_chains_and_stars_however_little_a_task_contracts(spark, contract):
+@pytest.mark.parametrize("at_once", [1, 16, 10_000])
+def test_components_of_chains_and_stars_however_little_a_task_collapses(spark, at_once):
     nodes = random.Random(2).sample(range(-(2**62), 2**62 - 1), 120)
     chain, star, ring = nodes[:60], nodes[60:110], nodes[110:119]
     edges = [*zip(chain, chain[1:]), *zip(ring, ring[1:] + ring[:1]), (nodes[119], nodes[119])]
     edges += [(star[0], leaf) for leaf in star] * 2
-    found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), contract)
+    found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), at_once)
     expected = [(node, min(part)) for part in (chain, star, ring) for node in sorted(part)[1:]]
     assert_rows(found, expected)
 

@@ -6,7 +6,8 @@ import re
 
 import pytest
 
-from deckmill.ingestion.jobs import merge_matches
+from deckmill.analysis.jobs import deck_families
+from deckmill.ingestion.jobs import merge_decks, merge_matches
 from deckmill.operators import joins, sizing
 from deckmill.operators.versions import latest
 from deckmill.plans.facts import Facts
@@ -69,6 +70,15 @@ def test_a_merged_table_is_staged_without_a_shuffle(spark, odd_dir, store):
     assert "Exchange" not in executed_plan(Facts.open(spark, odd_dir, store.root).sides)
 
 
+@pytest.mark.parametrize("job", [deck_families, merge_decks], ids=lambda job: job.__name__)
+def test_a_result_survives_the_loss_of_all_shuffle_output(spark, odd_dir, job):
+    result = job(spark, odd_dir)
+    before = result.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_rows(result, before)
+
+
 def test_a_filter_on_the_tournament_reaches_the_scan(spark, sample_dir):
     sides = Facts.open(spark, sample_dir).sides.where("tournament_url = 'cup'")
     assert "EqualTo(tournament,cup)" in executed_plan(sides)
