@@ -65,14 +65,16 @@ def orphans(models: Models) -> DataFrame:
 def repeated_match_keys(raw: DataFrame) -> DataFrame:
     """The keys with several raw rows. `ambiguous` marks those whose last load contradicts itself.
 
-    Counting the keys' hashes first sets the many single rows aside cheaply. The others fold into
-    versions and those into keys, so no step gathers a key's rows.
+    Rows fold into versions and those into keys, so no step gathers a key's rows. In between, a
+    count of the keys' hashes cheaply sets the many single rows aside.
     """
     keys = list(MATCHES.keys)
     hashed = raw.withColumn("key_hash", F.xxhash64(*keys))
     repeated = hashed.groupBy("key_hash").count().where("count > 1")
-    suspects = hot_key_join(hashed, repeated, ["key_hash"], "left_semi")
-    versions = suspects.groupBy(*keys, "load_id", "p2", "result").agg(F.expr("count(*) AS copies"))
+    alike = hashed.groupBy("key_hash", *keys, "load_id", "p2", "result")
+    versions = hot_key_join(
+        alike.agg(F.expr("count(*) AS copies")), repeated, ["key_hash"], "left_semi"
+    )
     by_load_or_variant = versions.groupingSets(
         [[*keys, "load_id"], [*keys, "p2", "result"]], *keys, "load_id", "p2", "result"
     ).agg(
