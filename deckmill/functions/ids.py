@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,3 +19,8 @@ def stable_id(*columns: str) -> Column:
     """
     parts = ", ".join(f"coalesce(cast({column} AS string), '{NULL_PART}')" for column in columns)
     return F.expr(f"md5(concat_ws('-', {parts}))")
+
+
+def unused_name() -> str:
+    """A name for a working column that none of the caller's columns has."""
+    return f"_{uuid.uuid4().int}"

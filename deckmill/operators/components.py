@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from deckmill.operators.batches import rebatch
 from deckmill.operators.joins import hot_key_join
 from deckmill.session import ship_with_tasks
-from deckmill.sources.files import materialize
+from deckmill.sources.files import Scratch
 
 # The most edges that one task collapses at once.
 EDGES_AT_ONCE = 1 << 20
@@ -33,19 +33,37 @@ def connected_components(edges: DataFrame, at_once: int = EDGES_AT_ONCE) -> Data
 
     def collapsed(links: DataFrame, *tasks: int) -> DataFrame:
         # Rebalancing brings a root's edges together, yet splits a root that has too many.
-        local = links.hint("rebalance", *tasks, "root").mapInArrow(
+        return links.hint("rebalance", *tasks, "root").mapInArrow(
             lambda batches: map(_stars, rebatch(batches, at_once)), "node bigint, root bigint"
         )
-        return materialize(local, "components")
 
-    links = collapsed(edges.toDF("node", "root"))
+    scratch = Scratch(edges.sparkSession, "components")
+    links = scratch.hold(collapsed(edges.toDF("node", "root")))
     while not _only_stars(links):
-        # The more edges a task sees, the more it settles, so each is given a full load.
-        tasks = math.ceil(links.count() / at_once)
-        links = collapsed(_small_star(materialize(_large_star(links), "components")), tasks)
+        with scratch as earlier:
+            scratch = Scratch(edges.sparkSession, "components")
+            # The more edges a task sees, the more it settles, so each is given a full load.
+            tasks = math.ceil(links.count() / at_once)
+            links = scratch.hold(collapsed(_small_star(earlier.hold(_large_star(links))), tasks))
     return links
 
 
+def merge_sets(parent: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Join disjoint sets along edges, given as the two rows of `ends`.
+
+    `parent` maps each member to the least member of its set, and so does the result.
+    """
+    while True:
+        ends = parent[ends]
+        ends = ends[:, ends[0] != ends[1]]
+        if not ends.size:
+            return parent
+        parent = parent.copy()
+        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(grandparent := parent[parent], parent):
+            parent = grandparent
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at the least node in its neighbourhood."""
     least = links.groupBy(F.expr("node AS root")).agg(F.expr("min(root) AS least"))
@@ -71,13 +89,6 @@ def _stars(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Edges with the same connectivity, each from a node to the least node it can reach."""
     edges = np.stack([column.to_numpy() for column in batch.columns])
     nodes, ends = np.unique(edges, return_inverse=True)
-    ends = ends.reshape(edges.shape)
-    parent = np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(grandparent := parent[parent], parent):
-            parent = grandparent
-        ends = parent[ends]
-        ends = ends[:, ends[0] != ends[1]]
+    parent = merge_sets(np.arange(len(nodes)), ends.reshape(edges.shape))
     linked = parent != np.arange(len(nodes))
     return pa.record_batch({"node": nodes[linked], "root": nodes[parent[linked]]})

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deckmill.functions.ids import unused_name
+
 LAST_YEAR = 9999
 
 
@@ -20,11 +22,12 @@ def hot_key_join(
     a lookup that was just grouped by the same key is not. Joining on the key's hash as well
     makes sure that both are.
     """
-    key_hash = f"xxhash64({', '.join(on)}) AS _key_hash"
+    name = unused_name()
+    key_hash = f"xxhash64({', '.join(on)}) AS {name}"
     joined = facts.selectExpr("*", key_hash).join(
-        lookup.selectExpr("*", key_hash), ["_key_hash", *on], how
+        lookup.selectExpr("*", key_hash), [name, *on], how
     )
-    return joined.drop("_key_hash")
+    return joined.drop(name)
 
 
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

@@ -67,21 +67,26 @@ class Scratch(Folder):
     """A new folder in the shared folder. It goes at the end of its block, or of the application."""
 
     def __init__(self, spark: SparkSession, purpose: str):
-        self._location = new_folder(spark, purpose)
-        super().__init__(spark, self._location)
+        self.location = new_folder(spark, purpose)
+        super().__init__(spark, self.location)
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
 
     def hold(self, rows: DataFrame) -> DataFrame:
-        """Write the rows to this folder, which can be done once, and read them from there."""
-        rows.write.parquet(self._location)
-        self._files.deleteOnExit(self._path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(self._location)
+        """Write the rows as a new table in this folder, and read them from there."""
+        table = f"{self.location}/{uuid.uuid4().hex}"
+        rows.write.parquet(table)
+        return rows.sparkSession.read.schema(rows.schema).parquet(table)
+
+    def remove(self) -> None:
+        self._files.cancelDeleteOnExit(self._path)
+        self._files.delete(self._path, True)
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *_) -> None:
-        self._files.cancelDeleteOnExit(self._path)
-        self._files.delete(self._path, True)
+        self.remove()
 
 
 def materialize(rows: DataFrame, purpose: str = "scratch") -> DataFrame:
