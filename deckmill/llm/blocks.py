@@ -19,7 +19,10 @@ def blocks(values: pa.Array, sizes: np.ndarray) -> Iterator[pa.Array]:
     """Consecutive slices of values with the given sizes in bytes, each about one block."""
     block_of = (np.cumsum(sizes, dtype=np.int64) - sizes) // BLOCK_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(block_of)) + 1), len(values)]
-    return (values[start:stop] for start, stop in pairwise(cuts))
+    for start, stop in pairwise(cuts):
+        yield values[start:stop]
+        # Arrow's allocator would otherwise keep a worker at its peak size, even while it is idle.
+        pa.default_memory_pool().release_unused()
 
 
 def over_blocks(

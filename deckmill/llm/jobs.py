@@ -83,14 +83,13 @@ def sentencepiece_round_trip(
     spark: SparkSession, data_dir: str, tokenizer: str | None = None
 ) -> DataFrame:
     """The token ids of each document, and whether decoding them gives its text again."""
-    model = load_tokenizer(tokenizer)
     docs = read_table(spark, data_dir, "documents")
-    encoded = pieces.encode(docs.select("doc_id", "text", F.xxhash64("text").alias("sent")), model)
-    return encoded.select(
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("sent"))
+    return pieces.encode(docs, load_tokenizer(tokenizer), also_decode=True).select(
         "doc_id",
         F.array_size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",
-        (F.xxhash64(pieces.decode("token_ids", model)) == F.col("sent")).alias("round_trip"),
+        (F.xxhash64("decoded_text") == F.col("sent")).alias("round_trip"),
     )
 
 

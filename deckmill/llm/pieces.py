@@ -9,6 +9,7 @@ through the lattice within that partition, where the document is put together ag
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -48,20 +49,26 @@ class _Vocabulary:
 
 
 def encode(
-    docs: DataFrame, model: PieceModel, text: str = "text", common_words: int = COMMON_WORDS
+    docs: DataFrame,
+    model: PieceModel,
+    text: str = "text",
+    common_words: int = COMMON_WORDS,
+    also_decode: bool = False,
 ) -> DataFrame:
     """Replace the text of every row by its `token_ids`, without begin or end marks.
 
     The ids are those of the SentencePiece library, whatever `common_words` is; for a unigram model,
     up to the rounding of nearly equal scores. A null text gives null and an empty one no ids.
-    Repeated rows are each encoded, and an empty table gives an empty table.
+    Repeated rows are each encoded, and an empty table gives an empty table. `also_decode` adds
+    `decoded_text` as `decode` would, but without a second Python worker in every task.
     """
     spark = docs.sparkSession
     splitter, lattice = model.splitter(), Lattice(spark, model)
     vocabulary = _common_vocabulary(docs.select(text), splitter, lattice, common_words)
     words, ids = map(spark.sparkContext.broadcast, (vocabulary.words, vocabulary.ids))
 
-    others = [name for name in docs.columns if name.lower() not in (text.lower(), "token_ids")]
+    added = {"token_ids": "array<int>"} | ({"decoded_text": "string"} if also_decode else {})
+    others = [name for name in docs.columns if name.lower() not in (text.lower(), *added)]
     draft = over_texts(
         lambda texts: _draft(splitter.split(texts), words.value),
         "struct<packed binary, rare array<string>>",
@@ -89,14 +96,21 @@ def encode(
             F.expr("sort_array(collect_list(if(slot > 0, struct(slot, ids), NULL))).ids AS rare"),
         )
     )
-    unknown_id = model.unknown_id
-    token_ids = over_blocks(
-        lambda parts: _assemble(parts, ids.value, unknown_id),
-        "array<int>",
+    unknown_id, spell = model.unknown_id, _speller(model) if also_decode else None
+
+    def finish(parts: pa.StructArray) -> pa.Array:
+        token_ids = _assemble(parts, ids.value, unknown_id)
+        if spell is None:
+            return struct_of(token_ids=token_ids)
+        return struct_of(token_ids=token_ids, decoded_text=spell(token_ids))
+
+    results = over_blocks(
+        finish,
+        f"struct<{', '.join(f'{name} {kind}' for name, kind in added.items())}>",
         F.struct("cargo.packed", "cargo.is_null", "rare"),
         lambda parts: 2 * pc.binary_length(parts.field("packed")).to_numpy(),
     )
-    return gathered.select("cargo.row.*", token_ids.alias("token_ids"))
+    return gathered.withColumn("results", results).select("cargo.row.*", "results.*")
 
 
 def decode(token_ids: Column | str, model: PieceModel) -> Column:
@@ -105,16 +119,18 @@ def decode(token_ids: Column | str, model: PieceModel) -> Column:
     Decoding gives back the normalised text: for a model with byte fallback that normalises nothing,
     the text itself, except that the word mark U+2581 has become a space.
     """
-    surfaces = pa.array(model.surfaces, pa.binary())
-    opens_word = np.zeros(len(surfaces), bool)
-    opens_word[[own for piece, (own, _) in model.pieces.items() if piece[0] == " "]] = True
-    opens_word &= model.has_dummy_prefix
 
     def sizes(lists: pa.Array) -> np.ndarray:
         return 4 * pc.list_value_length(lists).fill_null(0).to_numpy()
 
-    spell = partial(_decode, surfaces=surfaces, opens_word=opens_word)
-    return over_blocks(spell, "string", token_ids, sizes)
+    return over_blocks(_speller(model), "string", token_ids, sizes)
+
+
+def _speller(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
+    opens_word = np.zeros(len(model.surfaces), bool)
+    opens_word[[own for piece, (own, _) in model.pieces.items() if piece[0] == " "]] = True
+    surfaces = pa.array(model.surfaces, pa.binary())
+    return partial(_decode, surfaces=surfaces, opens_word=opens_word & model.has_dummy_prefix)
 
 
 def _common_vocabulary(
