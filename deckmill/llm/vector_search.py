@@ -64,12 +64,12 @@ def nearest_neighbours(
 ) -> SearchResult:
     """The `k` nearest rows found for each query, other than those with the query's own id.
 
-    The result has `query_id`, `rank` from 1, `vec_id` and `score`, the distance in double precision;
-    ties go to the smaller id. A query gets fewer than `k` only if there are no more rows. Rows and
-    queries take no part if their id is null, or their vector is null, empty, zero or has a null or
-    non-finite component. Shorter vectors are padded with zeros. Rows or queries that share an id
-    count as one, at their least distance. Other columns are ignored, and an empty table on either
-    side gives an empty result.
+    The result has `query_id`, `rank` from 1, `vec_id` and `score`, the distance in double
+    precision; ties go to the smaller id. A query gets fewer than `k` only if there are no more
+    rows. Rows and queries take no part if their id is null, or their vector is null, empty, zero or
+    has a null or non-finite component. Shorter vectors are padded with zeros. Rows or queries that
+    share an id count as one, at their least distance. Other columns are ignored, and an empty table
+    on either side gives an empty result.
     """
     spark = rows.sparkSession
     with Scratch(spark, "vectors") as scratch:

@@ -30,13 +30,13 @@ CLASHING = (
     "vector bucket digest payload value values path gaps n features toxic fold a.b a`b"
 ).split()
 
-_SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe qui ro su ta ve wi xo yu za an el ir on ur".split()
+SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe qui ro su ta ve wi xo yu za an el ir on ur".split()
 
 
 def prose(seed: int, n_words: int, words_per_line: int = 25) -> str:
     """Sentences of random words, the same for the same seed."""
     chance = random.Random(seed)
-    words = ["".join(chance.choices(_SYLLABLES, k=chance.randint(1, 4))) for _ in range(n_words)]
+    words = ["".join(chance.choices(SYLLABLES, k=chance.randint(1, 4))) for _ in range(n_words)]
     lines = (words[start : start + words_per_line] for start in range(0, n_words, words_per_line))
     return "\n".join(" ".join(line).capitalize() + "." for line in lines)
 
@@ -74,7 +74,10 @@ def _table(name: str, rows: Iterable[Sequence]) -> pa.Table:
 
 
 def frame(
-    spark: SparkSession, rows: Iterable[Sequence], name: str = "documents", extra: Iterable[str] = ()
+    spark: SparkSession,
+    rows: Iterable[Sequence],
+    name: str = "documents",
+    extra: Iterable[str] = (),
 ) -> DataFrame:
     """The rows as a table of that name. Each `extra` column holds its own name."""
     table = _table(name, rows)
@@ -91,3 +94,8 @@ def write_folder(folder: Path, **tables: Iterable[Sequence]) -> str:
 
 def assert_extras_untouched(rows: Sequence) -> None:
     assert rows and all(row[column] == column for row in rows for column in CLASHING)
+
+
+def final_plan(collected: DataFrame) -> str:
+    """The physical plan with which some rows were collected."""
+    return collected._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from deckmill.llm import jobs
+from deckmill.llm.__main__ import main
 from deckmill.llm.licenses import scan_licenses
 from deckmill.llm.templates import Automaton, words_of
 from tests.llm.corpus import (
@@ -122,3 +123,9 @@ def test_key_phrases_equal_brute_force(spark, tmp_path):
 
 def test_an_empty_table_gives_an_empty_table(spark, tmp_path):
     assert jobs.license_report(spark, write_folder(tmp_path, documents=[])).collect() == []
+
+
+def test_the_command_line_writes_a_report(spark, tmp_path):
+    folder = write_folder(tmp_path, documents=[document(1, "Licensed under CC BY 4.0")])
+    main(["license_report", folder, "--output", f"{folder}/report"])
+    assert_rows(spark.read.parquet(f"{folder}/report").select("doc_id", "labels"), [(1, "cc-by")])

@@ -58,11 +58,12 @@ def test_lines_above_either_limit_go_and_depleted_documents_are_marked(spark):
     menus = ["Home | Page 1", "HOME - page 22!", "  home page 333"]
     rows = [
         # Three documents of one host share a line, two of another do; the limit is two.
-        *(document(100 + n, f"{menus[n]}\n{body[100 + n]}\n{menus[n]}", source="a") for n in (0, 1)),
+        document(100, f"{menus[0]}\n{body[100]}\n{menus[0]}", source="a"),
+        document(101, f"{menus[1]}\n{body[101]}\n{menus[1]}", source="a"),
         document(102, f"{menus[2]}\nToo little is left.", source="a"),
         *(document(n, f"{menus[0]}\n{body[n]}", source="b") for n in (103, 104)),
         # Six hosts share a line; the limit is five. Lines of marks alone always stay.
-        *(document(n, f"{body[n]}\n\n---\nWe use cookies", source=f"s{n}") for n in range(110, 116)),
+        *(document(n, f"{body[n]}\n\n---\nWe use cookies", source=str(n)) for n in range(110, 116)),
         *(document(n, f"No host\n{body[n]}", source=None) for n in range(120, 123)),
         # Exact copies are one document.
         *(document(n, body[125], source="a") for n in range(125, 135)),

@@ -28,7 +28,7 @@ def docs(spark):
     columns = {
         "doc_id": range(len(sources)),
         "source": sources,
-        "lang": [chance.choice(["en", "en", "fr" if one == "hot" else "en", "fr"]) for one in sources],
+        "lang": [chance.choice(["en", "en", "fr" if s == "hot" else "en", "fr"]) for s in sources],
         "topic": chance.choices(["law", "sport"], [1, 2], k=len(sources)),
         "n_tokens": [chance.randint(1, 200) for _ in sources],
     }
@@ -52,8 +52,8 @@ def test_all_margins_are_met_at_once(docs):
     rows = mixture.draw(docs, ["doc_id"]).collect()
     budget = 0.3 * sum(row.n_tokens for row in rows)
     for margin in margins:
+        expected, drawn = (tokens_by(rows, margin.column, by) for by in ("probability", "sampled"))
         for value, share in margin.weights.items():
-            expected, drawn = (tokens_by(rows, margin.column, by) for by in ("probability", "sampled"))
             assert expected[value] == pytest.approx(share * budget, rel=1e-6)
             assert drawn[value] == pytest.approx(share * budget, rel=0.06)
     assert all(0 <= row.probability <= 1 for row in rows)

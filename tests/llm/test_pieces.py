@@ -12,11 +12,12 @@ from tests.llm.corpus import (
     CLASHING,
     assert_extras_untouched,
     document,
+    final_plan,
     frame,
     odd_documents,
     write_folder,
 )
-from tests.support import executed_plan, read_table
+from tests.support import read_table
 
 NORMAL, UNKNOWN, USER_DEFINED = 1, 2, 4
 
@@ -66,7 +67,7 @@ def test_odd_texts_get_the_library_s_ids_with_one_shuffle(spark, model, common_w
     for row in found:
         assert row.token_ids == (None if row.sent is None else encode(row.sent)), repr(row.sent)
     assert_extras_untouched(found)
-    assert executed_plan(encoded).count("Exchange hashpartitioning") == 1
+    assert final_plan(encoded).count("Exchange hashpartitioning") == 1
 
 
 def test_a_unigram_model_gets_the_path_with_the_best_score(spark, tmp_path):
@@ -96,4 +97,5 @@ def test_any_ids_decode_as_in_the_library(spark, model):
 
 
 def test_an_empty_table_gives_an_empty_table(spark, tmp_path):
-    assert jobs.sentencepiece_round_trip(spark, write_folder(tmp_path, documents=[])).collect() == []
+    folder = write_folder(tmp_path, documents=[])
+    assert jobs.sentencepiece_round_trip(spark, folder).collect() == []

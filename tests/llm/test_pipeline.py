@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from collections import Counter
+
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
@@ -27,7 +29,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     civil, distinct, redacted, mixed, encoded = results
 
     toxic = {doc_id for doc_id, is_toxic in LABELS if is_toxic}
-    assert sorted(map(repr, map(tuple, civil))) == sorted(repr(r) for r in rows if r[0] not in toxic)
+    assert Counter(civil) == Counter(row for row in rows if row[0] not in toxic)
     assert {row.doc_id for row in civil} - {row.doc_id for row in distinct} == {2, 3, 8, 602}
     assert len(set(distinct)) == len(distinct) == len(redacted)
     assert set(redacted) - set(distinct) == {document(603, leaky.replace(TOKEN, MARKER))}
