@@ -16,8 +16,20 @@ _STRICT = {
     "columnNameOfCorruptRecord": "_broken",
 }
 _FIELDS = tuple(dict.fromkeys(field for table in RAW_TABLES for field in table.fields))
+_CARD_TEXTS = ("name", "code", "kind")
 _LINE_COLUMNS = ("line_id", "load_id", "loaded_at", "target_table")
 
+# Spark's reader would spell a number such as 1.50 or 1e2 anew. So each number that is no plain
+# integer is first made a string that starts with this mark, and afterwards freed of it.
+_NUMBER_MARK = "number-5f0c9e27b1d4-"
+_SKIPPED = r'[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?\d++(?![.eE])'
+_NEXT_NUMBER = rf"\G((?:{_SKIPPED})*+)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}}\]])"
+
+
+def _as_written(value: str) -> str:
+    freed = f"""regexp_replace({value}, '"?{_NUMBER_MARK}([^"]*)"?', '$1')"""
+    return f"if(contains({value}, '{_NUMBER_MARK}'), {freed}, {value})"
+
 
 def _json_name(field: str) -> str:
     return JSON_NAMES.get(field, field)
@@ -48,9 +60,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     declared = ", ".join(f"{_json_name(name)}: string" for name in (*_FIELDS, "decklist", "_seal"))
     seal = "string(xxhash64(line))"
-    sealed = F.expr(f"""concat('{{"objects":[', line, ',{{"_seal":"', {seal}, '"}}]}}')""")
+    marked = f"""regexp_replace(line, r'{_NEXT_NUMBER}', '$1"{_NUMBER_MARK}$2"')"""
+    sealed = F.expr(f"""concat('{{"objects":[', {marked}, ',{{"_seal":"', {seal}, '"}}]}}')""")
     envelope = f"objects array<struct<{declared}>>, _broken string"
-    nested = F.from_json("line", f"decklist {CARD_LIST}", _STRICT)["decklist"]
+    nested = F.from_json(F.expr(marked), f"decklist {CARD_LIST}", _STRICT)["decklist"]
     content = F.struct(
         F.from_json(sealed, envelope, _STRICT).alias("envelope"),
         F.when(F.col("target_table") == DECKS.name, nested).alias("decklist"),
@@ -75,12 +88,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         WHEN target_table = '{DECKS.name}'
              AND (decklist IS NULL OR exists(decklist, {unfit_card})) THEN 'bad_card'
     END"""
+    name, code, kind = (f"{_as_written(f'card.{part}')} AS {part}" for part in _CARD_TEXTS)
+    cards = f"transform(decklist, card -> struct({name}, {code}, card.quantity, {kind}))"
     checked = parsed.selectExpr(
         *_LINE_COLUMNS,
         f"{reason} AS reason",
         "line",
-        *[f"{value(field)} AS {field}" for field in _FIELDS],
-        "decklist",
+        *[f"{_as_written(value(field))} AS {field}" for field in _FIELDS],
+        f"if(contains({value('decklist')}, '{_NUMBER_MARK}'), {cards}, decklist) AS decklist",
     )
     return checked.withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
 
@@ -88,7 +103,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """Each invalid line once, with its reason."""
     rejected = parsed.where("reason IS NOT NULL")
-    return rejected.select("line_id", "load_id", "target_table", "reason", "line").distinct()
+    return rejected.select(*_LINE_COLUMNS, "reason", "line").distinct()
 
 
 def valid_records(parsed: DataFrame, table: RawTable) -> DataFrame:

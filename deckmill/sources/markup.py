@@ -13,7 +13,7 @@ from xml.etree.ElementTree import Element, SubElement
 
 # A tag, comment or declaration, followed by the text up to the next one.
 _TOKEN = re.compile(
-    r"""<(?: (script|style|title|textarea)(?=[\s/>]) .*? (?:</\1(?=[\s/>])[^>]*>?|\Z)
+    r"""<(?: (script|style|title|textarea)(?=[\s/>]) [^>]*>? (.*?) (?:</\1(?=[\s/>])[^>]*>?|\Z)
           | (/?)([a-z][^\s/>]*) ((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*) >?
           | !(?=--) .*? (?:-->|\Z)
           | [!?/][^>]*>? )
@@ -61,11 +61,13 @@ def parse(html: str) -> Element:
     """The page's body as a tree. Scripts and comments become empty elements."""
     body = Element("body")
     path, depth = [body], defaultdict(int)
-    for _, closing, tag, attributes, text in _TOKEN.findall(html):
+    for raw_tag, raw_text, closing, tag, attributes, text in _TOKEN.findall(html):
         tag = tag.lower()
         text = unescape(text) if "&" in text else text
         if tag in ("", "html", "head", "body"):
-            SubElement(path[-1], "ignored").tail = text
+            element = SubElement(path[-1], "ignored")
+            element.text = unescape(raw_text) if raw_tag.lower() in ("title", "textarea") else None
+            element.tail = text
         elif not closing:
             while path[-1].tag in _ENDS.get(tag, ()):
                 depth[path.pop().tag] -= 1

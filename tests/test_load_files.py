@@ -67,3 +67,20 @@ def test_other_values_in_text_fields_count_as_their_json(spark):
     parsed = parse_lines(spark.createDataFrame(rows, SCHEMAS["load_lines"]))
     fields = parsed.select("tournament", "round", "p1", "p2", "result", "reason")
     assert_rows(fields, [('{"a":[1]}', "3", "true", "é", "-1.5", None)])
+
+
+def test_numbers_in_text_fields_stay_as_written(spark):
+    cards = '[{"name": 2.50, "code": "7.0,", "quantity": 4, "kind": [1E+2, -0]}]'
+    lines = [
+        '{"tournament": "a\\" 1.50,", "Round": 12345678.5, "P1": 1.50 , "P2": 1e2, "Result": -0.0}',
+        f'{{"tournament": 0.10, "player": {{"a": 1.0e-3}}, "decklist": {cards}}}',
+    ]
+    rows = [
+        (number, 1, dt.datetime(2026, 1, 1), f"participant_{table}", lines[number])
+        for number, table in enumerate(["matches", "deck"])
+    ]
+    game, deck = sorted(parse_lines(spark.createDataFrame(rows, SCHEMAS["load_lines"])).collect())
+    assert (game.tournament, game.round) == ('a" 1.50,', "12345678.5")
+    assert (game.p1, game.p2, game.result) == ("1.50", "1e2", "-0.0")
+    assert (deck.tournament, deck.player) == ("0.10", '{"a":1.0e-3}')
+    assert deck.decklist == [("2.50", "7.0,", 4, "[1E+2,-0]")]

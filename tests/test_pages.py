@@ -131,6 +131,8 @@ def test_a_repeated_header_names_its_last_cell(spark, tmp_path):
     [
         ("<td>a<td><p>b<td>c", ["a", "b", "c"]),
         ("<TD title='1 > 0'>1 < 2</TD>", ["1 < 2"]),
+        ("<td><svg><title>Ann</title></svg></td>", ["Ann"]),
+        ("<td><textarea rows=2>a <b> &amp; c</textarea></td>", ["a <b> & c"]),
         ("<td> a <!-- <td>x</td> --> b <br/> c </span> d</td>", ["abcd"]),
         ("<td><script>'</td><td>'</script>&#x27;&amp;lt;</td>", ["'&lt;"]),
         ("<td><i data-tooltip='?a=1&copy=2&amp;b'></i></td>", ["?a=1&copy=2&b"]),
