@@ -23,7 +23,6 @@ from deckmill.learning import (
     unclassified,
 )
 from deckmill.plans.facts import ENTRY, Facts
-from deckmill.session import run_together
 from deckmill.sources.files import materialize
 from deckmill.sources.store import TableStore
 
@@ -85,19 +84,15 @@ def learn_deck_labels(
     holdout: dt.date = HOLDOUT_FROM,
 ) -> DataFrame:
     """Learn the site's labels, save the model, and label all decks it was not trained on."""
-    store = TableStore(spark, store_dir)
     decks = labels.labelled_decklists(Facts.open(spark, data_dir, store_dir))
     is_example = _before(holdout) & F.isnotnull("site_label")
-    decks = materialize(decks.withColumn("is_example", is_example), "decklists")
-    model = labels.train(decks.where("is_example"))
-
-    def score() -> DataFrame:
+    with TableStore(spark, store_dir).transaction() as change:
+        decks = change.materialize(decks.withColumn("is_example", is_example), "decklists")
+        model = change.write(labels.SAVED_MODEL, labels.train(decks.where("is_example")))
         predicted = labels.predict(model, decks.where("is_example IS NOT TRUE"))
-        predicted = predicted.select(*ENTRY, "site_label", "predicted_label")
-        store.publish(LABEL_ACCURACY, labels.accuracy(predicted))
-        return predicted
-
-    return run_together(spark, score, lambda: labels.save(model, store))[0]
+        predicted = materialize(predicted.select(*ENTRY, "site_label", "predicted_label"))
+        change.write(LABEL_ACCURACY, labels.accuracy(predicted))
+    return predicted
 
 
 def learn_match_outcome(

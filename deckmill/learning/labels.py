@@ -2,24 +2,15 @@
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deckmill.operators.joins import hot_key_join
 from deckmill.plans.facts import ENTRY, Facts
 from deckmill.sources.schemas import STANDINGS
-from deckmill.sources.store import TableStore
 
 SAVED_MODEL = "models/deck_labels"
 
-# The model is a matrix of labels by card names that every task holds, so it learns at most this
-# many labels, the most used ones. Every deck still gets a prediction.
-MAX_LABELS = 1000
-
 
 def labelled_decklists(facts: Facts) -> DataFrame:
     """Decks with their `cards`, date and `site_label`, which is null where the site has none."""
@@ -29,26 +20,45 @@ def labelled_decklists(facts: Facts) -> DataFrame:
     return facts.decklists("tournament_date").join(labels, ENTRY, "left")
 
 
-def train(examples: DataFrame, smoothing: float = 0.1) -> PipelineModel | None:
-    """Fit on rows with `cards` and `site_label` by counting; None if there are no rows."""
-    by_use = examples.groupBy("site_label").count().orderBy(F.desc("count"), "site_label")
-    common = [row.site_label for row in by_use.take(MAX_LABELS)]
-    if not common:
-        return None
-    numbering = StringIndexerModel.from_labels(common, "site_label", "label", handleInvalid="skip")
-    stages = [
-        CountVectorizer(inputCol="cards", outputCol="features", binary=True),
-        NaiveBayes(smoothing=smoothing),
-        IndexToString(inputCol="prediction", outputCol="predicted_label", labels=common),
-    ]
-    return Pipeline(stages=stages).fit(numbering.transform(examples))
+def train(examples: DataFrame, smoothing: float = 0.1) -> DataFrame:
+    """The model of rows with `cards` and `site_label`: one row per `label` and name seen with it.
+
+    A label's score is its `prior`, plus `per_name` for each name of a deck, plus the `gain` of each
+    that it was seen with. These logarithms are whole numbers, in billionths, so that their sum, and
+    so each tie, is the same in every run.
+    """
+    held = examples.selectExpr("site_label AS label", "explode(cards) AS card_name")
+    counts = held.groupBy("label", "card_name").count()
+    sizes = examples.groupBy(F.expr("site_label AS label")).agg(
+        F.expr("count(*) AS decks"), F.expr("sum(size(cards)) AS names")
+    )
+    vocabulary = counts.select(F.count_distinct("card_name")).scalar()
+    return hot_key_join(counts, sizes.withColumn("vocabulary", vocabulary), ["label"]).selectExpr(
+        "label",
+        "card_name",
+        "bigint(1e9 * ln(decks)) AS prior",
+        f"bigint(-1e9 * ln(names / {smoothing}D + vocabulary)) AS per_name",
+        f"bigint(1e9 * ln(count / {smoothing}D + 1)) AS gain",
+    )
+
 
+def predict(model: DataFrame, decks: DataFrame) -> DataFrame:
+    """Add to each `deck_id` the `predicted_label`, which depends on its `cards` alone.
 
-def predict(model: PipelineModel | None, decks: DataFrame) -> DataFrame:
-    """Add `predicted_label`, which depends on `cards` alone."""
-    if model is None:
-        return decks.withColumn("predicted_label", F.lit(None).cast("string"))
-    return model.transform(decks).select(*decks.columns, "predicted_label")
+    It is the best of the labels that were seen with any of its names, or else the most used label.
+    """
+    held = decks.selectExpr("deck_id", "size(cards) AS names", "explode(cards) AS card_name")
+    best = (
+        hot_key_join(held, model, ["card_name"])
+        .groupBy("deck_id", "label")
+        .agg(F.expr("max(prior + names * per_name) + sum(gain) AS score"))
+        .groupBy("deck_id")
+        .agg(F.expr("min(struct(-score, label)).label AS predicted_label"))
+    )
+    most_used = model.selectExpr("min(struct(-prior, label)).label").scalar()
+    return decks.join(best, "deck_id", "left").withColumn(
+        "predicted_label", F.coalesce("predicted_label", most_used)
+    )
 
 
 def accuracy(predicted: DataFrame) -> DataFrame:
@@ -56,16 +66,3 @@ def accuracy(predicted: DataFrame) -> DataFrame:
     return predicted.where("site_label IS NOT NULL").selectExpr(
         "count(*) AS labelled_decks", "avg(int(site_label <=> predicted_label)) AS accuracy"
     )
-
-
-def save(model: PipelineModel | None, store: TableStore) -> None:
-    """Write the model to a new folder of the store and then make it the current one."""
-    if model is not None:
-        folder = f"{SAVED_MODEL}/fitted-{uuid.uuid4().hex}"
-        model.write().session(store.spark).save(f"{store.root}/{folder}")
-        store.publish(SAVED_MODEL, store.spark.sql(f"SELECT '{folder}' AS folder"))
-
-
-def load(store: TableStore) -> PipelineModel:
-    """The model that was saved last."""
-    return PipelineModel.load(f"{store.root}/{store.read(SAVED_MODEL).first().folder}")

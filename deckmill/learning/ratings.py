@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from deckmill.functions.rates import DECIDED, sums
 from deckmill.plans.facts import Facts
 from deckmill.session import ship_with_tasks
-from deckmill.sources.files import materialize
+from deckmill.sources.files import Scratch, materialize
 
 ship_with_tasks(__name__)
 
@@ -91,27 +91,31 @@ def player_ratings(facts: Facts, passes: int = 20) -> DataFrame:
         .distinct()
     )
     both_views = "stack(2, winner, loser, 1, loser, winner, 0) AS (player_name, opponent_name, won)"
-    rivalries = _with_numbers(
+    rivalries = (
         games.selectExpr(both_views)
         .groupBy("player_name", "opponent_name")
         .agg(F.expr("count(*) AS games"), F.expr("sum(won) AS wins"))
     )
     rating = F.expr("(sum(wins) + 1) / (2 / (max(own) + 1) + sum(games / (own + opposing)))")
-    rated = rivalries.selectExpr("*", "1D AS own", "1D AS opposing")
-    for _ in range(passes - 1):
-        known = materialize(rated.groupBy("player").agg(rating.alias("own")), "ratings")
-        rated = rivalries.join(known.toDF("opponent", "opposing"), "opponent").join(known, "player")
-    return rated.groupBy("player_name").agg(*sums("games", "wins"), rating.alias("rating"))
-
-
-def _with_numbers(rivalries: DataFrame) -> DataFrame:
+    with Scratch(games.sparkSession, "ratings") as scratch:
+        rivalries = _with_numbers(rivalries, scratch)
+        rated = rivalries.selectExpr("*", "1D AS own", "1D AS opposing")
+        for _ in range(passes - 1):
+            known = scratch.hold(rated.groupBy("player").agg(rating.alias("own")))
+            opposed = rivalries.join(known.toDF("opponent", "opposing"), "opponent")
+            rated = opposed.join(known, "player")
+        final = rated.groupBy("player_name").agg(*sums("games", "wins"), rating.alias("rating"))
+        return materialize(final, "ratings")
+
+
+def _with_numbers(rivalries: DataFrame, scratch: Scratch) -> DataFrame:
     """Store the rows with numbers for `player` and `opponent`, which join twice as fast as names.
 
     The numbers are hashes. Should two names ever share one, the next seed is tried.
     """
     for seed in itertools.count():
         hashes = [f"xxhash64({seed}, {role}_name) AS {role}" for role in ("player", "opponent")]
-        numbered = materialize(rivalries.selectExpr("*", *hashes), "rivalries")
+        numbered = scratch.hold(rivalries.selectExpr("*", *hashes))
         names = numbered.select("player", "player_name").distinct().groupBy("player").count()
         if names.where("count > 1").isEmpty():
             return numbered

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckmill.operators.baskets import item_counts, pair_counts
+from deckmill.operators.baskets import frequent_pairs, item_counts
 from deckmill.operators.joins import hot_key_join
 from deckmill.operators.ranking import top_per_group
 from deckmill.sources.files import materialize
@@ -26,16 +28,19 @@ def popularity(training: DataFrame) -> DataFrame:
     return item_counts(training.selectExpr("'' AS pool", "cards"), "pool", "cards").drop("pool")
 
 
-def associations(training: DataFrame, popular: DataFrame, min_confidence: float = 0.2) -> DataFrame:
+def associations(training: DataFrame, min_confidence: float = 0.2) -> DataFrame:
     """The model: how likely a deck with the card `held` also has `card_name`, where it is likely.
 
-    A card's confidences add up to the mean length of its decks, so few of them can be high.
+    A card's confidences add up to the mean length of its decks, so few of them can be high. Names
+    in too few decks to reach `min_confidence` even with each other are never paired.
     """
-    pairs = pair_counts(training.selectExpr("'' AS pool", "cards"), "pool", "cards").selectExpr(
-        "support AS together", "stack(2, item_a, item_b, item_b, item_a) AS (item, card_name)"
-    )
-    rules = hot_key_join(pairs, popular, ["item"]).selectExpr(
-        "item AS held", "card_name", f"together / (support + {PRIOR_DECKS}) AS confidence"
+    least_decks = math.ceil(PRIOR_DECKS * min_confidence / (1 - min_confidence) - 1e-9)
+    pooled = training.selectExpr("deck_id", "'' AS pool", "cards")
+    both_ways = "stack(2, item_a, support_a, item_b, item_b, support_b, item_a)"
+    rules = (
+        frequent_pairs(pooled, "deck_id", "pool", "cards", least_decks)
+        .selectExpr("support", f"{both_ways} AS (held, decks, card_name)")
+        .selectExpr("held", "card_name", f"support / (decks + {PRIOR_DECKS}) AS confidence")
     )
     return rules.where(f"confidence >= {min_confidence}D")
 
@@ -80,7 +85,7 @@ def backtest(training: DataFrame, later: DataFrame, picks: int = 5) -> DataFrame
     partial = materialize(with_popular_picks(hide_one_card(later), popular, picks), "decklists")
     hidden = F.col("hidden_card")
     outcome = partial.withColumn("baseline_hit", F.array_contains("popular_picks", hidden))
-    picked = recommend(partial, associations(training, popular), picks)
+    picked = recommend(partial, associations(training), picks)
     return picked.join(outcome.drop("cards", "popular_picks"), "deck_id")
 
 

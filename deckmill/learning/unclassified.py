@@ -8,7 +8,7 @@ from itertools import combinations
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +20,13 @@ from deckmill.plans.facts import ENTRY, Facts
 from deckmill.sources.files import materialize
 
 GROUPS_PER_CLUSTER = 5
+# Every name is hashed to one of so many coordinates, which bounds the size of the centres.
+NAME_SLOTS = 1 << 12
+# K-means ends once no centre moves farther than this; holding a name or not is a distance of 1.
+CENTRE_TOLERANCE = 0.05
 
 
-def nearest_classified(
-    facts: Facts, at_least: float = 0.5, certain_from: float | None = 0.6
-) -> DataFrame:
+def nearest_classified(facts: Facts, at_least: float = 0.5) -> DataFrame:
     """For each unclassified deck that has one, a classified deck with mostly the same names.
 
     Decks with equal names are searched, and searched for, once.
@@ -41,7 +43,7 @@ def nearest_classified(
     lists = materialize(renamed.select("*", item_mask()), "lists")
     unnamed, named = lists.where("archetype IS NULL"), lists.where("archetype IS NOT NULL")
     proposals = hot_key_join(
-        nearest_sets(unnamed, named, at_least, certain_from),
+        nearest_sets(unnamed, named, at_least),
         named.selectExpr("id AS target", "participant_id AS neighbour_id", "archetype"),
         ["target"],
     ).join(unnamed.selectExpr("id AS query", *FINGERPRINT), "query")
@@ -61,11 +63,12 @@ def assign_clusters(facts: Facts, clusters: int = 8, seed: int = 1) -> DataFrame
     decks = materialize(unnamed.select(*ENTRY, "cards"), "decklists")
     if decks.isEmpty():
         return decks.withColumn("cluster_no", F.lit(0))
-    vocabulary = CountVectorizer(inputCol="cards", outputCol="features", binary=True).fit(decks)
-    vectors = vocabulary.transform(decks)
+    hashing = HashingTF(inputCol="cards", outputCol="features", numFeatures=NAME_SLOTS, binary=True)
+    vectors = hashing.transform(decks)
     # The block solver fails when the start finds fewer distinct centres than were asked for.
     groups = GROUPS_PER_CLUSTER * clusters
-    model = KMeans(k=groups, seed=seed, initSteps=1, maxIter=4, solver="row").fit(vectors)
+    k_means = KMeans(k=groups, seed=seed, tol=CENTRE_TOLERANCE, maxIter=2**31 - 1, solver="row")
+    model = k_means.fit(vectors)
     centres = np.array(model.clusterCenters())
     merged = merge_groups(centres, model.summary.clusterSizes[: len(centres)], clusters)
     cluster_no = f"array({', '.join(map(str, merged))})[prediction] AS cluster_no"

@@ -15,8 +15,6 @@ from deckmill.session import ship_with_tasks
 
 FINGERPRINT = ["high", "low"]
 
-# Baskets longer than this lose their infrequent items before pairs are counted.
-LONG_BASKET = 256
 # A task passes on its counts after this many baskets or sightings, which bounds its memory.
 BASKETS_PER_FOLD = 1 << 15
 SIGHTINGS_PER_FOLD = 1 << 22
@@ -115,21 +113,17 @@ def frequent_pairs(
 ) -> DataFrame:
     """The pairs in at least `min_support` baskets of a group, with `support_a` and `support_b`.
 
-    A pair is never more frequent than either of its items. So long baskets, whose cost would be
-    quadratic, are first cut down to their frequent items, which loses no pair. `baskets` is read
+    A pair is never more frequent than either of its items. So baskets, whose cost is quadratic in
+    their length, are first cut down to their frequent items, which loses no pair. `baskets` is read
     several times and should be materialized.
     """
     frequent = item_counts(baskets, group, items).where(f"support >= {min_support}")
-    is_long = f"size({items}) > {LONG_BASKET}"
-    counted = baskets.where(f"NOT {is_long}").select(group, items)
-    if not baskets.where(is_long).isEmpty():
-        held = baskets.where(is_long).selectExpr(basket, group, f"explode({items}) AS item")
-        trimmed = (
-            hot_key_join(held, frequent, [group, "item"], "left_semi")
-            .groupBy(basket, group)
-            .agg(F.expr(f"sort_array(collect_list(item)) AS {items}"))
-        )
-        counted = counted.union(trimmed.select(group, items))
+    held = baskets.selectExpr(basket, group, f"explode({items}) AS item")
+    counted = (
+        hot_key_join(held, frequent, [group, "item"], "left_semi")
+        .groupBy(basket, group)
+        .agg(F.expr(f"sort_array(collect_list(item)) AS {items}"))
+    )
     pairs = pair_counts(counted, group, items).where(f"support >= {min_support}")
     for side in "ab":
         singles = frequent.toDF(group, f"item_{side}", f"support_{side}")

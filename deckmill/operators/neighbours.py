@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from deckmill.operators.joins import hot_key_join
 from deckmill.session import ship_with_tasks
-from deckmill.sources.files import materialize
 
 # A signature is one bigint: the number of the ordering, then one byte for each leading item.
 _SIGNATURE_ITEMS = 7
@@ -31,29 +30,14 @@ def item_mask() -> Column:
 
 
 def nearest_sets(
-    queries: DataFrame,
-    targets: DataFrame,
-    at_least: float,
-    certain_from: float | None,
-    orderings: int = 32,
+    queries: DataFrame, targets: DataFrame, at_least: float, orderings: int = 48
 ) -> DataFrame:
     """At most one row per `query`: a `target` and their exact `similarity`, if `at_least` that.
 
-    An approximate pass of linear cost settles most queries. Those it leaves without a neighbour
-    are searched exactly, so a query that has a target of similarity `certain_from` always gets
-    a row. None skips that search.
+    A query is compared with two targets per ordering, so the cost is linear in the sets. More
+    orderings find the best target more often.
     """
-    found = _best(_sorted_neighbours(queries, targets, orderings), queries, targets, at_least)
-    if certain_from is None:
-        return found
-    found = materialize(found, "neighbours")
-    rest = queries.join(found.selectExpr("query AS id"), "id", "left_anti")
-    possible = _rare_item_matches(rest, targets, certain_from)
-    return found.union(_best(possible, queries, targets, at_least))
-
-
-def _best(pairs: DataFrame, queries: DataFrame, targets: DataFrame, at_least: float) -> DataFrame:
-    pairs = pairs.select("query", "target").distinct()
+    pairs = sorted_neighbours(queries, targets, orderings).distinct()
     for role, sets in (("target", targets), ("query", queries)):
         described = sets.selectExpr("id", "items", "size(items)", "bits")
         named = described.toDF(role, f"{role}_items", f"{role}_size", f"{role}_bits")
@@ -70,7 +54,7 @@ def _best(pairs: DataFrame, queries: DataFrame, targets: DataFrame, at_least: fl
     return best.select("query", "best.target", "best.similarity")
 
 
-def _sorted_neighbours(queries: DataFrame, targets: DataFrame, orderings: int) -> DataFrame:
+def sorted_neighbours(queries: DataFrame, targets: DataFrame, orderings: int) -> DataFrame:
     """The targets next to each query when all sets are sorted by their min-hash signatures.
 
     Under a random order of the items, similar sets tend to start with the same items (Bawa et
@@ -123,29 +107,6 @@ def _adjacent_targets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             yield pa.record_batch(pairs)
 
 
-def _rare_item_matches(queries: DataFrame, targets: DataFrame, similarity: float) -> DataFrame:
-    """Every pair that can reach `similarity` (Xiao et al., "Efficient Similarity Joins", 2008).
-
-    With items ordered from rare to common, such a pair must share an item early enough in both
-    sets to leave room for the rest of their overlap. Common items therefore never join.
-    """
-    frequency = targets.selectExpr("explode(items) AS item").groupBy("item").count()
-
-    def rare_items(sets: DataFrame, role: str) -> DataFrame:
-        held = sets.selectExpr("id", "size(items) AS size", "bits", "explode(items) AS item")
-        room = "row_number() OVER (PARTITION BY id ORDER BY count DESC, item) AS room"
-        return (
-            hot_key_join(held, frequency, ["item"], "left")
-            .selectExpr("item", "id", "size", "bits", room)
-            .where(f"room >= {similarity} * size")
-            .toDF("item", role, f"{role}_size", f"{role}_bits", f"{role}_room")
-        )
-
-    overlap = f"{similarity / (1 + similarity) - 1e-9}D * (query_size + target_size)"
-    shared = rare_items(queries, "query").join(rare_items(targets, "target"), "item")
-    return shared.where(f"least(query_room, target_room) >= {overlap} AND {_may_reach(similarity)}")
-
-
 def _may_reach(similarity: float) -> str:
     """Each bit in which two sets' masks differ proves an item that only one of them has."""
     unshared = f"{(1 - similarity) / (1 + similarity) + 1e-9}D * (query_size + target_size)"

@@ -10,7 +10,7 @@ from hashlib import md5
 import numpy as np
 import pytest
 
-from deckmill.learning import jobs, labels, outcomes
+from deckmill.learning import jobs, labels, outcomes, recommendations
 from deckmill.learning.jobs import HOLDOUT_FROM
 from deckmill.learning.ratings import most_likely_strengths
 from deckmill.plans.facts import Facts
@@ -115,8 +115,7 @@ def test_nearest_classified_decks_are_nearly_the_best(spark, any_dir):
     similarities = shared / (sizes[~is_named, None] + sizes[is_named] - shared)
     best = dict(zip(np.array(list(decks))[~is_named], similarities.max(axis=1, initial=0)))
     close = [key for key in best if best[key] >= 0.6]
-    assert set(close) <= found.keys()
-    assert sum(found[key] >= best[key] - 0.1 for key in close) >= 0.9 * len(close)
+    assert sum(found.get(key, 0) >= best[key] - 0.1 for key in close) >= 0.9 * len(close)
 
 
 def test_clusters_are_tight_and_their_distances_exact(spark, any_dir, store):
@@ -169,11 +168,31 @@ def test_labels_are_predicted_for_all_decks_outside_training(spark, any_dir, sto
         right = np.mean([row.site_label == row.predicted_label for row in rows if row.site_label])
         assert store.read(jobs.LABEL_ACCURACY).first().accuracy == pytest.approx(right)
         assert right >= 0.8
-        later = labels.predict(labels.load(store), Facts.open(spark, any_dir).decklists())
+        saved = store.read(labels.SAVED_MODEL)
+        later = labels.predict(saved, Facts.open(spark, any_dir).decklists())
         relabelled = later.select("tournament_url", "player_name", "predicted_label").collect()
         assert {(*row[:2], row.predicted_label) for row in rows} <= set(relabelled)
 
 
+def test_every_one_of_very_many_labels_is_learned(spark):
+    decks = spark.range(3000).selectExpr(
+        "id AS deck_id",
+        "array('Staple', concat('Card ', id % 1500)) AS cards",
+        "concat('Label ', id % 1500) AS site_label",
+    )
+    stranger = spark.sql("SELECT -1L, array('Never seen'), 'Label 0'")
+    predicted = labels.predict(labels.train(decks), decks.where("id < 1500").union(stranger))
+    assert_rows(labels.accuracy(predicted), [(1501, 1.0)])
+
+
+def test_a_huge_training_deck_does_not_swamp_the_recommender(spark):
+    huge = sorted(["Fox", "Gem", *(f"Only here {n}" for n in range(50_000))])
+    decks = spark.createDataFrame(
+        enumerate([huge, ["Fox", "Gem"], ["Fox", "Owl"]]), "deck_id bigint, cards array<string>"
+    )
+    assert_rows(recommendations.associations(decks), [("Fox", "Gem", 2 / 8), ("Gem", "Fox", 2 / 7)])
+
+
 def test_match_outcomes_beat_guessing(spark, any_dir, store):
     sides = [
         side

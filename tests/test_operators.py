@@ -157,7 +157,7 @@ def test_components_of_chains_and_stars_however_little_a_task_collapses(spark, a
     assert_rows(found, expected)
 
 
-def test_the_exact_search_finds_what_a_single_ordering_misses(spark):
+def test_nearest_sets_compare_each_query_with_a_fixed_number_of_targets(spark):
     def described(sets, start):
         frame = spark.createDataFrame(enumerate(sets, start), "id bigint, items array<string>")
         return frame.select("*", neighbours.item_mask())
@@ -165,11 +165,11 @@ def test_the_exact_search_finds_what_a_single_ordering_misses(spark):
     def similarity(one, other):
         return len(set(one) & set(other)) / len(set(one) | set(other))
 
-    queries, targets = random_sets(200, range(1, 9), seed=3), random_sets(40, range(1, 9), seed=4)
-    found = neighbours.nearest_sets(
-        described(queries, 0), described(targets, 1000), 0.6, certain_from=0.6, orderings=1
-    ).collect()
-    close = [n for n, one in enumerate(queries) if any(similarity(one, t) >= 0.6 for t in targets)]
-    assert sorted(row.query for row in found) == close
+    queries, targets = random_sets(200, range(1, 9), seed=3), random_sets(400, range(1, 9), seed=4)
+    sides = described(queries, 0), described(targets, 1000)
+    assert neighbours.sorted_neighbours(*sides, orderings=5).count() <= 2 * 5 * len(queries)
+    found = neighbours.nearest_sets(*sides, 0.5).collect()
+    best = [max(similarity(one, target) for target in targets) for one in queries]
+    assert sum(value >= best[query] - 0.1 for query, _, value in found) >= 0.9 * len(queries)
     for query, target, value in found:
         assert value == similarity(queries[query], targets[target - 1000])
