@@ -27,8 +27,8 @@ def holder_decklists(facts: Facts, suffix: str, card_name: str) -> DataFrame:
     decks = facts.classified_decks("participant_id")
     family = decks.where(F.lower("archetype").endswith(suffix.lower()))
     holders = facts.card_lines.where(F.col("card_name") == card_name).select("deck_id").distinct()
-    chosen = family.join(facts.keyed(holders), "deck_id", "left_semi")
-    cards = facts.sum_lines(facts.keyed(chosen.select("deck_id", "participant_id")), CARD)
+    chosen = family.join(holders, "deck_id", "left_semi")
+    cards = facts.sum_lines(chosen.select("deck_id", "participant_id"), CARD)
     return cards.select("participant_id", "card_name").orderBy(F.desc("participant_id"))
 
 
@@ -39,10 +39,8 @@ def deck_changes(facts: Facts) -> DataFrame:
     however often someone plays.
     """
     dated = facts.decks("archetype", "tournament_date").where("tournament_date IS NOT NULL")
-    decks = (
-        facts.keyed(dated)
-        .join(facts.name_sets, "deck_id", "left")
-        .withColumn("cards", F.expr("coalesce(cards, array())"))
+    decks = dated.join(facts.name_sets, "deck_id", "left").withColumn(
+        "cards", F.expr("coalesce(cards, array())")
     )
     day = ["player_name", "tournament_date"]
     deck = "struct(tournament_url AS url, tournament_date AS date, archetype, cards)"
@@ -66,7 +64,7 @@ def deck_changes(facts: Facts) -> DataFrame:
 def shared_lists(facts: Facts) -> DataFrame:
     """Pooled results of the lists, names and quantities alike, that several decks share."""
     lists = facts.copies().groupBy("deck_id").agg(*set_fingerprint("card_name", "quantity"))
-    decks = facts.decks("participant_id").join(facts.keyed(lists), "deck_id")
+    decks = facts.decks("participant_id").join(lists, "deck_id")
     pooled = (
         facts.with_records(decks, "left")
         .groupBy(*FINGERPRINT)

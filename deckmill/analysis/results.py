@@ -17,7 +17,7 @@ QUANTILES = (25, 50, 90)
 
 def family_matches(facts: Facts, suffix: str) -> DataFrame:
     """The sides in which either player's archetype ends with `suffix`, in any case."""
-    decks = facts.keyed(facts.classified_decks().select(*ENTRY, "archetype"))
+    decks = facts.classified_decks().select(*ENTRY, "archetype")
     own = decks.toDF(*ENTRY, "player_archetype")
     opposing = decks.toDF("tournament_url", "opponent_name", "opponent_archetype")
     sides = facts.sides.join(own, ENTRY, "left").join(
@@ -154,17 +154,18 @@ def matchup_intervals(facts: Facts, z: float = 1.96) -> DataFrame:
     """Wilson intervals, in percent, for each archetype's wins in its decided games against another.
 
     Both players report a game, and counting it twice would make the intervals too narrow. So a
-    game counts once, whoever reported it, and not at all if the reports disagree on the winner.
+    game counts once, whoever reported it, and only if all its reports name the same winner.
     """
-    decided = facts.pairings("set_name").where(f"{DECIDED} AND archetype <> opponent_archetype")
+    reports = facts.pairings("set_name").where("archetype <> opponent_archetype")
     own, other = "struct(archetype, player_name)", "struct(opponent_archetype, opponent_name)"
     seat = "struct<archetype: string, player: string>"
     seats = f"sort_array(array(cast({own} AS {seat}), cast({other} AS {seat})))"
     first_won = "(result = 'WIN') = (archetype < opponent_archetype)"
+    score = f"CASE WHEN NOT ({DECIDED}) THEN 0 WHEN {first_won} THEN 1 ELSE -1 END"
     pairs = (
-        decided.groupBy("set_name", "tournament_url", "round", F.expr(f"{seats} AS seats"))
-        .agg(F.expr(f"every({first_won}) AS won"), F.expr(f"any({first_won}) AS claimed"))
-        .where("won = claimed")
+        reports.groupBy("set_name", "tournament_url", "round", F.expr(f"{seats} AS seats"))
+        .agg(F.expr(f"min({score}) = 1 AS won"), F.expr(f"max({score}) = -1 AS lost"))
+        .where("won OR lost")
         .groupBy("set_name", F.expr("seats[0].archetype AS a"), F.expr("seats[1].archetype AS b"))
         .agg(F.expr("count(*) AS games"), F.expr("count_if(won) AS won"))
     )
@@ -201,7 +202,7 @@ def top_cut_conversion(facts: Facts, places: int = 8) -> DataFrame:
         .agg(F.expr("count(*) AS players"), F.expr("count_if(in_cut) / count(*) AS chance"))
         .where(f"players > {places}")
     )
-    placed = facts.keyed(facts.classified_decks("set_name")).join(ranked, ENTRY)
+    placed = facts.classified_decks("set_name").join(ranked, ENTRY)
     return (
         hot_key_join(placed, odds, ["tournament_url"])
         .groupBy("set_name", "archetype")

@@ -1,12 +1,12 @@
 WITH reports AS (
-    SELECT * FROM described_sides WHERE result IN ('WIN', 'LOSS') AND archetype <> opponent_archetype
+    SELECT * FROM described_sides WHERE archetype <> opponent_archetype
 ), views AS (
     SELECT set_name, tournament, round, player, opponent, archetype, opponent_archetype,
-           result = 'WIN' AS won
+           CASE result WHEN 'WIN' THEN true WHEN 'LOSS' THEN false END AS won
     FROM reports
     UNION
     SELECT set_name, tournament, round, opponent, player, opponent_archetype, archetype,
-           result = 'LOSS'
+           CASE result WHEN 'WIN' THEN false WHEN 'LOSS' THEN true END
     FROM reports
 ), agreed AS (
     SELECT * FROM views QUALIFY count(*) OVER (PARTITION BY tournament, round, player, opponent) = 1
@@ -15,6 +15,7 @@ WITH reports AS (
            wins / games AS rate, 1.96 * 1.96 / games AS pull,
            sqrt(pull * rate * (1 - rate) + pull * pull / 4) AS reach
     FROM agreed
+    WHERE won IS NOT NULL
     GROUP BY set_name, archetype, opponent_archetype
 )
 SELECT set_name, archetype, opponent_archetype, games, wins,

@@ -15,12 +15,16 @@ from deckmill.analysis import jobs as analysis
 from deckmill.ingestion import jobs as ingestion
 from deckmill.learning import jobs as learning
 from deckmill.metrics import jobs as metrics
+from deckmill.metrics.declared import load_models
 from deckmill.metrics.layer import describe_model, list_models
 from deckmill.plans import jobs as plans
 from deckmill.plans.warehouse import Warehouse
 from deckmill.quality import jobs as quality
 from deckmill.quality.checks import passed
+from deckmill.quality.declared import load_checks
 from deckmill.quality.suites import SUITES, check_layers
+from deckmill.session import with_recommended_settings
+from deckmill.sources.store import TableStore
 from deckmill.streaming import jobs as streaming
 
 CHECK_REPORT = "reports/checks"
@@ -59,10 +63,19 @@ def _parser() -> argparse.ArgumentParser:
 
     models = commands.add_parser("models", help="List the metric models, or describe one.")
     models.add_argument("name", nargs="?")
+    models.add_argument("--models", help="JSON file with further metric models")
+
+    describe = commands.add_parser("describe", help="Describe a warehouse model and its columns.")
+    _add_folders(describe)
+    describe.add_argument("--model", required=True)
+
+    unused = commands.add_parser("unused", help="List the store's folders that no table needs.")
+    unused.add_argument("store_dir")
 
     check = commands.add_parser("check", help="Run the data checks; exit with 1 if any fails.")
     _add_folders(check)
-    check.add_argument("--layers", nargs="+", choices=list(SUITES), default=list(SUITES))
+    check.add_argument("--layers", nargs="*", choices=list(SUITES), default=list(SUITES))
+    check.add_argument("--checks", help="JSON file with further checks")
 
     for name, job in JOBS.items():
         purpose = inspect.getdoc(job)
@@ -78,13 +91,23 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run(command: str, options: dict) -> int:
     if command == "models":
-        name = options["name"]
-        print(json.dumps(describe_model(name) if name else list_models(), indent=2))
+        name, models = options["name"], load_models(options["models"])
+        print(json.dumps(describe_model(name, models) if name else list_models(models), indent=2))
         return 0
     spark = SparkSession.builder.appName(f"deckmill {command}").getOrCreate()
+    with_recommended_settings(spark)
+    if command == "unused":
+        for folder in TableStore(spark, options["store_dir"]).unused_folders():
+            print(folder)
+        return 0
+    if command == "describe":
+        warehouse = Warehouse.open(spark, options["data_dir"], options["store_dir"])
+        print(json.dumps(warehouse.describe(options["model"]), indent=2))
+        return 0
     if command == "check":
         warehouse = Warehouse.open(spark, options["data_dir"], options["store_dir"])
-        report = warehouse.store.publish(CHECK_REPORT, check_layers(warehouse, *options["layers"]))
+        report = check_layers(warehouse, *options["layers"], more=load_checks(options["checks"]))
+        report = warehouse.store.publish(CHECK_REPORT, report)
         report.orderBy("status", "model_name").show(report.count(), truncate=False)
         return 0 if passed(report) else 1
     output, rows = options.pop("output"), options.pop("show")
@@ -101,6 +124,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(arguments))
     try:
         return _run(options.pop("command"), options)
-    except ValueError as refusal:
+    except (ValueError, FileNotFoundError) as refusal:
         print(f"deckmill: {refusal}", file=sys.stderr)
         return 2

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from deckmill.functions.text import date_before_time
 from deckmill.ingestion.merge import merge_records
-from deckmill.operators.joins import hot_key_join
 from deckmill.session import run_together
 from deckmill.sources import pages
 from deckmill.sources.files import materialize
 from deckmill.sources.pages import FETCH_ORDER
+from deckmill.sources.partitions import NO_VALUE, in_partition
 from deckmill.sources.schemas import (
     DECKS,
     EPOCH,
@@ -77,25 +77,28 @@ class Extraction:
     unreadable_dates: DataFrame
 
 
-def extract(fetches: DataFrame, month: dt.date | None, site: str = pages.SITE) -> Extraction:
+def extract(
+    change: Transaction, fetches: DataFrame, month: dt.date | None, site: str = pages.SITE
+) -> Extraction:
     """Follow the links from the listed tournaments of a month, or of all time."""
+    index = change.materialize(pages.index_fetches(fetches), "fetches")
 
-    def parse(kinds: list[str], links: DataFrame | None = None) -> DataFrame:
-        linked = fetches
-        if links is not None:
-            linked = hot_key_join(fetches, links.select("url").distinct(), ["url"], "left_semi")
-        return materialize(pages.parse_pages(pages.usable_pages(linked, kinds)), "pages")
+    def parse(chosen: DataFrame, *kinds: str) -> DataFrame:
+        return change.materialize(pages.read_pages(fetches, pages.of_kind(chosen, *kinds)), "pages")
 
-    listings = parse(["listing"])
+    def linked(links: DataFrame) -> DataFrame:
+        return index.join(links.select("url").distinct(), "url", "left_semi")
+
+    listings = parse(index, "listing")
     listed = pages.listed_tournaments(listings, site)
     tournaments = choose_tournaments(listed, month)
 
     to_standings = _standings_links(tournaments)
-    standings_pages = parse(["standings"], to_standings)
-    standings = pages.standings_rows(standings_pages, site)
+    standings_pages = parse(change.materialize(linked(to_standings), "linked"), "standings")
+    standings = change.materialize(pages.standings_rows(standings_pages, site), "standings")
 
     to_details = _detail_links(standings)
-    details = parse(["decklist", "history"], to_details)
+    details = parse(change.materialize(linked(to_details), "linked"), "decklist", "history")
 
     entries = standings.selectExpr("*", "tournament_link AS tournament")
     owners = entries.withColumnRenamed("name", "player")
@@ -107,7 +110,7 @@ def extract(fetches: DataFrame, month: dt.date | None, site: str = pages.SITE) -
     return Extraction(
         {TOURNAMENTS: tournaments, STANDINGS: standings, DECKS: decks, MATCHES: games},
         pages.card_lines(details),
-        _failures(fetches, parsed, to_standings.unionByName(to_details)),
+        _failures(index, parsed, to_standings.unionByName(to_details)),
         unreadable_dates(listed),
     )
 
@@ -127,30 +130,32 @@ def frontier(fetches: DataFrame, site: str = pages.SITE) -> DataFrame:
     `worth_retrying` is false once a page has had all its attempts, or when its last answer was
     one that a retry does not change, such as 404.
     """
-    hubs = pages.usable_pages(fetches, ["listing", "standings"])
-    parsed = materialize(pages.parse_pages(hubs), "pages")
+    index = materialize(pages.index_fetches(fetches), "fetches")
+    hubs = pages.of_kind(index, "listing", "standings")
+    parsed = materialize(pages.read_pages(fetches, hubs), "pages")
     links = _standings_links(pages.listed_tournaments(parsed, site)).union(
         _detail_links(pages.standings_rows(parsed, site))
     )
-    tried = links.where("url IS NOT NULL").distinct().join(pages.attempts(fetches), "url", "left")
-    passing = f"last.status = 200 OR last.status IN {pages.RETRYABLE_STATUSES}"
+    tried = links.where("url IS NOT NULL").distinct().join(index.drop("page_kind"), "url", "left")
+    passing = f"status = 200 OR status IN {pages.RETRYABLE_STATUSES}"
     return tried.where("available IS NOT TRUE").selectExpr(
         "url",
         "page_kind",
         "coalesce(fetches, 0) AS fetches",
-        "last.status AS last_status",
+        "status AS last_status",
         f"coalesce(fetches <= {MAX_RETRIES} AND ({passing}), true) AS worth_retrying",
     )
 
 
-def _failures(fetches: DataFrame, parsed: DataFrame, links: DataFrame) -> DataFrame:
-    never_fetched = (
-        links.where("url IS NOT NULL")
-        .distinct()
-        .join(fetches.select("url").distinct(), "url", "left_anti")
-        .selectExpr("url", "page_kind", "'not_fetched' AS reason", "0L AS fetches")
+def _failures(index: DataFrame, parsed: DataFrame, links: DataFrame) -> DataFrame:
+    """The listings and linked pages that failed, and the links that were never fetched."""
+    links = links.where("url IS NOT NULL").distinct()
+    needed = links.select("url").union(pages.of_kind(index, "listing").select("url"))
+    never_fetched = links.join(index, "url", "left_anti").selectExpr(
+        "url", "page_kind", "'not_fetched' AS reason", "0L AS fetches"
     )
-    return pages.failed_pages(fetches, parsed).unionByName(never_fetched)
+    failed = pages.failed_pages(index.join(needed, "url", "left_semi"), parsed)
+    return failed.unionByName(never_fetched)
 
 
 def ingest(
@@ -163,18 +168,16 @@ def ingest(
     """Merge one month's pages, or with `backfill` all pages, into the raw tables in one commit.
 
     Returns the keys inserted and replaced per table and tournament. Failed pages and invalid
-    records are set aside and stop nothing else. A table that gets no rows is not touched.
+    records are set aside under the run's `month`, null for a backfill, and stop nothing else. A
+    table that gets no rows is not touched.
     """
     fetches = sources["site_pages"]
     start = None if backfill else first_day(month)
-    found, load_id = run_together(
-        store.spark, lambda: extract(fetches, start, site), lambda: _load_id(fetches)
-    )
 
     def with_cards(decks: DataFrame) -> DataFrame:
         return decks.join(found.card_lines, "decklist_link")
 
-    def merge(change: Transaction, table: RawTable) -> DataFrame | None:
+    def merge(table: RawTable) -> DataFrame | None:
         valid = found.records[table].where(f"NOT ({_incomplete(table)})")
         if valid.isEmpty():
             return None
@@ -184,13 +187,20 @@ def ingest(
             f"'{table.name}' AS target_table", f"{table.tournament} AS tournament_url", "origin"
         )
 
+    def report(name: str, rows: DataFrame) -> None:
+        dated = in_partition(rows.withColumn("month", F.lit(start).cast("date")), "month")
+        change.write(name, dated, replacing=[start.isoformat() if start else NO_VALUE])
+
     with store.transaction() as change:
+        found, load_id = run_together(
+            store.spark, lambda: extract(change, fetches, start, site), lambda: _load_id(fetches)
+        )
         merged = run_together(
             store.spark,
-            *[partial(merge, change, table) for table in found.records],
-            lambda: change.write(FAILED_PAGES, found.failed_pages),
+            *[partial(merge, table) for table in found.records],
+            lambda: report(FAILED_PAGES, found.failed_pages),
+            lambda: report(REJECTED_RECORDS, _invalid_records(found.records)),
             lambda: change.write(UNREADABLE_DATES, found.unreadable_dates),
-            lambda: change.write(REJECTED_RECORDS, _invalid_records(found.records)),
         )[: len(found.records)]
     changes = [rows for rows in merged if rows is not None]
     if not changes:

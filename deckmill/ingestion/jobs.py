@@ -41,12 +41,18 @@ def _open(
     return store, SourceTables(spark, data_dir, store)
 
 
+def _read_pages(sources: SourceTables, *kinds: str) -> tuple[DataFrame, DataFrame]:
+    """The index of the addresses of some kinds, and their parsed pages."""
+    fetches = sources["site_pages"]
+    chosen = materialize(pages.of_kind(pages.index_fetches(fetches), *kinds), "fetches")
+    return chosen, pages.read_pages(fetches, chosen)
+
+
 def _parse_and_report(store: TableStore, sources: SourceTables, kind: str) -> DataFrame:
     """Parse the usable pages of one kind once, and write that kind's failed pages aside."""
-    fetches = sources["site_pages"]
-    parsed = materialize(pages.parse_pages(pages.usable_pages(fetches, [kind])), "pages")
-    failed = pages.failed_pages(fetches, parsed).where(F.col("page_kind") == kind)
-    store.publish(f"rejects/{kind}_pages", failed)
+    chosen, parsed = _read_pages(sources, kind)
+    parsed = materialize(parsed, "pages")
+    store.publish(f"rejects/{kind}_pages", pages.failed_pages(chosen, parsed))
     return parsed
 
 
@@ -76,8 +82,7 @@ def extract_match_history(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Turn history pages into one record per game. No fetched history page is ever rejected."""
-    fetches = SourceTables.open(spark, data_dir, store_dir)["site_pages"]
-    parsed = pages.parse_pages(pages.usable_pages(fetches, ["history"]))
+    _, parsed = _read_pages(SourceTables.open(spark, data_dir, store_dir), "history")
     return pages.history_rows(parsed).drop(*FETCH_ORDER)
 
 
@@ -85,8 +90,10 @@ def extract_failures(spark: SparkSession, data_dir: str, store_dir: str | None =
     """Write aside, and return, every fetched address that ingestion must skip and why."""
     store, sources = _open(spark, data_dir, store_dir)
     fetches = sources["site_pages"]
-    parsed = pages.parse_pages(pages.usable_pages(fetches, ["listing", "standings", "decklist"]))
-    return store.publish(crawl.FAILED_PAGES, pages.failed_pages(fetches, parsed))
+    with store.transaction() as change:
+        index = change.materialize(pages.index_fetches(fetches), "fetches")
+        parsed = pages.read_pages(fetches, pages.of_kind(index, "listing", "standings", "decklist"))
+        return change.write("rejects/all_pages", pages.failed_pages(index, parsed))
 
 
 def crawl_frontier(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -112,7 +119,7 @@ def select_month(
     """List the tournaments that a run for one month would load, and report unreadable dates."""
     start = None if backfill else crawl.first_day(month)
     store, sources = _open(spark, data_dir, store_dir)
-    parsed = pages.parse_pages(pages.usable_pages(sources["site_pages"], ["listing"]))
+    _, parsed = _read_pages(sources, "listing")
     listed = materialize(pages.listed_tournaments(parsed), "listed")
     store.publish(crawl.UNREADABLE_DATES, crawl.unreadable_dates(listed))
     return crawl.choose_tournaments(listed, start).select(
@@ -197,12 +204,12 @@ def load_nested_decks(
 ) -> DataFrame:
     """Split all delivered versions of decks into a deck table and a linked card-line table."""
     store, sources = _open(spark, data_dir, store_dir)
-    parsed = materialize(parse_lines(_lines_for(sources, DECKS).distinct()), "lines")
-    decks = valid_records(parsed, DECKS)
-    lines = nested_cards(decks).select(
-        "line_id", "list_idx", "load_id", *DECKS.keys, "name", "code", "quantity", "kind"
-    )
     with store.transaction() as change:
+        parsed = change.materialize(parse_lines(_lines_for(sources, DECKS).distinct()), "lines")
+        decks = valid_records(parsed, DECKS)
+        lines = nested_cards(decks).select(
+            "line_id", "list_idx", "load_id", *DECKS.keys, "name", "code", "quantity", "kind"
+        )
         written, *_ = run_together(
             spark,
             lambda: change.write("delivered/deck_cards", lines),
@@ -214,9 +221,9 @@ def load_nested_decks(
 
 def _merge(store: TableStore, sources: SourceTables, table: RawTable) -> DataFrame:
     """Merge one table's load lines, and return the whole table with each row's `origin`."""
-    parsed = materialize(parse_lines(_lines_for(sources, table)), "lines")
     first_merge = raw_name(table.name) not in store
     with store.transaction() as change:
+        parsed = change.materialize(parse_lines(_lines_for(sources, table)), "lines")
         written = loads.merge_lines(change, sources, parsed, [table])[table]
     if first_merge:
         return written
@@ -266,7 +273,8 @@ def resume_interrupted_loads(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, loads_per_commit: int = 100
 ) -> DataFrame:
     """Apply the waiting load files that the store has not seen, and return its ledger."""
-    return loads.apply_waiting_loads(*_open(spark, data_dir, store_dir), loads_per_commit)
+    store, sources = _open(spark, data_dir, store_dir)
+    return loads.apply_waiting_loads(store, sources, sources["load_lines"], loads_per_commit)
 
 
 def refresh_changed_months(
@@ -292,8 +300,9 @@ def merge_json_files(
     if table not in targets:
         raise ValueError(f"unknown table {table!r}; choose from {', '.join(targets)}")
     store, sources = _open(spark, data_dir, store_dir)
-    parsed = materialize(parse_lines(lines_of_files(spark, path, table, load_id)), "lines")
+    lines = lines_of_files(spark, path, table, load_id)
     with store.transaction() as change:
+        parsed = change.materialize(parse_lines(lines), "lines")
         (written,) = loads.merge_lines(change, sources, parsed, [targets[table]]).values()
     return written.where("origin <> 'kept'").groupBy("origin").agg(F.expr("count(*) AS keys"))
 

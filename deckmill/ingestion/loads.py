@@ -1,24 +1,32 @@
-"""Applies delivered load files to the raw tables, each exactly once.
+"""Applies delivered load files to the raw tables, each line exactly once.
 
-A unit is the lines of one load for one table. The ledger lists the finished units, and a unit's
-ledger row is committed together with its merged rows and its rejected lines. So after a stop,
-a unit is either in the ledger and fully applied, or neither.
+A unit is the lines of one load for one table. The ledger counts what each unit did, and is
+committed together with the merged rows and the rejected lines. So after a stop, the lines that
+had been delivered for a unit are either all applied and counted, or none is.
+
+Lines may arrive late, also for a unit that was finished or a load older than those applied. A
+journal of the applied lines lets such a line lose against newer ones of its key, and corrects the
+ledger. Tables and ledger thus end the same as if all lines had been there from the start.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from deckmill.functions.rates import sums
 from deckmill.ingestion.merge import merge_records
-from deckmill.operators.joins import without_keys
+from deckmill.operators.joins import hot_key_join, with_keys, without_keys
 from deckmill.session import run_together
+from deckmill.sources.files import Scratch
 from deckmill.sources.load_files import parse_lines, rejected_lines, valid_records
+from deckmill.sources.partitions import LOAD_MONTH, in_partition, replace_keys, rewrite
 from deckmill.sources.schemas import RAW_TABLES, RawTable
-from deckmill.sources.store import TableStore, Transaction, empty_table
+from deckmill.sources.store import PARTITION, TableStore, Transaction, empty_table
 from deckmill.sources.tables import SourceTables
 
 LEDGER = "ledger/load_units"
@@ -26,18 +34,30 @@ REJECTED_LINES = "rejects/load_lines"
 LINE_ORDER = ("load_id", "line_id")
 UNIT = ["load_id", "target_table"]
 
-_LEDGER_SCHEMA = (
-    "load_id bigint, target_table string, lines bigint,"
-    " rejected bigint, inserted bigint, replaced bigint"
-)
+_DELIVERIES = "ledger/deliveries"
+_JOURNAL = "ledger/applied_lines"
+_SCHEMAS = {
+    LEDGER: (
+        "load_id bigint, target_table string, lines bigint,"
+        " rejected bigint, inserted bigint, replaced bigint"
+    ),
+    # A checksum of the lines that a unit had when it was last applied.
+    _DELIVERIES: "load_id bigint, target string, checksum decimal(38)",
+    # `key` is null for a rejected line; `was_absent` says that only load files brought the key.
+    _JOURNAL: (
+        "load_id bigint, target_table string, line_id bigint, key array<string>, was_absent boolean"
+    ),
+}
+_LINE = [*UNIT, "line_id"]
+_KEY = ["target_table", "key"]
+# A load's lines for unknown tables form no unit, but are tracked together as the target ''.
+_TARGET = f"if(target_table IN {tuple(table.name for table in RAW_TABLES)}, target_table, '')"
 
 
 def set_rejects_aside(change: Transaction, parsed: DataFrame, table: str = REJECTED_LINES) -> None:
-    """Add the invalid lines to a table of rejects, except those that are there already."""
-    rejected = rejected_lines(parsed)
-    if table in change:
-        rejected = without_keys(rejected, change.read(table).select(*UNIT, "line_id"))
-    change.append(table, rejected)
+    """Add the invalid lines to a table of rejects, in which each line is at most once."""
+    rejected = in_partition(rejected_lines(parsed), LOAD_MONTH).drop("loaded_at")
+    replace_keys(change, table, rejected.select(*_LINE, PARTITION), rejected)
 
 
 def merge_lines(
@@ -56,84 +76,110 @@ def merge_lines(
 
 
 def apply_waiting_loads(
-    store: TableStore, sources: SourceTables, loads_per_commit: int = 100
+    store: TableStore, sources: SourceTables, lines: DataFrame, loads_per_commit: int = 100
 ) -> DataFrame:
-    """Apply the units that the ledger lacks, oldest load first, and return the whole ledger.
+    """Apply the `lines` that the store has not seen, oldest load first, and return the ledger.
 
-    Several loads share one merge, which gives what applying them one by one would, at the cost
-    of one. `loads_per_commit` bounds the work that a stop can lose.
+    Only units with new deliveries are parsed. Several loads share one merge, which gives what
+    applying them one by one would, at the cost of one. `loads_per_commit` bounds the work that a
+    stop can lose.
     """
     if loads_per_commit < 1:
         raise ValueError("loads_per_commit must be at least 1")
-    lines = _unfinished(store, sources["load_lines"])
-    while loads := _oldest_loads(lines, loads_per_commit):
-        last = loads[-1].load_id
-        targets = {target for load in loads for target in load.targets}
-        tables = [table for table in RAW_TABLES if table.name in targets]
-        with store.transaction() as change:
-            parsed = change.materialize(parse_lines(lines.where(f"load_id <= {last}L")), "lines")
-            written = merge_lines(change, sources, parsed, tables)
-            if written:
-                change.append(LEDGER, _ledger_rows(parsed, written))
-        if len(loads) < loads_per_commit:
-            break
-        lines = lines.where(f"load_id > {last}L")
-    return store.read(LEDGER) if LEDGER in store else empty_table(store.spark, _LEDGER_SCHEMA)
-
-
-def _known_target() -> Column:
-    return F.col("target_table").isin([table.name for table in RAW_TABLES])
-
-
-def _unfinished(store: TableStore, lines: DataFrame) -> DataFrame:
-    """Lines for unknown tables form no unit; they are finished once they are set aside."""
-    if LEDGER not in store:
-        return lines
-    in_units = lines.where(_known_target()).join(store.read(LEDGER), UNIT, "left_anti")
-    set_aside = store.read(REJECTED_LINES)
-    strays = lines.where(~_known_target()).join(set_aside, [*UNIT, "line_id"], "left_anti")
-    return in_units.unionByName(strays)
-
-
-def _oldest_loads(lines: DataFrame, count: int) -> list[Row]:
-    targets = F.collect_set(F.when(_known_target(), F.col("target_table"))).alias("targets")
-    return lines.groupBy("load_id").agg(targets).orderBy("load_id").take(count)
-
-
-def _ledger_rows(parsed: DataFrame, written: Mapping[RawTable, DataFrame]) -> DataFrame:
-    deliveries = (
-        parsed.where("reason IS DISTINCT FROM 'unknown_target'")
-        .selectExpr(*UNIT, "line_id", "reason IS NOT NULL AS invalid")
+    delivered = lines.groupBy("load_id", F.expr(f"{_TARGET} AS target")).agg(
+        F.expr("sum(cast(xxhash64(line_id) AS decimal(28))) AS checksum")
+    )
+    with Scratch(store.spark, "units") as scratch:
+        waiting = scratch.hold(without_keys(delivered, _stored(store, _DELIVERIES)))
+        while loads := _oldest_loads(waiting, loads_per_commit):
+            is_due = F.col("load_id") <= loads[-1].load_id
+            with store.transaction() as change:
+                _apply(change, sources, lines, loads)
+                due = waiting.where(is_due)
+                others = without_keys(_stored(change, _DELIVERIES), due.drop("checksum"))
+                change.write(_DELIVERIES, others.union(due))
+            waiting = waiting.where(~is_due)
+    return _stored(store, LEDGER)
+
+
+def _stored(tables: TableStore | Transaction, name: str) -> DataFrame:
+    return tables.read(name) if name in tables else empty_table(tables.spark, _SCHEMAS[name])
+
+
+def _oldest_loads(waiting: DataFrame, count: int) -> list[Row]:
+    loads = waiting.groupBy("load_id").agg(F.expr("collect_set(target) AS targets"))
+    return loads.orderBy("load_id").take(count)
+
+
+def _key_of(table: RawTable) -> str:
+    return f"array({', '.join(table.keys)})"
+
+
+def _unseen_lines(change: Transaction, lines: DataFrame, loads: Sequence[Row]) -> DataFrame:
+    """The parsed lines of the loads' waiting units that the journal lacks, with their `key`."""
+    of_target = [
+        (F.expr(_TARGET) == target)
+        & F.col("load_id").isin([load.load_id for load in loads if target in load.targets])
+        for target in {target for load in loads for target in load.targets}
+    ]
+    in_range = F.col("load_id").between(loads[0].load_id, loads[-1].load_id)
+    seen = _stored(change, _JOURNAL).where(in_range).select(*_LINE)
+    parsed = parse_lines(without_keys(lines.where(in_range & reduce(or_, of_target)), seen))
+    keys = " ".join(f"WHEN '{table.name}' THEN {_key_of(table)}" for table in RAW_TABLES)
+    return parsed.selectExpr("*", f"if(reason IS NULL, CASE target_table {keys} END, NULL) AS key")
+
+
+def _apply(
+    change: Transaction, sources: SourceTables, lines: DataFrame, loads: Sequence[Row]
+) -> None:
+    parsed = change.materialize(_unseen_lines(change, lines, loads), "lines")
+    keys = parsed.where("key IS NOT NULL").select(*_KEY).distinct()
+    history = with_keys(_stored(change, _JOURNAL), keys)
+    if _JOURNAL in change:
+        history = change.materialize(history, "history")
+    known = history.groupBy(*_KEY).agg(
+        F.expr("max(struct(load_id, line_id)) AS newest"), F.expr("any(was_absent) AS was_absent")
+    )
+    compared = hot_key_join(parsed, known, _KEY, "left")
+
+    tables = [table for table in RAW_TABLES if any(table.name in load.targets for load in loads)]
+    unbeaten = compared.where("newest IS NULL OR struct(load_id, line_id) > newest")
+    inserted = [
+        rows.where("origin = 'inserted'").selectExpr(f"'{table.name}'", _key_of(table), "true")
+        for table, rows in merge_lines(change, sources, unbeaten, tables).items()
+    ]
+    if not inserted:
+        return
+    entries = change.materialize(
+        in_partition(compared.where(f"{_TARGET} <> ''"), LOAD_MONTH)
+        .select(*_LINE, "key", "was_absent", PARTITION)
         .distinct()
-        .selectExpr(*UNIT, "1 AS lines", "int(invalid) AS rejected", "0 AS keys", "0 AS new_keys")
+        .join(reduce(DataFrame.union, inserted).toDF(*_KEY, "is_new"), _KEY, "left")
+        .selectExpr(*_LINE, "key", "coalesce(was_absent, is_new, false) AS was_absent", PARTITION),
+        "journal",
     )
-    effects = [_key_effects(parsed, table, rows) for table, rows in written.items()]
-    return (
-        reduce(DataFrame.union, effects, deliveries)
+    ledger = (
+        _stored(change, LEDGER)
+        .union(_ledger_counts(history.unionByName(entries.drop(PARTITION)), sign=1))
+        .union(_ledger_counts(history, sign=-1))
         .groupBy(*UNIT)
-        .agg(
-            F.expr("sum(lines) AS lines"),
-            F.expr("sum(rejected) AS rejected"),
-            F.expr("sum(new_keys) AS inserted"),
-            F.expr("sum(keys - new_keys) AS replaced"),
-        )
+        .agg(*sums("lines", "rejected", "inserted", "replaced"))
+    )
+    run_together(
+        change.spark,
+        lambda: change.write(LEDGER, ledger),
+        lambda: rewrite(change, _JOURNAL, entries),
     )
 
 
-def _key_effects(parsed: DataFrame, table: RawTable, written: DataFrame) -> DataFrame:
-    """One row per key and load. A key that the merge inserted is new in its first load only."""
-    keys = list(table.keys)
-    # A key is in at most `loads_per_commit` of these loads.
-    loads = valid_records(parsed, table).groupBy(*keys).agg(F.expr("collect_set(load_id) AS loads"))
-    return (
-        loads.join(written.where("origin <> 'kept'").select(*keys, "origin"), keys)
-        .selectExpr("origin", "array_min(loads) AS first_load", "explode(loads) AS load_id")
-        .selectExpr(
-            "load_id",
-            f"'{table.name}' AS target_table",
-            "0 AS lines",
-            "0 AS rejected",
-            "1 AS keys",
-            "int(origin = 'inserted' AND load_id = first_load) AS new_keys",
-        )
+def _ledger_counts(journal: DataFrame, sign: int) -> DataFrame:
+    """What each key adds to each unit. A key that was absent is new in its first load only."""
+    is_first = "load_id = min(load_id) OVER (PARTITION BY target_table, key)"
+    by_key = journal.groupBy(*UNIT, "key", "was_absent").count()
+    return by_key.selectExpr("*", f"was_absent AND {is_first} AS is_new").selectExpr(
+        *UNIT,
+        f"{sign} * count",
+        f"{sign} * if(key IS NULL, count, 0)",
+        f"{sign} * int(is_new)",
+        f"{sign} * int(key IS NOT NULL AND NOT is_new)",
     )

@@ -1,40 +1,25 @@
 """Merges incoming records into the raw tables of a store.
 
-The first merge into a store reads the whole source table and leaves one row per key. Later
-merges rewrite only the files that hold an incoming key. New loads mostly replace rows of recent
-ones, so large tables are laid out by load, which keeps those files few.
+Merged tables have one row per key and are partitioned by the month of its load; card lines lie in
+the partition of their deck. The first merge into a store reads the whole source table. Later ones
+scan its key columns, and rewrite only the months that lose or gain a row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckmill.operators.sizing import shuffle_join_hint, stored_bytes
+from deckmill.operators.joins import with_keys
 from deckmill.operators.versions import latest, number_rows, upsert
 from deckmill.sources.load_files import nested_cards
+from deckmill.sources.partitions import LOAD_MONTH, gathered, in_partition, partitions_of
 from deckmill.sources.schemas import CARD_LINES, DECKS, LOAD_ORDER, RawTable
-from deckmill.sources.store import Transaction
+from deckmill.sources.store import PARTITION, Transaction
 from deckmill.sources.tables import SourceTables, raw_name
 
-# From this size on, laying rewritten rows out by load is worth a second shuffle.
-LAYOUT_FROM_BYTES = 1 << 30
-
-
-class _AtStake(NamedTuple):
-    """The stored rows that a merge rewrites, the files it leaves, and the table's greatest id."""
-
-    rows: DataFrame
-    other_files: list[str]
-    top_id: int
-
-    def laid_out(self, merged: DataFrame) -> DataFrame:
-        is_large = stored_bytes(self.rows) >= LAYOUT_FROM_BYTES
-        return merged.hint("rebalance", "load_id") if is_large else merged
-
 
 def merge_records(
     change: Transaction,
@@ -51,41 +36,51 @@ def merge_records(
     `with_cards` turns incoming rows into one row per card line; those replace the decks' old
     lines in the same transaction.
     """
+    months = _touched_months(change, table, incoming)
+    stored, top_id = _at_stake(change, sources, table.name, months)
     winners = latest(incoming, table.keys, order)
-    stored = _at_stake(change, sources, table.name, incoming.select(*table.keys).distinct())
-    numbered = number_rows(winners, table.keys, "row_id", above=stored.top_id)
-    merged = stored.laid_out(upsert(stored.rows, numbered, table.keys, LOAD_ORDER, ["row_id"]))
-    written = change.write(raw_name(table.name), merged, stored.other_files, hidden=["origin"])
+    numbered = number_rows(winners, table.keys, "row_id", above=top_id)
+    merged = in_partition(upsert(stored, numbered, table.keys, LOAD_ORDER, ["row_id"]), LOAD_MONTH)
+    written = change.write(raw_name(table.name), gathered(merged), months, hidden=["origin"])
     if table == DECKS:
-        parents = written.selectExpr("row_id AS parent_id", "load_id", "origin", *DECKS.keys)
-        arrived = parents.where("origin <> 'kept'").join(winners.drop("load_id"), list(DECKS.keys))
-        _merge_card_lines(change, sources, parents, with_cards(arrived))
+        parents = written.selectExpr("row_id AS parent_id", PARTITION, "origin", *DECKS.keys)
+        arrived = parents.where("origin <> 'kept'").join(winners, list(DECKS.keys))
+        kept = parents.where("origin = 'kept'").select("parent_id", PARTITION)
+        _merge_card_lines(change, sources, months, kept, with_cards(arrived))
     return written
 
 
-def _at_stake(change: Transaction, sources: SourceTables, name: str, keys: DataFrame) -> _AtStake:
-    if raw_name(name) in change:
-        whole = change.read(raw_name(name))
-        rows, others = change.split(raw_name(name), keys)
-    else:
+def _touched_months(change: Transaction, table: RawTable, incoming: DataFrame) -> set[str] | None:
+    """The partitions that hold an incoming key or will get one; None stands for a first merge."""
+    if raw_name(table.name) not in change:
+        return None
+    keys = incoming.select(*table.keys).distinct()
+    losing = with_keys(change.read_partitions(raw_name(table.name)), keys).select(PARTITION)
+    return partitions_of(losing.union(in_partition(incoming, LOAD_MONTH).select(PARTITION)))
+
+
+def _at_stake(
+    change: Transaction, sources: SourceTables, name: str, months: set[str] | None
+) -> tuple[DataFrame, int]:
+    """The stored rows that a merge rewrites, and the greatest row id of the whole table."""
+    if months is None:
         whole = rows = sources[name]
-        others = []
-    return _AtStake(rows, others, whole.agg(F.max("row_id")).first()[0] or 0)
+    else:
+        whole = change.read(raw_name(name))
+        rows = change.read_partitions(raw_name(name), months).drop(PARTITION)
+    return rows, whole.agg(F.max("row_id")).first()[0] or 0
 
 
 def _merge_card_lines(
-    change: Transaction, sources: SourceTables, parents: DataFrame, lines: DataFrame
+    change: Transaction,
+    sources: SourceTables,
+    months: set[str] | None,
+    kept_decks: DataFrame,
+    lines: DataFrame,
 ) -> None:
-    replaced = parents.where("origin = 'replaced'").select("parent_id")
-    stored = _at_stake(change, sources, CARD_LINES, replaced)
-    columns = stored.rows.columns
-    if raw_name(CARD_LINES) in change:
-        surviving = stored.rows.join(replaced, "parent_id", "left_anti")
-    else:
-        # All decks were just written, so lines of superseded and missing parents go as well.
-        kept = parents.where("origin = 'kept'").select("parent_id", "load_id")
-        lookup = kept.hint(shuffle_join_hint(sources[DECKS.name]))
-        surviving = stored.laid_out(stored.rows.join(lookup, "parent_id"))
-    numbered = number_rows(lines, ["parent_id", "list_idx"], "row_id", above=stored.top_id)
-    merged = surviving.select(*columns).union(numbered.select(*columns))
-    change.write(raw_name(CARD_LINES), merged, stored.other_files)
+    """Only the lines of `kept_decks` stay, so those of superseded and missing parents go too."""
+    stored, top_id = _at_stake(change, sources, CARD_LINES, months)
+    columns = [*stored.columns, PARTITION]
+    numbered = number_rows(lines, ["parent_id", "list_idx"], "row_id", above=top_id)
+    merged = stored.join(kept_decks, "parent_id").select(columns).union(numbered.select(columns))
+    change.write(raw_name(CARD_LINES), gathered(merged), months)

@@ -1,4 +1,8 @@
-"""Brings the monthly mart up to date after new loads without rebuilding untouched months."""
+"""Brings the monthly mart up to date without rebuilding untouched months.
+
+The store remembers the versions of the raw tables that the mart was built from. A refresh compares
+them with the current ones, so it sees every change, whichever job made it.
+"""
 
 from __future__ import annotations
 
@@ -8,69 +12,78 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckmill.ingestion.loads import merge_lines
-from deckmill.operators.joins import hot_key_join
+from deckmill.ingestion.loads import apply_waiting_loads
 from deckmill.plans.facts import Facts
-from deckmill.plans.warehouse import MODELS
-from deckmill.session import run_together
-from deckmill.sources.load_files import parse_lines, valid_records
-from deckmill.sources.schemas import DECKS, MATCHES, TOURNAMENTS, RawTable
-from deckmill.sources.store import TableStore, Transaction
+from deckmill.plans.warehouse import BUILT_FROM, MONTHLY_MART, Warehouse, publish
+from deckmill.sources.partitions import in_partition, partitions_of
+from deckmill.sources.schemas import CARD_LINES, DECKS, MATCHES, TOURNAMENTS
+from deckmill.sources.store import PARTITION, TableStore, Transaction
 from deckmill.sources.tables import SourceTables
 
-MONTHLY_MART = MODELS["mart_monthly_meta_shifts"]
-
-_MART_INPUTS = (TOURNAMENTS, DECKS, MATCHES)
+# The loaded tables behind the mart, and the columns of each that it depends on.
+_INPUTS = {TOURNAMENTS: "data_date", DECKS: "row_id, player", MATCHES: "round, p1, result"}
 
 
-def refresh_months(store: TableStore, before: SourceTables) -> None:
-    """Merge the waiting loads and rewrite the mart's months that they touch.
+def refresh_months(store: TableStore, sources: SourceTables) -> None:
+    """Apply the waiting loads, and rewrite the mart's months whose inputs have changed.
 
-    A tournament whose date changed touches both its old and its new month. The raw tables and
-    the months are published in one commit, so a stop cannot leave the mart behind them. If the
-    store has no mart yet, it is first written from the tables as they were.
+    A tournament whose date changed touches both its old and its new month, and new rules touch
+    all months. If the store has no mart yet, it is first written from the tables as they are. With
+    nothing new, nothing is written.
     """
-    with store.transaction() as change:
-        parsed, _ = run_together(
-            store.spark, lambda: _merge(change, before), lambda: _write_if_missing(change, before)
-        )
-        after = replace(before, store=change)
-        months = change.materialize(_touched_months(parsed, before, after), "months")
-        within = _tournament_months(after).join(months, "tournament_month", "left_semi")
-        chosen = change.materialize(within.select("tournament_url"), "tournaments")
-
-        def of_chosen(rows: DataFrame, table: RawTable) -> DataFrame:
-            address = table.tournament
-            return hot_key_join(rows, chosen.toDF(address), [address], "left_semi")
-
-        fresh = MONTHLY_MART.define(Facts(replace(after, narrow=of_chosen)))
-        change.replace(MONTHLY_MART.table, months, fresh, files_by=MONTHLY_MART.files_by)
-
+    if MONTHLY_MART.table not in store:
+        Warehouse(sources, store).build(MONTHLY_MART.name)
+    is_input = F.col("target_table").isin([table.name for table in _INPUTS])
+    apply_waiting_loads(store, sources, sources["load_lines"].where(is_input))
 
-def _merge(change: Transaction, sources: SourceTables) -> DataFrame:
-    targets = [table.name for table in _MART_INPUTS]
-    lines = sources["load_lines"].where(F.col("target_table").isin(targets))
-    parsed = change.materialize(parse_lines(lines), "lines")
-    merge_lines(change, sources, parsed, _MART_INPUTS)
-    return parsed
-
-
-def _write_if_missing(change: Transaction, sources: SourceTables) -> None:
-    if MONTHLY_MART.table not in change:
-        rows = MONTHLY_MART.define(Facts(sources))
-        change.write(MONTHLY_MART.table, rows, files_by=MONTHLY_MART.files_by)
+    with store.transaction() as change:
+        now = replace(sources, store=change)
+        then = replace(now, layer=BUILT_FROM)
+        if _differing(change, then, now, "archetype_rules"):
+            publish(change, MONTHLY_MART, MONTHLY_MART.by_month(Facts(now)))
+        elif any(_differing(change, then, now, table.name) for table in _INPUTS):
+            changed = _changed_tournaments(change, then, now)
+            dated = _tournament_months(then).union(_tournament_months(now))
+            months = partitions_of(dated.join(changed, "tournament_url", "left_semi"))
+            chosen = _tournament_months(now).where(F.col(PARTITION).isin(months)).drop(PARTITION)
+            narrowed = replace(now, only=change.materialize(chosen, "tournaments"))
+            publish(change, MONTHLY_MART, MONTHLY_MART.by_month(Facts(narrowed)), replacing=months)
 
 
 def _tournament_months(sources: SourceTables) -> DataFrame:
     dated = Facts(sources).tournaments.where("tournament_date IS NOT NULL")
-    return dated.selectExpr("tournament_url", "trunc(tournament_date, 'month') AS tournament_month")
-
-
-def _touched_months(parsed: DataFrame, before: SourceTables, after: SourceTables) -> DataFrame:
-    named = [
-        valid_records(parsed, table).selectExpr(f"{table.tournament} AS tournament_url")
-        for table in _MART_INPUTS
+    by_month = in_partition(dated, "trunc(tournament_date, 'month')")
+    return by_month.select("tournament_url", PARTITION)
+
+
+def _differing(change: Transaction, then: SourceTables, now: SourceTables, name: str) -> set[str]:
+    """The partitions of a table that have been written since."""
+    old, new = (change.folders(sources.stored_name(name)).items() for sources in (then, now))
+    return {part for part, _ in old ^ new}
+
+
+def _changed_tournaments(change: Transaction, then: SourceTables, now: SourceTables) -> DataFrame:
+    """The `tournament_url` of each tournament in whose rows something that matters has changed."""
+    tables = {table.name: table for table in _INPUTS}
+
+    def rewritten(sources: SourceTables, name: str) -> DataFrame:
+        if (stored := sources.stored_name(name)) in change:
+            return change.read_partitions(stored, _differing(change, then, now, name))
+        if now.stored_name(name) not in change:
+            return sources[name].limit(0)
+        return sources.current(tables[name]) if name in tables else sources[name]
+
+    def changed(name: str, owner: str, columns: str) -> DataFrame:
+        """The owners whose rows do not cancel out between the two versions."""
+        checksum = f"cast(xxhash64({columns}) AS decimal(28)) AS checksum"
+        signed = rewritten(now, name).selectExpr(owner, checksum)
+        signed = signed.union(rewritten(then, name).selectExpr(owner, f"-{checksum}"))
+        left = signed.groupBy(owner).agg(F.expr("sum(checksum) AS rest")).where("rest <> 0")
+        return left.select(owner)
+
+    refilled = changed(CARD_LINES, "parent_id", "name").toDF("row_id")
+    found = [
+        rewritten(now, DECKS.name).join(refilled, "row_id", "left_semi").select(DECKS.tournament),
+        *(changed(table.name, table.tournament, columns) for table, columns in _INPUTS.items()),
     ]
-    touched = reduce(DataFrame.union, named).distinct()
-    dated = _tournament_months(before).union(_tournament_months(after))
-    return dated.join(touched, "tournament_url", "left_semi").select("tournament_month").distinct()
+    return reduce(DataFrame.union, found).toDF("tournament_url")

@@ -23,7 +23,7 @@ ship_with_tasks(__name__)
 
 def card_effects(facts: Facts, penalty: float = 10.0, min_percent: int = 5) -> DataFrame:
     """Effects, in points, of the cards held in `min_percent` to 100 - `min_percent` of sides."""
-    records = facts.keyed(facts.with_records(facts.classified_decks()))
+    records = facts.with_records(facts.classified_decks())
     played = records.join(facts.name_sets, "deck_id")
     decks = materialize(played.select("archetype", "cards", "total_matches", "wins"), "decklists")
     totals = decks.groupBy("archetype").agg(

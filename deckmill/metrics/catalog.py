@@ -7,7 +7,7 @@ as much as one with five thousand. `analysis.results.weighted_rates` weighs by g
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,45 +26,18 @@ class Measure:
 
 @dataclass(frozen=True)
 class MetricModel:
-    """A warehouse table with the columns to group it by and the measures to ask of it."""
+    """A warehouse table with the columns to group it by and the measures to ask of it.
+
+    `derived` holds the SQL of further columns, which dimensions, measures and filters may use.
+    """
 
     table: str
     description: str
     dimensions: tuple[str, ...]
     measures: Mapping[str, Measure]
+    derived: Mapping[str, str] = field(default_factory=dict)
 
 
-# A dimension means the same in every model that has it.
-DIMENSIONS = {
-    "archetype": "Family of decks, as named by the rules.",
-    "card_code": "Printing of a creature; null for other kinds.",
-    "card_id": "Stable id of a card.",
-    "card_kind": "Creature, trainer or energy.",
-    "card_name": "What the card is called.",
-    "format": "Rules of play that the organizer chose.",
-    "match_id": "Stable id of one side of a game.",
-    "opponent_archetype": "Archetype on the other side of the table.",
-    "opponent_id": "Stable id of the opponent's entry.",
-    "opponent_name": "Who sat opposite; empty for a bye.",
-    "p1_archetype": "Archetype whose results are counted.",
-    "p1_sub_archetype": "Variant whose results are counted.",
-    "p2_archetype": "Archetype it met, or 'Unknown'.",
-    "p2_sub_archetype": "Variant it met, or 'Unknown'.",
-    "participant_id": "Stable id of a player's entry in a tournament.",
-    "player_name": "The player, as spelled on the site.",
-    "result": "How the game ended for the player, as the site wrote it.",
-    "round": "Stage of the tournament, as text.",
-    "set_name": "Newest card set on the day of play; null if unknown.",
-    "sub_archetype": "Variant within an archetype.",
-    "suggested_card": "Card that goes with better results in the matchup.",
-    "tournament_date": "Day of play.",
-    "tournament_id": "Stable id of a tournament.",
-    "tournament_month": "First day of the month of play.",
-    "tournament_name": "Title given by the organizer.",
-    "tournament_url": "Address of the standings page.",
-    "winner_name": "Who finished first.",
-}
-
 _GAMES = {
     "total_matches": Measure(F.sum, "total_matches", "Sides played, whatever their result."),
     "total_wins": Measure(F.sum, "wins", "Sides won."),

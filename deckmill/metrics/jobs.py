@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckmill.metrics.catalog import METRIC_MODELS
+from deckmill.metrics.declared import load_models
 from deckmill.metrics.layer import MetricLayer, RequestError
 from deckmill.plans.warehouse import Warehouse
 from deckmill.sources.files import materialize
@@ -45,11 +46,16 @@ def metric_request(
     store_dir: str | None = None,
     *,
     request: Mapping[str, Any] = EXAMPLE_REQUEST,
+    models: str | None = None,
 ) -> DataFrame:
-    """Answer a request given as data; its keys are the arguments of `MetricLayer.query`."""
+    """Answer a request given as data; its keys are the arguments of `MetricLayer.query`.
+
+    `models` is a JSON file with further metric models.
+    """
     if "model" not in request or not set(request) <= set(EXAMPLE_REQUEST):
         raise RequestError(f"a request has a model and only the keys {', '.join(EXAMPLE_REQUEST)}")
-    return _layer(spark, data_dir, store_dir).query(**request)
+    warehouse = Warehouse.open(spark, data_dir, store_dir)
+    return MetricLayer(warehouse, load_models(models)).query(**request)
 
 
 def metric_archetype_stats(

@@ -10,10 +10,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deckmill.metrics.catalog import DIMENSIONS, METRIC_MODELS, MetricModel
+from deckmill.metrics.catalog import METRIC_MODELS, MetricModel
+from deckmill.plans.descriptions import COLUMN_DESCRIPTIONS
 from deckmill.plans.warehouse import Warehouse
 
 Filter = Column | Callable[[DataFrame], Column] | Mapping[str, Any]
+Models = Mapping[str, MetricModel]
 
 _COMPARISONS = {
     "=": operator.eq,
@@ -43,24 +45,25 @@ def _require(names: Iterable[str], known: Collection[str], what: str) -> None:
             raise RequestError(f"unknown {what} {name!r}; choose from: {', '.join(known)}")
 
 
-def _model(name: str) -> MetricModel:
-    _require([name], METRIC_MODELS, "model")
-    return METRIC_MODELS[name]
+def _model(name: str, models: Models) -> MetricModel:
+    _require([name], models, "model")
+    return models[name]
 
 
-def list_models() -> dict[str, str]:
+def list_models(models: Models = METRIC_MODELS) -> dict[str, str]:
     """The name of each model and what it is for."""
-    return {name: model.description for name, model in METRIC_MODELS.items()}
+    return {name: model.description for name, model in models.items()}
 
 
-def describe_model(name: str) -> dict[str, Any]:
+def describe_model(name: str, models: Models = METRIC_MODELS) -> dict[str, Any]:
     """A model's table, dimensions and measures, ready to be shown as JSON."""
-    model = _model(name)
+    model = _model(name, models)
+    meanings = COLUMN_DESCRIPTIONS | dict(model.derived)
     return {
         "name": name,
         "table": model.table,
         "description": model.description,
-        "dimensions": {dimension: DIMENSIONS[dimension] for dimension in model.dimensions},
+        "dimensions": {dimension: meanings.get(dimension, "") for dimension in model.dimensions},
         "measures": {key: measure.description for key, measure in model.measures.items()},
     }
 
@@ -90,8 +93,9 @@ def _condition(wanted: Filter, rows: DataFrame) -> Column:
 class MetricLayer:
     """Serves the metric models from a warehouse, or from any mapping of its tables."""
 
-    def __init__(self, tables: Warehouse | Mapping[str, DataFrame]):
+    def __init__(self, tables: Warehouse | Mapping[str, DataFrame], models: Models = METRIC_MODELS):
         self.tables = tables
+        self.models = models
 
     def query(
         self,
@@ -109,7 +113,7 @@ class MetricLayer:
         "conditions"}`. `order_by` holds requested names or (name, "asc" | "desc") pairs; the
         dimensions break ties, so a `limit` always keeps the same rows.
         """
-        declared = _model(model)
+        declared = _model(model, self.models)
         if any(isinstance(names, str) for names in (dimensions, measures, order_by)):
             raise RequestError("dimensions, measures and order_by are lists, also of one name")
         requested = [*dimensions, *measures]
@@ -124,6 +128,8 @@ class MetricLayer:
             raise RequestError(f"the limit must be a whole number from 0, not {limit!r}")
 
         rows = self.tables[declared.table]
+        for name, sql in declared.derived.items():
+            rows = rows.withColumn(name, F.expr(sql))
         for wanted in filters if isinstance(filters, Sequence) else [filters]:
             rows = rows.where(_condition(wanted, rows))
         chosen = {name: declared.measures[name] for name in measures}

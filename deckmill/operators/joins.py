@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from deckmill.functions.ids import unused_name
 
-LAST_YEAR = 9999
+# Dates from this year on share one join key, so that the open last period is cut into few rows.
+LAST_YEAR = 2100
 
 
 def hot_key_join(
@@ -57,11 +58,11 @@ def period_join(
     year in an equi-join and is neither multiplied nor ranked.
     """
     next_start = f"lead({start}) OVER (ORDER BY {start}, {tie_break} DESC)"
-    years = f"sequence(year({start}), coalesce(year(_until), {LAST_YEAR}))"
+    first, last, own = (f"least(year({day}), {LAST_YEAR})" for day in (start, "_until", date))
     periods = (
         calendar.selectExpr("*", f"{next_start} AS _until")
         .where(f"_until IS NULL OR _until > {start}")
-        .selectExpr("*", f"explode({years}) AS _year")
+        .selectExpr("*", f"explode(sequence({first}, {last})) AS _year")
     )
-    within = f"year({date}) = _year AND {date} >= {start} AND (_until IS NULL OR {date} < _until)"
+    within = f"{own} = _year AND {date} >= {start} AND (_until IS NULL OR {date} < _until)"
     return facts.join(periods, F.expr(within), "left").drop("_year", "_until")

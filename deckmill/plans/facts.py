@@ -11,7 +11,7 @@ name the details of a deck they need, and only the tables behind those are read:
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,20 +20,17 @@ from pyspark.sql import functions as F
 from deckmill.functions.rates import outcome_counts, sums
 from deckmill.operators.joins import hot_key_join, period_join
 from deckmill.operators.rules import best_rule, fitting_rules
-from deckmill.operators.sizing import has_hot_key, shuffle_join_hint
 from deckmill.plans import staging
 from deckmill.plans.staging import CARD
-from deckmill.session import once_per_name, run_together
+from deckmill.session import once_per_name
 from deckmill.sources.files import materialize
-from deckmill.sources.schemas import CARD_LINES, DECKS, MATCHES, TOURNAMENTS
+from deckmill.sources.schemas import DECKS, MATCHES, TOURNAMENTS
 from deckmill.sources.tables import SourceTables
 
 ENTRY = ["tournament_url", "player_name"]
 RULE_DETAILS = ("archetype", "sub_archetype")
 CALENDAR_DETAILS = ("tournament_date", "tournament_month", "set_name")
 
-_CARD_DETAILS = ("participant_id", "archetype", "set_name")
-
 
 def rule_fits(card_lines: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per `deck_id` and archetype rule whose one or two key cards the deck holds."""
@@ -50,13 +47,22 @@ def classify(card_lines: DataFrame, rules: DataFrame) -> DataFrame:
 class Facts:
     """Plans over the raw tables and lookups in `tables`.
 
-    `shared` may name decks, cards, card_totals, sides, records and pairings. Each of those is
-    computed on first use into a scratch table with all details, for callers that read it often.
+    `shared` may name decks, card_totals, sides, records and pairings. Each of those is computed on
+    first use, with all details, into a scratch table that `keep` makes, for callers that read it
+    often. `published` may give the sides and the cards as they were written to their fact tables.
     """
 
-    def __init__(self, tables: SourceTables, shared: Collection[str] = ()):
+    def __init__(
+        self,
+        tables: SourceTables,
+        shared: Collection[str] = (),
+        published: Mapping[str, Callable[[], DataFrame]] | None = None,
+        keep: Callable[[DataFrame, str], DataFrame] = materialize,
+    ):
         self.tables = tables
         self.shared = frozenset(shared)
+        self.keep = keep
+        self._published = published or {}
         self._stored = once_per_name(self._store)
 
     @staticmethod
@@ -67,13 +73,12 @@ class Facts:
     def _store(self, part: str) -> DataFrame:
         plans = {
             "decks": lambda: self._decks(*RULE_DETAILS, *CALENDAR_DETAILS),
-            "cards": lambda: self._by_deck(CARD).join(self.lookup(*_CARD_DETAILS), "deck_id"),
             "card_totals": lambda: self._card_totals("archetype", "set_name"),
             "sides": lambda: self._current_sides.select(*MATCHES.fields),
             "records": self._records,
             "pairings": lambda: self._pairings("sub_archetype", *CALENDAR_DETAILS),
         }
-        return materialize(plans[part](), part)
+        return self.keep(plans[part](), part)
 
     @cached_property
     def tournaments(self) -> DataFrame:
@@ -91,18 +96,10 @@ class Facts:
     def participants(self) -> DataFrame:
         return staging.stage_participants(self.tables.current(DECKS))
 
-    @cached_property
-    def _join_hint(self) -> str:
-        return shuffle_join_hint(self.tables[DECKS.name])
-
     @cached_property
     def _archetypes(self) -> DataFrame:
         return classify(self.card_lines, self.tables["archetype_rules"])
 
-    def keyed(self, rows: DataFrame) -> DataFrame:
-        """Mark something with one row, or a few narrow ones, per deck as a join's smaller side."""
-        return rows.hint(self._join_hint)
-
     def decks(self, *details: str) -> DataFrame:
         """One row per deck: `deck_id`, `tournament_url`, `player_name` and the given details."""
         decks = self._stored("decks") if "decks" in self.shared else self._decks(*details)
@@ -111,7 +108,7 @@ class Facts:
     def _decks(self, *details: str) -> DataFrame:
         decks = self.participants.selectExpr("source_id AS deck_id", *ENTRY, "participant_id")
         if any(detail in RULE_DETAILS for detail in details):
-            decks = decks.join(self.keyed(self._archetypes), "deck_id", "left")
+            decks = decks.join(self._archetypes, "deck_id", "left")
         if dated := [detail for detail in details if detail in CALENDAR_DETAILS]:
             listed = self.tournaments_with_sets if "set_name" in dated else self.tournaments
             listed = listed.selectExpr("*", "trunc(tournament_date, 'month') AS tournament_month")
@@ -122,7 +119,7 @@ class Facts:
 
     def lookup(self, *details: str) -> DataFrame:
         """The given details by `deck_id`, ready to be joined to card lines."""
-        return self.keyed(self.decks(*details).drop(*ENTRY))
+        return self.decks(*details).drop(*ENTRY)
 
     def classified_decks(self, *details: str) -> DataFrame:
         """The decks that some rule fits, with `archetype` and the given details."""
@@ -130,37 +127,27 @@ class Facts:
 
     @cached_property
     def card_lines(self) -> DataFrame:
-        return staging.stage_card_lines(self.tables[CARD_LINES])
-
-    def _by_deck(self, item: Sequence[str], *details: str) -> DataFrame:
-        spark = self.card_lines.sparkSession
-        decks, _ = run_together(spark, lambda: self.lookup(*details), lambda: self._even_lines)
-        return self.sum_lines(decks, item)
-
-    @cached_property
-    def _even_lines(self) -> DataFrame:
-        """The card lines, safe to shuffle by deck: if some deck is huge, repeats fold first."""
-        if has_hot_key(self.card_lines, ["deck_id"]):
-            return self.card_lines.groupBy("deck_id", *CARD).agg(*sums("quantity"))
-        return self.card_lines
+        return staging.stage_card_lines(self.tables.card_lines())
 
     def sum_lines(self, decks: DataFrame, item: Sequence[str]) -> DataFrame:
         """The summed `quantity` per row of `decks` and value of the `item` columns.
 
-        The join shuffles the lines by deck, so the sums need no second shuffle.
+        Where the join shuffles the lines by deck, the sums need no second shuffle.
         """
-        lines = self._even_lines.join(decks, "deck_id")
+        lines = self.card_lines.join(decks, "deck_id")
         return lines.groupBy(*decks.columns, *item).agg(*sums("quantity"))
 
     def cards(self, *details: str) -> DataFrame:
         """One row per deck and card, with its summed `quantity` and the given details."""
-        if "cards" in self.shared and set(details) <= set(_CARD_DETAILS):
-            return self._stored("cards").select("deck_id", *details, *CARD, "quantity")
-        return self._by_deck(CARD, *details)
+        if "cards" in self._published:
+            cards = self._published["cards"]()
+            if set(details) <= set(cards.columns):
+                return cards.select("deck_id", *details, *CARD, "quantity")
+        return self.sum_lines(self.lookup(*details), CARD)
 
     def copies(self, *details: str) -> DataFrame:
         """One row per deck and card name, with the `quantity` of all its kinds and printings."""
-        return self._by_deck(["card_name"], *details)
+        return self.sum_lines(self.lookup(*details), ["card_name"])
 
     def card_totals(self, *details: str) -> DataFrame:
         """Per card and value of `archetype` or `set_name`, if given, its `decks` and `copies`."""
@@ -184,7 +171,7 @@ class Facts:
 
     def decklists(self, *details: str) -> DataFrame:
         """The decks that have card lines, with `cards` and the given details."""
-        return self.keyed(self.decks(*details)).join(self.name_sets, "deck_id")
+        return self.decks(*details).join(self.name_sets, "deck_id")
 
     @cached_property
     def _current_sides(self) -> DataFrame:
@@ -193,6 +180,8 @@ class Facts:
     @property
     def sides(self) -> DataFrame:
         """One row per player's view of a game."""
+        if "sides" in self._published:
+            return self._published["sides"]()
         current = self._stored("sides") if "sides" in self.shared else self._current_sides
         return staging.stage_matches(current)
 
@@ -206,7 +195,7 @@ class Facts:
 
     def with_records(self, decks: DataFrame, how: str = "inner") -> DataFrame:
         """Add to each deck its player's record; "left" keeps the decks without sides."""
-        return self.keyed(decks).join(self.records, ENTRY, how)
+        return decks.join(self.records, ENTRY, how)
 
     def pairings(self, *details: str) -> DataFrame:
         """The sides played with a classified deck; see `pair_with_decks`."""
@@ -216,7 +205,7 @@ class Facts:
         sides = self.sides.select(*ENTRY, "round", "opponent_name", "result")
         decks = self.classified_decks(*details)
         opponents = self.classified_decks(*[name for name in details if name in RULE_DETAILS])
-        return pair_with_decks(sides, self.keyed(decks), self.keyed(opponents))
+        return pair_with_decks(sides, decks, opponents)
 
 
 def pair_with_decks(sides: DataFrame, decks: DataFrame, opponents: DataFrame) -> DataFrame:

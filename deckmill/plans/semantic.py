@@ -6,8 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckmill.functions.ids import stable_id
+from deckmill.operators.joins import hot_key_join
 from deckmill.plans.facts import Facts
-from deckmill.plans.staging import CARD
+from deckmill.plans.staging import CARD, stage_matches
+from deckmill.sources.partitions import gathered, in_partition
+from deckmill.sources.schemas import MATCHES
+from deckmill.sources.store import PARTITION
+
+# Columns that are written with the deck composition, for the marts, but are not offered to readers.
+DECK_DETAILS = ("deck_id", "archetype", "set_name")
 
 
 def _card_entry_id() -> Column:
@@ -26,11 +33,36 @@ def staged_deck_cards(facts: Facts) -> DataFrame:
     )
 
 
+def _composition(cards: DataFrame, *more: str) -> DataFrame:
+    return cards.select(
+        "participant_id", _card_entry_id(), "card_name", "card_code", "quantity", "card_kind", *more
+    )
+
+
 def deck_composition(facts: Facts) -> DataFrame:
     """One row per participant and card, with repeated lines summed."""
-    return facts.cards("participant_id").select(
-        "participant_id", _card_entry_id(), "card_name", "card_code", "quantity", "card_kind"
+    return _composition(facts.cards("participant_id"))
+
+
+def by_month(rows: DataFrame) -> DataFrame:
+    """Lay rows out for a table that is partitioned by their `tournament_month`."""
+    return gathered(in_partition(rows, "tournament_month"))
+
+
+def composition_by_month(facts: Facts) -> DataFrame:
+    """The deck composition, laid out by month, with those of `DECK_DETAILS` that are at hand."""
+    deck_id, *details = DECK_DETAILS if "decks" in facts.shared else DECK_DETAILS[:1]
+    cards = facts.sum_lines(facts.lookup("participant_id", "tournament_month", *details), CARD)
+    return _composition(by_month(cards), deck_id, *details, PARTITION)
+
+
+def matches_by_month(facts: Facts) -> DataFrame:
+    """The sides, laid out by month. Their long ids are made only after that shuffle."""
+    months = facts.tournaments.selectExpr(
+        "tournament_url AS tournament", "trunc(tournament_date, 'month') AS tournament_month"
     )
+    dated = hot_key_join(facts.tables.current(MATCHES), months, ["tournament"], "left")
+    return stage_matches(by_month(dated), PARTITION)
 
 
 def card_catalogue(facts: Facts) -> DataFrame:

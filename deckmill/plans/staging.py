@@ -48,7 +48,7 @@ def stage_participants(current: DataFrame) -> DataFrame:
     )
 
 
-def stage_matches(current: DataFrame) -> DataFrame:
+def stage_matches(current: DataFrame, *more: str) -> DataFrame:
     """One row per side: one player's view of one game. Most games have two."""
     return current.select(
         stable_id("tournament", "p1", "round").alias("match_id"),
@@ -60,6 +60,7 @@ def stage_matches(current: DataFrame) -> DataFrame:
         F.expr("p1 AS player_name"),
         F.expr("p2 AS opponent_name"),
         "result",
+        *more,
     )
 
 

@@ -16,7 +16,6 @@ from deckmill.operators.joins import hot_key_join
 from deckmill.operators.ranking import top_per_group
 from deckmill.operators.versions import number_rows
 from deckmill.plans.facts import Facts
-from deckmill.sources.files import materialize
 
 MATCHUP = ["set_name", "archetype", "opponent_archetype"]
 
@@ -70,18 +69,18 @@ def card_lift(facts: Facts, limits: Thresholds = Thresholds()) -> DataFrame:
     """Win rates with and without each card name, in each difficult matchup of a known period."""
     sides = _matchup_sides(facts).where("set_name IS NOT NULL")
     if "pairings" not in facts.shared:
-        sides = materialize(sides, "matchups")
+        sides = facts.keep(sides, "matchups")
     # A number stands for each matchup in the large aggregation, where three names would be slow.
     numbered = number_rows(_difficult(sides, limits), MATCHUP, "matchup", above=0)
-    difficult = materialize(numbered, "difficult")
+    difficult = facts.keep(numbered, "difficult")
     contested = (
         hot_key_join(sides, difficult, MATCHUP)
         .groupBy("deck_id", "matchup")
         .agg(F.expr("count(*) AS sides"), F.expr("sum(won) AS won"))
     )
     cards = (
-        facts.keyed(contested)
-        .join(facts.copies(), "deck_id")
+        facts.sum_lines(contested.select("deck_id").distinct(), ["card_name"])
+        .join(contested, "deck_id")
         .groupBy("matchup", "card_name")
         .agg(
             F.expr("sum(sides) AS sample_size"),

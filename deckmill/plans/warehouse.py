@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckmill.plans import marts, semantic, staging, suggestions
+from deckmill.plans.descriptions import COLUMN_DESCRIPTIONS, MODEL_DESCRIPTIONS
 from deckmill.plans.facts import Facts
 from deckmill.session import once_per_name, run_together
-from deckmill.sources.schemas import TOURNAMENTS
-from deckmill.sources.store import TableStore, Transaction
-from deckmill.sources.tables import SourceTables
+from deckmill.sources.files import materialize
+from deckmill.sources.schemas import CARD_LINES, DECKS, MATCHES, TOURNAMENTS
+from deckmill.sources.store import PARTITION, TableStore, Transaction
+from deckmill.sources.tables import SourceTables, raw_name
 
 STAGING, SEMANTIC, CONSUMPTION = "staging", "semantic", "consumption"
 UNREADABLE_VALUES = "reports/unreadable_tournament_values"
@@ -26,8 +28,9 @@ class Model:
 
     `define` takes the facts and then the models named in `reads`; `shares` are the parts of the
     facts that it needs more than once. `order` is how the rows are offered to a reader, with a
-    leading '-' for descending. `view` is the staging view that goes with a table, and `files_by`
-    a column whose values can be refreshed one by one.
+    leading '-' for descending. `view` is the staging view that goes with a table. `by_month` gives
+    the rows for a table that is partitioned by tournament month, and `holds` names the part of the
+    facts that other models then read from it.
     """
 
     name: str
@@ -37,7 +40,8 @@ class Model:
     shares: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
     view: str | None = None
-    files_by: str | None = None
+    by_month: Callable[[Facts], DataFrame] | None = None
+    holds: str | None = None
 
     @property
     def table(self) -> str:
@@ -51,8 +55,22 @@ _DECLARED = (
     Model("stg_deck_cards", STAGING, semantic.staged_deck_cards),
     Model("dim_tournaments", SEMANTIC, lambda facts: facts.tournaments, view="stg_tournaments"),
     Model("dim_participants", SEMANTIC, lambda facts: facts.participants, view="stg_participants"),
-    Model("fct_matches", SEMANTIC, lambda facts: facts.sides, view="stg_matches"),
-    Model("fct_deck_composition", SEMANTIC, semantic.deck_composition, view="stg_deck_cards"),
+    Model(
+        "fct_matches",
+        SEMANTIC,
+        lambda facts: facts.sides,
+        view="stg_matches",
+        by_month=semantic.matches_by_month,
+        holds="sides",
+    ),
+    Model(
+        "fct_deck_composition",
+        SEMANTIC,
+        semantic.deck_composition,
+        view="stg_deck_cards",
+        by_month=semantic.composition_by_month,
+        holds="cards",
+    ),
     Model("dim_cards", SEMANTIC, semantic.card_catalogue),
     Model("dim_card_sets", SEMANTIC, semantic.card_set_calendar),
     Model("dim_deck_archetypes", SEMANTIC, semantic.deck_archetypes),
@@ -71,7 +89,7 @@ _DECLARED = (
         CONSUMPTION,
         marts.monthly_meta_shifts,
         order=("-tournament_month", "-meta_share"),
-        files_by="tournament_month",
+        by_month=lambda facts: semantic.by_month(marts.monthly_meta_shifts(facts)),
     ),
     Model(
         "mart_archetype_card_staples",
@@ -91,6 +109,12 @@ _DECLARED = (
 )
 MODELS = {model.name: model for model in _DECLARED}
 
+# This mart can be refreshed month by month. The store keeps the versions of the tables that it was
+# built from in a layer of their own.
+MONTHLY_MART = MODELS["mart_monthly_meta_shifts"]
+BUILT_FROM = "monthly_mart_inputs"
+_MONTHLY_INPUTS = (TOURNAMENTS.name, DECKS.name, CARD_LINES, MATCHES.name, "archetype_rules")
+
 # Intermediate results that a model reads but that are not published.
 _STEPS = {"card_lift": suggestions.card_lift}
 
@@ -105,6 +129,18 @@ def models_of(layer: str) -> list[str]:
     return [model.name for model in _DECLARED if model.layer == layer]
 
 
+def publish(
+    change: Transaction, model: Model, rows: DataFrame, replacing: Collection[str] | None = None
+) -> DataFrame:
+    """Write a model's table, or the months in `replacing`, with its columns described."""
+    if model is MONTHLY_MART:
+        for name in _MONTHLY_INPUTS:
+            if raw_name(name) in change:
+                change.alias(raw_name(name), f"{BUILT_FROM}/{name}")
+    hidden = semantic.DECK_DETAILS if model.holds else ()
+    return change.write(model.table, rows, replacing, hidden, COLUMN_DESCRIPTIONS).drop(PARTITION)
+
+
 class Warehouse:
     """Builds models from source tables into a store, and serves them."""
 
@@ -127,7 +163,16 @@ class Warehouse:
         chosen = [find_model(name) for name in names]
         found = {model.name: commit.read(model.table) for model in chosen if model.table in commit}
         missing = [model for model in chosen if model.name not in found]
-        return found | self._compute(missing, finish=lambda model, rows: rows)
+        return found | self._compute(missing)
+
+    def describe(self, name: str) -> dict:
+        """A model's layer and meaning, and the type and meaning of each column."""
+        columns = {
+            column: {"type": kind, "description": COLUMN_DESCRIPTIONS[column]}
+            for column, kind in self[name].dtypes
+        }
+        layer = MODELS[name].layer
+        return {"layer": layer, "description": MODEL_DESCRIPTIONS[name], "columns": columns}
 
     def ordered(self, name: str) -> DataFrame:
         """A model in reading order. Tables are stored unsorted, so only readers pay for this."""
@@ -145,49 +190,49 @@ class Warehouse:
         """
         chosen = [find_model(name) for name in names or MODELS]
         chosen += [MODELS[model.view] for model in chosen if model.view]
-
-        def write(change: Transaction, model: Model, rows: DataFrame) -> DataFrame:
-            if model not in chosen or model.layer == STAGING:
-                return rows
-            if model.name == "dim_tournaments":
-                current = self.tables.current(TOURNAMENTS)
-                change.write(UNREADABLE_VALUES, staging.unreadable_tournament_values(current))
-            return change.write(model.table, rows, files_by=model.files_by)
-
         with self.store.transaction() as change:
-            built = self._compute(chosen, finish=partial(write, change))
-        for name in built.keys() & models_of(STAGING):
-            built[name].createOrReplaceTempView(name)
+            built = self._compute(chosen, change)
+        for name, rows in built.items():
+            if MODELS[name].layer == STAGING:
+                rows.createOrReplaceTempView(name)
+            elif MODELS[name].holds:
+                built[name] = rows.drop(*semantic.DECK_DETAILS)
         return built
 
     def _compute(
-        self, models: Sequence[Model], finish: Callable[[Model, DataFrame], DataFrame]
+        self, models: Sequence[Model], change: Transaction | None = None
     ) -> dict[str, DataFrame]:
-        """Plan the models side by side. Each passes through `finish` before another reads it."""
-        spark, facts = self.store.spark, self._facts(models)
+        """Plan the models side by side. In a `change`, each is written before others read it."""
+        sources = self.tables if change is None else replace(self.tables, store=change)
+        tables = [model for model in models if model.layer != STAGING]
+        written = [] if change is None else tables
 
         def all_of(names: Sequence[str]) -> list[DataFrame]:
-            return run_together(spark, *[partial(rows_of, name) for name in names])
+            return run_together(sources.spark, *[partial(rows_of, name) for name in names])
 
         @once_per_name
         def rows_of(name: str) -> DataFrame:
             if name in _STEPS:
                 return _STEPS[name](facts)
             model = MODELS[name]
-            return finish(model, model.define(facts, *all_of(model.reads)))
-
-        names = [model.name for model in models]
-        return dict(zip(names, all_of(names)))
+            if model not in written:
+                basis = views if model.layer == STAGING else facts
+                return model.define(basis, *all_of(model.reads))
+            if name == "dim_tournaments":
+                unreadable = staging.unreadable_tournament_values(sources.current(TOURNAMENTS))
+                change.write(UNREADABLE_VALUES, unreadable)
+            define = model.by_month or model.define
+            return publish(change, model, define(facts, *all_of(model.reads)))
 
-    def _facts(self, models: Sequence[Model]) -> Facts:
-        """Facts that compute once whatever these models would otherwise compute repeatedly."""
-        tables = [model for model in models if model.layer != STAGING]
         shared = {part for model in tables for part in model.shares}
         if len(tables) > 1:
             shared |= {"decks", "sides", "records", "pairings"}
-        if "card_totals" in shared and MODELS["fct_deck_composition"] in tables:
-            shared.add("cards")
-        return Facts(self.tables, shared)
+        published = {model.holds: partial(rows_of, model.name) for model in written if model.holds}
+        facts = Facts(sources, shared, published, change.materialize if written else materialize)
+        # Views outlive the build, so they must not read its scratch tables.
+        views = Facts(sources, published=published)
+        names = [model.name for model in models]
+        return dict(zip(names, all_of(names)))
 
 
 def row_counts(built: Mapping[str, DataFrame]) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from deckmill.functions.text import CARD_KINDS
@@ -78,9 +80,11 @@ SUITES: dict[str, tuple[Check, ...]] = {
 }
 
 
-def check_layers(warehouse: Warehouse, *layers: str) -> DataFrame:
-    """The report of all checks declared for the given layers."""
-    checks = [check for layer in layers for check in SUITES[layer]]
+def check_layers(warehouse: Warehouse, *layers: str, more: Sequence[Check] = ()) -> DataFrame:
+    """The report of all checks declared for the given layers, and of `more`."""
+    checks = list(dict.fromkeys([*(check for layer in layers for check in SUITES[layer]), *more]))
+    if not checks:
+        raise ValueError("there is nothing to check")
     needed = dict.fromkeys(model for check in checks for model in check.models)
     return run_checks(warehouse.read(*needed), checks)
 

@@ -1,4 +1,4 @@
-"""Session settings that the jobs count on, and a way to run independent actions side by side."""
+"""Session settings that suit the jobs, and a way to run independent actions side by side."""
 
 from __future__ import annotations
 
@@ -12,17 +12,20 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# The command line starts its session with these. The library never changes a caller's session.
+RECOMMENDED_SETTINGS = {
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting where every partition of one side has measured small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Rows here compress well but cost much work, so even a small shuffle deserves all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 
-def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Give the session the default settings, except those that its owner has chosen."""
-    for key, value in DEFAULT_SETTINGS.items():
+def with_recommended_settings(spark: SparkSession) -> SparkSession:
+    """Give a session the recommended settings, except those that its owner has chosen."""
+    for key, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

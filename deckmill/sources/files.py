@@ -21,9 +21,19 @@ class Folder:
     def _child(self, name: str):
         return self._make_path(self._path, name)
 
-    def count(self, pattern: str) -> int:
-        """The number of entries whose names match a glob pattern."""
-        return len(self._files.globStatus(self._child(pattern)) or ())
+    def matching(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob pattern, in order."""
+        depth = pattern.count("/") + 1
+        paths = (entry.getPath().toString() for entry in self._glob(pattern))
+        return ["/".join(path.split("/")[-depth:]) for path in paths]
+
+    def last(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob pattern."""
+        found = self._glob(pattern)
+        return found[-1].getPath().getName() if found else None
+
+    def _glob(self, pattern: str):
+        return self._files.globStatus(self._child(pattern)) or ()
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))

@@ -1,12 +1,12 @@
 """From fetches of web pages to tournaments, standings, card lines and games.
 
-Pages are parsed where Spark puts them, one Arrow batch at a time. Callers narrow the pages down
-before `parse_pages`, because parsing costs far more than anything else here.
+HTML is never shuffled. Callers choose pages from a narrow index of the fetches, and `read_pages`
+parses those in the tasks that scan them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 from deckmill.functions.text import CARD_LINE, card_kind, card_name, card_quantity, printing_code
-from deckmill.operators.versions import latest
+from deckmill.operators.bloom import might_be_among
 from deckmill.session import ship_with_tasks
 from deckmill.sources import markup
 
@@ -42,19 +42,39 @@ _CONTENT = {
 ship_with_tasks(markup.__name__)
 
 
-def last_successes(fetches: DataFrame, html_of: Sequence[str]) -> DataFrame:
-    """Each address's last successful fetch. Only the kinds in `html_of` carry their HTML along."""
-    html = F.when(F.col("page_kind").isin(*html_of), F.col("html")).alias("html")
-    successes = fetches.where(SUCCEEDED).select("url", "page_kind", *FETCH_ORDER, html)
-    return latest(successes, ["url"], FETCH_ORDER)
+def index_fetches(fetches: DataFrame) -> DataFrame:
+    """One narrow row per address: its number of `fetches`, and whether one made it `available`.
 
+    `fetched_at`, `fetch_id`, `page_kind` and `status` are those of its usable page, which is its
+    last successful fetch, or else of its last fetch.
+    """
+    best = f"max(struct({SUCCEEDED} AS available, {', '.join(FETCH_ORDER)}, page_kind, status))"
+    index = fetches.groupBy("url").agg(F.expr("count(*) AS fetches"), F.expr(f"{best} AS best"))
+    return index.select("url", "fetches", "best.*")
 
-def usable_pages(fetches: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    """Each address's last successful fetch, if that is of one of `kinds`."""
-    return last_successes(fetches, kinds).where("html IS NOT NULL")
 
+def of_kind(index: DataFrame, *kinds: str) -> DataFrame:
+    return index.where(F.col("page_kind").isin(*kinds))
 
-def parse_pages(pages: DataFrame) -> DataFrame:
+
+def read_pages(fetches: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Parse the usable pages of some rows of the index, which is read several times.
+
+    The scan is narrowed to their kinds and their span of time, and by a Bloom filter to their ids.
+    A join after parsing drops the few other pages that get through.
+    """
+    usable = chosen.where("available")
+    count, kinds, *span = usable.selectExpr(
+        "count(*)", "collect_set(page_kind)", "string(min(fetched_at))", "string(max(fetched_at))"
+    ).first()
+    in_span = F.col("fetched_at").between(*(F.lit(at).cast("timestamp_ntz") for at in span))
+    likely = of_kind(fetches, *kinds).where(SUCCEEDED).where(in_span)
+    likely = likely.where(might_be_among(usable.select("fetch_id"), count))
+    parsed = _parse(likely.select("url", "page_kind", *FETCH_ORDER, "html"))
+    return parsed.join(usable.select("fetch_id"), "fetch_id", "left_semi")
+
+
+def _parse(pages: DataFrame) -> DataFrame:
     """Replace `html` by one content column per page kind, and add `reason` for rejected pages."""
     content, readers, parse = _CONTENT, markup.READERS, markup.parse
 
@@ -64,19 +84,17 @@ def parse_pages(pages: DataFrame) -> DataFrame:
             parsed = batch.drop_columns("html")
             for kind, reader in readers.items():
                 found = [
-                    reader(parse(html.as_py())) if page_kind == kind and html.is_valid else None
+                    reader(parse(html.as_py())) if page_kind == kind else None
                     for page_kind, html in zip(kinds, batch["html"])
                 ]
                 parsed = parsed.append_column(kind, pa.array(found, content[kind]))
             yield parsed
 
-    pages = pages.selectExpr("*", "html IS NOT NULL AS was_read")
     schema = StructType(
         [field for field in pages.schema if field.name != "html"]
         + [StructField(kind, from_arrow_type(content[kind])) for kind in readers]
     )
-    parsed = pages.mapInArrow(read, schema)
-    return parsed.withColumn("reason", F.when(F.col("was_read"), _rejection())).drop("was_read")
+    return pages.mapInArrow(read, schema).withColumn("reason", _rejection())
 
 
 def _rejection() -> Column:
@@ -124,7 +142,9 @@ def listed_tournaments(parsed: DataFrame, site: str = SITE) -> DataFrame:
 def standings_rows(parsed: DataFrame, site: str = SITE) -> DataFrame:
     """One record per player on each accepted standings page. Headers name cells by position."""
     tables = _accepted(parsed, "standings").select("url", *FETCH_ORDER, "standings.*")
-    rows = tables.selectExpr("*", "posexplode(rows) AS (position, cells)").selectExpr(
+    # One page can hold a large part of all players, so its rows are spread again.
+    spread = tables.selectExpr("*", "posexplode(rows) AS (position, cells)").drop("rows")
+    rows = spread.hint("rebalance", "url", "position").selectExpr(
         "url", *FETCH_ORDER, "position", "cells", "reverse(slice(headers, 1, size(cells))) AS named"
     )
 
@@ -184,22 +204,9 @@ def card_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
-def attempts(fetches: DataFrame) -> DataFrame:
-    """Per address: its `fetches`, whether one made it `available`, and the `last` of them."""
-    return fetches.groupBy("url").agg(
-        F.expr("count(*) AS fetches"),
-        F.expr(f"bool_or({SUCCEEDED}) AS available"),
-        F.expr(f"max(struct({', '.join(FETCH_ORDER)}, page_kind, status)) AS last"),
-    )
-
-
-def failed_pages(fetches: DataFrame, parsed: DataFrame) -> DataFrame:
-    """The addresses that were never fetched successfully or whose parsed page was rejected."""
-    rejected = parsed.where("reason IS NOT NULL").select("url", "page_kind", "reason")
-    judged = attempts(fetches).join(rejected, "url", "left")
+def failed_pages(chosen: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The `chosen` rows of the index that have no usable page, or whose page was rejected."""
+    judged = chosen.join(parsed.where("reason IS NOT NULL").select("url", "reason"), "url", "left")
     return judged.where("NOT available OR reason IS NOT NULL").selectExpr(
-        "url",
-        "coalesce(page_kind, last.page_kind) AS page_kind",
-        "coalesce(reason, 'unavailable') AS reason",
-        "fetches",
+        "url", "page_kind", "coalesce(reason, 'unavailable') AS reason", "fetches"
     )

@@ -1,8 +1,9 @@
 """Parquet tables that change together or not at all.
 
-A job writes new files beside the old ones and then adds one numbered commit file, which lists
-the files of every table. Readers follow the newest commit. So a job that stops half way leaves
-nothing visible, and nothing is ever overwritten or deleted.
+Spark writes each new version of a table, or of some of its partitions, to a new folder. One
+numbered commit file then points at the current folders, and readers follow the commit with the
+greatest number. So a job that stops half way leaves nothing visible, and nothing is ever
+overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -10,21 +11,17 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from deckmill.operators.joins import with_keys, without_keys
 from deckmill.sources.files import Folder, Scratch, new_folder
 
-# Once a table has this many files below this size, its next change gathers them.
-SMALL_FILE_COUNT = 64
-SMALL_FILE_BYTES = 8 << 20
+# Rows with this text column are written to one folder for each of its values.
+PARTITION = "_partition"
 
-_WRITE_PREFIX = "/data-"
-_FILE_NAME = f"substring_index(_metadata.file_path, '{_WRITE_PREFIX}', -1) AS file"
 _COMMIT_LOCK = threading.Lock()
 
 
@@ -43,19 +40,16 @@ class TableStore:
         self._newest = (0, {"tables": {}, "marks": {}})
 
     def _newest_commit(self) -> tuple[int, dict]:
-        number = self._commits.count("*.json")
-        if number != self._newest[0]:
-            self._newest = (number, json.loads(self._commits.read_text(f"{number:010}.json")))
+        name = self._commits.last("*.json")
+        if name and (number := int(name.removesuffix(".json"))) != self._newest[0]:
+            self._newest = (number, json.loads(self._commits.read_text(name)))
         return self._newest
 
-    def _scan(self, name: str, schema: StructType, paths: Sequence[str]) -> DataFrame:
-        if not paths:
+    def _scan(self, schema: StructType, folders: Collection[str]) -> DataFrame:
+        if not folders:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*[self._location(name, path) for path in paths])
-
-    def _location(self, name: str, path: str) -> str:
-        return f"{self.root}/{name}{_WRITE_PREFIX}{path}"
+        return reader.parquet(*[f"{self.root}/{folder}" for folder in folders])
 
     def names(self) -> list[str]:
         """The published tables."""
@@ -81,6 +75,19 @@ class TableStore:
             yield change
             change.commit()
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced versions and stopped jobs, which no table needs any more.
+
+        Their owner may remove them while no job is using the store.
+        """
+        tables = self._newest_commit()[1]["tables"].values()
+        used = {folder for table in tables for folder in table["folders"].values()}
+        partly_used = {folder.rpartition("/part=")[0] for folder in used}
+        root, found = Folder(self.spark, self.root), []
+        for written in root.matching("*/data-*") + root.matching("*/*/data-*"):
+            found += root.matching(f"{written}/part=*") if written in partly_used else [written]
+        return [f"{self.root}/{folder}" for folder in found if folder not in used]
+
 
 class Transaction:
     """Changes that are not published yet. It reads the store as it was, plus its own writes."""
@@ -95,21 +102,30 @@ class Transaction:
     def __contains__(self, name: str) -> bool:
         return name in self._changes["tables"] or name in self._start["tables"]
 
-    def _describe(self, name: str) -> tuple[StructType, list[str]]:
+    def _table(self, name: str) -> dict:
         if name not in self:
             raise KeyError(f"no table {name!r} in {self._store.root}")
-        table = self._changes["tables"].get(name) or self._start["tables"][name]
-        return StructType.fromJson(table["schema"]), table["paths"]
+        return self._changes["tables"].get(name) or self._start["tables"][name]
+
+    def folders(self, name: str) -> dict[str, str]:
+        """Where each partition of a table lies; an unpartitioned table is the one partition ""."""
+        return self._table(name)["folders"] if name in self else {}
 
     def read(self, name: str) -> DataFrame:
-        return self._store._scan(name, *self._describe(name))
+        return self.read_partitions(name).drop(PARTITION)
+
+    def read_partitions(self, name: str, chosen: Collection[str] | None = None) -> DataFrame:
+        """The rows of some partitions, or of all, with their `PARTITION`."""
+        table = self._table(name)
+        folders = [at for part, at in table["folders"].items() if chosen is None or part in chosen]
+        return self._store._scan(StructType.fromJson(table["schema"]), folders)
 
     def materialize(self, rows: DataFrame, purpose: str) -> DataFrame:
         """Compute rows once into a scratch table that goes when the transaction ends."""
         return self._scratch.enter_context(Scratch(self.spark, purpose)).hold(rows)
 
     def mark(self, name: str, default: int) -> int:
-        """A progress mark, such as a stream's last batch, that was committed with the tables."""
+        """A number, such as a stream's last batch, that was committed with the tables."""
         return self._start["marks"].get(name, default)
 
     def set_mark(self, name: str, value: int) -> None:
@@ -119,63 +135,40 @@ class Transaction:
         self,
         name: str,
         rows: DataFrame,
-        beside: Sequence[str] = (),
+        replacing: Collection[str] | None = None,
         hidden: Sequence[str] = (),
-        files_by: str | None = None,
+        comments: Mapping[str, str] | None = None,
     ) -> DataFrame:
-        """Make the table consist of `rows` and its files named in `beside`; return the former.
+        """Put `rows` in place of the whole table, or of the partitions named in `replacing`.
 
-        `hidden` columns are returned but are no part of the table. `files_by` gives each value
-        of a column files of its own, so that it can later be replaced alone.
+        Returns the rows as written. `hidden` columns are returned but are no part of the table, and
+        `comments` describe columns to its readers.
         """
-        path = uuid.uuid4().hex
-        writer = rows.write
-        if files_by:
-            writer = rows.selectExpr("*", f"{files_by} AS part").write.partitionBy("part")
-        writer.parquet(self._store._location(name, path))
-        visible = StructType([field for field in rows.schema if field.name not in hidden])
-        self._changes["tables"][name] = {"schema": visible.jsonValue(), "paths": [*beside, path]}
-        return self._store._scan(name, rows.schema, [path])
-
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, which need not exist yet, and return them as written."""
-        if name not in self:
-            return self.write(name, rows)
-        self._gather_small_files(name)
-        return self.write(name, rows, beside=self._describe(name)[1])
-
-    def split(self, name: str, keys: DataFrame, tidy: bool = True) -> tuple[DataFrame, list[str]]:
-        """The rows of the files that hold any of `keys`, and the names of all other files.
-
-        Rewriting the former `beside` the latter changes those keys without copying the table.
-        Only key columns are scanned and only file names are collected.
-        """
-        if tidy:
-            self._gather_small_files(name)
-        located = self.read(name).selectExpr(_FILE_NAME, *keys.columns)
-        return self._divide(name, _file_names(with_keys(located, keys)))
-
-    def _divide(self, name: str, chosen: set[str]) -> tuple[DataFrame, list[str]]:
-        files = {path.rpartition(_WRITE_PREFIX)[2] for path in self.read(name).inputFiles()}
-        schema, _ = self._describe(name)
-        return self._store._scan(name, schema, sorted(chosen)), sorted(files - chosen)
-
-    def _gather_small_files(self, name: str) -> None:
-        if len(self._describe(name)[1]) >= SMALL_FILE_COUNT:
-            small = self.read(name).where(f"_metadata.file_size < {SMALL_FILE_BYTES}")
-            if len(chosen := _file_names(small.selectExpr(_FILE_NAME))) >= SMALL_FILE_COUNT:
-                rows, others = self._divide(name, chosen)
-                self.write(name, rows.hint("rebalance"), beside=others)
-
-    def replace(
-        self, name: str, keys: DataFrame, rows: DataFrame, files_by: str | None = None
-    ) -> None:
-        """Take out the rows with any of `keys` and put `rows` in. The table need not exist."""
-        others: list[str] = []
-        if name in self:
-            touched, others = self.split(name, keys, tidy=files_by is None)
-            rows = without_keys(touched, keys).unionByName(rows)
-        self.write(name, rows, beside=others, files_by=files_by)
+        folder = f"{name}/data-{uuid.uuid4().hex}"
+        location = f"{self._store.root}/{folder}"
+        if PARTITION in rows.columns:
+            rows.withColumn("part", rows[PARTITION]).write.partitionBy("part").parquet(location)
+            parts = Folder(self.spark, location).matching("part=*")
+            written = {part.removeprefix("part="): f"{folder}/{part}" for part in parts}
+        else:
+            rows.write.parquet(location)
+            written = {"": folder}
+
+        before = {} if replacing is None else self.folders(name)
+        kept = {part: at for part, at in before.items() if part not in replacing}
+        if kept.keys() & written.keys():
+            raise ValueError(f"rows for {name} lie in partitions that are not being replaced")
+        schema = rows.schema.jsonValue()
+        schema["fields"] = [field for field in schema["fields"] if field["name"] not in hidden]
+        for field in schema["fields"]:
+            if comments and field["name"] in comments:
+                field["metadata"] = {"comment": comments[field["name"]]}
+        self._changes["tables"][name] = {"schema": schema, "folders": kept | written}
+        return self._store._scan(rows.schema, [folder])
+
+    def alias(self, name: str, other_name: str) -> None:
+        """Keep the table as it is now readable under another name. No data is copied."""
+        self._changes["tables"][other_name] = self._table(name)
 
     def commit(self) -> None:
         """Publish the changes. Jobs that changed other tables in the meantime do not conflict."""
@@ -192,10 +185,6 @@ class Transaction:
                 raise ConcurrentWriteError("another job committed at the same moment")
 
 
-def _file_names(located: DataFrame) -> set[str]:
-    return {row.file for row in located.select("file").distinct().collect()}
-
-
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions they enter."""
     return spark.createDataFrame([], schema).where("false")

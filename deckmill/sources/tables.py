@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deckmill.operators.joins import hot_key_join
 from deckmill.operators.versions import latest
-from deckmill.session import apply_defaults
-from deckmill.sources.schemas import LOAD_ORDER, SCHEMAS, RawTable
+from deckmill.sources.schemas import CARD_LINES, DECKS, LOAD_ORDER, SCHEMAS, RawTable
 from deckmill.sources.store import TableStore, Transaction
 
+RAW = "raw"
+
 
 def raw_name(table: str) -> str:
     """The name under which a store holds its version of an input table."""
-    return f"raw/{table}"
+    return f"{RAW}/{table}"
 
 
 @dataclass(frozen=True)
@@ -23,17 +24,15 @@ class SourceTables:
     """Reads `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema.
 
     The data folder is never written. Ingestion puts merged tables into a store, and where `store`
-    has its own version of a table, that one is read instead. `narrow` can leave whole keys out of
-    a raw table before its current rows are chosen.
+    has its own version of a table in `layer`, that one is read instead. `only` can hold the
+    addresses of the tournaments whose current rows and card lines are wanted.
     """
 
     spark: SparkSession
     data_dir: str
     store: TableStore | Transaction | None = None
-    narrow: Callable[[DataFrame, RawTable], DataFrame] = lambda rows, table: rows
-
-    def __post_init__(self) -> None:
-        apply_defaults(self.spark)
+    layer: str = RAW
+    only: DataFrame | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, store_dir: str | None = None) -> SourceTables:
@@ -41,12 +40,15 @@ class SourceTables:
         snapshot = Transaction(TableStore(spark, store_dir)) if store_dir else None
         return cls(spark, data_dir, snapshot)
 
+    def stored_name(self, name: str) -> str:
+        return f"{self.layer}/{name}"
+
     def _is_in_store(self, name: str) -> bool:
-        return self.store is not None and raw_name(name) in self.store
+        return self.store is not None and self.stored_name(name) in self.store
 
     def __getitem__(self, name: str) -> DataFrame:
         if self._is_in_store(name):
-            return self.store.read(raw_name(name))
+            return self.store.read(self.stored_name(name))
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
 
     def current(self, table: RawTable) -> DataFrame:
@@ -54,9 +56,19 @@ class SourceTables:
 
         A merged table has no other rows, so reading one needs no shuffle.
         """
-        rows = self.narrow(self[table.name], table)
+        rows = self[table.name]
+        if self.only is not None:
+            address = table.tournament
+            rows = hot_key_join(rows, self.only.toDF(address), [address], "left_semi")
         return rows if self._is_in_store(table.name) else latest(rows, table.keys, LOAD_ORDER)
 
+    def card_lines(self) -> DataFrame:
+        """The card lines of all current decks, and perhaps of others."""
+        if self.only is None:
+            return self[CARD_LINES]
+        decks = self.current(DECKS).selectExpr("row_id AS parent_id")
+        return self[CARD_LINES].join(decks, "parent_id", "left_semi")
+
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The table's files in the data folder as a stream, including those that arrive later."""
         reader = self.spark.readStream.schema(SCHEMAS[name])

@@ -13,12 +13,12 @@ from deckmill.session import run_together
 from deckmill.sources.load_files import parse_lines, valid_records
 from deckmill.sources.schemas import DECKS
 from deckmill.sources.store import Transaction
-from deckmill.streaming.sinks import add_counts, supersede
+from deckmill.streaming.state import StateTable, add_counts
 
 CARD_USAGE = "live/card_usage"
 REJECTED_DECK_LINES = "rejects/streamed_deck_lines"
 
-_COUNTED_DECKS = "state/usage_decks"
+_COUNTED_DECKS = StateTable("state/usage_decks", *DECKS.keys)
 
 
 def update_card_usage(change: Transaction, batch: DataFrame) -> None:
@@ -28,7 +28,7 @@ def update_card_usage(change: Transaction, batch: DataFrame) -> None:
     def count() -> None:
         arrived = latest(valid_records(parsed, DECKS), DECKS.keys, LINE_ORDER)
         versions = arrived.select(*DECKS.keys, *LINE_ORDER, "decklist")
-        changed = supersede(change, _COUNTED_DECKS, DECKS.keys, LINE_ORDER, versions)
+        changed = _COUNTED_DECKS.supersede(change, DECKS.keys, LINE_ORDER, versions)
         deltas = (
             changed.selectExpr("line_id", "sign", "inline(decklist)")
             .groupBy("line_id", "sign", *card_identity())

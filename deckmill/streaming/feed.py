@@ -5,24 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckmill.operators.joins import with_keys
 from deckmill.operators.versions import latest
 from deckmill.session import run_together
 from deckmill.sources import pages
 from deckmill.sources.pages import FETCH_ORDER, RETRYABLE_STATUSES, SUCCEEDED
 from deckmill.sources.schemas import MATCHES
 from deckmill.sources.store import Transaction
+from deckmill.streaming.state import StateTable
 
 FETCH_HEALTH = "live/fetch_health"
 PAGE_MATCHES = "live/page_matches"
 REJECTED_PAGES = "rejects/streamed_pages"
 
-_VERSIONS = "state/page_versions"
-_ENTRIES = "state/page_entries"
-_GAMES = "state/page_games"
 _PLAYER = ["tournament", "p1"]
 
 
+def _by_address(name: str, url: str) -> StateTable:
+    """The addresses of a tournament's pages start alike, so they share their buckets."""
+    return StateTable(name, f"substring_index({url}, '/', 5)", url)
+
+
+_HEALTH = StateTable(FETCH_HEALTH, "trunc(date(hour_start), 'month')")
+_VERSIONS = _by_address("state/page_versions", "url")
+_REJECTS = _by_address(REJECTED_PAGES, "url")
+_GAMES = _by_address("state/page_games", "history_url")
+# The standings rows are kept twice, to be found by their page and by the page that they link to.
+_ENTRIES = _by_address("state/page_entries", "tournament")
+_LINKS = _by_address("state/page_links", "history_url")
+_MATCHES = StateTable(PAGE_MATCHES, *_PLAYER)
+
+
 def hourly_health(fetches: DataFrame) -> DataFrame:
     """Fetches by clock hour, page kind and outcome.
 
@@ -48,7 +60,7 @@ def store_health(change: Transaction, updated_hours: DataFrame) -> None:
     """Replace the stored counts of the hours that a batch changed."""
     if FETCH_HEALTH in change:
         updated_hours = change.materialize(updated_hours, "hours")
-    change.replace(FETCH_HEALTH, updated_hours.select("hour_start", "page_kind"), updated_hours)
+    _HEALTH.replace(change, updated_hours.select("hour_start", "page_kind"), updated_hours)
 
 
 def ingest_pages(change: Transaction, batch: DataFrame) -> None:
@@ -57,9 +69,10 @@ def ingest_pages(change: Transaction, batch: DataFrame) -> None:
     The rows of each address's newest page are stored. When a page is replaced, the players it
     named, before or now, get their match rows made anew from those stored rows.
     """
-    newer = _newer_pages(change, batch)
-    parsed = change.materialize(pages.parse_pages(newer), "pages")
-    urls = parsed.select("url")
+    newer = change.materialize(_newer_pages(change, batch), "fetches")
+    parsed = pages.read_pages(batch, pages.of_kind(newer, "standings", "history"))
+    parsed = change.materialize(parsed, "pages")
+    urls = newer.select("url")
     entries = pages.standings_rows(parsed).selectExpr(
         "tournament_link AS tournament",
         "name AS p1",
@@ -68,32 +81,33 @@ def ingest_pages(change: Transaction, batch: DataFrame) -> None:
     )
     games = pages.history_rows(parsed).drop(*FETCH_ORDER)
     rejected = parsed.where("reason IS NOT NULL").select("url", "page_kind", "fetch_id", "reason")
-    former = change.read(_ENTRIES) if _ENTRIES in change else None
+    affected = entries = change.materialize(entries, "entries")
+    if _ENTRIES.name in change:
+        former = _ENTRIES.look_up(change, urls.toDF("tournament"))
+        linking = _LINKS.look_up(change, urls.toDF("history_url"))
+        affected = change.materialize(entries.union(former).union(linking), "entries")
+    links = affected.join(urls.toDF("tournament"), "tournament", "left_semi")
     run_together(
         change.spark,
-        lambda: change.replace(_VERSIONS, urls, parsed.select("url", *FETCH_ORDER)),
-        lambda: change.replace(REJECTED_PAGES, urls, rejected),
-        lambda: change.replace(_ENTRIES, urls.toDF("tournament"), entries),
-        lambda: change.replace(_GAMES, urls.toDF("history_url"), games),
+        lambda: _VERSIONS.replace(change, urls, newer.select("url", *FETCH_ORDER)),
+        lambda: _REJECTS.replace(change, urls, rejected),
+        lambda: _GAMES.replace(change, urls.toDF("history_url"), games),
+        lambda: _ENTRIES.replace(change, urls.toDF("tournament"), entries),
+        lambda: _LINKS.replace(change, links.select("tournament", "history_url"), entries),
     )
-    current = change.read(_ENTRIES)
-    players = entries.select(*_PLAYER)
-    if former is not None:
-        for link in ("tournament", "history_url"):
-            players = players.union(with_keys(former, urls.toDF(link)).select(*_PLAYER))
-        players = change.materialize(players.distinct(), "players")
-        current = with_keys(current, players)
-    paired = current.join(change.read(_GAMES), "history_url")
+    players = affected.select(*_PLAYER)
+    current = change.materialize(_ENTRIES.look_up(change, players), "entries")
+    paired = current.join(_GAMES.look_up(change, current.select("history_url")), "history_url")
     rows = latest(paired, MATCHES.keys, ["entry_no", "row_no"]).select(*MATCHES.fields)
-    change.replace(PAGE_MATCHES, players, rows)
+    _MATCHES.replace(change, players, rows)
 
 
 def _newer_pages(change: Transaction, batch: DataFrame) -> DataFrame:
-    """The batch's pages that outdate the stored ones. Other kinds come without their HTML."""
-    arrived = pages.last_successes(batch, ["standings", "history"])
-    if _VERSIONS not in change:
+    """The index of the batch's usable pages, of any kind, that outdate the stored ones."""
+    arrived = pages.index_fetches(batch).where("available")
+    if _VERSIONS.name not in change:
         return arrived
     version = f"struct({', '.join(FETCH_ORDER)})"
-    known = with_keys(change.read(_VERSIONS), batch.select("url").distinct())
+    known = _VERSIONS.look_up(change, batch.select("url"))
     compared = arrived.join(known.selectExpr("url", f"{version} AS known"), "url", "left")
     return compared.where(f"known IS NULL OR {version} > known").drop("known")

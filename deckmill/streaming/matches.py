@@ -11,8 +11,8 @@ from deckmill.operators.versions import latest
 from deckmill.plans.facts import ENTRY, pair_with_decks
 from deckmill.plans.marts import UNKNOWN_OPPONENT
 from deckmill.sources.schemas import LOAD_ORDER, MATCHES
-from deckmill.sources.store import Transaction
-from deckmill.streaming.sinks import add_counts, fold_into, supersede
+from deckmill.sources.store import PARTITION, Transaction
+from deckmill.streaming.state import StateTable, add_counts
 
 CURRENT_SIDES = "live/match_sides"
 MATCHUP_MATRIX = "live/matchup_matrix"
@@ -21,8 +21,10 @@ CONFLICT_ALERTS = "live/result_conflicts"
 # Two reports of a game are compared only if they were loaded at most this far apart.
 PAIRING_DAYS = 7
 
-_COUNTED_SIDES = "state/matrix_sides"
-_REPORTS = "state/game_reports"
+_SIDES = StateTable(CURRENT_SIDES, "tournament", "p1")
+_COUNTED_SIDES = StateTable("state/matrix_sides", *ENTRY)
+_REPORTS = StateTable("state/game_reports", "tournament", "player_a")
+_ALERTS = StateTable(CONFLICT_ALERTS, "tournament", "player_a")
 _CELL = ["set_name", "p1_archetype", "p2_archetype"]
 _GAME = ["tournament", "round", "player_a", "player_b"]
 
@@ -32,17 +34,17 @@ def upsert_sides(change: Transaction, batch: DataFrame) -> None:
     keys = MATCHES.keys
 
     def fold(rows: DataFrame) -> DataFrame:
-        folded = rows.groupBy(F.hash(*keys), *keys).agg(
+        folded = rows.groupBy(F.hash(*keys), *keys, PARTITION).agg(
             F.expr("max(struct(load_id, row_id, p2, result)) AS newest"),
             F.expr("sum(versions) AS versions"),
             F.expr("min(first_loaded_at) AS first_loaded_at"),
         )
-        return folded.select(*keys, "newest.*", "versions", "first_loaded_at")
+        return folded.select(*keys, "newest.*", "versions", "first_loaded_at", PARTITION)
 
     arrived = batch.selectExpr(
         *MATCHES.fields, *LOAD_ORDER, "1L AS versions", "loaded_at AS first_loaded_at"
     )
-    fold_into(change, CURRENT_SIDES, keys, arrived, fold)
+    _SIDES.add(change, arrived, fold)
 
 
 def update_matrix(change: Transaction, batch: DataFrame, decks: DataFrame) -> None:
@@ -54,6 +56,8 @@ def update_matrix(change: Transaction, batch: DataFrame, decks: DataFrame) -> No
     sides = latest(batch, MATCHES.keys, LOAD_ORDER).withColumnsRenamed(
         {"tournament": "tournament_url", "p1": "player_name", "p2": "opponent_name"}
     )
+    named = batch.selectExpr("tournament AS tournament_url").distinct()
+    decks = hot_key_join(decks, named, ["tournament_url"], "left_semi")
     keys = [*ENTRY, "round"]
     placed = pair_with_decks(sides, decks, decks).selectExpr(
         *keys,
@@ -63,32 +67,29 @@ def update_matrix(change: Transaction, batch: DataFrame, decks: DataFrame) -> No
         f"coalesce(opponent_archetype, '{UNKNOWN_OPPONENT}') AS p2_archetype",
         "result",
     )
-    changed = supersede(change, _COUNTED_SIDES, keys, LOAD_ORDER, placed)
+    changed = _COUNTED_SIDES.supersede(change, keys, LOAD_ORDER, placed)
     deltas = changed.groupBy(*_CELL).agg(*outcome_counts(weight="sign"))
     add_counts(change, MATCHUP_MATRIX, _CELL, deltas, present_if="total_matches")
 
 
 def raise_conflicts(change: Transaction, batch: DataFrame) -> None:
     """Append an alert for each pair of disagreeing reports that this batch completes."""
-    earlier = change.read(_REPORTS) if _REPORTS in change else None
-    arrived = change.append(
-        _REPORTS,
-        batch.where("p1 <> p2").selectExpr(
-            "tournament",
-            "round",
-            "least(p1, p2) AS player_a",
-            "greatest(p1, p2) AS player_b",
-            "p1 < p2 AS by_a",
-            "row_id",
-            "loaded_at",
-            "result",
-        ),
+    arrived = batch.where("p1 <> p2").selectExpr(
+        "tournament",
+        "round",
+        "least(p1, p2) AS player_a",
+        "greatest(p1, p2) AS player_b",
+        "p1 < p2 AS by_a",
+        "row_id",
+        "loaded_at",
+        "result",
+    )
+    earlier, _ = _REPORTS.add(change, arrived)
+    related = hot_key_join(earlier, arrived.select(*_GAME).distinct(), _GAME, "left_semi")
+    reports = arrived.selectExpr("*", "true AS is_new").unionByName(
+        related.selectExpr(*arrived.columns, "false AS is_new")
     )
-    reports = arrived.selectExpr("*", "true AS is_new")
-    if earlier is not None:
-        related = hot_key_join(earlier, arrived.select(*_GAME).distinct(), _GAME, "left_semi")
-        reports = reports.unionByName(related.selectExpr("*", "false AS is_new"))
-    change.append(CONFLICT_ALERTS, _conflicts(change, reports))
+    _ALERTS.add(change, change.materialize(_conflicts(change, reports), "alerts"))
 
 
 def _conflicts(change: Transaction, reports: DataFrame) -> DataFrame:

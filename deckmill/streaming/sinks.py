@@ -1,20 +1,12 @@
-"""Exactly-once plumbing between a stream and the tables of a store.
-
-Rows may be months late and still count, so no watermark could ever release keyed state. The jobs
-therefore keep what grows with the data in stored tables rather than in executor memory, and
-each batch rewrites only the files that hold its keys.
-"""
+"""Exactly-once plumbing between a stream and the tables of a store."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from deckmill.functions.rates import sums
-from deckmill.operators.joins import with_keys
-from deckmill.operators.versions import latest
 from deckmill.sources.store import TableStore, Transaction
 
 ApplyBatch = Callable[[Transaction, DataFrame], None]
@@ -47,48 +39,3 @@ def start_stream(
         .trigger(**trigger)
         .start()
     )
-
-
-def fold_into(
-    change: Transaction,
-    table: str,
-    keys: Sequence[str],
-    rows: DataFrame,
-    fold: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Fold new rows and the stored rows of their keys into one row per key."""
-    others: list[str] = []
-    if table in change:
-        stored, others = change.split(table, rows.select(*keys).distinct())
-        rows = stored.unionByName(rows)
-    change.write(table, fold(rows), beside=others)
-
-
-def add_counts(
-    change: Transaction, table: str, keys: Sequence[str], deltas: DataFrame, present_if: str
-) -> None:
-    """Add signed counts to a table of totals. A key whose `present_if` count reaches 0 goes."""
-    counts = [column for column in deltas.columns if column not in keys]
-
-    def total(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*sums(*counts)).where(f"{present_if} <> 0")
-
-    fold_into(change, table, keys, deltas, total)
-
-
-def supersede(
-    change: Transaction, table: str, keys: Sequence[str], order: Sequence[str], rows: DataFrame
-) -> DataFrame:
-    """Keep the greatest version of each key, given at most one new row per key.
-
-    Returns what that changed: the rows now current for these keys with `sign` 1, and those
-    current before with `sign` -1. A late, older version leaves a pair that cancels out.
-    """
-    if table not in change:
-        return change.write(table, rows).selectExpr("*", "1 AS sign")
-    rows = change.materialize(rows, "batch")
-    arrived = rows.select(*keys)
-    stored, others = change.split(table, arrived)
-    written = change.write(table, latest(stored.unionByName(rows), keys, order), beside=others)
-    signed = written.selectExpr("*", "1 AS sign").unionByName(stored.selectExpr("*", "-1 AS sign"))
-    return with_keys(signed, arrived)

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from deckmill.session import RECOMMENDED_SETTINGS
 from deckmill.sources.schemas import SCHEMAS
 from deckmill.sources.store import TableStore
 from tests.odd_tables import odd_tables
@@ -16,6 +17,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config(map=RECOMMENDED_SETTINGS)
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -5,14 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import json
 from collections import Counter
+from unittest import mock
 
 import pytest
 
-from deckmill.ingestion import crawl, jobs, loads, merge
+from deckmill.ingestion import crawl, jobs, loads
 from deckmill.ingestion.refresh import MONTHLY_MART
+from deckmill.plans import facts
 from deckmill.plans import jobs as plans
+from deckmill.plans.facts import Facts
 from deckmill.sources.schemas import CARD_LINES, DECKS, MATCHES, RAW_TABLES, TOURNAMENTS
-from deckmill.sources.store import TableStore
+from deckmill.sources.store import TableStore, Transaction
 from deckmill.sources.tables import SourceTables, raw_name
 from tests.crawl_by_hand import Crawl
 from tests.odd_tables import odd_tables, page
@@ -21,7 +24,6 @@ from tests.support import (
     add_file,
     assert_rows,
     read_table,
-    settings,
     stopping,
     twin_rows,
     write_tables,
@@ -171,10 +173,46 @@ def test_nested_decks_keep_their_empty_lists(spark, odd_dir, store):
     assert not decks.join(lines, "line_id", "left_anti").isEmpty()
 
 
-def test_only_touched_months_are_rewritten(spark, store, tmp_path):
+def deliver(data_dir, *lines) -> None:
+    """Add load lines, each given as its id, its load, its table and its record."""
+    rows = [(line, load, AT, table.name, json.dumps(record)) for line, load, table, record in lines]
+    add_file(data_dir, "load_lines", rows)
+
+
+def test_late_lines_and_older_loads_end_as_if_they_had_come_on_time(spark, store, tmp_path):
+    def named(page, name):
+        return {"tournament_page": page, "data_name": name}
+
+    data_dir = write_tables(tmp_path, tournaments=[])
+    deliver(data_dir, (10, 5, TOURNAMENTS, named("a", "new")))
+    jobs.resume_interrupted_loads(spark, data_dir, store.root)
+    deliver(data_dir, (11, 5, TOURNAMENTS, named("b", "late")))
+    deliver(data_dir, (12, 4, TOURNAMENTS, named("a", "old")))
+    ledger = jobs.resume_interrupted_loads(spark, data_dir, store.root)
+    assert_rows(ledger, [(4, "tournaments", 1, 0, 1, 0), (5, "tournaments", 2, 0, 1, 1)])
+    merged = store.read("raw/tournaments").select("tournament_page", "data_name")
+    assert_rows(merged, [("a", "new"), ("b", "late")])
+
+
+def test_lines_in_any_order_of_delivery_give_the_same_tables(spark, odd_dir, store, tmp_path):
+    straight = TableStore(spark, str(tmp_path / "straight"))
+    jobs.resume_interrupted_loads(spark, odd_dir, straight.root)
+    tables = odd_tables()
+    lines = tables.pop("load_lines")
+    data_dir = write_tables(tmp_path, **tables)
+    for part in (1, 0):
+        add_file(data_dir, "load_lines", lines[part::2])
+        ledger = jobs.resume_interrupted_loads(spark, data_dir, store.root)
+    assert_rows(ledger, twin_rows("resume_interrupted_loads", odd_dir))
+    assert_rows(store.read(loads.REJECTED_LINES), twin_rows("load_line_rejects", odd_dir))
+    piecemeal, unbroken = (SourceTables(spark, odd_dir, each) for each in (store, straight))
+    assert contents(piecemeal) == contents(unbroken)
+
+
+@pytest.fixture
+def three_months(spark, store, tmp_path):
+    """One lost game in each of three months, and their monthly mart in the store."""
     dates = {"moved": "2025-01-10", "quiet": "2025-02-10", "corrected": "2025-03-10"}
-    moved = {"tournament_page": "moved", "data_date": "2025-04-01"}
-    corrected = {"tournament": "corrected", "Round": 1, "P1": "ann", "P2": "", "Result": "WIN"}
     data_dir = write_tables(
         tmp_path,
         tournaments=[(n, 9, AT, *dated, *[None] * 6) for n, dated in enumerate(dates.items())],
@@ -183,19 +221,75 @@ def test_only_touched_months_are_rewritten(spark, store, tmp_path):
         participant_matches=[
             (n, 9, AT, url, "1", "ann", "", "LOSS") for n, url in enumerate(dates)
         ],
-        archetype_rules=[(1, "Key", None, "Keyed", "plain")],
-        load_lines=[
-            (1, 1, AT, TOURNAMENTS.name, json.dumps(moved)),
-            (2, 1, AT, MATCHES.name, json.dumps(corrected)),
-        ],
+        archetype_rules=[(1, "Key", None, "Keyed", "plain"), (2, "Lock", None, "Locked", "plain")],
     )
     plans.mart_monthly_meta_shifts(spark, data_dir, store.root)
+    return data_dir
+
+
+MOVED = {"tournament_page": "moved", "data_date": "2025-04-01"}
+
+
+def test_only_touched_months_are_classified_and_rewritten(spark, store, three_months):
+    corrected = {"tournament": "corrected", "Round": 1, "P1": "ann", "P2": "", "Result": "WIN"}
+    deliver(three_months, (1, 1, TOURNAMENTS, MOVED), (2, 1, MATCHES, corrected))
     files = set(store.read(MONTHLY_MART.table).inputFiles())
-    for _ in range(2):
-        mart = jobs.refresh_changed_months(spark, data_dir, store.root)
-        assert_rows(mart.selectExpr("month(tournament_month)", "wins"), [(2, 0), (3, 1), (4, 0)])
-        (untouched,) = files & set(mart.inputFiles())
-        assert "2025-02-01" in untouched
+    classify, classified = facts.classify, []
+
+    def watched(lines, rules):
+        classified.extend(line.deck_id for line in lines.collect())
+        return classify(lines, rules)
+
+    with mock.patch.object(facts, "classify", watched):
+        jobs.refresh_changed_months(spark, three_months, store.root)
+    assert sorted(classified) == [0, 2]
+    # With nothing new, a refresh writes nothing.
+    with mock.patch.object(Transaction, "write", side_effect=Stop):
+        mart = jobs.refresh_changed_months(spark, three_months, store.root)
+    assert_rows(mart.selectExpr("month(tournament_month)", "wins"), [(2, 0), (3, 1), (4, 0)])
+    (untouched,) = files & set(mart.inputFiles())
+    assert "2025-02-01" in untouched
+
+
+def test_a_refresh_sees_what_other_jobs_changed(spark, store, three_months, tmp_path):
+    def assert_refreshed(expected):
+        mart = jobs.refresh_changed_months(spark, three_months, store.root)
+        assert_rows(mart.selectExpr("month(tournament_month)", "archetype"), expected)
+        afresh = MONTHLY_MART.define(Facts.open(spark, three_months, store.root))
+        assert_rows(mart, afresh.collect())
+
+    def deck(card):
+        cards = [{"name": card, "quantity": 1, "kind": "trainer"}]
+        return {"tournament": "corrected", "player": "ann", "decklist": cards}
+
+    deliver(three_months, (1, 1, TOURNAMENTS, MOVED), (2, 1, DECKS, deck("Key")))
+    jobs.resume_interrupted_loads(spark, three_months, store.root)
+    assert_refreshed([(2, "Keyed"), (3, "Keyed"), (4, "Keyed")])
+
+    # A crawl moves a tournament, and a late line of the same load changes only a deck's cards.
+    listing = page("<table><tr><tr data-date='2025-05-05'><td><a href='quiet'>x</a></table>")
+    add_file(three_months, "site_pages", [(1, "list", "listing", AT, 200, listing)])
+    jobs.ingest_month(spark, three_months, store.root, month="2025-05", site="")
+    deliver(three_months, (3, 1, DECKS, deck("Lock")))
+    assert_refreshed([(3, "Locked"), (4, "Keyed"), (5, "Keyed")])
+
+    (tmp_path / "rules.csv").write_text("first,second,name,variant\nKey,,Renamed,plain")
+    jobs.load_rule_file(spark, three_months, store.root, path=str(tmp_path / "rules.csv"))
+    assert_refreshed([(4, "Renamed"), (5, "Renamed")])
+
+
+def test_each_month_keeps_its_own_report_of_failed_pages(spark, store, tmp_path):
+    listing = page("<table><tr><tr data-date='2026-01-05'><td><a href='linked'>x</a></table>")
+    fetches = [
+        (1, "list", "listing", AT, 200, listing),
+        (2, "linked", "standings", AT, 503, None),
+        (3, "unlinked", "standings", AT, 503, None),
+    ]
+    data_dir = write_tables(tmp_path, tournaments=[], site_pages=fetches)
+    for month in ("2026-01", "2026-02"):
+        jobs.ingest_month(spark, data_dir, store.root, month=month, site="")
+        failed = store.read(crawl.FAILED_PAGES).select("url", "reason", "month")
+        assert_rows(failed, [("linked", "unavailable", dt.date(2026, 1, 1))])
 
 
 def test_lookup_files_set_invalid_lines_aside_and_feed_later_builds(spark, odd_dir, store):
@@ -238,19 +332,15 @@ def test_the_last_line_of_the_last_json_file_wins(spark, store, tmp_path):
     assert_rows(store.read(loads.REJECTED_LINES).select("reason", "line"), [("bad_json", "{cut")])
 
 
-def test_a_large_table_is_laid_out_so_that_a_reload_rewrites_little(
-    spark, store, tmp_path, monkeypatch
-):
-    monkeypatch.setattr(merge, "LAYOUT_FROM_BYTES", 0)
-    stored = [(n, n % 40, AT, f"cup {n}", *[None] * 7) for n in range(2000)]
+def test_a_reload_rewrites_only_the_months_that_lose_or_gain_rows(spark, store, tmp_path):
+    loaded = [dt.datetime(2025, month, 1) for month in range(1, 13)]
+    stored = [(n, n % 12, loaded[n % 12], f"cup {n}", *[None] * 7) for n in range(600)]
     data_dir = write_tables(tmp_path, tournaments=stored, load_lines=[])
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        jobs.merge_tournaments(spark, data_dir, store.root)
-    files = set(store.read("raw/tournaments").inputFiles())
-    reloaded = [json.dumps({"tournament_page": row[3]}) for row in stored if row[1] == 39]
-    lines = [(number, 40, AT, "tournaments", line) for number, line in enumerate(reloaded)]
-    add_file(data_dir, "load_lines", lines)
+    jobs.merge_tournaments(spark, data_dir, store.root)
+    before = Transaction(store).folders("raw/tournaments").items()
+    reloaded = [{"tournament_page": row[3]} for row in stored if row[1] == 11]
+    deliver(data_dir, *((n, 40, TOURNAMENTS, record) for n, record in enumerate(reloaded)))
     merged = jobs.merge_tournaments(spark, data_dir, store.root)
-    assert_rows(merged.groupBy("origin").count(), [("kept", 1950), ("replaced", 50)])
-    assert len(files) > 4
-    assert len(files - set(store.read("raw/tournaments").inputFiles())) == 1
+    assert_rows(merged.groupBy("origin").count(), [("kept", 550), ("replaced", 50)])
+    after = Transaction(store).folders("raw/tournaments").items()
+    assert {month for month, _ in before ^ after} == {"2025-12-01", "2026-01-01"}

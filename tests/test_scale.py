@@ -3,21 +3,30 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
+from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 
 from deckmill.analysis.jobs import deck_families
 from deckmill.ingestion.jobs import merge_decks, merge_matches
-from deckmill.operators import joins, sizing
+from deckmill.operators import joins
+from deckmill.operators.bloom import might_be_among
 from deckmill.operators.versions import latest
 from deckmill.plans.facts import Facts
 from deckmill.plans.warehouse import CONSUMPTION, Warehouse, models_of
-from deckmill.session import apply_defaults
+from deckmill.session import RECOMMENDED_SETTINGS
+from deckmill.sources import pages
+from deckmill.sources.files import Scratch
+from deckmill.sources.store import Transaction
+from deckmill.sources.tables import SourceTables
 from tests.support import assert_rows, executed_plan, settings, twin_rows
 
-# Nothing is small enough to broadcast, and a partition of a few kilobytes counts as large.
+# Nothing is small enough to broadcast or hash, and a partition of a few kilobytes counts as large.
 LIKE_A_LARGE_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "0",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
     "spark.sql.shuffle.partitions": "32",
@@ -27,7 +36,7 @@ LIKE_A_LARGE_CLUSTER = {
 @pytest.fixture
 def lopsided(spark):
     """A third of the rows have key 0."""
-    rows = apply_defaults(spark).range(0, 90_000, 1, 8)
+    rows = spark.range(0, 90_000, 1, 8)
     return rows.selectExpr("if(id % 3 = 0, 0, id % 1000) AS k", "id", "md5(string(id)) AS text")
 
 
@@ -38,9 +47,47 @@ def test_a_hot_key_is_split_even_against_a_freshly_grouped_lookup(spark, lopside
         assert "skew=true" in executed_plan(joins.hot_key_join(lopsided, totals, ["k"], "left"))
 
 
-def test_a_hot_key_is_noticed(lopsided):
-    assert sizing.has_hot_key(lopsided, ["k"])
-    assert not sizing.has_hot_key(lopsided.where("k > 0"), ["k"])
+def test_a_deck_with_a_third_of_all_lines_is_split(spark, lopsided):
+    facts = Facts(SourceTables(spark, "unused"))
+    facts.card_lines = lopsided.selectExpr("k AS deck_id", "text AS card_name", "1 AS quantity")
+    with settings(spark, LIKE_A_LARGE_CLUSTER):
+        summed = facts.sum_lines(spark.range(1000).toDF("deck_id"), ["card_name"])
+        assert "skew=true" in executed_plan(summed)
+
+
+def test_html_is_never_shuffled(spark, odd_dir):
+    fetches = SourceTables(spark, odd_dir)["site_pages"]
+    with settings(spark, LIKE_A_LARGE_CLUSTER):
+        parsed = pages.read_pages(fetches, pages.of_kind(pages.index_fetches(fetches), "decklist"))
+        plan = spark._jvm.PythonSQLUtils.explainString(parsed._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert shuffled and not any("html" in columns for columns in shuffled)
+    assert "EqualTo(page_kind,decklist)" in plan
+
+
+def test_a_bloom_filter_keeps_its_keys_and_few_others(spark):
+    keys = spark.range(0, 100_000, 50)
+    passing = spark.range(100_000).where(might_be_among(keys, 2000))
+    assert passing.where("id % 50 = 0").count() == 2000 and passing.count() < 3500
+
+
+def test_a_build_writes_each_fact_once_by_month_and_leaves_no_scratch(spark, odd_dir, store):
+    with mock.patch.object(Scratch, "hold", autospec=True, side_effect=Scratch.hold) as hold:
+        Warehouse.open(spark, odd_dir, store.root).build()
+    folders = [Path(urlparse(call.args[0].location).path) for call in hold.call_args_list]
+    assert folders and not any(folder.exists() for folder in folders)
+    assert not any(folder.name.startswith(("cards-", "sides-")) for folder in folders)
+    for fact in ("semantic/fct_matches", "semantic/fct_deck_composition"):
+        assert len(Transaction(store).folders(fact)) > 2
+
+
+def test_reading_tables_leaves_the_session_s_settings_alone(spark, odd_dir):
+    session = spark.newSession()
+    for key in RECOMMENDED_SETTINGS:
+        session.conf.unset(key)
+    before = session.conf.getAll
+    Facts.open(session, odd_dir).tournaments.collect()
+    assert session.conf.getAll == before
 
 
 def test_losing_versions_are_dropped_before_the_only_shuffle(lopsided):
@@ -49,9 +96,7 @@ def test_losing_versions_are_dropped_before_the_only_shuffle(lopsided):
 
 
 @pytest.mark.parametrize("name", models_of(CONSUMPTION))
-def test_marts_hold_without_any_broadcast_or_hash_table(spark, odd_dir, monkeypatch, name):
-    monkeypatch.setattr(sizing, "HASHED_BYTES_PER_TASK", 0)
-    monkeypatch.setattr(sizing, "HOT_KEY_ROWS", -(10**9))
+def test_marts_hold_without_any_broadcast_or_hash_table(spark, odd_dir, name):
     with settings(spark, LIKE_A_LARGE_CLUSTER):
         mart = Warehouse.open(spark, odd_dir)[name]
         assert_rows(mart, twin_rows(name, odd_dir))
@@ -59,7 +104,8 @@ def test_marts_hold_without_any_broadcast_or_hash_table(spark, odd_dir, monkeypa
 
 
 def test_card_lines_are_shuffled_once_and_read_narrowly(spark, sample_dir):
-    plan = executed_plan(Facts.open(spark, sample_dir).cards())
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(Facts.open(spark, sample_dir).cards())
     assert len(re.findall(r"Exchange hashpartitioning\(deck_id#\d+L, \d+\)", plan)) == 2
     assert "card_name" not in "".join(re.findall("Exchange .*", plan))
     assert "list_idx" not in plan and "loaded_at" not in plan

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
-from deckmill.sources import store as store_module
 from deckmill.sources.files import materialize, shared_folder
+from deckmill.sources.partitions import in_partition, replace_keys
 from deckmill.sources.store import ConcurrentWriteError, TableStore, Transaction
 from tests.support import Stop, assert_rows
 
@@ -50,26 +51,59 @@ def test_only_writers_of_the_same_table_conflict(spark, store):
     assert_rows(store.read("a").union(store.read("b")), [(0,), (1,)])
 
 
-def test_replacing_keys_rewrites_only_their_files(spark, store):
-    with store.transaction() as change:
-        untouched = change.append("a", numbers(spark, 1, 2)).inputFiles()
-        touched = change.append("a", numbers(spark, 3, 4)).inputFiles()
+def by_tens(spark, *values):
+    return in_partition(numbers(spark, *values), "n DIV 10")
+
+
+def test_replacing_keys_rewrites_only_their_partitions(spark, store):
+    store.publish("a", by_tens(spark, 1, 2, 13, 14, 25, "NULL"))
+    before = Transaction(store).folders("a")
     with store.transaction() as change:
-        change.replace("a", keys=numbers(spark, 3, 9), rows=numbers(spark, 9))
-    assert_rows(store.read("a"), [(1,), (2,), (4,), (9,)])
-    files = set(store.read("a").inputFiles())
-    assert files.issuperset(untouched) and files.isdisjoint(touched)
+        replace_keys(change, "a", keys=by_tens(spark, 13, 25, 39), rows=by_tens(spark, 39))
+    assert_rows(store.read("a"), [(1,), (2,), (14,), (39,), (None,)])
+    after = Transaction(store).folders("a")
+    assert after.keys() == {"0", "1", "3", "none"}
+    assert {part for part, _ in before.items() & after.items()} == {"0", "none"}
+
 
+def test_rows_outside_the_replaced_partitions_are_refused(spark, store):
+    store.publish("a", by_tens(spark, 1, 11))
+    with pytest.raises(ValueError, match="not being replaced"), store.transaction() as change:
+        change.write("a", by_tens(spark, 2, 12), replacing=["0"])
 
-def test_small_files_do_not_pile_up(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "SMALL_FILE_COUNT", 4)
-    for number in range(10):
+
+def test_small_files_do_not_pile_up(spark, store):
+    for number in range(5):
         with store.transaction() as change:
-            change.replace("a", numbers(spark, number), numbers(spark, number))
-            change.append("b", numbers(spark, number))
-        assert all(len(store.read(table).inputFiles()) <= 4 for table in "ab")
-    for table in "ab":
-        assert_rows(store.read(table), [(number,) for number in range(10)])
+            replace_keys(change, "a", by_tens(spark, number), by_tens(spark, number))
+        assert len(store.read("a").inputFiles()) == 1
+    assert_rows(store.read("a"), [(number,) for number in range(5)])
+
+
+def test_old_commits_and_unused_folders_can_be_removed(spark, store):
+    store.publish("whole", numbers(spark, 1))
+    store.publish("layer/parts", by_tens(spark, 1, 11, 21))
+    with store.transaction() as change:
+        change.write("whole", numbers(spark, 2))
+        change.write("layer/parts", by_tens(spark, 12), replacing=["1"])
+        change.alias("layer/parts", "earlier/parts")
+        change.write("layer/parts", by_tens(spark, 22), replacing=["2"])
+    with pytest.raises(Stop), store.transaction() as change:
+        change.write("layer/stopped", numbers(spark, 3))
+        raise Stop
+
+    assert len(store.unused_folders()) == 3
+    for folder in store.unused_folders():
+        shutil.rmtree(folder)
+    min(Path(store.root, "_commits").glob("*.json")).unlink()
+
+    reopened = TableStore(spark, store.root)
+    assert reopened.unused_folders() == []
+    assert_rows(reopened.read("whole"), [(2,)])
+    assert_rows(reopened.read("layer/parts"), [(1,), (12,), (22,)])
+    assert_rows(reopened.read("earlier/parts"), [(1,), (12,), (21,)])
+    reopened.publish("whole", numbers(spark, 4))
+    assert_rows(store.read("whole"), [(4,)])
 
 
 def test_a_missing_table_is_named(store):
@@ -85,7 +119,7 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
 def test_a_transaction_takes_its_scratch_tables_with_it(spark, store):
     with store.transaction() as change:
         scratch = change.materialize(numbers(spark, 1), "numbers")
-        folder = Path(urlparse(scratch.inputFiles()[0]).path).parent
+        folder = Path(urlparse(scratch.inputFiles()[0]).path).parents[1]
         change.write("a", scratch)
         assert folder.exists()
     assert not folder.exists() and folder.parent.exists()

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import random
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from deckmill.sources.pages import SITE
+from deckmill.sources.store import Transaction
 from deckmill.streaming import decks, feed, jobs
 from tests.crawl_by_hand import Crawl
-from tests.odd_tables import odd_tables
+from tests.odd_tables import odd_tables, page
 from tests.support import add_file, assert_rows, stopping, twin_rows, write_tables
 
 STREAMED = {
@@ -80,3 +85,54 @@ def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path, job):
     del tables[STREAMED[job]]
     (tmp_path / f"{STREAMED[job]}.parquet").mkdir()
     assert job(spark, write_tables(tmp_path, **tables)).isEmpty()
+
+
+def cup(number: int, version: int) -> dict[str, list]:
+    """The rows that one load or crawl brings for a tournament of twenty players."""
+    at, first = dt.datetime(2026, 1, version), 100_000 * version + 100 * number
+    path, result = f"/tournament/cup{number}", ("LOSS", "WIN")[version - 1]
+    url, players = f"{SITE}{path}/standings", list(enumerate("abcdefghijklmnopqrst", first))
+    cards = [{"name": f"Card {version}", "quantity": 1, "kind": "trainer"}]
+    history = page(f"<div class=history><table><tr><tr><td>1<td>{result}<td>a<td><td></table>")
+    entries = "".join(
+        f"<tr><td>1<td>{name}<td><td><a href='{path}/{name}/decklist'></a>" for _, name in players
+    )
+    table = f"<table><tr><th>Place<th>Name<th>Record<th>List{entries}</table>"
+    standings = page(f"<div class='standings completed'>{table}</div>")
+    decks = {name: {"tournament": url, "player": name, "decklist": cards} for _, name in players}
+    sides = [(n, name, players[(n - first) ^ 1][1], result) for n, name in players]
+    return {
+        "participant_deck": [(n, version, at, url, name, None) for n, name in players],
+        "participant_deck_cards": [(n, n, 0, "Key", None, 1, "trainer") for n, _ in players],
+        "participant_matches": [(n, version, at, url, "1", *side) for n, *side in sides],
+        "load_lines": [
+            (n, version, at, "participant_deck", json.dumps(decks[name])) for n, name in players
+        ],
+        "site_pages": [(first + 20, url, "standings", at, 200, standings)]
+        + [(n, f"{SITE}{path}/{name}", "history", at, 200, history) for n, name in players],
+    }
+
+
+@pytest.mark.parametrize("job", list(STREAMED)[:5], ids=lambda job: job.__name__)
+def test_a_correction_touches_only_the_buckets_of_its_tournament(spark, store, tmp_path, job):
+    cups = [cup(number, version=1) for number in range(12)]
+    tables = {table: [row for one in cups for row in one[table]] for table in cups[0]}
+    rules = [(1, "Key", None, "Keyed", "plain")]
+    data_dir = write_tables(tmp_path, **tables, tournaments=[], card_sets=[], archetype_rules=rules)
+    first = set(job(spark, data_dir, store.root).collect())
+    before = Transaction(store)
+
+    add_file(data_dir, STREAMED[job], cup(7, version=2)[STREAMED[job]])
+    own = Transaction.read_partitions
+    with mock.patch.object(Transaction, "read_partitions", autospec=True, side_effect=own) as reads:
+        corrected = job(spark, data_dir, store.root)
+    assert set(corrected.collect()) != first
+
+    bucketed = [name for name in store.names() if len(before.folders(name)) > 6]
+    assert bucketed
+    for name in bucketed:
+        rewritten = before.folders(name).items() - Transaction(store).folders(name).items()
+        assert 1 <= len(rewritten) <= 2
+    # The last read is the job returning its table.
+    for _, name, *chosen in (call.args for call in reads.call_args_list[:-1]):
+        assert name not in bucketed or len(chosen[0]) <= 2

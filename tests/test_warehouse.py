@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 
 import pytest
 
@@ -78,3 +79,41 @@ def test_the_command_line_describes_models_and_reports_mistakes(spark, odd_dir,
     assert main(["ingest_month", odd_dir, "--month", "January"]) == 2
     assert "YYYY-MM" in capsys.readouterr().err
     assert main(["build_model", odd_dir, "--model", "nothing"]) == 2
+
+
+def test_a_request_on_a_model_that_a_user_declared(spark, published, tmp_path):
+    model = {
+        "table": "fct_matches",
+        "derived": {"won": "result = 'WIN'"},
+        "dimensions": ["won"],
+        "measures": {"sides": "count(*)"},
+    }
+    (tmp_path / "models.json").write_text(json.dumps({"outcomes": model}))
+    request = json.dumps({"model": "outcomes", "dimensions": ["won"], "measures": ["sides"]})
+    command = ["metric_request", published.tables.data_dir, "--store", published.store.root]
+    command += ["--request", request, "--output", str(tmp_path / "answer")]
+    assert main(command) == 2
+    assert main([*command, "--models", str(tmp_path / "models.json")]) == 0
+    expected = Counter(side.result == "WIN" for side in published["fct_matches"].collect())
+    assert_rows(spark.read.parquet(str(tmp_path / "answer")), expected.items())
+
+    (tmp_path / "models.json").write_text(json.dumps({"outcomes": model | {"measure": {}}}))
+    assert main(["models", "--models", str(tmp_path / "models.json")]) == 2
+
+
+@pytest.mark.parametrize(
+    ("changes", "exit_code"),
+    [({}, 1), ({"severity": "warn"}, 0), ({"severity": "mild"}, 2), ({"check": "tidy"}, 2)],
+)
+def test_checks_that_a_user_declared(published, tmp_path, changes, exit_code):
+    check = {"check": "accepted_values", "model": "fct_matches", "column": "round", "values": ["1"]}
+    (tmp_path / "checks.json").write_text(json.dumps([check | changes]))
+    command = ["check", published.tables.data_dir, "--store", published.store.root, "--layers"]
+    assert main([*command, "--checks", str(tmp_path / "checks.json")]) == exit_code
+
+
+def test_every_published_column_is_described(published):
+    for name in (name for name, model in MODELS.items() if model.layer != STAGING):
+        described = published.describe(name)["columns"]
+        for field in published[name].schema:
+            assert field.metadata["comment"] == described[field.name]["description"]
