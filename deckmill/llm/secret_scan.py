@@ -21,20 +21,20 @@ SAMPLE_SIZE = 200_000
 # The characters on either side of a candidate that count as its neighbourhood.
 CONTEXT_CHARS = 48
 
-CANDIDATE = "|".join(
-    [
-        # A private key, with all its lines.
-        r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
-        r"(?:[\s\w+/=]*+-----END [A-Z ]*PRIVATE KEY-----|(?:\s++[\w+/=]{16,}+)*+)",
-        # A value of some length that is assigned to a name.
-        r'(?<=[=:][ \t]{0,2}["\x27]?)(?!//|=)[^\s"\x27`,;<>]{8,}+',
-        # A long token with a digit or an inner capital; web tokens have three such parts.
-        r"(?<![\w+/-])(?=[\w+/-]{16})(?=[\w+/-]*?(?:\d|[a-z][A-Z]))"
-        r"[\w+/-]++(?:\.[\w+/-]{12,}+){0,2}+={0,2}+",
-        # An access key id, which may by chance have no digit.
-        r"A[KS]IA[A-Z]{16}\b",
-    ]
-)
+_FORMS = [
+    # A private key, with all its lines.
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:[\s\w+/=]*+-----END [A-Z ]*PRIVATE KEY-----|(?:\s++[\w+/=]{16,}+)*+)",
+    # A value of some length that is assigned to a name.
+    r'(?<=[=:][ \t]{0,2}["\x27]?)(?!//|=)[^\s"\x27`,;<>]{8,}+',
+    # A long token with a digit or an inner capital; web tokens have three such parts.
+    r"(?<![+/-])(?=[\w+/-]{16})(?=[\w+/-]*?(?:\d|[a-z][A-Z]))"
+    r"[\w+/-]++(?:\.[\w+/-]{12,}+){0,2}+={0,2}+",
+    # An access key id, which may by chance have no digit.
+    r"A[KS]IA[A-Z]{16}\b",
+]
+# The first two tests hold for every form, and rule out nearly all places in prose at little cost.
+CANDIDATE = rf"(?<!\w)(?=\S{{8}})(?:{'|'.join(_FORMS)})"
 
 # Words that names in code, file paths and placeholders are made of.
 DICTIONARY = """
