@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,10 @@ from pyspark.sql import functions as F
 # The bytes of input that are worked on at once. A single longer value is still taken whole.
 BLOCK_BYTES = 1 << 21
 
+Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
 
-def blocks(values: pa.Array, sizes: np.ndarray) -> Iterator[pa.Array]:
+
+def blocks(values: Rows, sizes: np.ndarray) -> Iterator[Rows]:
     """Consecutive slices of values with the given sizes in bytes, each about one block."""
     block_of = (np.cumsum(sizes, dtype=np.int64) - sizes) // BLOCK_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(block_of)) + 1), len(values)]

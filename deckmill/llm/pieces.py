@@ -9,7 +9,7 @@ through the lattice within that partition, where the document is put together ag
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from deckmill.llm.blocks import blocks, over_blocks, over_texts, struct_of
 from deckmill.llm.expressions import quoted
@@ -67,7 +68,9 @@ def encode(
     vocabulary = _common_vocabulary(docs.select(text), splitter, lattice, common_words)
     words, ids = map(spark.sparkContext.broadcast, (vocabulary.words, vocabulary.ids))
 
-    added = {"token_ids": "array<int>"} | ({"decoded_text": "string"} if also_decode else {})
+    added = {"token_ids": ArrayType(IntegerType())}
+    if also_decode:
+        added["decoded_text"] = StringType()
     others = [name for name in docs.columns if name.lower() not in (text.lower(), *added)]
     draft = over_texts(
         lambda texts: _draft(splitter.split(texts), words.value),
@@ -98,19 +101,17 @@ def encode(
     )
     unknown_id, spell = model.unknown_id, _speller(model) if also_decode else None
 
-    def finish(parts: pa.StructArray) -> pa.Array:
-        token_ids = _assemble(parts, ids.value, unknown_id)
-        if spell is None:
-            return struct_of(token_ids=token_ids)
-        return struct_of(token_ids=token_ids, decoded_text=spell(token_ids))
-
-    results = over_blocks(
-        finish,
-        f"struct<{', '.join(f'{name} {kind}' for name, kind in added.items())}>",
-        F.struct("cargo.packed", "cargo.is_null", "rare"),
-        lambda parts: 2 * pc.binary_length(parts.field("packed")).to_numpy(),
-    )
-    return gathered.withColumn("results", results).select("cargo.row.*", "results.*")
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Ids are several times as large as their packed words, so they leave block by block.
+        for batch in batches:
+            for block in blocks(batch, 4 * pc.binary_length(batch["packed"]).to_numpy()):
+                token_ids = _assemble(block, ids.value, unknown_id)
+                done = block.select(["row"]).append_column("token_ids", token_ids)
+                yield done.append_column("decoded_text", spell(token_ids)) if spell else done
+
+    parts = gathered.select("cargo.*", "rare")
+    schema = StructType([parts.schema["row"], *map(StructField, added, added.values())])
+    return parts.mapInArrow(finish, schema).select("row.*", *added)
 
 
 def decode(token_ids: Column | str, model: PieceModel) -> Column:
@@ -138,7 +139,7 @@ def _common_vocabulary(
 ) -> _Vocabulary:
     """Count all words of the corpus, and segment the most used ones, `limit` at most."""
 
-    def count_words(batches):
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (batch,) in (batch.columns for batch in batches):
             for block in blocks(batch, pc.binary_length(batch).to_numpy()):
                 counts = pc.value_counts(splitter.split(block).flatten())
@@ -187,15 +188,15 @@ def _draft(word_lists: pa.ListArray, common: pa.Array) -> pa.Array:
     return struct_of(packed=pa.array(packed, pa.binary()), rare=rare)
 
 
-def _assemble(parts: pa.StructArray, common_ids: pa.Array, unknown_id: int) -> pa.Array:
+def _assemble(parts: pa.RecordBatch, common_ids: pa.Array, unknown_id: int) -> pa.Array:
     """The ids of each text, from its packed numbers and the ids of its rare words."""
     decompress = zstandard.ZstdDecompressor().decompress
     by_byte = [
         np.frombuffer(decompress(packed), np.uint8).reshape(4, -1)
-        for packed in parts.field("packed").to_pylist()
+        for packed in parts["packed"].to_pylist()
     ]
     entries = np.frombuffer(np.hstack(by_byte).tobytes("F"), "<u4").astype(np.int64) - 1
-    rare_ids = parts.field("rare").flatten().cast(common_ids.type)
+    rare_ids = parts["rare"].flatten().cast(common_ids.type)
     entries[entries < 0] = len(common_ids) + np.arange(len(rare_ids))
 
     by_word = pa.concat_arrays([common_ids, rare_ids]).take(entries)
@@ -206,7 +207,7 @@ def _assemble(parts: pa.StructArray, common_ids: pa.Array, unknown_id: int) -> p
     unknown = np.flatnonzero(ids == unknown_id)
     surplus = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], offsets)
     offsets = (offsets - np.searchsorted(surplus, offsets)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, np.delete(ids, surplus), mask=parts.field("is_null"))
+    return pa.ListArray.from_arrays(offsets, np.delete(ids, surplus), mask=parts["is_null"])
 
 
 def _decode(lists: pa.Array, surfaces: pa.Array, opens_word: np.ndarray) -> pa.Array:
