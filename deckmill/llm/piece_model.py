@@ -25,7 +25,7 @@ _TEXT, _SCORE, _KIND = 1, 2, 3
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _MODEL_TYPE, _MARK_AS_SUFFIX, _UNKNOWN_SURFACE = 3, 24, 44
 _UNIGRAM, _BPE = 1, 2
-_DUMMY_PREFIX, _TRIMS_SPACES = 3, 4
+_CHARACTER_MAP, _DUMMY_PREFIX, _TRIMS_SPACES = 2, 3, 4
 # Appended to a model, this message turns off its character map, dummy prefix and trimming.
 _NO_NORMALIZATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
@@ -38,6 +38,7 @@ class PieceModel:
 
     `pieces` maps the text of each ordinary piece to its id and score. `surfaces` holds the bytes
     that each id decodes to, and `byte_ids` is empty unless the model falls back on bytes.
+    `only_prefixes` says that all its normalisation is to put a space before a text.
     """
 
     serialized: bytes
@@ -47,6 +48,7 @@ class PieceModel:
     unknown_id: int
     byte_ids: list[int]
     has_dummy_prefix: bool
+    only_prefixes: bool
 
     @classmethod
     def load(cls, path: str | Path) -> PieceModel:
@@ -77,14 +79,21 @@ class PieceModel:
                 raise ValueError(f"user-defined and unused pieces are not supported: {text!r}")
             surfaces.append(surface)
         byte_ids = [by_byte[byte] for byte in sorted(by_byte)]
-        has_prefix = bool(normalizer.get(_DUMMY_PREFIX, 1) or normalizer.get(_TRIMS_SPACES, 1))
+        prefixes, trims = (bool(normalizer.get(flag, 1)) for flag in (_DUMMY_PREFIX, _TRIMS_SPACES))
         return cls(
-            serialized, model_type == _BPE, pieces, surfaces, unknown_id, byte_ids, has_prefix
+            serialized,
+            is_bpe=model_type == _BPE,
+            pieces=pieces,
+            surfaces=surfaces,
+            unknown_id=unknown_id,
+            byte_ids=byte_ids,
+            has_dummy_prefix=prefixes or trims,
+            only_prefixes=prefixes and not trims and not normalizer.get(_CHARACTER_MAP),
         )
 
     def splitter(self) -> WordSplitter:
         slots = [_pair_slots(_code_points(text)) for text in ["", *self.pieces] if len(text) != 1]
-        return WordSplitter(self.serialized, np.unique(np.concatenate(slots)))
+        return WordSplitter(self.serialized, np.unique(np.concatenate(slots)), self.only_prefixes)
 
 
 class WordSplitter:
@@ -94,13 +103,14 @@ class WordSplitter:
     a row are exactly the text's tokens.
     """
 
-    def __init__(self, serialized: bytes, joined_slots: np.ndarray):
+    def __init__(self, serialized: bytes, joined_slots: np.ndarray, only_prefixes: bool):
         self._serialized, self._joined_slots = serialized, joined_slots
+        self._only_prefixes = only_prefixes
         self._processors: dict[bytes, SentencePieceProcessor] = {}
 
     def split(self, texts: pa.Array) -> pa.ListArray:
         """The words of each text."""
-        normalize = self._processor().normalize
+        normalize = _prefixed if self._only_prefixes else self._processor().normalize
         normal = [normalize(text).replace(WORD_MARK, " ") for text in texts.to_pylist()]
         text_starts = np.fromiter(accumulate(map(len, normal), initial=0), np.int64)
         joined = "".join(normal)
@@ -108,7 +118,7 @@ class WordSplitter:
         can_cut = np.ones(1 << _PAIR_SLOT_BITS, bool)
         can_cut[self._joined_slots] = False
         is_cut = np.ones(len(joined) + 1, bool)
-        is_cut[1:-1] = can_cut[_pair_slots(_code_points(joined))]
+        is_cut[1:-1] = can_cut.take(_pair_slots(_code_points(joined)))
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
         for number in np.flatnonzero(np.diff(cuts) > LONGEST_WORD):
@@ -140,6 +150,10 @@ class WordSplitter:
         return np.cumsum([characters(piece) for piece in processor.encode(run, out_type=str)])
 
 
+def _prefixed(text: str) -> str:
+    return text and f" {text}"
+
+
 def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
