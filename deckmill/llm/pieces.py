@@ -32,6 +32,8 @@ from deckmill.sources.files import Scratch
 # token per byte, that is under 180 MB; for prose it is about 40 MB.
 COMMON_WORDS = 1 << 20
 COMMON_WORD_BYTES = 32
+# Most distinct words have fewer uses than this, and are not worth a place in every worker.
+COMMON_WORD_USES = 3
 # The words that one task sends through the lattice, and the words of its documents in all.
 LATTICE_WORDS_PER_TASK = 40_000
 WORDS_PER_TASK = 4_000_000
@@ -148,7 +150,8 @@ def _common_vocabulary(
     readable = texts.toDF("text").dropna().select(F.make_valid_utf8("text"))
     counted = readable.mapInArrow(count_words, "word string, uses bigint")
     # Words are ranked by a coarse level of use, so the cut needs no sort of all of them.
-    level = f"if(octet_length(word) > {COMMON_WORD_BYTES}, -1, int(8 * log2(uses))) AS level"
+    may_be_common = f"uses >= {COMMON_WORD_USES} AND octet_length(word) <= {COMMON_WORD_BYTES}"
+    level = f"if({may_be_common}, int(8 * log2(uses)), -1) AS level"
     least_tasks = texts.sparkSession.sparkContext.defaultParallelism
     with Scratch(texts.sparkSession, "words") as scratch:
         words = scratch.hold(

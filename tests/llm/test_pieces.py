@@ -78,6 +78,8 @@ def test_a_unigram_model_gets_the_path_with_the_best_score(spark, tmp_path):
     docs = frame(spark, [document(number, text) for number, text in enumerate(texts)])
     found = dict(pieces.encode(docs.select("doc_id", "text"), unigram, common_words=10).collect())
     assert found == dict(enumerate(library(unigram).encode(texts)))
+    alone = pieces.encode(docs.where("doc_id = 0").select("text"), unigram)
+    assert alone.collect() == [(found[0],)]
 
 
 def test_a_model_with_user_defined_pieces_is_refused(tmp_path):
