@@ -21,10 +21,12 @@ SAMPLE_SIZE = 200_000
 # The characters on either side of a candidate that count as its neighbourhood.
 CONTEXT_CHARS = 48
 
+_KEY_LABEL = r"[A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
 _FORMS = [
-    # A private key, with all its lines.
-    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
-    r"(?:[\s\w+/=]*+-----END [A-Z ]*PRIVATE KEY-----|(?:\s++[\w+/=]{16,}+)*+)",
+    # A private key with its header fields and all its lines, whose ends may be escaped as in JSON.
+    # One that was cut off reaches as far as its lines do.
+    rf"-----BEGIN {_KEY_LABEL}(?:(?:[\s\w+/=\\:,.()]++|-(?!-))*+-----END {_KEY_LABEL}"
+    r"|(?:(?:\s|\\[rn])++[\w+/=]{16,}+)*+)",
     # A value of some length that is assigned to a name.
     r'(?<=[=:][ \t]{0,2}["\x27]?)(?!//|=)[^\s"\x27`,;<>]{8,}+',
     # A long token with a digit or an inner capital; web tokens have three such parts.
