@@ -3,24 +3,34 @@
 Spark sums the tokens of each combination of values. Iterative proportional fitting (Deming and
 Stephan, 1940) then rakes a weight per combination until every margin is met, and each document is
 drawn with the weight of its combination as probability. No document is used twice.
+
+Weights, targets and combinations are tables, so a column may have any number of values.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckmill.functions.ids import unused_name
 from deckmill.llm.expressions import draw
+from deckmill.operators.joins import hot_key_join
+from deckmill.sources.files import Scratch, materialize
 
 TOLERANCE = 1e-9
-# Margins that contradict each other never settle; raking gives up on them after so many sweeps.
+# Margins that contradict each other may never settle; raking gives up on them after so many sweeps.
 MAX_SWEEPS = 2000
+# So many cells are raked in memory, where a sweep costs no Spark job. More are raked as tables.
+LOCAL_CELLS = 200_000
+
+# The level of the values that a margin does not name.
+_OTHERS = "*"
 
 
 @dataclass(frozen=True)
@@ -28,22 +38,28 @@ class Margin:
     """Target weights for the values of one column, read as text; only their ratios matter.
 
     None names the null value. The values that are not named share the weight `others` in
-    proportion to their tokens, and so are left out if it is zero.
+    proportion to their tokens, and so are left out if it is zero. The weights may also be a table
+    with one row per `value` and its `weight`; the values that it lacks are left out.
     """
 
     column: str
-    weights: Mapping[str | None, float]
+    weights: Mapping[str | None, float] | DataFrame
     others: float = 0.0
 
     def __post_init__(self) -> None:
-        if not all(0 <= weight < np.inf for weight in [self.others, *self.weights.values()]):
+        if isinstance(self.weights, DataFrame):
+            if self.others:
+                raise ValueError(f"a table of weights for {self.column} leaves none to others")
+        elif not all(0 <= weight < np.inf for weight in [self.others, *self.weights.values()]):
             raise ValueError(f"the weights of {self.column} must be finite and not negative")
 
     @classmethod
-    def tempered(cls, docs: DataFrame, column: str, exponent: float, named: int = 1000) -> Margin:
+    def tempered(
+        cls, docs: DataFrame, column: str, exponent: float, named: int | None = None
+    ) -> Margin:
         """Weigh each value by its `n_tokens` to a power: 0 makes all equal, 1 changes nothing.
 
-        The `named` largest values are named, and the weights of the rest add up to `others`.
+        Every value has its own weight, unless the caller asks to pool all but the `named` largest.
         """
         totals = (
             docs.groupBy(F.col(column).cast("string").alias("value"))
@@ -51,115 +67,192 @@ class Margin:
             .where("tokens > 0")
             .withColumn("weight", F.pow("tokens", exponent))
         )
+        if named is None:
+            return cls(column, totals.select("value", "weight"))
         largest = totals.orderBy(F.desc("tokens"), "value").take(named)
         weights = {row.value: row.weight for row in largest}
-        if len(weights) < named:
-            return cls(column, weights)
-        rest = totals.where(cls("value", weights).level() == 0)
+        rest = totals.where(cls("value", weights).level() == _OTHERS)
         return cls(column, weights, rest.agg(F.sum("weight")).first()[0] or 0.0)
 
     def level(self) -> Column:
-        """The position of a row's value among the named ones, from 1, or 0 for the others."""
-        names = ["" if value is None else f"={value}" for value in self.weights]
-        own = F.coalesce(F.concat(F.lit("="), F.col(self.column).cast("string")), F.lit(""))
-        return F.array_position(F.lit(names).cast("array<string>"), own)
+        """A row's key in this margin: `=` and its value, empty for null, or `*` for the others."""
+        own = _level_of(self.column)
+        if isinstance(self.weights, DataFrame):
+            return own
+        return F.when(own.isin(list(self._named())), own).otherwise(_OTHERS)
+
+    def levels(self, spark: SparkSession) -> DataFrame:
+        """Each `level` that is wanted in the sample, with its `weight`."""
+        if isinstance(self.weights, DataFrame):
+            table = self.weights.select(_level_of("value"), F.col("weight").cast("double"))
+        else:
+            weights = self._named() | {_OTHERS: self.others}
+            columns = {"level": list(weights), "weight": np.array(list(weights.values()), float)}
+            table = spark.createDataFrame(pa.table(columns))
+        return table.toDF("level", "weight").where("weight > 0")
+
+    def _named(self) -> dict[str, float]:
+        return {"" if value is None else f"={value}": own for value, own in self.weights.items()}
 
 
 @dataclass(frozen=True)
 class Mixture:
     """The probability of each cell, a combination of one level per margin, and what it leads to.
 
-    `targets` and `expected` hold the tokens of each margin's levels. They differ only where no
-    sample can meet all margins; the first margin then has priority.
+    `targets` and `expected` hold, for each margin, a table of the `tokens` of each `level`. They
+    differ only where no sample can meet all margins; the first margin then has priority.
     """
 
     margins: Sequence[Margin]
-    cells: np.ndarray
-    probabilities: np.ndarray
-    targets: Sequence[np.ndarray]
-    expected: Sequence[np.ndarray]
+    cells: DataFrame
+
+    @property
+    def targets(self) -> list[DataFrame]:
+        return [self._by_level(n, F.max(f"target_{n}")) for n in range(len(self.margins))]
+
+    @property
+    def expected(self) -> list[DataFrame]:
+        tokens = F.expr("sum(tokens * probability)")
+        return [self._by_level(n, tokens) for n in range(len(self.margins))]
 
     def draw(
         self, docs: DataFrame, identity: Sequence[str] = ("doc_id", "text"), seed: int = 0
     ) -> DataFrame:
-        """Add each row's `probability`, and whether it is `sampled`, without a shuffle.
+        """Add each row's `probability`, and whether it is `sampled`.
 
         The draw depends on the seed and the `identity` columns alone, null or not, so repeated rows
-        are drawn together. A row of a cell that the fit never saw has probability 0.
+        are drawn together. A row of a cell that the fit never saw has probability 0. The rows are
+        shuffled only if the cells are too many for Spark to broadcast.
         """
         cell, chance = unused_name(), unused_name()
-        table = pa.table(
-            {cell: pa.array(self.cells.tolist(), pa.list_(pa.int64())), chance: self.probabilities}
-        )
-        # The margins bound the number of cells, whatever the size of the corpus.
-        chances = F.broadcast(docs.sparkSession.createDataFrame(table))
+        levels = F.array(*(f"level_{n}" for n in range(len(self.margins))))
+        chances = self.cells.select(levels, "probability").toDF(cell, chance)
         probability = F.coalesce(chance, F.lit(0.0))
         sampled = draw(seed, *identity) < probability
         return (
-            docs.withColumn(cell, _cell(self.margins))
+            docs.withColumn(cell, F.array(*(margin.level() for margin in self.margins)))
             .join(chances, cell, "left")
             .withColumns({"probability": probability, "sampled": sampled})
             .drop(cell, chance)
         )
 
+    def _by_level(self, n: int, tokens: Column) -> DataFrame:
+        return self.cells.groupBy(f"level_{n}").agg(tokens).toDF("level", "tokens")
 
-def fit_mixture(docs: DataFrame, margins: Sequence[Margin], token_share: float) -> Mixture:
+
+def fit_mixture(
+    docs: DataFrame, margins: Sequence[Margin], token_share: float, local_cells: int = LOCAL_CELLS
+) -> Mixture:
     """Calibrate the probabilities for a sample of `token_share` of all `n_tokens`.
 
     `docs` may already be summed by the margins' columns. A value with too few tokens for its weight
     is taken whole, and the others make up for it in the ratio of their weights. Null and negative
     sizes count as 0, and repeated rows count each time. An empty table gives a mixture without
-    cells, which samples nothing.
+    cells, which samples nothing. `local_cells` decides where the raking runs, not what it finds.
     """
     if not margins or not 0 < token_share <= 1:
         raise ValueError("a mixture needs a margin, and a share of the tokens from above 0 to 1")
-    counted = sorted(docs.groupBy(_cell(margins)).agg(F.sum(_tokens())).collect())
-    cells = np.array([cell for cell, _ in counted], np.int64).reshape(-1, len(margins))
-    tokens = np.array([size for _, size in counted], float)
+    spark = docs.sparkSession
+    keys = [f"level_{n}" for n in range(len(margins))]
+    with Scratch(spark, "cells") as scratch:
+        counted = docs.select(*(margin.level() for margin in margins), _tokens()).toDF(*keys, "own")
+        cells = scratch.hold(counted.groupBy(keys).agg(F.expr("double(sum(own)) AS tokens")))
+        n_cells, n_tokens = cells.selectExpr("count(*)", "coalesce(sum(tokens), 0)").first()
 
-    weights = [np.array([margin.others, *margin.weights.values()], float) for margin in margins]
-    wanted = np.all([own[levels] > 0 for own, levels in zip(weights, cells.T)], axis=0)
+        for n, (key, margin) in enumerate(zip(keys, margins)):
+            cells = hot_key_join(cells, margin.levels(spark).toDF(key, f"weight_{n}"), [key])
+        wanted = scratch.hold(cells)
 
-    def by_level(amounts: np.ndarray) -> list[np.ndarray]:
-        return [np.bincount(levels, amounts, len(own)) for own, levels in zip(weights, cells.T)]
+        cells = wanted.select(*keys, "tokens")
+        for n, key in enumerate(keys):
+            levels = wanted.groupBy(key).agg(F.max(f"weight_{n}"), F.sum("tokens"))
+            levels = scratch.hold(levels.toDF("level", "weight", "available"))
+            targets = _allot(token_share * n_tokens, levels).toDF(key, f"target_{n}", f"whole_{n}")
+            cells = hot_key_join(cells, targets, [key])
 
-    budget = token_share * tokens.sum()
-    targets = [_allot(budget, *margin) for margin in zip(weights, by_level(tokens * wanted))]
-    probabilities = _rake(cells, tokens, targets, wanted.astype(float))
-    return Mixture(margins, cells, probabilities, targets, by_level(tokens * probabilities))
+        rake = _rake_in_memory if n_cells <= local_cells else _rake_as_tables
+        return Mixture(margins, rake(cells, len(margins)))
 
 
 def _tokens() -> Column:
     return F.greatest("n_tokens", F.lit(0))
 
 
-def _cell(margins: Sequence[Margin]) -> Column:
-    return F.array(*(margin.level() for margin in margins))
-
+def _level_of(column: str) -> Column:
+    return F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit(""))
 
-def _allot(budget: float, weights: np.ndarray, available: np.ndarray) -> np.ndarray:
-    """Divide a budget in the ratio of the weights, giving nobody more than is available."""
-    is_open = available > 0
-    while is_open.any():
-        left = budget - available[~is_open].sum()
-        shares = np.where(is_open, left * weights / weights[is_open].sum(), available)
-        if (shares <= available).all():
-            return shares
-        is_open &= shares < available
-    return available
 
+def _allot(budget: float, levels: DataFrame) -> DataFrame:
+    """Divide a budget in the ratio of the weights, giving no level more than is available.
 
-def _rake(
-    cells: np.ndarray, tokens: np.ndarray, targets: Sequence[np.ndarray], weights: np.ndarray
-) -> np.ndarray:
-    """Scale the cells' weights to each margin in turn. A weight above 1 counts as 1."""
+    Gives each level, its target, and whether that is all it has.
+    """
+    available, weight = F.col("available"), F.col("weight")
+    rate, known = 0.0, None
+    while True:
+        is_whole = available <= rate * weight
+        n_whole, taken, open_weight = levels.select(
+            F.count_if(is_whole),
+            F.sum(F.when(is_whole, available).otherwise(0.0)),
+            F.sum(F.when(~is_whole, weight)),
+        ).first()
+        if n_whole == known or not open_weight:
+            target = F.least(available, rate * weight)
+            return levels.select("level", target, is_whole & (available > 0))
+        if not np.isfinite(open_weight):
+            raise ValueError("the weights of a margin must be finite")
+        rate, known = max(rate, (budget - taken) / open_weight), n_whole
+
+
+def _rake_in_memory(cells: DataFrame, n_margins: int) -> DataFrame:
+    """Add `probability`: scale the cells' weights to each margin in turn, until they stand still.
+
+    A weight above 1 counts as 1. The weights of a level that is taken whole rise to 1 at once,
+    which scaling would only approach.
+    """
+    table = cells.toArrow().sort_by([(f"level_{n}", "ascending") for n in range(n_margins)])
+    margins = [
+        (
+            table[f"level_{n}"].combine_chunks().dictionary_encode().indices.to_numpy(),
+            table[f"target_{n}"].to_numpy(),
+            table[f"whole_{n}"].to_numpy(),
+        )
+        for n in reversed(range(n_margins))
+    ]
+    tokens, weights = table["tokens"].to_numpy(), np.ones(len(table))
     for _ in range(MAX_SWEEPS):
-        worst = 0.0
-        for levels, target in zip(cells.T[::-1], targets[::-1]):
-            reached = np.bincount(levels, tokens * np.minimum(weights, 1), len(target))
-            factors = np.divide(target, reached, out=np.ones(len(target)), where=reached > 0)
-            weights = np.minimum(weights * factors[levels], 1 / TOLERANCE)
-            worst = max(worst, np.abs(factors - 1).max())
-        if worst <= TOLERANCE:
+        earlier = weights
+        for levels, target, is_whole in margins:
+            reached = np.bincount(levels, tokens * np.minimum(weights, 1))[levels]
+            factors = np.divide(target, reached, out=np.ones(len(table)), where=reached > 0)
+            scaled = np.minimum(weights * factors, 1 / TOLERANCE)
+            weights = np.where(is_whole, np.maximum(weights, 1), scaled)
+        if (np.abs(weights - earlier) <= TOLERANCE * np.maximum(earlier, TOLERANCE)).all():
             break
-    return np.minimum(weights, 1)
+    table = table.append_column("probability", pa.array(np.minimum(weights, 1)))
+    return materialize(cells.sparkSession.createDataFrame(table).coalesce(1), "mixture")
+
+
+def _rake_as_tables(cells: DataFrame, n_margins: int) -> DataFrame:
+    """The steps of `_rake_in_memory` for any number of cells. Only the latest table is kept."""
+    cells = cells.withColumn("weight", F.lit(1.0))
+    moved = f"abs(weight - earlier) > {TOLERANCE}D * greatest(earlier, {TOLERANCE}D)"
+    with ExitStack() as latest:
+        for _ in range(MAX_SWEEPS):
+            cells = cells.withColumn("earlier", F.col("weight"))
+            for n in reversed(range(n_margins)):
+                with latest.pop_all():
+                    scratch = latest.enter_context(Scratch(cells.sparkSession, "raking"))
+                    cells = scratch.hold(_scale_to_margin(cells, n))
+            if cells.where(moved).isEmpty():
+                break
+        raked = cells.withColumn("probability", F.least("weight", F.lit(1.0)))
+        return materialize(raked.drop("weight", "earlier"), "mixture")
+
+
+def _scale_to_margin(cells: DataFrame, n: int) -> DataFrame:
+    key = f"level_{n}"
+    reached = cells.groupBy(key).agg(F.expr("sum(tokens * least(weight, 1)) AS reached"))
+    scaled = f"least(weight * if(reached > 0, target_{n} / reached, 1), {1 / TOLERANCE}D)"
+    weight = F.expr(f"if(whole_{n}, greatest(weight, 1), {scaled})")
+    return hot_key_join(cells, reached, [key]).withColumn("weight", weight).drop("reached")

@@ -79,8 +79,38 @@ def test_values_beyond_the_named_ones_keep_their_weight(docs):
 def test_the_first_of_two_contradicting_margins_wins(docs):
     margins = [Margin("lang", {"en": 1, "fr": 1}), Margin("lang", {"en": 3, "fr": 1})]
     mixture = fit_mixture(docs, margins, 0.2)
-    assert mixture.expected[0] == pytest.approx(mixture.targets[0])
-    assert mixture.expected[1] != pytest.approx(mixture.targets[1])
+    expected = [dict(table.collect()) for table in mixture.expected]
+    targets = [dict(table.collect()) for table in mixture.targets]
+    assert expected[0] == pytest.approx(targets[0])
+    assert expected[1] != pytest.approx(targets[1])
+
+
+def test_each_of_thousands_of_unequal_sources_gets_its_own_share(spark):
+    sizes = [100] * 2000 + [1] * 3000
+    rows = [document(n, "word " * size, source=f"host{n}") for n, size in enumerate(sizes)]
+    mixed = jobs.with_mix(frame(spark, rows)).select("n_tokens", "probability").collect()
+    shares = Counter((size, round(probability, 9)) for size, probability in mixed)
+    assert shares == {(100, 0.4925): 2000, (1, 1.0): 3000}
+
+
+def test_raking_as_tables_meets_the_margins_as_raking_in_memory_does(spark):
+    cells = spark.range(6000, numPartitions=2).selectExpr(
+        "id",
+        "nullif(id DIV 4, 0) AS source",
+        "id % 2 AS lang",
+        "id DIV 2 % 2 AS topic",
+        "(1 + id DIV 4 % 40) * (20 + id % 4 * 5 + pmod(hash(id), 5)) AS n_tokens",
+    )
+    margins = [Margin.tempered(cells, *margin) for margin in jobs.MIX_EXPONENTS.items()]
+    as_tables = fit_mixture(cells, margins, 0.07, local_cells=0)
+    for expected, targets in zip(as_tables.expected, as_tables.targets):
+        assert dict(expected.collect()) == pytest.approx(dict(targets.collect()))
+    one, other = (
+        dict(mixture.draw(cells, ["id"]).select("id", "probability").collect())
+        for mixture in (as_tables, fit_mixture(cells, margins, 0.07))
+    )
+    assert one == pytest.approx(other, rel=1e-8)
+    assert len(one) == 6000 and 0 < min(one.values()) < max(one.values()) == 1
 
 
 def test_a_negative_weight_is_refused():
