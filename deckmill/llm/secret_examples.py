@@ -19,6 +19,9 @@ EXAMPLES_PER_SCENARIO = 400
 _DIGESTS = ["{hex}", "{hex}", "{HEX}", "{uuid}"]
 _RANDOM = [*_DIGESTS, "{alnum}", "{base64}"]
 _PASSWORDS = ["{short}", "{short}!", "{short}#{small}", "{name}{small}!", "{shorthex}"]
+_SHORT_PASSWORDS = ["{tiny}{digit}", "{digit}{tiny}", "{stem}{digit}", "{stem}{small}", "{pin}"]
+_WORDS = ["{word}", "{name}", "{Name}", "{stem}", "{stem}", "{stem}é", "{stem}:", "({stem})", "of"]
+_LITERALS = ["None", "null", "true", "false", "str", "{word}", "{digit}", "***", "{", "-", "$1"]
 _ISSUED = [
     "AKIA{caps}",
     "ASIA{caps}",
@@ -64,6 +67,8 @@ _CREDENTIAL = [
     "the password is ",
     "https://service.test/v1?token=",
 ]
+_PASSWORD_SETTING = ["password=", "DB_PASSWORD: ", 'passwd = "']
+_MENTION = ["the key ", "a secret ", "each token ", "the key is ", "{name} key "]
 _HARMLESS = [
     "commit ",
     "sha256: ",
@@ -94,6 +99,11 @@ SCENARIOS = [
     (False, _PLACEHOLDERS, _CREDENTIAL, _ANY_PATH + _SAMPLE_PATH),
     (False, _NAMES, _PROSE + _HARMLESS, _ANY_PATH + _SAMPLE_PATH),
     (False, _NAMES + _PASSWORDS, _PROSE + _LINKS, _ANY_PATH),
+    (True, _SHORT_PASSWORDS, _CREDENTIAL + ["--password "], _ANY_PATH),
+    (True, _SHORT_PASSWORDS + ["{name}", "{Name}"], _PASSWORD_SETTING, _ANY_PATH),
+    (False, _WORDS, _MENTION + ["the password is ", "your password ", "the bearer "], _ANY_PATH),
+    (False, _WORDS + _LITERALS + ["{small}", "{WORD}", "{stem}###"], _MENTION, _ANY_PATH),
+    (False, _LITERALS, _CREDENTIAL + _PASSWORD_SETTING, _ANY_PATH + _SAMPLE_PATH),
 ]
 
 # Words that are in nobody's dictionary of code.
@@ -145,6 +155,10 @@ def _random_parts(seed: int) -> dict[str, Column]:
         "uuid": f"regexp_replace({hexadecimal}, {dashed})",
         "alnum": f"left({alnum}, {number('alnum', 24, 48)})",
         "short": f"left({alnum}, {number('alnum', 8, 15)})",
+        "tiny": f"left({alnum}, {number('alnum', 3, 6)})",
+        "stem": f"left(regexp_replace({alnum}, '[^a-z]', ''), {number('stem', 1, 9)})",
+        "digit": f"string({number('digit', 0, 9)})",
+        "pin": f"string({number('pin', 1000, 999_999)})",
         "caps": f"upper(left({alnum}, 16))",
         "base64": f"concat(left({base64}, {number('base64', 22, 64)}), '=')",
         "blob": f"repeat({base64}, {number('blob', 2, 20)})",

@@ -21,22 +21,52 @@ SAMPLE_SIZE = 200_000
 # The characters on either side of a candidate that count as its neighbourhood.
 CONTEXT_CHARS = 48
 
+# Words that introduce a password, and those that introduce a credential of any kind.
+PASSWORD_WORD = "password|passwd|passphrase|pwd"
+CREDENTIAL_WORD = f"secret|token|{PASSWORD_WORD}|key|credentials|credential|auth|bearer"
+
 _KEY_LABEL = r"[A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
-_FORMS = [
-    # A private key with its header fields and all its lines, whose ends may be escaped as in JSON.
-    # One that was cut off reaches as far as its lines do.
+# A private key with its header fields and all its lines, whose ends may be escaped as in JSON.
+# One that was cut off reaches as far as its lines do.
+_PRIVATE_KEY = (
     rf"-----BEGIN {_KEY_LABEL}(?:(?:[\s\w+/=\\:,.()]++|-(?!-))*+-----END {_KEY_LABEL}"
-    r"|(?:(?:\s|\\[rn])++[\w+/=]{16,}+)*+)",
-    # A value of some length that is assigned to a name.
-    r'(?<=[=:][ \t]{0,2}["\x27]?)(?!//|=)[^\s"\x27`,;<>]{8,}+',
+    r"|(?:(?:\s|\\[rn])++[\w+/=]{16,}+)*+)"
+)
+# Every other candidate ends where a private key begins, or it would hide that key.
+_NO_KEY = rf"(?!-----BEGIN {_KEY_LABEL})"
+_VALUE_CHAR = rf'(?:{_NO_KEY}[^\s"\x27`,;<>])'
+_TOKEN_CHAR = rf"(?:{_NO_KEY}[\w+/-])"
+# A value of some length that is assigned to any name.
+_ASSIGNED = rf'(?<=[=:][ \t]{{0,2}}["\x27]?)(?!//|=){_VALUE_CHAR}{{8,}}+'
+_LONG_FORMS = [
+    _ASSIGNED,
     # A long token with a digit or an inner capital; web tokens have three such parts.
     r"(?<![+/-])(?=[\w+/-]{16})(?=[\w+/-]*?(?:\d|[a-z][A-Z]))"
-    r"[\w+/-]++(?:\.[\w+/-]{12,}+){0,2}+={0,2}+",
+    rf"{_TOKEN_CHAR}++(?:\.{_TOKEN_CHAR}{{12,}}+){{0,2}}+={{0,2}}+",
     # An access key id, which may by chance have no digit.
     r"A[KS]IA[A-Z]{16}\b",
 ]
-# The first two tests hold for every form, and rule out nearly all places in prose at little cost.
-CANDIDATE = rf"(?<!\w)(?=\S{{8}})(?:{'|'.join(_FORMS)})"
+# What lies between a credential word and its value: a sign, "is" or blanks alone, then quotes.
+_LINK = r'(?:(?:\s++(?i:is))?+["\x27\]]*+\s*+[=:]++>?+\s*+|\s++(?i:is)\s++|[ \t]++)["\x27`]*+'
+# The last three letters of those words, which are much cheaper to look back for than the words.
+_ENDING = "".join(f"[{''.join(w[n] for w in CREDENTIAL_WORD.split('|'))}]" for n in (-3, -2, -1))
+# A long name is a candidate itself, and may have taken the sign after it along.
+_LEAD = (
+    rf'(?=[\s=:"\x27\]])(?<=(?i:{_ENDING}))(?<=(?i:{CREDENTIAL_WORD})){_LINK}'
+    rf'|(?<=[=:])(?<=(?i:{CREDENTIAL_WORD}).)\s*+["\x27`]*+'
+)
+# A value of any length, without a closing full stop. The name of the next credential is none.
+_ANY_VALUE = (
+    rf'(?![\w.-]++(?<=(?i:{CREDENTIAL_WORD}))["\x27\]]*+\s*+[=:])'
+    rf"(?:{_ASSIGNED}|(?:(?!\.(?!{_VALUE_CHAR})){_VALUE_CHAR})++)"
+)
+# Nothing begins inside a word; that and the two tests before the long forms rule out nearly all
+# places in prose at little cost. The only group is the lead, which is matched so that it may have
+# any length but is no part of the value.
+CANDIDATE = (
+    rf"(?!(?<=\w)\w)(?:{_PRIVATE_KEY}|({_LEAD})(?:{_PRIVATE_KEY}|{_ANY_VALUE})"
+    rf"|(?<!\w)(?=\S{{8}})(?:{'|'.join(_LONG_FORMS)}))"
+)
 
 # Words that names in code, file paths and placeholders are made of.
 DICTIONARY = """
@@ -57,8 +87,7 @@ KNOWN_PREFIX = (
     r"A[KS]IA[A-Z0-9]{16}|AIza|gh[opsur]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-\w{20}"
     r"|npm_\w{30}|hf_\w{30}|eyJ[\w-]+\.|-----BEGIN"
 )
-# Words that introduce a credential, words that introduce a harmless code, and signs of a sample.
-CREDENTIAL_WORD = "secret|token|passw(?:or)?d|passphrase|pwd|key|credentials?|auth|bearer"
+# Words that introduce a harmless code, and signs of a sample.
 HARMLESS_WORD = r"commit|sha\d*|md5|hash|checksum|digest|integrity|etag|revision|version|id|order"
 SAMPLE_WORD = "example|sample|dummy|fake|placeholder"
 # Paths of tests, documentation and lock files, and paths of settings.
@@ -146,13 +175,19 @@ def scan_secrets(
     )
 
 
+def _matches(text: str, group: int) -> str:
+    return f"regexp_extract_all({quoted(text)}, r'{CANDIDATE}', {group})"
+
+
 def _values(text: str) -> str:
-    return f"regexp_extract_all({quoted(text)}, r'{CANDIDATE}', 0)"
+    bare = f"zip_with(hits, {_matches(text, 1)}, (hit, lead) -> substr(hit, length(lead) + 1))"
+    return let(f"if(size(hits) > 0, {bare}, hits)", hits=_matches(text, 0))
 
 
 def _gaps(text: str) -> str:
     """SQL for the text before each candidate, and last for that after all of them."""
-    return f"split({quoted(text)}, r'{CANDIDATE}')"
+    unmatched = f"split({quoted(text)}, r'{CANDIDATE}')"
+    return f"zip_with({unmatched}, {_matches(text, 1)}, (gap, lead) -> concat_ws('', gap, lead))"
 
 
 def _path(path: str | None) -> str:
@@ -180,11 +215,15 @@ def _share(pattern: str) -> str:
 
 
 def _introduced_by(word: str) -> str:
-    return rf"before RLIKE r'(?i)(?:{word})(?: is)?\W*$'"
+    return rf"before RLIKE r'(?i)(?:{word})(?:\sis)?\W*$'"
 
 
 # A long name in front of a value can be a candidate itself, and must still count as its neighbour.
-_BEFORE = f"right(concat_ws('', get(values, n - 1), gaps[n]), {CONTEXT_CHARS})"
+# Blanks that align a value count as one, so that they cannot push its name out of sight.
+_BEFORE = (
+    r"right(regexp_replace(concat_ws('', get(values, n - 1), gaps[n]), r'\s{2,}', ' '),"
+    f" {CONTEXT_CHARS})"
+)
 _AFTER = f"left(gaps[n + 1], {CONTEXT_CHARS})"
 
 _MEASURES = [
@@ -198,11 +237,15 @@ _MEASURES = [
     f"value RLIKE r'^(?:{KNOWN_PREFIX})'",
     # Dictionary coverage.
     _share(f"(?i){'|'.join(sorted(DICTIONARY, key=len, reverse=True))}"),
+    # Whether it looks like a word of prose.
+    r"value RLIKE r'^\p{P}*\p{L}\p{Ll}*(?:-\p{Ll}+)?\p{P}*$'",
     # The path.
     f"path RLIKE r'(?i){SAMPLE_PATH}'",
     f"path RLIKE r'(?i){SETTINGS_PATH}'",
     # Neighbouring words. The user's name in an address introduces a password too.
     rf"{_introduced_by(CREDENTIAL_WORD)} OR before RLIKE r'://[^\s/:]*:$' AND value LIKE '%@%'",
+    _introduced_by(f"{PASSWORD_WORD}|bearer"),
+    r"before RLIKE r'[=:]\W*$'",
     _introduced_by(rf"(?:\b|_)(?:{HARMLESS_WORD})"),
     f"concat(before, ' ', after) RLIKE r'(?i){SAMPLE_WORD}'",
     r"before RLIKE r'(?:://|;base64,)\S*$'",
