@@ -8,14 +8,18 @@ have not seen.
 
 Toxic text is mostly ordinary words, so dictionaries of the most frequent strings would be nearly
 equal and differ by noise. Each is instead filled with the fragments that set its class apart.
+A fragment is part of a word, or spans two neighbouring words, so that a phrase of ordinary words
+can be learnt as well. For that the running text is also written with a short code for each word.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -67,11 +71,9 @@ class Dictionaries:
         counts = []
         for text in texts.to_pylist():
             words = _plain_words(text)
+            codes = list(map(_code, words))
             starts = range(0, len(words), WINDOW_WORDS)
-            windows = (
-                f" {' '.join(words[start : start + WINDOW_WORDS])} ".encode() + _FILLER
-                for start in starts
-            )
+            windows = (_window(words, codes, start) for start in starts)
             savings = (len(ordinary(window)) - len(toxic(window)) for window in windows)
             saved = [saving for saving in savings if saving > 0]
             counts.append([len(starts), *(sum(n >= least for n in saved) for least in SAVINGS)])
@@ -146,8 +148,31 @@ def train_toxicity(
     return ToxicityModel(dictionaries, *_calibrate(np.array(counts), np.array(toxic), weights))
 
 
-def _plain_words(text: str) -> list[str]:
-    return _WORD.findall(text.lower())
+def _plain_words(text: str) -> list[bytes]:
+    """The words in lower case, padded so that each fills a fragment with the space after it.
+
+    The space before it cannot be counted on: a match of the previous word may have taken it.
+    """
+    return [word.encode().ljust(FRAGMENT_BYTES - 1, b"_") for word in _WORD.findall(text.lower())]
+
+
+def _code(word: bytes) -> bytes:
+    """Half a fragment that stands for a word. The letters at a seam would fit many other pairs."""
+    return zlib.crc32(word).to_bytes(4)[: FRAGMENT_BYTES // 2]
+
+
+def _window(words: Sequence[bytes], codes: Sequence[bytes], start: int) -> bytes:
+    """A window's words, then their codes and the next one, so that no pair falls between two."""
+    stop = start + WINDOW_WORDS
+    return b" %b %b%b" % (b" ".join(words[start:stop]), b"".join(codes[start : stop + 1]), _FILLER)
+
+
+def _spans(text: str) -> list[tuple[bytes, bytes]]:
+    """Each word and each pair of words as a window shows it, with the word that follows it."""
+    words = _plain_words(text)
+    spaced = (b" %b " % word for word in words)
+    pairs = map(b"".join, pairwise(map(_code, words)))
+    return [*zip(spaced, [*words[1:], b""]), *zip(pairs, [*words[2:], b""])]
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -185,30 +210,28 @@ def _sample(docs: DataFrame, known: DataFrame, size: int) -> DataFrame:
 def _fragment_counts(sample: DataFrame) -> DataFrame:
     """The uses of each fragment in `ordinary` and `toxic` text: without each fold, then with all.
 
-    A word counts once for each different word that follows it, so that copied passages and
+    A word or pair counts once for each different word that follows it, so that copied passages and
     endless repeats do not pass for the habits of a class.
     """
-    words = over_texts(
-        lambda texts: pa.array(map(_plain_words, texts.to_pylist()), pa.list_(pa.string())),
-        "array<string>",
+    span_list = pa.list_(pa.struct({"span": pa.binary(), "next": pa.binary()}))
+    spans = over_texts(
+        lambda texts: pa.array(map(_spans, texts.to_pylist()), span_list),
+        "array<struct<span binary, next binary>>",
         "text",
     )
     fragments = (
-        sample.select("toxic", "fold", words.alias("word"))
-        .selectExpr("*", "slice(word, 2, size(word)) AS next")
-        .selectExpr("toxic", "fold", "inline(arrays_zip(word, next))")
-        .groupBy("toxic", "word", F.hash("next"))
+        sample.select("toxic", "fold", spans.alias("spans"))
+        .selectExpr("toxic", "fold", "inline(spans)")
+        .groupBy("toxic", "span", F.hash("next"))
         .agg(F.expr("bit_or(shiftleft(1, fold)) AS folds"))
-        .selectExpr("toxic", "folds", "binary(concat(' ', word, ' ')) AS spaced")
-        .where(f"length(spaced) >= {FRAGMENT_BYTES}")
-        .selectExpr("*", f"explode(sequence(1, length(spaced) - {FRAGMENT_BYTES - 1})) AS start")
+        .selectExpr("*", f"explode(sequence(1, length(span) - {FRAGMENT_BYTES - 1})) AS start")
     )
 
     def uses(kind: str) -> Column:
         outside = (f"count_if({kind} AND folds != {1 << fold})" for fold in range(FOLDS + 1))
         return F.expr(f"array({', '.join(outside)})")
 
-    fragment = F.expr(f"substring(spaced, start, {FRAGMENT_BYTES}) AS fragment")
+    fragment = F.expr(f"substring(span, start, {FRAGMENT_BYTES}) AS fragment")
     return fragments.groupBy(fragment).agg(
         uses("NOT toxic").alias("ordinary"), uses("toxic").alias("toxic")
     )

@@ -69,6 +69,24 @@ def test_the_end_of_a_long_text_is_read_whatever_its_case_and_marks(spark, model
     assert model.score(frame(spark, [document(1, text)])).first().n_toxic_windows == 2
 
 
+# The insult and the abusive phrase are made up; the words of the phrase are harmless on their own.
+@pytest.mark.parametrize("abuse", ["zib", "go rot"])
+def test_a_short_insult_and_a_phrase_of_ordinary_words_are_learnt(spark, abuse):
+    def text(seed: int, toxic: bool) -> str:
+        words, planted = prose(seed, 60).split(), ["go", "rot"] * 3 + [abuse] * (2 * toxic)
+        for place, word in zip(random.Random(seed).sample(range(0, 60, 2), 8), planted):
+            words[place] = word
+        return " ".join(words)
+
+    docs = frame(spark, [document(n, text(n, toxic)) for n, toxic in LABELS])
+    model = train_toxicity(docs, frame(spark, LABELS, "labels"))
+    unseen = frame(spark, [document(n, text(n, n % 2)) for n in range(1000, 1040)])
+    for row in model.score(unseen).collect():
+        assert (row.score >= jobs.TOXIC_FROM) == row.doc_id % 2
+    shifted = frame(spark, [document(n, "word " * n + abuse) for n in range(17)])
+    assert all(row.n_toxic_windows for row in model.score(shifted).collect())
+
+
 def test_without_both_classes_nothing_is_toxic(spark):
     docs = frame(spark, DOCUMENTS[:5])
     scored = train_toxicity(docs, frame(spark, [(100, 1)], "labels")).score(docs)
