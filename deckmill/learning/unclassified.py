@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from deckmill.operators.baskets import FINGERPRINT, array_fingerprint
 from deckmill.operators.joins import hot_key_join
-from deckmill.operators.neighbours import item_mask, nearest_sets
+from deckmill.operators.neighbours import PROBES, item_mask, nearest_sets
 from deckmill.operators.ranking import top_per_group
 from deckmill.plans.facts import ENTRY, Facts
 from deckmill.sources.files import materialize
@@ -42,8 +42,11 @@ def nearest_classified(facts: Facts, at_least: float = 0.5) -> DataFrame:
     renamed = distinct.withColumnsRenamed({"deck_id": "id", "cards": "items"})
     lists = materialize(renamed.select("*", item_mask()), "lists")
     unnamed, named = lists.where("archetype IS NULL"), lists.where("archetype IS NOT NULL")
+    # Recall is owed to decks, so a list is probed as often as its decks are drawn.
+    drawn = decks.where("archetype IS NULL").orderBy(F.xxhash64("deck_id"), "deck_id").limit(PROBES)
+    probes = unnamed.join(drawn.select(*FINGERPRINT), list(FINGERPRINT))
     proposals = hot_key_join(
-        nearest_sets(unnamed, named, at_least),
+        nearest_sets(unnamed, named, at_least, probes=probes),
         named.selectExpr("id AS target", "participant_id AS neighbour_id", "archetype"),
         ["target"],
     ).join(unnamed.selectExpr("id AS query", *FINGERPRINT), "query")

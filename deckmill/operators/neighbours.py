@@ -15,6 +15,14 @@ from pyspark.sql import functions as F
 
 from deckmill.operators.joins import hot_key_join
 from deckmill.session import ship_with_tasks
+from deckmill.sources.files import Scratch, materialize
+
+# Of the queries whose best target is `SLACK` or more above the least similarity, this share must
+# get a target within `SLACK` of that best.
+RECALL = 0.9
+SLACK = 0.1
+# The queries on which that share is measured against brute force.
+PROBES = 512
 
 # A signature is one bigint: the number of the ordering, then one byte for each leading item.
 _SIGNATURE_ITEMS = 7
@@ -30,32 +38,47 @@ def item_mask() -> Column:
 
 
 def nearest_sets(
-    queries: DataFrame, targets: DataFrame, at_least: float, orderings: int = 48
+    queries: DataFrame,
+    targets: DataFrame,
+    at_least: float,
+    orderings: int = 48,
+    probes: DataFrame | None = None,
 ) -> DataFrame:
     """At most one row per `query`: a `target` and their exact `similarity`, if `at_least` that.
 
-    A query is compared with two targets per ordering, so the cost is linear in the sets. More
-    orderings find the best target more often.
+    A query is compared with the targets next to it in each ordering. That window widens until the
+    probes show `RECALL`, or until comparing with all targets costs no more. `probes` has the `id`s
+    of a few queries, which count as often as they are listed; by default `PROBES` are drawn.
     """
-    pairs = sorted_neighbours(queries, targets, orderings).distinct()
-    for role, sets in (("target", targets), ("query", queries)):
-        described = sets.selectExpr("id", "items", "size(items)", "bits")
-        named = described.toDF(role, f"{role}_items", f"{role}_size", f"{role}_bits")
-        pairs = hot_key_join(pairs, named, [role])
-    shared = "size(array_intersect(query_items, target_items))"
-    similarity = f"{shared} / (query_size + target_size - {shared}) AS similarity"
-    best = (
-        pairs.where(_may_reach(at_least))
-        .selectExpr("query", "target", similarity)
-        .groupBy("query")
-        .agg(F.expr("max(struct(similarity, target)) AS best"))
-        .where(f"best.similarity >= {at_least}D")
-    )
-    return best.select("query", "best.target", "best.similarity")
-
-
-def sorted_neighbours(queries: DataFrame, targets: DataFrame, orderings: int) -> DataFrame:
-    """The targets next to each query when all sets are sorted by their min-hash signatures.
+    if probes is None:
+        probes = queries.select("id").orderBy(F.xxhash64("id"), "id").limit(PROBES)
+    n_targets, window = targets.count(), 1
+    with Scratch(queries.sparkSession, "probes") as scratch:
+        probes = scratch.hold(probes.select("id"))
+        probed = scratch.hold(queries.join(probes, "id", "left_semi"))
+        best = _brute_force(probed, targets, at_least + SLACK)
+        wanted = best.selectExpr("query AS id", f"similarity - {SLACK}D AS enough")
+        wanted = scratch.hold(probes.join(wanted, "id").toDF("query", "enough"))
+        n_wanted = wanted.count()
+        # Two standard errors more are asked for, since the probes may have been lucky.
+        needed = min(n_wanted, RECALL * n_wanted + 2 * np.sqrt(RECALL * (1 - RECALL) * n_wanted))
+        while 2 * window * orderings < n_targets:
+            pairs = sorted_neighbours(queries, targets, orderings, window).distinct()
+            for role, sets in (("target", targets), ("query", queries)):
+                pairs = hot_key_join(pairs, _described(sets, role), [role])
+            attempt = Scratch(queries.sparkSession, "nearest")
+            found = attempt.hold(_most_similar(pairs, at_least))
+            if found.join(wanted, "query").where("similarity >= enough").count() >= needed:
+                return found
+            attempt.remove()
+            window *= 2
+    return materialize(_brute_force(queries, targets, at_least), "nearest")
+
+
+def sorted_neighbours(
+    queries: DataFrame, targets: DataFrame, orderings: int, window: int = 1
+) -> DataFrame:
+    """The `window` targets on either side of each query, with all sets sorted by min-hashes.
 
     Under a random order of the items, similar sets tend to start with the same items (Bawa et
     al., "LSH Forest", 2005). A range sort stands in for buckets: it adapts to any density, and
@@ -72,7 +95,34 @@ def sorted_neighbours(queries: DataFrame, targets: DataFrame, orderings: int) ->
     )
     order = ["signature", F.xxhash64("signature", "id")]
     ranged = signed.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ranged.mapInArrow(_adjacent_targets, "query bigint, target bigint")
+    return ranged.mapInArrow(
+        lambda batches: _adjacent_targets(batches, window), "query bigint, target bigint"
+    )
+
+
+def _described(sets: DataFrame, role: str) -> DataFrame:
+    described = sets.selectExpr("id", "items", "size(items)", "bits")
+    return described.toDF(role, f"{role}_items", f"{role}_size", f"{role}_bits")
+
+
+def _brute_force(queries: DataFrame, targets: DataFrame, at_least: float) -> DataFrame:
+    # Targets take little room but much work here, so they are dealt out to all cores.
+    blocks = targets.repartition(targets.sparkSession.sparkContext.defaultParallelism, "id")
+    pairs = _described(blocks, "target").crossJoin(_described(queries, "query"))
+    return _most_similar(pairs, at_least)
+
+
+def _most_similar(pairs: DataFrame, at_least: float) -> DataFrame:
+    shared = "size(array_intersect(query_items, target_items))"
+    similarity = f"{shared} / (query_size + target_size - {shared}) AS similarity"
+    best = (
+        pairs.where(_may_reach(at_least))
+        .selectExpr("query", "target", similarity)
+        .groupBy("query")
+        .agg(F.expr("max(struct(similarity, target)) AS best"))
+        .where(f"best.similarity >= {at_least}D")
+    )
+    return best.select("query", "best.target", "best.similarity")
 
 
 def _sign(batches: Iterator[pa.RecordBatch], orderings: int) -> Iterator[pa.RecordBatch]:
@@ -93,15 +143,16 @@ def _sign(batches: Iterator[pa.RecordBatch], orderings: int) -> Iterator[pa.Reco
             )
 
 
-def _adjacent_targets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _adjacent_targets(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     targets = np.empty(0, np.int64)
     for batch in batches:
         ids = batch["id"].to_numpy()
         is_query = batch["is_query"].to_numpy(zero_copy_only=False)
-        carried = targets[-1:]
+        carried = targets[-window:]
         targets = np.concatenate([carried, ids[~is_query]])
         following = (len(carried) + np.cumsum(~is_query))[is_query]
-        for place in (following - 1, following):
+        for offset in range(-window, window):
+            place = following + offset
             exists = (place >= 0) & (place < len(targets))
             pairs = {"query": ids[is_query][exists], "target": targets[place[exists]]}
             yield pa.record_batch(pairs)

@@ -157,6 +157,20 @@ def test_components_of_chains_and_stars_however_little_a_task_collapses(spark, a
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize("n_items", [30, 3000])
+def test_nearest_sets_widen_the_search_until_the_recall_is_met(spark, n_items):
+    chance, items = random.Random(0), [f"item {n}" for n in range(n_items)]
+    targets = [chance.sample(items, 12) for _ in range(300)]
+    queries = [[*own[:9], f"a{n}", f"b{n}", f"c{n}"] for n, own in enumerate(targets)]
+    sides = (
+        spark.createDataFrame(pa.table({"id": range(len(sets)), "items": sets}))
+        .coalesce(1)
+        .select("*", neighbours.item_mask())
+        for sets in (queries, targets)
+    )
+    assert neighbours.nearest_sets(*sides, 0.5, orderings=1).count() >= 0.9 * len(queries)
+
+
 def test_nearest_sets_compare_each_query_with_a_fixed_number_of_targets(spark):
     def described(sets, start):
         frame = spark.createDataFrame(enumerate(sets, start), "id bigint, items array<string>")
