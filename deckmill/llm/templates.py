@@ -7,16 +7,18 @@ The markup is that of SPDX licence templates:
 
 All other wording is mandatory. Case in A to Z, ASCII punctuation and spacing never matter. A
 replaceable region takes the words that, lowered and joined by spaces, fit its `match` as a whole.
+Nothing else limits its length. It ends at the first place from which the rest is accepted, so that
+it does not run on into a second copy of the text.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-
-# The most words that one replaceable region stands for.
-REGION_WORDS = 24
+from functools import cached_property
+from itertools import accumulate
 
 _TAG = re.compile(r'<<(beginOptional|endOptional|var)((?:;\s*\w+="[^"]*")*)>>')
 _ATTRIBUTE = re.compile(r'(\w+)="([^"]*)"')
@@ -92,42 +94,88 @@ class Automaton:
         return cls(tuple(states), tuple(mandatory), frozenset(openers))
 
     def search(self, words: Sequence[bytes]) -> Iterator[Match]:
-        """Every place where the words are accepted, except those inside a longer match."""
-        reached = 0
+        """Every place where the words are accepted, except those inside a longer match.
+
+        A match begins and ends with a word of the template, and its replaceable regions take no
+        words of the match before it.
+        """
+        reading, reached = _Reading(self, words), 0
         for start in [place for place, word in enumerate(words) if word in self.openers]:
-            match = self._longest_from(words, start)
-            if match and match.stop > reached:
-                reached = match.stop
-                yield match
-
-    def _longest_from(self, words: Sequence[bytes], start: int) -> Match | None:
-        """Follow all runs from one word. A match begins and ends with a word of the template."""
-        best, seen = None, set()
-        runs = [(0, start, start, ())]
-        while runs:
-            number, place, stop, values = runs.pop()
-            if (number, place, stop) in seen:
+            run = _longest(*(reading.rest(number, start) for number in self._first_words))
+            if not run or run.stop <= reached:
                 continue
-            seen.add((number, place, stop))
-            if number == len(self.states):
-                if place == stop and (best is None or stop > best.stop):
-                    best = Match(start, stop, values)
-            elif isinstance(state := self.states[number], bytes):
-                if place < len(words) and words[place] == state:
-                    runs.append((number + 1, place + 1, place + 1, values))
-            elif isinstance(state, Skip):
-                runs += [(state.to, place, stop, values), (number + 1, place, stop, values)]
-            else:
-                if place == start or not self._needs_a_word(number):
-                    runs.append((number + 1, place, stop, values))
-                for end in range(min(place + REGION_WORDS, len(words)), place - 1, -1):
-                    value = b" ".join(words[place:end]).decode()
-                    if place > start and state.pattern.fullmatch(value):
-                        runs.append((number + 1, end, stop, (*values, (state.name, value))))
-        return best
-
-    def _needs_a_word(self, number: int) -> bool:
+            if all(begin >= reached or begin == end for _, begin, end in run.regions):
+                reached = run.stop
+                values = ((name, reading.text(begin, end)) for name, begin, end in run.regions)
+                yield Match(start, run.stop, tuple(values))
+
+    @cached_property
+    def _first_words(self) -> list[int]:
+        """The states that can read the first word of a match."""
+        reachable, first = {0}, []
+        for number, state in enumerate(self.states):
+            if number in reachable and isinstance(state, bytes):
+                first.append(number)
+            elif number in reachable:
+                reachable |= {number + 1, state.to} if isinstance(state, Skip) else {number + 1}
+        return first
+
+    def needs_a_word(self, number: int) -> bool:
         """Whether mandatory wording follows a state."""
         while number < len(self.states) and not isinstance(state := self.states[number], bytes):
             number = state.to if isinstance(state, Skip) else number + 1
         return number < len(self.states)
+
+
+@dataclass(frozen=True)
+class _Run:
+    """Where an accepted run stops, and the name, first place and end of each region on its way."""
+
+    stop: int
+    regions: tuple[tuple[str, int, int], ...] = ()
+
+
+def _longest(*runs: _Run | None) -> _Run | None:
+    return max(filter(None, runs), key=lambda run: run.stop, default=None)
+
+
+class _Reading:
+    """An automaton at work on one text. The places where a region can end are sought only once."""
+
+    def __init__(self, automaton: Automaton, words: Sequence[bytes]):
+        self._automaton, self._words = automaton, words
+        self._ends: dict[int, list[tuple[int, _Run]]] = {}
+
+    def rest(self, number: int, place: int) -> _Run | None:
+        """The run from a state and a place to the end of the template, if there is one."""
+        states, words = self._automaton.states, self._words
+        while number < len(states) and isinstance(states[number], bytes):
+            if place == len(words) or words[place] != states[number]:
+                return None
+            number, place = number + 1, place + 1
+        if number == len(states):
+            return _Run(place)
+        if isinstance(state := states[number], Skip):
+            return _longest(self.rest(number + 1, place), self.rest(state.to, place))
+        left_out = None if self._automaton.needs_a_word(number) else self.rest(number + 1, place)
+        return _longest(self._through_region(number, place), left_out)
+
+    def text(self, begin: int, end: int) -> str:
+        joined, offsets = self._joined
+        return joined[offsets[begin] : offsets[end] - 1] if begin < end else ""
+
+    @cached_property
+    def _joined(self) -> tuple[str, list[int]]:
+        words = [word.decode() for word in self._words]
+        return " ".join(words), list(accumulate((len(word) + 1 for word in words), initial=0))
+
+    def _through_region(self, number: int, place: int) -> _Run | None:
+        if number not in self._ends:
+            rests = ((end, self.rest(number + 1, end)) for end in range(len(self._words)))
+            self._ends[number] = [(end, run) for end, run in rests if run and run.stop > end]
+        region, ends = self._automaton.states[number], self._ends[number]
+        for n in range(bisect_left(ends, (place,)), len(ends)):
+            end, run = ends[n]
+            if region.pattern.fullmatch(self.text(place, end)):
+                return _Run(run.stop, ((region.name, place, end), *run.regions))
+        return None

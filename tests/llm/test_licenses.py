@@ -109,6 +109,18 @@ def test_mandatory_wording_must_match_exactly(spark):
     assert_extras_untouched(rows)
 
 
+def test_a_region_is_limited_only_by_its_pattern(spark):
+    # The holders are made up.
+    holders = " and ".join(f"example institute {n}" for n in range(300))
+    text = ISC.replace("THE AUTHOR", holders)
+    row = scan_licenses(frame(spark, [document(1, f"{text}\n{text}")])).first()
+    size = len(words_of(text.encode()))
+    assert row.licenses == ["isc"]
+    assert [match[:2] for match in row.license_matches] == [(0, size), (size, 2 * size)]
+    assert all(match["values"][1:] == [("holder", holders)] * 2 for match in row.license_matches)
+    assert places('a <<var;name="x";match=".{0,3}">> b', "a long b a c b") == [(3, 6)]
+
+
 def test_key_phrases_equal_brute_force(spark, tmp_path):
     rows = odd_documents() + [
         document(20, prose(1, 50_000) + " Released UNDER the\nMIT-License"),
