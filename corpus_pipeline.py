@@ -50,9 +50,19 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its `token_ids` and `n_tokens`; both are null for a null text."""
-    encoded = pieces.encode(docs.select(COLUMNS), jobs.load_tokenizer())
-    return encoded.withColumn("n_tokens", F.array_size("token_ids").cast("long"))
+    """Replace each row's text by its `token_ids`, `n_tokens` and `round_trip`.
+
+    `round_trip` tells whether decoding the ids gives the text again. All are null for a null text.
+    """
+    sent = docs.select(*COLUMNS, F.xxhash64("text").alias("sent"))
+    encoded = pieces.encode(sent, jobs.load_tokenizer(), also_decode=True)
+    is_same = F.xxhash64("decoded_text") == F.col("sent")
+    return encoded.withColumns(
+        {
+            "n_tokens": F.array_size("token_ids").cast("long"),
+            "round_trip": F.when(F.isnotnull("token_ids"), is_same),
+        }
+    ).drop("sent", "decoded_text")
 
 
 STAGES = [

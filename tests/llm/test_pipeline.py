@@ -40,6 +40,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     )
 
 
+def test_the_last_stage_tells_whether_the_ids_decode_to_the_text(spark, tmp_path):
+    # The tokenizer's own word mark comes back as a space.
+    texts = [prose(1, 30), "naïve 日本語 🙂", "", "one\u2581two", None]
+    docs = frame(spark, [document(n, text) for n, text in enumerate(texts)])
+    encoded = corpus_pipeline.encode_tokens(spark, docs, str(tmp_path))
+    round_trips = {row.doc_id: row.round_trip for row in encoded.collect()}
+    assert round_trips == {0: True, 1: True, 2: True, 3: False, 4: None}
+
+
 def test_an_empty_table_gives_an_empty_table(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_folder(tmp_path, documents=[], labels=[]))
     assert "token_ids" in result.columns and result.isEmpty()
