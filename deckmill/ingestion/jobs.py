@@ -227,7 +227,7 @@ def _merge(store: TableStore, sources: SourceTables, table: RawTable) -> DataFra
         written = loads.merge_lines(change, sources, parsed, [table])[table]
     if first_merge:
         return written
-    changed = written.where("origin <> 'kept'").select("row_id", "origin")
+    changed = written.where("origin <> 'kept'").select("row_id", "origin").hint("shuffle_hash")
     return sources[table.name].join(changed, "row_id", "left").fillna({"origin": "kept"})
 
 
@@ -260,7 +260,7 @@ def merge_decks(spark: SparkSession, data_dir: str, store_dir: str | None = None
         .groupBy(F.expr("parent_id AS row_id"))
         .agg(F.expr("count(*) AS lines"), F.expr("sum(quantity) AS copies"))
     )
-    return merged.join(sizes, "row_id", "left").selectExpr(
+    return merged.join(sizes.hint("shuffle_hash"), "row_id", "left").selectExpr(
         *DECKS.fields,
         "load_id",
         "coalesce(lines, 0) AS card_lines",

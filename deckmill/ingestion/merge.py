@@ -44,8 +44,10 @@ def merge_records(
     written = change.write(raw_name(table.name), gathered(merged), months, hidden=["origin"])
     if table == DECKS:
         parents = written.selectExpr("row_id AS parent_id", PARTITION, "origin", *DECKS.keys)
-        arrived = parents.where("origin <> 'kept'").join(winners, list(DECKS.keys))
-        kept = parents.where("origin = 'kept'").select("parent_id", PARTITION)
+        # Decks compress so well that Spark would take them for small and broadcast them.
+        arrived = parents.where("origin <> 'kept'").hint("shuffle_hash")
+        arrived = arrived.join(winners, list(DECKS.keys))
+        kept = parents.where("origin = 'kept'").select("parent_id", PARTITION).hint("shuffle_hash")
         _merge_card_lines(change, sources, months, kept, with_cards(arrived))
     return written
 
