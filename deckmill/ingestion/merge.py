@@ -2,7 +2,8 @@
 
 Merged tables have one row per key and are partitioned by the month of its load; card lines lie in
 the partition of their deck. The first merge into a store reads the whole source table. Later ones
-scan its key columns, and rewrite only the months that lose or gain a row.
+scan its key columns, and rewrite only the months that lose or gain a row. A stored row is shuffled
+once, and is written by the task that merged it.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from deckmill.operators.joins import with_keys
 from deckmill.operators.versions import latest, number_rows, upsert
 from deckmill.sources.load_files import nested_cards
-from deckmill.sources.partitions import LOAD_MONTH, gathered, in_partition, partitions_of
+from deckmill.sources.partitions import LOAD_MONTH, in_order, in_partition, partitions_of
 from deckmill.sources.schemas import CARD_LINES, DECKS, LOAD_ORDER, RawTable
 from deckmill.sources.store import PARTITION, Transaction
 from deckmill.sources.tables import SourceTables, raw_name
@@ -38,10 +39,11 @@ def merge_records(
     """
     months = _touched_months(change, table, incoming)
     stored, top_id = _at_stake(change, sources, table.name, months)
-    winners = latest(incoming, table.keys, order)
+    winners = change.materialize(latest(incoming, table.keys, order), "incoming")
     numbered = number_rows(winners, table.keys, "row_id", above=top_id)
     merged = in_partition(upsert(stored, numbered, table.keys, LOAD_ORDER, ["row_id"]), LOAD_MONTH)
-    written = change.write(raw_name(table.name), gathered(merged), months, hidden=["origin"])
+    ordered = in_order(merged, *table.keys)
+    written = change.write(raw_name(table.name), ordered, months, hidden=["origin"])
     if table == DECKS:
         parents = written.selectExpr("row_id AS parent_id", PARTITION, "origin", *DECKS.keys)
         # Decks compress so well that Spark would take them for small and broadcast them.
@@ -85,4 +87,4 @@ def _merge_card_lines(
     columns = [*stored.columns, PARTITION]
     numbered = number_rows(lines, ["parent_id", "list_idx"], "row_id", above=top_id)
     merged = stored.join(kept_decks, "parent_id").select(columns).union(numbered.select(columns))
-    change.write(raw_name(CARD_LINES), gathered(merged), months)
+    change.write(raw_name(CARD_LINES), merged, months)

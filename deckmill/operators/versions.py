@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deckmill.operators.spread import per_key
+
 NUMBERING_LANES = 1 << 16
 
 
@@ -43,15 +45,16 @@ def upsert(
     versions = stored.selectExpr(*keys, f"{row} AS old").unionByName(
         incoming.selectExpr(*keys, f"{row} AS new"), allowMissingColumns=True
     )
-    best = versions.groupBy(F.hash(*keys), *keys).agg(
-        F.expr("max(old) AS old"), F.expr("max(new) AS new")
-    )
+
+    def best_of(rows: DataFrame) -> DataFrame:
+        by_key = rows.groupBy(F.hash(*keys), *keys)
+        return by_key.agg(F.expr("max(old) AS old"), F.expr("max(new) AS new"))
 
     def surviving(column: str) -> str:
         first, second = ("old", "new") if column in retain else ("new", "old")
         return f"if({first} IS NULL, {second}.{column}, {first}.{column}) AS {column}"
 
-    return best.selectExpr(
+    return per_key(best_of, keys[:1], versions).selectExpr(
         *[column if column in keys else surviving(column) for column in stored.columns],
         "CASE WHEN new IS NULL THEN 'kept' WHEN old IS NULL THEN 'inserted'"
         " ELSE 'replaced' END AS origin",

@@ -17,6 +17,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deckmill.functions.ids import stable_id
 from deckmill.functions.rates import outcome_counts, sums
 from deckmill.operators.joins import hot_key_join, period_join
 from deckmill.operators.rules import best_rule, fitting_rules
@@ -106,16 +107,17 @@ class Facts:
         return decks.select("deck_id", *ENTRY, *details)
 
     def _decks(self, *details: str) -> DataFrame:
-        decks = self.participants.selectExpr("source_id AS deck_id", *ENTRY, "participant_id")
-        if any(detail in RULE_DETAILS for detail in details):
-            decks = decks.join(self._archetypes, "deck_id", "left")
+        decks = self.participants.selectExpr("source_id AS deck_id", *ENTRY)
         if dated := [detail for detail in details if detail in CALENDAR_DETAILS]:
             listed = self.tournaments_with_sets if "set_name" in dated else self.tournaments
             listed = listed.selectExpr("*", "trunc(tournament_date, 'month') AS tournament_month")
             decks = hot_key_join(
                 decks, listed.select("tournament_url", *dated), ["tournament_url"], "left"
             )
-        return decks
+        if any(detail in RULE_DETAILS for detail in details):
+            decks = decks.join(self._archetypes, "deck_id", "left")
+        # The id does not compress, so it is made after the shuffles.
+        return decks.withColumn("participant_id", stable_id("player_name", "tournament_url"))
 
     def lookup(self, *details: str) -> DataFrame:
         """The given details by `deck_id`, ready to be joined to card lines."""
@@ -216,4 +218,5 @@ def pair_with_decks(sides: DataFrame, decks: DataFrame, opponents: DataFrame) ->
     """
     named = [f"{name} AS opponent_{name}" for name in RULE_DETAILS if name in opponents.columns]
     opposing = opponents.selectExpr("tournament_url", "player_name AS opponent_name", *named)
-    return sides.join(decks, ENTRY).join(opposing, ["tournament_url", "opponent_name"], "left")
+    # The player's deck brings more columns, so it is joined last and they are never shuffled.
+    return sides.join(opposing, ["tournament_url", "opponent_name"], "left").join(decks, ENTRY)

@@ -9,7 +9,7 @@ from deckmill.functions.ids import stable_id
 from deckmill.operators.joins import hot_key_join
 from deckmill.plans.facts import Facts
 from deckmill.plans.staging import CARD, stage_matches
-from deckmill.sources.partitions import gathered, in_partition
+from deckmill.sources.partitions import gathered, in_order, in_partition
 from deckmill.sources.schemas import MATCHES
 from deckmill.sources.store import PARTITION
 
@@ -50,19 +50,23 @@ def by_month(rows: DataFrame) -> DataFrame:
 
 
 def composition_by_month(facts: Facts) -> DataFrame:
-    """The deck composition, laid out by month, with those of `DECK_DETAILS` that are at hand."""
+    """The deck composition by month, with those of `DECK_DETAILS` that are at hand.
+
+    This is the largest table, so each task writes the cards it summed without another shuffle.
+    """
     deck_id, *details = DECK_DETAILS if "decks" in facts.shared else DECK_DETAILS[:1]
     cards = facts.sum_lines(facts.lookup("participant_id", "tournament_month", *details), CARD)
-    return _composition(by_month(cards), deck_id, *details, PARTITION)
+    return _composition(in_partition(cards, "tournament_month"), deck_id, *details, PARTITION)
 
 
 def matches_by_month(facts: Facts) -> DataFrame:
-    """The sides, laid out by month. Their long ids are made only after that shuffle."""
+    """The sides by month, with no shuffle for that. Their long ids are made after sorting."""
     months = facts.tournaments.selectExpr(
         "tournament_url AS tournament", "trunc(tournament_date, 'month') AS tournament_month"
     )
     dated = hot_key_join(facts.tables.current(MATCHES), months, ["tournament"], "left")
-    return stage_matches(by_month(dated), PARTITION)
+    ordered = in_order(in_partition(dated, "tournament_month"), "tournament", "p1")
+    return stage_matches(ordered, PARTITION)
 
 
 def card_catalogue(facts: Facts) -> DataFrame:

@@ -26,6 +26,11 @@ def gathered(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", PARTITION)
 
 
+def in_order(rows: DataFrame, *columns: str) -> DataFrame:
+    """Sort each task's rows for writing. Like rows side by side make small files and shuffles."""
+    return rows.sortWithinPartitions(PARTITION, *columns)
+
+
 def partitions_of(rows: DataFrame) -> set[str]:
     return {part for (part,) in rows.select(PARTITION).distinct().collect()}
 

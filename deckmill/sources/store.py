@@ -22,6 +22,9 @@ from deckmill.sources.files import Folder, Scratch, new_folder
 # Rows with this text column are written to one folder for each of its values.
 PARTITION = "_partition"
 
+# Hex ids make up most of the large tables, and Parquet's default codec cannot shrink them.
+COMPRESSION = "zstd"
+
 _COMMIT_LOCK = threading.Lock()
 
 
@@ -147,11 +150,12 @@ class Transaction:
         folder = f"{name}/data-{uuid.uuid4().hex}"
         location = f"{self._store.root}/{folder}"
         if PARTITION in rows.columns:
-            rows.withColumn("part", rows[PARTITION]).write.partitionBy("part").parquet(location)
+            writer = rows.withColumn("part", rows[PARTITION]).write.partitionBy("part")
+            writer.parquet(location, compression=COMPRESSION)
             parts = Folder(self.spark, location).matching("part=*")
             written = {part.removeprefix("part="): f"{folder}/{part}" for part in parts}
         else:
-            rows.write.parquet(location)
+            rows.write.parquet(location, compression=COMPRESSION)
             written = {"": folder}
 
         before = {} if replacing is None else self.folders(name)

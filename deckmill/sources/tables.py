@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deckmill.operators.joins import hot_key_join
+from deckmill.operators.spread import per_key
 from deckmill.operators.versions import latest
 from deckmill.sources.schemas import CARD_LINES, DECKS, LOAD_ORDER, SCHEMAS, RawTable
 from deckmill.sources.store import TableStore, Transaction
@@ -60,7 +62,13 @@ class SourceTables:
         if self.only is not None:
             address = table.tournament
             rows = hot_key_join(rows, self.only.toDF(address), [address], "left_semi")
-        return rows if self._is_in_store(table.name) else latest(rows, table.keys, LOAD_ORDER)
+        if self._is_in_store(table.name):
+            return rows
+        last_loaded = partial(latest, keys=table.keys, order=LOAD_ORDER)
+        if self.only is not None:
+            return last_loaded(rows)
+        # A tournament's rows repeat its address and players, so they compress best together.
+        return per_key(last_loaded, [table.tournament], rows)
 
     def card_lines(self) -> DataFrame:
         """The card lines of all current decks, and perhaps of others."""

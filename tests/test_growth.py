@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from deckmill.ingestion import jobs as ingestion
+from deckmill.operators import spread
 from deckmill.sources.store import Transaction
 from tests.support import assert_rows, executed_plan, read_table, twin_rows
 
@@ -27,3 +30,47 @@ def test_merging_decks_broadcasts_none_of_them(spark, odd_dir, written_plans):
     merged = ingestion.merge_decks(spark, odd_dir)
     assert "Broadcast" not in written_plans["raw/participant_deck_cards"] + executed_plan(merged)
     assert_rows(merged, twin_rows("merge_decks", odd_dir))
+
+
+@pytest.fixture
+def dealt_keys(spark, odd_dir, monkeypatch):
+    """Makes the odd tables count as large, and gathers the keys that rows are dealt out by."""
+    found, frame = set(), type(spark.range(0))
+    repartition = frame.repartition
+
+    def watched(rows, tasks, *keys):
+        found.update(keys)
+        return repartition(rows, tasks, *keys)
+
+    monkeypatch.setattr(frame, "repartition", watched)
+    sides = len(read_table(odd_dir, "participant_matches"))
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", sides // 3)
+    return found
+
+
+def test_tasks_stay_small_and_a_hot_key_is_not_gathered(spark, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 1000)
+    key = "CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id END AS k"
+    for size in (16_000, 64_000):
+        rows = spark.range(0, size, 1, size // 2000).selectExpr(key)
+        dealt = spread.per_key(lambda own: own.selectExpr("spark_partition_id() AS n"), ["k"], rows)
+        sizes = [count for _, count in dealt.groupBy("n").count().collect()]
+        assert sum(sizes) == size and max(sizes) < 2000
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        ingestion.refresh_example_month,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_large_tables_are_not_shuffled_again_to_be_written(spark, odd_dir, written_plans, job):
+    job(spark, odd_dir)
+    large = [plan for name, plan in written_plans.items() if re.match("raw/|semantic/fct_", name)]
+    assert large and not any("hashpartitioning(_partition" in plan for plan in large)
+
+
+def test_a_large_table_is_merged_by_tournament(spark, odd_dir, dealt_keys):
+    assert_rows(ingestion.merge_matches(spark, odd_dir), twin_rows("merge_matches", odd_dir))
+    assert "tournament" in dealt_keys
