@@ -21,6 +21,7 @@ from deckmill.functions.ids import stable_id
 from deckmill.functions.rates import outcome_counts, sums
 from deckmill.operators.joins import hot_key_join, period_join
 from deckmill.operators.rules import best_rule, fitting_rules
+from deckmill.operators.spread import per_key
 from deckmill.plans import staging
 from deckmill.plans.staging import CARD
 from deckmill.session import once_per_name
@@ -134,10 +135,17 @@ class Facts:
     def sum_lines(self, decks: DataFrame, item: Sequence[str]) -> DataFrame:
         """The summed `quantity` per row of `decks` and value of the `item` columns.
 
-        Where the join shuffles the lines by deck, the sums need no second shuffle.
+        The join and the sums share one shuffle by deck. Nearly every line is a group of its own,
+        so it is the number of lines in a task that has to be bounded.
         """
-        lines = self.card_lines.join(decks, "deck_id")
-        return lines.groupBy(*decks.columns, *item).agg(*sums("quantity"))
+
+        def summed(lines: DataFrame, owners: DataFrame) -> DataFrame:
+            # A join that directly follows a shuffle would reset its number of tasks.
+            lines = lines.withColumn("quantity", F.expr("bigint(quantity)"))
+            groups = lines.join(owners, "deck_id").groupBy(*owners.columns, *item)
+            return groups.agg(*sums("quantity"))
+
+        return per_key(summed, ["deck_id"], self.card_lines, decks)
 
     def cards(self, *details: str) -> DataFrame:
         """One row per deck and card, with its summed `quantity` and the given details."""

@@ -8,6 +8,7 @@ import pytest
 
 from deckmill.ingestion import jobs as ingestion
 from deckmill.operators import spread
+from deckmill.quality import jobs as quality
 from deckmill.sources.store import Transaction
 from tests.support import assert_rows, executed_plan, read_table, twin_rows
 
@@ -74,3 +75,15 @@ def test_large_tables_are_not_shuffled_again_to_be_written(spark, odd_dir, writt
 def test_a_large_table_is_merged_by_tournament(spark, odd_dir, dealt_keys):
     assert_rows(ingestion.merge_matches(spark, odd_dir), twin_rows("merge_matches", odd_dir))
     assert "tournament" in dealt_keys
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        quality.quality_staging_checks,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_many_card_lines_are_summed_in_small_tasks(spark, odd_dir, dealt_keys, job):
+    assert_rows(job(spark, odd_dir), twin_rows(job.__name__, odd_dir))
+    assert "deck_id" in dealt_keys
