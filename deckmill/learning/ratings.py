@@ -6,18 +6,25 @@ scale and keeps the ratings of the unbeaten finite.
 
 from __future__ import annotations
 
-import itertools
+import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckmill.functions.rates import DECIDED, sums
+from deckmill.functions.rates import DECIDED
 from deckmill.plans.facts import Facts
 from deckmill.session import ship_with_tasks
 from deckmill.sources.files import Scratch, materialize
 
+# Five pools make fifteen blocks. There are more once a pool or a block would outgrow one task.
+MIN_POOLS = 5
+PLAYERS_PER_POOL = 1 << 21
+GAMES_PER_BLOCK = 1 << 23
+ROWS_PER_BLOCK = 64
+
 ship_with_tasks(__name__)
 
 
@@ -82,40 +89,92 @@ def most_likely_strengths(beat: np.ndarray) -> np.ndarray:
 def player_ratings(facts: Facts, passes: int = 20) -> DataFrame:
     """Ratings after a fixed number of minorize-maximize passes (Hunter, 2004), starting from 1.
 
-    Games are folded into one row per player and opponent. Each pass joins the ratings to those
-    rows and sums map-side, so a player with very many games is spread over many tasks.
+    Players are dealt into pools, and the games between two pools form a block. The blocks are
+    shuffled once and cached. A pass moves only arrays with one number per player: each pool's
+    ratings go to its blocks, and their partial sums come back.
     """
-    games = (
+    distinct_games = (
         facts.sides.where(f"{DECIDED} AND opponent_name NOT IN ('', player_name)")
         .selectExpr("tournament_url", "round", *_winner_and_loser("player_name", "opponent_name"))
         .distinct()
     )
-    both_views = "stack(2, winner, loser, 1, loser, winner, 0) AS (player_name, opponent_name, won)"
-    rivalries = (
-        games.selectExpr(both_views)
-        .groupBy("player_name", "opponent_name")
-        .agg(F.expr("count(*) AS games"), F.expr("sum(won) AS wins"))
+    with Scratch(distinct_games.sparkSession, "ratings") as scratch:
+        games = scratch.hold(distinct_games.select("winner", "loser"))
+        records = scratch.hold(
+            games.selectExpr("stack(2, winner, 1, loser, 0) AS (player_name, won)")
+            .groupBy("player_name")
+            .agg(F.expr("count(*) AS games"), F.expr("sum(won) AS wins"))
+        )
+        n_pools = max(
+            MIN_POOLS,
+            math.ceil(records.count() / PLAYERS_PER_POOL),
+            math.ceil(math.sqrt(2 * games.count() / GAMES_PER_BLOCK)),
+        )
+        pooled = records.selectExpr("*", f"int(pmod(xxhash64(player_name), {n_pools})) AS pool")
+        seat = "row_number() OVER (PARTITION BY pool ORDER BY player_name) - 1 AS seat"
+        players = scratch.hold(pooled.selectExpr("*", seat))
+        pools = scratch.hold(
+            players.groupBy("pool")
+            .agg(F.expr("sort_array(collect_list(struct(seat, wins))).wins AS wins"))
+            .selectExpr("*", "array_repeat(1D, size(wins)) AS ratings")
+        )
+        blocks = _blocks(games, players, n_pools).persist()
+        try:
+            for _ in range(passes if blocks.count() else 0):
+                pools = scratch.hold(_next_ratings(pools, blocks, n_pools))
+        finally:
+            blocks.unpersist()
+        rated = pools.selectExpr("pool", "posexplode(ratings) AS (seat, rating)")
+        named = players.join(rated.hint("merge"), ["pool", "seat"])
+        return materialize(named.select("player_name", "games", "wins", "rating"), "ratings")
+
+
+def _block(pool: str, other: str, n_pools: int) -> str:
+    return f"least({pool}, {other}) * {n_pools} + greatest({pool}, {other}) AS block"
+
+
+def _blocks(games: DataFrame, players: DataFrame, n_pools: int) -> DataFrame:
+    """Each block's games in a few rows, as their players' seats in the `low` and `high` pool."""
+    for role in ("winner", "loser"):
+        seats = players.selectExpr(f"player_name AS {role}", f"struct(pool, seat) AS {role}_at")
+        games = games.join(seats.hint("shuffle_hash"), role)
+    placed = games.selectExpr(
+        _block("winner_at.pool", "loser_at.pool", n_pools),
+        "least(winner_at, loser_at).seat AS low",
+        "greatest(winner_at, loser_at).seat AS high",
     )
-    rating = F.expr("(sum(wins) + 1) / (2 / (max(own) + 1) + sum(games / (own + opposing)))")
-    with Scratch(games.sparkSession, "ratings") as scratch:
-        rivalries = _with_numbers(rivalries, scratch)
-        rated = rivalries.selectExpr("*", "1D AS own", "1D AS opposing")
-        for _ in range(passes - 1):
-            known = scratch.hold(rated.groupBy("player").agg(rating.alias("own")))
-            opposed = rivalries.join(known.toDF("opponent", "opposing"), "opponent")
-            rated = opposed.join(known, "player")
-        final = rated.groupBy("player_name").agg(*sums("games", "wins"), rating.alias("rating"))
-        return materialize(final, "ratings")
-
-
-def _with_numbers(rivalries: DataFrame, scratch: Scratch) -> DataFrame:
-    """Store the rows with numbers for `player` and `opponent`, which join twice as fast as names.
-
-    The numbers are hashes. Should two names ever share one, the next seed is tried.
-    """
-    for seed in itertools.count():
-        hashes = [f"xxhash64({seed}, {role}_name) AS {role}" for role in ("player", "opponent")]
-        numbered = scratch.hold(rivalries.selectExpr("*", *hashes))
-        names = numbered.select("player", "player_name").distinct().groupBy("player").count()
-        if names.where("count > 1").isEmpty():
-            return numbered
+    return (
+        placed.groupBy("block", F.expr(f"pmod(hash(low, high), {ROWS_PER_BLOCK})"))
+        .agg(F.expr("collect_list(struct(low, high)) AS games"))
+        .selectExpr("block", "games.low AS low", "games.high AS high")
+        .repartition(n_pools * (n_pools + 1) // 2, "block")
+    )
+
+
+def _next_ratings(pools: DataFrame, blocks: DataFrame, n_pools: int) -> DataFrame:
+    opposed = pools.selectExpr("*", f"explode(sequence(0, {n_pools - 1})) AS other")
+    sent = opposed.selectExpr(_block("pool", "other", n_pools), "pool", "ratings")
+    returned = (
+        blocks.groupBy("block")
+        .cogroup(sent.groupBy("block"))
+        .applyInArrow(_sum_block, "pool int, sums array<double>")
+        .groupBy("pool")
+        .agg(F.expr("collect_list(sums) AS parts"))
+    )
+    total = "aggregate(parts, 0D, (total, part) -> total + part[seat])"
+    updated = f"transform(ratings, (own, seat) -> (wins[seat] + 1) / (2 / (own + 1) + {total}))"
+    joined = pools.join(returned.hint("merge"), "pool")
+    return joined.selectExpr("pool", "wins", f"{updated} AS ratings")
+
+
+def _sum_block(games: pa.Table, pools: pa.Table) -> pa.Table:
+    """Per seat of a block's one or two pools, 1 / (own + opposing rating) summed over its games."""
+    pools = pools.sort_by("pool")
+    ratings = [row.values.to_numpy() for row in pools["ratings"]]
+    totals = [np.zeros(len(own)) for own in ratings]
+    for row in zip(games["low"], games["high"]):
+        low, high = (seats.values.to_numpy() for seats in row)
+        weights = 1 / (ratings[0][low] + ratings[-1][high])
+        np.add.at(totals[0], low, weights)
+        np.add.at(totals[-1], high, weights)
+    return pa.table({"pool": pools["pool"], "sums": pa.array(totals, pa.list_(pa.float64()))})

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+from unittest import mock
 
 import pytest
 
 from deckmill.ingestion import jobs as ingestion
+from deckmill.learning import ratings
 from deckmill.operators import spread
+from deckmill.plans.facts import Facts
 from deckmill.quality import jobs as quality
 from deckmill.sources.store import Transaction
 from tests.support import assert_rows, executed_plan, read_table, twin_rows
@@ -87,3 +90,21 @@ def test_a_large_table_is_merged_by_tournament(spark, odd_dir, dealt_keys):
 def test_many_card_lines_are_summed_in_small_tasks(spark, odd_dir, dealt_keys, job):
     assert_rows(job(spark, odd_dir), twin_rows(job.__name__, odd_dir))
     assert "deck_id" in dealt_keys
+
+
+def test_a_rating_pass_does_not_read_the_games_again(spark, odd_dir):
+    hold = ratings.Scratch.hold
+
+    def rows_read(passes):
+        counts = []
+
+        def watched(scratch, rows):
+            counts.append(spark.read.schema("unused int").parquet(*rows.inputFiles()).count())
+            return hold(scratch, rows)
+
+        with mock.patch.object(ratings.Scratch, "hold", watched):
+            players = ratings.player_ratings(Facts.open(spark, odd_dir), passes).count()
+        return sum(counts), players
+
+    (one, players), (two, _) = rows_read(1), rows_read(2)
+    assert 0 < two - one <= players
