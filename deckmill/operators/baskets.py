@@ -74,11 +74,11 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         width = len(items.dictionary)
         second = items.indices.to_numpy().astype(np.int64)
         first = (groups.indices.to_numpy().astype(np.int64)[basket] * width + second) * width
-        for left, right in _positions_together(lengths, basket):
-            seen = pa.array(first[left] + second[right]).dictionary_encode()
-            cells = seen.dictionary.to_numpy()
-            totals = np.zeros(len(cells), np.int64)
-            np.add.at(totals, seen.indices.to_numpy(), weights[basket[left]])
+        sightings = (
+            (first[left] + second[right], weights[basket[left]])
+            for left, right in _positions_together(lengths, basket)
+        )
+        for cells, totals in _folds(sightings):
             yield pa.record_batch(
                 [
                     groups.dictionary.take(cells // (width * width)),
@@ -90,22 +90,36 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _summed(cells: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Two rows: the distinct cells, and the summed weight of each."""
+    seen = pa.array(cells).dictionary_encode()
+    totals = np.zeros(len(seen.dictionary), np.int64)
+    np.add.at(totals, seen.indices.to_numpy(), weights)
+    return np.stack([seen.dictionary.to_numpy(), totals])
+
+
+def _folds(sightings: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+    """Sum cells and weights as they come, so that only totals wait to be passed on."""
+    waiting, held = [], 0
+    for cells, weights in sightings:
+        waiting.append(_summed(cells, weights))
+        held += len(cells)
+        if held >= SIGHTINGS_PER_FOLD:
+            yield _summed(*np.hstack(waiting))
+            waiting, held = [], 0
+    if waiting:
+        yield _summed(*np.hstack(waiting))
+
+
 def _positions_together(
     lengths: np.ndarray, basket: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions in the flattened baskets that share a basket, a bounded number at a time."""
+    """Positions in the flattened baskets that share a basket, one distance at a time."""
     left = np.arange(len(basket))
     following = np.cumsum(lengths)[basket] - left - 1
-    lefts, rights, held = [], [], 0
-    longest = int(lengths.max(initial=0))
-    for gap in range(1, longest):
+    for gap in range(1, int(lengths.max(initial=0))):
         left = left[following[left] >= gap]
-        lefts.append(left)
-        rights.append(left + gap)
-        held += len(left)
-        if held >= SIGHTINGS_PER_FOLD or gap == longest - 1:
-            yield np.concatenate(lefts), np.concatenate(rights)
-            lefts, rights, held = [], [], 0
+        yield left, left + gap
 
 
 def frequent_pairs(

@@ -67,7 +67,8 @@ def _mine(projections: pa.Table, min_support: int) -> pa.Table:
     names = coded.dictionary.to_pylist()
 
     def extend(chosen: list[str], rows: np.ndarray, options: np.ndarray) -> Iterator[dict]:
-        supports = holds[np.ix_(options, rows)] @ weights[rows]
+        # A matrix product would first copy all the flags as 64-bit numbers.
+        supports = np.einsum("or,r->o", holds[np.ix_(options, rows)], weights[rows])
         options, supports = options[supports >= min_support], supports[supports >= min_support]
         for place, (option, support) in enumerate(zip(options, supports), 1):
             larger = [*chosen, names[option]]

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from unittest import mock
 
+import pyarrow as pa
 import pytest
 
 from deckmill.ingestion import jobs as ingestion
 from deckmill.learning import ratings
 from deckmill.operators import spread
+from deckmill.operators.baskets import _count_pairs
 from deckmill.plans.facts import Facts
 from deckmill.quality import jobs as quality
 from deckmill.sources.store import Transaction
@@ -108,3 +111,19 @@ def test_a_rating_pass_does_not_read_the_games_again(spark, odd_dir):
 
     (one, players), (two, _) = rows_read(1), rows_read(2)
     assert 0 < two - one <= players
+
+
+def with_peak_bytes(compute):
+    tracemalloc.start()
+    try:
+        return compute(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_pairs_are_counted_without_holding_every_sighting():
+    size, names = 2000, [f"card {number}" for number in range(60)]
+    batch = pa.record_batch({"pool": [""] * size, "held": [names] * size, "weight": [1] * size})
+    (counts,), peak = with_peak_bytes(lambda: list(_count_pairs(iter([batch]))))
+    assert counts["support"].to_pylist() == [size] * (60 * 59 // 2)
+    assert peak < 8 * size * len(counts)
