@@ -30,6 +30,9 @@ RETRYABLE_STATUSES = (429, 500, 502, 503, 504)
 REQUIRED_HEADERS = ("Place", "Name", "Record")
 HISTORY_CELLS = 5
 
+# A task holds the content of at most this many pages as Python objects.
+PAGES_AT_ONCE = 256
+
 _ATTRIBUTES = pa.map_(pa.string(), pa.string())
 _LINKED_TEXTS = pa.list_(pa.struct({"text": pa.string(), "href": pa.string()}))
 _CONTENT = {
@@ -76,10 +79,11 @@ def read_pages(fetches: DataFrame, chosen: DataFrame) -> DataFrame:
 
 def _parse(pages: DataFrame) -> DataFrame:
     """Replace `html` by one content column per page kind, and add `reason` for rejected pages."""
-    content, readers, parse = _CONTENT, markup.READERS, markup.parse
+    content, readers, parse, step = _CONTENT, markup.READERS, markup.parse, PAGES_AT_ONCE
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        slices = (whole.slice(at, step) for whole in batches for at in range(0, len(whole), step))
+        for batch in slices:
             kinds = batch["page_kind"].to_pylist()
             parsed = batch.drop_columns("html")
             for kind, reader in readers.items():

@@ -15,6 +15,7 @@ from deckmill.operators import spread
 from deckmill.operators.baskets import _count_pairs
 from deckmill.plans.facts import Facts
 from deckmill.quality import jobs as quality
+from deckmill.sources import markup
 from deckmill.sources.store import Transaction
 from tests.support import assert_rows, executed_plan, read_table, twin_rows
 
@@ -127,3 +128,10 @@ def test_pairs_are_counted_without_holding_every_sighting():
     (counts,), peak = with_peak_bytes(lambda: list(_count_pairs(iter([batch]))))
     assert counts["support"].to_pylist() == [size] * (60 * 59 // 2)
     assert peak < 8 * size * len(counts)
+
+
+def test_a_long_page_is_parsed_without_holding_all_its_tags():
+    html = "<table>" + '<tr><td class="place">1</td><td class="name">a</td></tr>' * 5000
+    body, peak = with_peak_bytes(lambda: markup.parse(html))
+    assert [cell.get("class") for cell in body.iter("td")] == ["place", "name"] * 5000
+    assert peak < 12 * len(html)
