@@ -13,6 +13,7 @@ from deckmill.ingestion import jobs as ingestion
 from deckmill.learning import ratings
 from deckmill.operators import spread
 from deckmill.operators.baskets import _count_pairs
+from deckmill.plans import jobs as plans
 from deckmill.plans.facts import Facts
 from deckmill.quality import jobs as quality
 from deckmill.sources import markup
@@ -88,6 +89,7 @@ def test_a_large_table_is_merged_by_tournament(spark, odd_dir, dealt_keys):
     "job",
     [
         quality.quality_staging_checks,
+        plans.stg_deck_cards,
     ],
     ids=lambda job: job.__name__,
 )
