@@ -71,6 +71,7 @@ def test_tasks_stay_small_and_a_hot_key_is_not_gathered(spark, monkeypatch):
     "job",
     [
         ingestion.refresh_example_month,
+        ingestion.refresh_changed_months,
     ],
     ids=lambda job: job.__name__,
 )
