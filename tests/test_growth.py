@@ -92,6 +92,7 @@ def test_a_large_table_is_merged_by_tournament(spark, odd_dir, dealt_keys):
         quality.quality_staging_checks,
         plans.stg_deck_cards,
         quality.quality_mart_checks,
+        quality.quality_semantic_checks,
     ],
     ids=lambda job: job.__name__,
 )
