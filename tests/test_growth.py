@@ -72,6 +72,7 @@ def test_tasks_stay_small_and_a_hot_key_is_not_gathered(spark, monkeypatch):
     [
         ingestion.refresh_example_month,
         ingestion.refresh_changed_months,
+        plans.build_warehouse,
     ],
     ids=lambda job: job.__name__,
 )
