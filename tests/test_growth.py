@@ -94,6 +94,7 @@ def test_a_large_table_is_merged_by_tournament(spark, odd_dir, dealt_keys):
         plans.stg_deck_cards,
         quality.quality_mart_checks,
         quality.quality_semantic_checks,
+        plans.mart_matchup_suggestions,
     ],
     ids=lambda job: job.__name__,
 )
