@@ -11,6 +11,7 @@ import pytest
 
 from deckmill.ingestion import jobs as ingestion
 from deckmill.learning import ratings
+from deckmill.metrics import jobs as metrics
 from deckmill.operators import spread
 from deckmill.operators.baskets import _count_pairs
 from deckmill.plans import jobs as plans
@@ -95,6 +96,7 @@ def test_a_large_table_is_merged_by_tournament(spark, odd_dir, dealt_keys):
         quality.quality_mart_checks,
         quality.quality_semantic_checks,
         plans.mart_matchup_suggestions,
+        metrics.metric_matchup_suggestions,
     ],
     ids=lambda job: job.__name__,
 )
