@@ -97,6 +97,7 @@ def test_a_large_table_is_merged_by_tournament(spark, odd_dir, dealt_keys):
         quality.quality_semantic_checks,
         plans.mart_matchup_suggestions,
         metrics.metric_matchup_suggestions,
+        plans.matchup_card_lift,
     ],
     ids=lambda job: job.__name__,
 )
