@@ -75,6 +75,7 @@ def test_tasks_stay_small_and_a_hot_key_is_not_gathered(spark, monkeypatch):
         ingestion.refresh_changed_months,
         plans.build_warehouse,
         ingestion.resume_interrupted_loads,
+        ingestion.ingest_backfill,
     ],
     ids=lambda job: job.__name__,
 )
