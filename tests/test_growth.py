@@ -126,6 +126,12 @@ def test_a_rating_pass_does_not_read_the_games_again(spark, odd_dir):
     assert 0 < two - one <= players
 
 
+def test_many_current_rows_are_picked_in_small_tasks(spark, odd_dir, dealt_keys):
+    inventory = ingestion.raw_table_inventory(spark, odd_dir)
+    assert_rows(inventory, twin_rows("raw_table_inventory", odd_dir))
+    assert "tournament" in dealt_keys
+
+
 def with_peak_bytes(compute):
     tracemalloc.start()
     try:
