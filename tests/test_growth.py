@@ -76,6 +76,7 @@ def test_tasks_stay_small_and_a_hot_key_is_not_gathered(spark, monkeypatch):
         plans.build_warehouse,
         ingestion.resume_interrupted_loads,
         ingestion.ingest_backfill,
+        ingestion.ingest_example_month,
     ],
     ids=lambda job: job.__name__,
 )
