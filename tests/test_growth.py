@@ -101,6 +101,7 @@ def test_a_large_table_is_merged_by_tournament(spark, odd_dir, dealt_keys):
         plans.mart_matchup_suggestions,
         metrics.metric_matchup_suggestions,
         plans.matchup_card_lift,
+        plans.mart_cards_used,
     ],
     ids=lambda job: job.__name__,
 )
