@@ -102,6 +102,7 @@ def test_a_large_table_is_merged_by_tournament(spark, odd_dir, dealt_keys):
         metrics.metric_matchup_suggestions,
         plans.matchup_card_lift,
         plans.mart_cards_used,
+        metrics.metric_cards_used,
     ],
     ids=lambda job: job.__name__,
 )
