@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckmill.operators.joins import with_keys
+from deckmill.operators.spread import per_key
 from deckmill.operators.versions import latest, number_rows, upsert
 from deckmill.sources.load_files import nested_cards
 from deckmill.sources.partitions import LOAD_MONTH, in_order, in_partition, partitions_of
@@ -86,5 +87,12 @@ def _merge_card_lines(
     stored, top_id = _at_stake(change, sources, CARD_LINES, months)
     columns = [*stored.columns, PARTITION]
     numbered = number_rows(lines, ["parent_id", "list_idx"], "row_id", above=top_id)
-    merged = stored.join(kept_decks, "parent_id").select(columns).union(numbered.select(columns))
-    change.write(raw_name(CARD_LINES), merged, months)
+    kept = per_key(
+        lambda old, decks: old.join(decks, "parent_id").select(columns),
+        ["parent_id"],
+        stored,
+        kept_decks,
+        repetitive=["name", "code", "quantity", "kind"],
+        keep=change.materialize,
+    )
+    change.write(raw_name(CARD_LINES), kept.union(numbered.select(columns)), months)

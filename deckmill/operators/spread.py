@@ -7,14 +7,25 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deckmill.sources.files import materialize
+
 ROWS_PER_TASK = 500_000
 
 # Keys are counted in this many buckets, which finds the hot ones without listing all others.
 BUCKETS = 1024
 
+# So many values, of so many bytes, are shuffled as numbers. All others are shuffled as they are.
+NUMBERED_VALUES = 1 << 15
+NUMBERED_BYTES = 256
+
 
 def per_key(
-    work: Callable[..., DataFrame], keys: Sequence[str], rows: DataFrame, *lookups: DataFrame
+    work: Callable[..., DataFrame],
+    keys: Sequence[str],
+    rows: DataFrame,
+    *lookups: DataFrame,
+    repetitive: Sequence[str] = (),
+    keep: Callable[[DataFrame, str], DataFrame] = materialize,
 ) -> DataFrame:
     """The result of `work(rows, *lookups)`, which must treat each value of `keys` on its own.
 
@@ -22,6 +33,9 @@ def per_key(
     group. So a large table is dealt out by its number of rows, in the one shuffle that `work`
     needs anyway. Hot keys stay out of that shuffle, so Spark can still fold or split them.
     The keys of `rows` are counted at once and should be cheap to read.
+
+    Common values of the `repetitive` columns of `rows` cross the shuffle as numbers, which are
+    listed in a scratch table that `keep` makes.
     """
     total = rows.count()
     if total <= 2 * ROWS_PER_TASK:
@@ -30,6 +44,33 @@ def per_key(
     bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS))
     crowded = rows.groupBy(bucket).count().where(f"count > {ROWS_PER_TASK + 2 * total // BUCKETS}")
     hot = [number for number, _ in crowded.collect()]
-    tables = (rows, *lookups)
-    even = work(*[table.where(~bucket.isin(hot)).repartition(tasks, *keys) for table in tables])
-    return even.union(work(*[table.where(bucket.isin(hot)) for table in tables])) if hot else even
+
+    def deal(table: DataFrame) -> DataFrame:
+        return table.where(~bucket.isin(hot)).repartition(tasks, *keys)
+
+    dealt = _as_numbers(deal, rows, repetitive, keep) if repetitive else deal(rows)
+    even = work(dealt, *map(deal, lookups))
+    if not hot:
+        return even
+    return even.unionByName(work(*[table.where(bucket.isin(hot)) for table in (rows, *lookups)]))
+
+
+def _as_numbers(
+    shuffle: Callable[[DataFrame], DataFrame],
+    rows: DataFrame,
+    columns: Sequence[str],
+    keep: Callable[[DataFrame, str], DataFrame],
+) -> DataFrame:
+    """`shuffle(rows)`, during which one number stands for each common value of the `columns`."""
+    value = F.struct(*columns).alias("_value")
+    is_short = F.octet_length(F.concat_ws("", *columns)) <= NUMBERED_BYTES
+    counted = rows.where(is_short).groupBy(*columns).agg(F.expr("count(*) AS _uses"))
+    common = counted.orderBy(F.desc("_uses")).limit(NUMBERED_VALUES)
+    numbered = common.select(value, F.monotonically_increasing_id().alias("_number"))
+    numbers = F.broadcast(keep(numbered, "numbers"))
+
+    others = [column for column in rows.columns if column not in columns]
+    known = rows.select(*others, value).join(numbers, "_value", "left")
+    moved = shuffle(known.selectExpr(*others, "_number", "nvl2(_number, NULL, _value) AS _rare"))
+    restored = {column: F.coalesce(f"_value.{column}", f"_rare.{column}") for column in columns}
+    return moved.join(numbers, "_number", "left").withColumns(restored).select(*rows.columns)

@@ -100,7 +100,12 @@ class Facts:
 
     @cached_property
     def _archetypes(self) -> DataFrame:
-        return classify(self.card_lines, self.tables["archetype_rules"])
+        rules = self.tables["archetype_rules"]
+        if self.tables.only is None:
+            return classify(self.card_lines, rules)
+        # Choosing decks shuffles their lines, so the lines that no rule names go first.
+        key_cards = rules.selectExpr("explode(array(card_name_1, card_name_2))")
+        return classify(staging.stage_card_lines(self.tables.card_lines(key_cards)), rules)
 
     def decks(self, *details: str) -> DataFrame:
         """One row per deck: `deck_id`, `tournament_url`, `player_name` and the given details."""

@@ -70,12 +70,15 @@ class SourceTables:
         # A tournament's rows repeat its address and players, so they compress best together.
         return per_key(last_loaded, [table.tournament], rows)
 
-    def card_lines(self) -> DataFrame:
-        """The card lines of all current decks, and perhaps of others."""
+    def card_lines(self, names: DataFrame | None = None) -> DataFrame:
+        """The card lines of all current decks, and perhaps of others; only of `names`, if given."""
+        lines = self[CARD_LINES]
+        if names is not None:
+            lines = lines.join(names.toDF("name"), "name", "left_semi")
         if self.only is None:
-            return self[CARD_LINES]
+            return lines
         decks = self.current(DECKS).selectExpr("row_id AS parent_id")
-        return self[CARD_LINES].join(decks, "parent_id", "left_semi")
+        return lines.join(decks, "parent_id", "left_semi")
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The table's files in the data folder as a stream, including those that arrive later."""

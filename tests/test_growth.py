@@ -18,7 +18,9 @@ from deckmill.plans import jobs as plans
 from deckmill.plans.facts import Facts
 from deckmill.quality import jobs as quality
 from deckmill.sources import markup
+from deckmill.sources.schemas import CARD_LINES
 from deckmill.sources.store import Transaction
+from deckmill.sources.tables import SourceTables, raw_name
 from tests.support import assert_rows, executed_plan, read_table, twin_rows
 
 
@@ -156,3 +158,42 @@ def test_a_long_page_is_parsed_without_holding_all_its_tags():
     body, peak = with_peak_bytes(lambda: markup.parse(html))
     assert [cell.get("class") for cell in body.iter("td")] == ["place", "name"] * 5000
     assert peak < 12 * len(html)
+
+
+def test_common_values_are_shuffled_as_numbers_and_all_others_survive(spark, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 20)
+    monkeypatch.setattr(spread, "NUMBERED_VALUES", 4)
+    common = [("a", None), (None, "a"), (None, None), ("", ""), ("long" * 100, "a")]
+    values = common * 10 + [(f"rare {number}", None) for number in range(10)] + [(None, "")]
+    keyed = [(name, key % 7 or None, code) for key, (name, code) in enumerate(values)]
+    rows = spark.createDataFrame(keyed, "name string, k int, code string")
+    dealt = spread.per_key(lambda own: own, ["k"], rows, repetitive=["name", "code"])
+    assert_rows(dealt, rows.collect())
+    plan = spark._jvm.PythonSQLUtils.explainString(dealt._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert shuffled and all("_number" in columns and "name" not in columns for columns in shuffled)
+
+
+@pytest.mark.parametrize(
+    ("name", "job"),
+    [
+        ("refresh_changed_months", ingestion.refresh_changed_months),
+    ],
+)
+def test_many_card_lines_are_merged_in_small_tasks(spark, odd_dir, store, dealt_keys, name, job):
+    assert_rows(job(spark, odd_dir, store.root), twin_rows(name, odd_dir))
+    assert "parent_id" in dealt_keys
+    before = SourceTables(spark, odd_dir)[CARD_LINES]
+    kept = store.read(raw_name(CARD_LINES)).join(before, "row_id", "left_semi")
+    expected = before.join(kept, "parent_id", "left_semi").select(*kept.columns).collect()
+    assert expected
+    assert_rows(kept, expected)
+
+
+def test_only_key_cards_meet_the_decks_of_chosen_tournaments(spark, odd_dir):
+    whole = Facts.open(spark, odd_dir).decks("archetype")
+    chosen = spark.createDataFrame(whole.select("tournament_url").distinct().collect())
+    narrowed = Facts(SourceTables(spark, odd_dir, only=chosen)).decks("archetype")
+    assert_rows(narrowed, whole.collect())
+    plan = narrowed._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join LeftSemi, \(parent_id.*\n.*Join LeftSemi, \(name", plan)
