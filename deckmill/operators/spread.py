@@ -26,6 +26,7 @@ def per_key(
     *lookups: DataFrame,
     repetitive: Sequence[str] = (),
     keep: Callable[[DataFrame, str], DataFrame] = materialize,
+    when_dealt: Callable[..., DataFrame] | None = None,
 ) -> DataFrame:
     """The result of `work(rows, *lookups)`, which must treat each value of `keys` on its own.
 
@@ -36,6 +37,8 @@ def per_key(
 
     Common values of the `repetitive` columns of `rows` cross the shuffle as numbers, which are
     listed in a scratch table that `keep` makes.
+
+    `when_dealt` may give the rows of `work` in a way that suits tasks which hold whole keys.
     """
     total = rows.count()
     if total <= 2 * ROWS_PER_TASK:
@@ -49,7 +52,7 @@ def per_key(
         return table.where(~bucket.isin(hot)).repartition(tasks, *keys)
 
     dealt = _as_numbers(deal, rows, repetitive, keep) if repetitive else deal(rows)
-    even = work(dealt, *map(deal, lookups))
+    even = (when_dealt or work)(dealt, *map(deal, lookups))
     if not hot:
         return even
     return even.unionByName(work(*[table.where(bucket.isin(hot)) for table in (rows, *lookups)]))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckmill.functions.ids import stable_id
-from deckmill.functions.rates import outcome_counts, sums
+from deckmill.functions.rates import OUTCOME_COLUMNS, outcome_counts, sums
 from deckmill.operators.joins import hot_key_join, period_join
 from deckmill.operators.rules import best_rule, fitting_rules
 from deckmill.operators.spread import per_key
@@ -32,6 +32,7 @@ from deckmill.sources.tables import SourceTables
 ENTRY = ["tournament_url", "player_name"]
 RULE_DETAILS = ("archetype", "sub_archetype")
 CALENDAR_DETAILS = ("tournament_date", "tournament_month", "set_name")
+_SIDE = (*ENTRY, "round", "opponent_name", "result")
 
 
 def rule_fits(card_lines: DataFrame, rules: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def classify(card_lines: DataFrame, rules: DataFrame) -> DataFrame:
 class Facts:
     """Plans over the raw tables and lookups in `tables`.
 
-    `shared` may name decks, card_totals, sides, records and pairings. Each of those is computed on
+    `shared` may name decks, card_totals, sides, records, results and pairings. Each is computed on
     first use, with all details, into a scratch table that `keep` makes, for callers that read it
     often. `published` may give the sides and the cards as they were written to their fact tables.
     """
@@ -78,7 +79,8 @@ class Facts:
             "card_totals": lambda: self._card_totals("archetype", "set_name"),
             "sides": lambda: self._current_sides.select(*MATCHES.fields),
             "records": self._records,
-            "pairings": lambda: self._pairings("sub_archetype", *CALENDAR_DETAILS),
+            "results": lambda: self._results(*RULE_DETAILS, "tournament_month", "set_name"),
+            "pairings": self._all_pairings,
         }
         return self.keep(plans[part](), part)
 
@@ -150,7 +152,9 @@ class Facts:
             groups = lines.join(owners, "deck_id").groupBy(*owners.columns, *item)
             return groups.agg(*sums("quantity"))
 
-        return per_key(summed, ["deck_id"], self.card_lines, decks)
+        values = [*item, "quantity"]
+        lines = self.card_lines.select("deck_id", *values)
+        return per_key(summed, ["deck_id"], lines, decks, repetitive=values, keep=self.keep)
 
     def cards(self, *details: str) -> DataFrame:
         """One row per deck and card, with its summed `quantity` and the given details."""
@@ -212,12 +216,29 @@ class Facts:
         """Add to each deck its player's record; "left" keeps the decks without sides."""
         return decks.join(self.records, ENTRY, how)
 
+    def results(self, *details: str) -> DataFrame:
+        """Per deck, its entry, its rule, month or set if given, and its record, if it has sides."""
+        results = self._stored("results") if "results" in self.shared else self._results(*details)
+        return results.select(*ENTRY, *details, *OUTCOME_COLUMNS)
+
+    def _results(self, *details: str) -> DataFrame:
+        return self.with_records(self.decks(*details), "left").drop("deck_id")
+
     def pairings(self, *details: str) -> DataFrame:
         """The sides played with a classified deck; see `pair_with_decks`."""
         return self._stored("pairings") if "pairings" in self.shared else self._pairings(*details)
 
+    def _all_pairings(self) -> DataFrame:
+        return per_key(
+            lambda sides, decks: pair_with_decks(sides, decks, decks),
+            ["tournament_url"],
+            self.sides.select(*_SIDE),
+            self.classified_decks("sub_archetype", *CALENDAR_DETAILS),
+            when_dealt=_pair_within_tournaments,
+        )
+
     def _pairings(self, *details: str) -> DataFrame:
-        sides = self.sides.select(*ENTRY, "round", "opponent_name", "result")
+        sides = self.sides.select(*_SIDE)
         decks = self.classified_decks(*details)
         opponents = self.classified_decks(*[name for name in details if name in RULE_DETAILS])
         return pair_with_decks(sides, decks, opponents)
@@ -233,3 +254,27 @@ def pair_with_decks(sides: DataFrame, decks: DataFrame, opponents: DataFrame) ->
     opposing = opponents.selectExpr("tournament_url", "player_name AS opponent_name", *named)
     # The player's deck brings more columns, so it is joined last and they are never shuffled.
     return sides.join(opposing, ["tournament_url", "opponent_name"], "left").join(decks, ENTRY)
+
+
+def _pair_within_tournaments(sides: DataFrame, decks: DataFrame) -> DataFrame:
+    """`pair_with_decks(sides, decks, decks)` for tasks that hold whole tournaments.
+
+    Spark would shuffle the sides again for either join, but sorts them in place for a window.
+    """
+    details = [column for column in decks.columns if column not in ENTRY]
+    entries = decks.dropna(subset=ENTRY).selectExpr(
+        *ENTRY, "player_name AS opponent_name", f"struct({', '.join(details)}) AS deck"
+    )
+
+    def of_player(name: str, value: str) -> str:
+        entry = f"tournament_url, {name}"
+        return f"first({value}, true) OVER (PARTITION BY hash({entry}), {entry})"
+
+    opposing = {f"opponent_{name}": f"deck.{name}" for name in RULE_DETAILS if name in details}
+    return (
+        sides.unionByName(entries, allowMissingColumns=True)
+        .withColumns({to: F.expr(of_player("opponent_name", of)) for to, of in opposing.items()})
+        .withColumn("own", F.expr(of_player("player_name", "deck")))
+        .where("deck IS NULL AND own IS NOT NULL")
+        .select(*sides.columns, *opposing, "own.*")
+    )

@@ -27,7 +27,8 @@ _CARD_COLUMNS = ("card_name", "card_code", "card_kind")
 
 def archetype_stats(facts: Facts) -> DataFrame:
     """Results of each archetype variant in each card-set period."""
-    played = facts.with_records(facts.classified_decks("sub_archetype", "set_name"))
+    decks = facts.results("archetype", "sub_archetype", "set_name")
+    played = decks.where("archetype IS NOT NULL AND total_matches IS NOT NULL")
     totals = played.groupBy("set_name", "archetype", "sub_archetype").agg(*sums(*OUTCOME_COLUMNS))
     return totals.withColumn("win_rate", percentage("wins", "total_matches"))
 
@@ -57,8 +58,7 @@ def cards_used(facts: Facts) -> DataFrame:
 
 def deck_analysis(facts: Facts) -> DataFrame:
     """Each participant's record. `win_rate` is an unrounded fraction here, 0 without games."""
-    decks = facts.with_records(facts.decks("set_name"), "left")
-    return decks.selectExpr(
+    return facts.results("set_name").selectExpr(
         "set_name",
         "player_name",
         "tournament_url",
@@ -78,9 +78,9 @@ def tournament_analysis(facts: Facts) -> DataFrame:
 
 def monthly_meta_shifts(facts: Facts) -> DataFrame:
     """Share of the field and win rate by month. Unclassified decks count only in the field."""
-    decks = facts.decks("archetype", "tournament_month").where("tournament_month IS NOT NULL")
     groups = (
-        facts.with_records(decks, "left")
+        facts.results("archetype", "tournament_month")
+        .where("tournament_month IS NOT NULL")
         .groupBy("tournament_month", "archetype")
         .agg(
             F.expr("count(*) AS archetype_participants"),
@@ -116,7 +116,8 @@ def archetype_card_staples(facts: Facts) -> DataFrame:
 def player_lifetime_stats(facts: Facts) -> DataFrame:
     """Each player's record, and the archetype with which they played the most games."""
     by_archetype = (
-        facts.with_records(facts.decks("archetype"))
+        facts.results("archetype")
+        .where("total_matches IS NOT NULL")
         .groupBy("player_name", "archetype")
         .agg(*sums(*OUTCOME_COLUMNS))
     )

@@ -226,7 +226,7 @@ class Warehouse:
 
         shared = {part for model in tables for part in model.shares}
         if len(tables) > 1:
-            shared |= {"decks", "sides", "records", "pairings"}
+            shared |= {"decks", "sides", "results", "pairings"}
         published = {model.holds: partial(rows_of, model.name) for model in written if model.holds}
         facts = Facts(sources, shared, published, change.materialize if written else materialize)
         # Views outlive the build, so they must not read its scratch tables.

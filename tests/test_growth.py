@@ -15,7 +15,8 @@ from deckmill.metrics import jobs as metrics
 from deckmill.operators import spread
 from deckmill.operators.baskets import _count_pairs
 from deckmill.plans import jobs as plans
-from deckmill.plans.facts import Facts
+from deckmill.plans.facts import Facts, _pair_within_tournaments, pair_with_decks
+from deckmill.plans.warehouse import CONSUMPTION, Warehouse, models_of
 from deckmill.quality import jobs as quality
 from deckmill.sources import markup
 from deckmill.sources.schemas import CARD_LINES
@@ -197,3 +198,29 @@ def test_only_key_cards_meet_the_decks_of_chosen_tournaments(spark, odd_dir):
     assert_rows(narrowed, whole.collect())
     plan = narrowed._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(r"Join LeftSemi, \(parent_id.*\n.*Join LeftSemi, \(name", plan)
+
+
+def test_sides_dealt_by_tournament_are_paired_without_another_shuffle(spark):
+    names, cups = ["ann", "bo", "cy", "", None], ["cup", "open", None]
+    entry = "tournament_url string, player_name string"
+    sides = spark.createDataFrame(
+        [(cup, player, opponent) for cup in cups for player in names for opponent in names] * 2,
+        f"{entry}, opponent_name string",
+    )
+    decks = spark.createDataFrame(
+        [(cup, name, f"{cup} {name}", None) for cup in cups for name in names if name != "cy"],
+        f"{entry}, archetype string, sub_archetype string",
+    )
+    dealt = [table.repartition(3, "tournament_url") for table in (sides, decks)]
+    paired = _pair_within_tournaments(*dealt)
+    assert_rows(paired, pair_with_decks(sides, decks, decks).select(*paired.columns).collect())
+    assert not re.search("Exchange .*_name", executed_plan(paired))
+
+
+def test_a_large_build_joins_decks_and_records_once(spark, odd_dir, dealt_keys):
+    join = Facts.with_records
+    with mock.patch.object(Facts, "with_records", autospec=True, side_effect=join) as joined:
+        built = Warehouse.open(spark, odd_dir).build()
+    assert joined.call_count == 1 and "tournament_url" in dealt_keys
+    for name in ("fct_deck_composition", *models_of(CONSUMPTION)):
+        assert_rows(built[name], twin_rows(name, odd_dir))
