@@ -22,6 +22,7 @@ from deckmill.sources import markup
 from deckmill.sources.schemas import CARD_LINES
 from deckmill.sources.store import Transaction
 from deckmill.sources.tables import SourceTables, raw_name
+from deckmill.sql_twins import has_sql_twin
 from tests.support import assert_rows, executed_plan, read_table, twin_rows
 
 
@@ -180,10 +181,13 @@ def test_common_values_are_shuffled_as_numbers_and_all_others_survive(spark, mon
     [
         ("refresh_changed_months", ingestion.refresh_changed_months),
         ("resume_interrupted_loads", ingestion.resume_interrupted_loads),
+        ("ingest_backfill", ingestion.ingest_backfill),
     ],
 )
 def test_many_card_lines_are_merged_in_small_tasks(spark, odd_dir, store, dealt_keys, name, job):
-    assert_rows(job(spark, odd_dir, store.root), twin_rows(name, odd_dir))
+    with mock.patch.object(spread, "ROWS_PER_TASK", 10**9):
+        undealt = twin_rows(name, odd_dir) if has_sql_twin(name) else job(spark, odd_dir).collect()
+    assert_rows(job(spark, odd_dir, store.root), undealt)
     assert "parent_id" in dealt_keys
     before = SourceTables(spark, odd_dir)[CARD_LINES]
     kept = store.read(raw_name(CARD_LINES)).join(before, "row_id", "left_semi")
