@@ -182,6 +182,7 @@ def test_common_values_are_shuffled_as_numbers_and_all_others_survive(spark, mon
         ("refresh_changed_months", ingestion.refresh_changed_months),
         ("resume_interrupted_loads", ingestion.resume_interrupted_loads),
         ("ingest_backfill", ingestion.ingest_backfill),
+        ("ingest_month", ingestion.ingest_example_month),
     ],
 )
 def test_many_card_lines_are_merged_in_small_tasks(spark, odd_dir, store, dealt_keys, name, job):
