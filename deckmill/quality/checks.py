@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckmill.operators.joins import with_keys
+from deckmill.operators.spread import per_key
 
 Models = Mapping[str, DataFrame]
 
@@ -62,11 +63,17 @@ class AcceptedValues(RowCheck):
         return ~F.col(self.column).isin(*self.values)
 
 
+@dataclass(frozen=True)
 class KeyCheck(Check):
-    """A check on the groups of rows that agree in its comma-separated columns."""
+    """A check on the groups of rows that agree in its comma-separated columns.
+
+    A task that scans a stored fact would hold millions of its ids at once. With `many_keys` they
+    are counted in tasks of bounded size instead, for which the model should be cheap to read.
+    """
 
     # The aggregate over the groups that counts the violations.
     violations: ClassVar[str]
+    many_keys: bool = field(default=False, kw_only=True, compare=False)
 
     @property
     def key(self) -> list[str]:
@@ -77,8 +84,13 @@ class KeyCheck(Check):
 
         Rows are counted first, so a key that very many rows share costs one row from there on.
         """
-        counted = models[self.model].groupBy(*self.key)
-        return self.judge(counted.agg(F.expr("count(*) AS _rows"), *aggregates), models)
+
+        def counted(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*self.key).agg(F.expr("count(*) AS _rows"), *aggregates)
+
+        model = models[self.model]
+        groups = per_key(counted, self.key, model) if self.many_keys else counted(model)
+        return self.judge(groups, models)
 
     def judge(self, groups: DataFrame, models: Models) -> DataFrame:
         raise NotImplementedError

@@ -50,7 +50,8 @@ SUITES: dict[str, tuple[Check, ...]] = {
         *_identified("dim_tournaments", "tournament_id"),
         *_identified("dim_participants", "participant_id", "player_name"),
         names_a_tournament("dim_participants"),
-        *_identified("fct_matches", "match_id", "participant_id"),
+        Unique("fct_matches", "match_id", many_keys=True),
+        *_filled("fct_matches", "match_id", "participant_id"),
         AcceptedValues("fct_matches", "result", RESULTS),
         names_a_participant("fct_matches"),
         names_a_tournament("fct_matches"),

@@ -18,6 +18,8 @@ from deckmill.plans import jobs as plans
 from deckmill.plans.facts import Facts, _pair_within_tournaments, pair_with_decks
 from deckmill.plans.warehouse import CONSUMPTION, Warehouse, models_of
 from deckmill.quality import jobs as quality
+from deckmill.quality.checks import run_checks
+from deckmill.quality.suites import find_check
 from deckmill.sources import markup
 from deckmill.sources.schemas import CARD_LINES
 from deckmill.sources.store import Transaction
@@ -230,3 +232,14 @@ def test_a_large_build_joins_decks_and_records_once(spark, odd_dir, dealt_keys):
     assert joined.call_count == 1 and "tournament_url" in dealt_keys
     for name in ("fct_deck_composition", *models_of(CONSUMPTION)):
         assert_rows(built[name], twin_rows(name, odd_dir))
+
+
+def test_match_ids_are_counted_in_small_tasks(spark, dealt_keys, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 100)
+    ids = ["hot"] * 300 + [None] * 200 + ["twice"] * 2 + [str(number) for number in range(500)]
+    models = {"fct_matches": spark.createDataFrame(zip(ids), "match_id string")}
+    checks = [find_check("fct_matches", "match_id", name) for name in ("unique", "not_null")]
+    report = run_checks(models, checks).select("check_name", "rows_checked", "violations")
+    assert_rows(report, [("unique", 1002, 2), ("not_null", 1002, 200)])
+    assert checks[0].violating_rows(models).count() == 302
+    assert "match_id" in dealt_keys
