@@ -139,6 +139,17 @@ class Facts:
     def card_lines(self) -> DataFrame:
         return staging.stage_card_lines(self.tables.card_lines())
 
+    def per_deck(
+        self, work: Callable[..., DataFrame], item: Sequence[str], lookup: DataFrame
+    ) -> DataFrame:
+        """The result of `work(lines, lookup)`, in tasks of bounded size that hold whole decks.
+
+        Both tables have `deck_id`; the card lines also have `quantity` and the `item` columns.
+        """
+        values = [*item, "quantity"]
+        lines = self.card_lines.select("deck_id", *values)
+        return per_key(work, ["deck_id"], lines, lookup, repetitive=values, keep=self.keep)
+
     def sum_lines(self, decks: DataFrame, item: Sequence[str]) -> DataFrame:
         """The summed `quantity` per row of `decks` and value of the `item` columns.
 
@@ -152,9 +163,7 @@ class Facts:
             groups = lines.join(owners, "deck_id").groupBy(*owners.columns, *item)
             return groups.agg(*sums("quantity"))
 
-        values = [*item, "quantity"]
-        lines = self.card_lines.select("deck_id", *values)
-        return per_key(summed, ["deck_id"], lines, decks, repetitive=values, keep=self.keep)
+        return self.per_deck(summed, item, decks)
 
     def cards(self, *details: str) -> DataFrame:
         """One row per deck and card, with its summed `quantity` and the given details."""

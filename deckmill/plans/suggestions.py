@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckmill.functions.rates import percentage, rounded_difference, rounded_ratio
+from deckmill.functions.rates import percentage, rounded_difference, rounded_ratio, sums
 from deckmill.operators.joins import hot_key_join
 from deckmill.operators.ranking import top_per_group
 from deckmill.operators.versions import number_rows
@@ -65,6 +65,16 @@ def difficult_matchups(facts: Facts, limits: Thresholds = Thresholds()) -> DataF
     return _difficult(_matchup_sides(facts), limits)
 
 
+def _cards_played(lines: DataFrame, sides: DataFrame) -> DataFrame:
+    """Per deck, matchup and card name: the deck's `quantity`, its `sides` and how many it `won`.
+
+    Few sides share both deck and matchup, so folding them in the scan would hold nearly all.
+    """
+    copies = lines.groupBy("deck_id", "card_name").agg(*sums("quantity"))
+    games = sides.groupBy("deck_id", "matchup").agg(F.expr("count(*) AS sides"), *sums("won"))
+    return copies.join(games, "deck_id")
+
+
 def card_lift(facts: Facts, limits: Thresholds = Thresholds()) -> DataFrame:
     """Win rates with and without each card name, in each difficult matchup of a known period."""
     sides = _matchup_sides(facts).where("set_name IS NOT NULL")
@@ -73,14 +83,9 @@ def card_lift(facts: Facts, limits: Thresholds = Thresholds()) -> DataFrame:
     # A number stands for each matchup in the large aggregation, where three names would be slow.
     numbered = number_rows(_difficult(sides, limits), MATCHUP, "matchup", above=0)
     difficult = facts.keep(numbered, "difficult")
-    contested = (
-        hot_key_join(sides, difficult, MATCHUP)
-        .groupBy("deck_id", "matchup")
-        .agg(F.expr("count(*) AS sides"), F.expr("sum(won) AS won"))
-    )
+    contested = hot_key_join(sides, difficult, MATCHUP).select("deck_id", "matchup", "won")
     cards = (
-        facts.sum_lines(contested.select("deck_id").distinct(), ["card_name"])
-        .join(contested, "deck_id")
+        facts.per_deck(_cards_played, ["card_name"], contested)
         .groupBy("matchup", "card_name")
         .agg(
             F.expr("sum(sides) AS sample_size"),

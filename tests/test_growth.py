@@ -243,3 +243,11 @@ def test_match_ids_are_counted_in_small_tasks(spark, dealt_keys, monkeypatch):
     assert_rows(report, [("unique", 1002, 2), ("not_null", 1002, 200)])
     assert checks[0].violating_rows(models).count() == 302
     assert "match_id" in dealt_keys
+
+
+def test_contested_sides_are_folded_in_the_tasks_of_their_cards(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 20_000)
+    lift = plans.matchup_card_lift(spark, sample_dir)
+    assert_rows(lift, twin_rows("matchup_card_lift", sample_dir))
+    by_deck = re.findall(r"Exchange hashpartitioning\(deck_id.*?\), (\w+)", executed_plan(lift))
+    assert by_deck == ["REPARTITION_BY_NUM"] * 2
